@@ -61,6 +61,6 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema
     return spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")
 
 
-def column_names(schema: str) -> list[str]:
-    """List the columns of a schema written as DDL."""
-    return StructType.fromDDL(schema).names
+def column_types(schema: str) -> dict[str, str]:
+    """Give the name and type of each column of a schema written as DDL."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

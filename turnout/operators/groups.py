@@ -166,7 +166,8 @@ class SplitGroups(Groups):
     def _scan(self, df: DataFrame, order: Sequence[str], frame: str, folds: dict[str, Fold]) -> DataFrame:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # The hash lets a long run of ties be cut as well.
-        blocks = self._blocks(df.repartitionByRange(partitions, *map(F.expr, [*self.keys, *order, "xxhash64(*)"])))
+        position = map(F.expr, [*self.keys, *order, "_tie"])
+        blocks = self._blocks(with_columns(df, _tie="xxhash64(*)").repartitionByRange(partitions, *position).drop("_tie"))
         carried = {f"_earlier_{name}": fold for name, fold in folds.items()}
         earlier = self._across_blocks(blocks, _window(["_block.key"], ["_block.number"], _BEFORE_ROW), carried)
         inside = _window(["_block"], order, frame)

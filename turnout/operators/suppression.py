@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from turnout.functions.codes import IS_REACHED
 from turnout.functions.expressions import aggregate, literal, with_columns
+from turnout.functions.strict_json import parse_object, read_as
 
 QUIET_DAYS = 7
-OPT_OUT_KEY = "patientnrs"
+
+_OPT_OUT_ENTRIES = parse_object("body", {"patientnrs": "array<string>"}) + ".patientnrs"
 
 
 def known_patients(call_patients: DataFrame) -> DataFrame:
@@ -48,34 +50,19 @@ def admitted_patients(admissions: DataFrame, run_date: date) -> DataFrame:
     return aggregate(current.groupBy("patient_id"), admitted_since="min(admitted_ts)")
 
 
-def _with_entries(documents: DataFrame) -> DataFrame:
-    """Add the document's list as ``entries``, or null unless the whole body is strict JSON with such a list.
-
-    Spark stops reading after the first JSON value. Parsing the body as the first of two array
-    elements, with its own digest as the second, also exposes anything that trails it.
-    """
-    digest = "md5(body)"
-    parsed = f"""from_json(
-        concat('[', body, ', {{"_digest": "', {digest}, '"}}]'),
-        'array<struct<{OPT_OUT_KEY}: array<variant>, _digest: string>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    whole = f"size(parsed) = 2 AND get(parsed, 1)._digest = {digest}"
-    return with_columns(with_columns(documents, parsed=parsed), entries=f"IF({whole}, parsed[0].{OPT_OUT_KEY}, NULL)")
-
-
 def opted_out_patients(documents: DataFrame) -> DataFrame:
     """Merge hand-edited opt-out documents into one list.
 
     Only quoted entries count, since an unquoted number has lost its leading zeros.
     """
-    entries = _with_entries(documents).selectExpr("document_id", "explode(entries) AS entry")
-    named = entries.where("schema_of_variant(entry) = 'STRING'").selectExpr("document_id", "string(entry) AS patient_id")
-    return aggregate(named.where("patient_id <> ''").groupBy("patient_id"), document_count="count(DISTINCT document_id)")
+    entries = documents.selectExpr("document_id", f"explode({_OPT_OUT_ENTRIES}) AS entry")
+    named = with_columns(entries, patient_id=read_as("entry", "string")).where("patient_id <> ''")
+    return aggregate(named.groupBy("patient_id"), document_count="count(DISTINCT document_id)")
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
     """Find the opt-out documents that need repair, since the patients in them would still be phoned."""
-    return _with_entries(documents).where("entries IS NULL").select("document_id")
+    return documents.where(f"{_OPT_OUT_ENTRIES} IS NULL").select("document_id")
 
 
 def suppress_patients(rows: DataFrame, *lists: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.functions.call_calendar import call_window
-from turnout.functions.expressions import column_names
+from turnout.functions.expressions import column_types
 from turnout.models.portfolio import Fit, model_specs, score_by_clinic, train_models
 from turnout.models.risk_model import ModelStore
 from turnout.operators.context import postcode_dimension
@@ -138,7 +138,7 @@ def predict(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult
         due = materialize(stages.callable_slots(_dataset(sources, outputs, settings, window), sources, settings))
         specs = model_specs(sources["clinic_settings"], sources["model_settings"])
         decided = call_list(score_by_clinic(due, specs, outputs.models), settings.listing)
-        return decided.selectExpr(*column_names(PREDICTIONS_SCHEMA))
+        return decided.selectExpr(*column_types(PREDICTIONS_SCHEMA))
 
     return _once_per_day(outputs.predictions, settings, listed)
 
@@ -148,6 +148,6 @@ def predict_baseline(sources: Sources, outputs: Outputs, settings: Settings) ->
 
     def scored(window: DateRange) -> DataFrame:
         due = stages.callable_slots(stages.rate_scored_slots(sources, settings), sources, settings)
-        return due.selectExpr(*column_names(BASELINE_SCHEMA))
+        return due.selectExpr(*column_types(BASELINE_SCHEMA))
 
     return _once_per_day(outputs.baseline_predictions, settings, scored)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+
+from turnout.functions.expressions import column_types
 
 MUTATIONS = "appointment_mutations"
 # The change-log columns that are never null.
@@ -79,10 +80,9 @@ class SchemaError(ValueError):
 def require_schema(df: DataFrame, table: str) -> None:
     """Fail, naming every declared column that is missing or has another type. Extra columns are fine."""
     found = dict(df.dtypes)
-    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[table])}
     faults = [
         f"{name} is {found.get(name, 'missing')}, expected {expected}"
-        for name, expected in declared.items()
+        for name, expected in column_types(SCHEMAS[table]).items()
         if found.get(name) != expected
     ]
     if faults:
@@ -91,5 +91,4 @@ def require_schema(df: DataFrame, table: str) -> None:
 
 def as_declared(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns with the declared types."""
-    fields = StructType.fromDDL(SCHEMAS[table])
-    return df.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields))
+    return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in column_types(SCHEMAS[table]).items()))

@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.expressions import aggregate, column_names, constant_table, with_columns
+from turnout.functions.expressions import aggregate, column_types, constant_table, with_columns
 from turnout.operators.groups import first_per_key
 from turnout.sources.folders import Folder
 
@@ -94,7 +94,7 @@ class PartitionedTable:
         if not self._folder.values(self._partition_by):
             return constant_table(self._folder.spark, [], self._schema)
         stored = self._folder.spark.read.schema(self._schema).parquet(self._folder.path)
-        return stored.selectExpr(*column_names(self._schema))
+        return stored.selectExpr(*column_types(self._schema))
 
     def append(self, part: object, rows: DataFrame) -> int:
         """Store rows as a partition and count them; a partition that is already there stays as it is."""
@@ -129,7 +129,8 @@ class MergedTable:
         paths = self._current_paths()
         changes = self._read(paths)
         if scope is not None:
-            changes = changes.join(scope, scope.columns, "left_semi")
+            matches = " AND ".join(f"stored.{name} <=> scope.{name}" for name in scope.columns)
+            changes = changes.alias("stored").join(scope.alias("scope"), F.expr(matches), "left_semi")
         if len(paths) > 1:
             changes = first_per_key(changes, self._key, ["changed_in_batch DESC", "is_deleted"])
         return changes.where("NOT is_deleted").drop("is_deleted")
