@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_hospital
+from tests.support import configured
 from turnout.operators.skew import HEAVY_KEY_ROWS_SETTING
 from turnout.session import start_session
 
@@ -49,6 +50,5 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture
 def split_heavy_keys(spark: SparkSession) -> Iterator[None]:
     """Treat keys of a few dozen rows as heavy, so that small tables take the paths meant for huge ones."""
-    spark.conf.set(HEAVY_KEY_ROWS_SETTING, "25")
-    yield
-    spark.conf.unset(HEAVY_KEY_ROWS_SETTING)
+    with configured(spark, {HEAVY_KEY_ROWS_SETTING: "25", "spark.sql.shuffle.partitions": "20"}):
+        yield

@@ -7,11 +7,13 @@ from datetime import timedelta
 import pytest
 
 from tests.support import assert_same_rows, frame, moment, records
-from turnout.operators.groups import Groups, Lag, SplitGroups, count_of, first_per_key, max_of, min_of, sum_of
+from turnout.functions.clock import Lag
+from turnout.operators.groups import Groups, SplitGroups, count_of, first_per_key, max_of, min_of, previous, so_far, sum_of
 from turnout.operators.skew import KeyProfile, per_key, profile_keys
 
-SCHEMA = "id int, key string, part int, clock timestamp_ntz, asked timestamp_ntz, value int, back int"
+SCHEMA = "id int, key string, part int, clock timestamp_ntz, asked timestamp_ntz, value int"
 FOLDS = {"added": sum_of("value"), "counted": count_of(), "highest": max_of("value"), "lowest": min_of("value", "part = 1")}
+RUNNING = {name: so_far(fold) for name, fold in FOLDS.items()}
 
 
 def make_rows():
@@ -24,7 +26,6 @@ def make_rows():
             "clock": start + timedelta(days=rng.randrange(20), microseconds=rng.randrange(2)),
             "asked": rng.choice([None] + [start + timedelta(days=rng.randrange(-2, 22))] * 9),
             "value": rng.choice([None, None, *range(-3, 9)]),
-            "back": rng.choice([3, 5]),
         }
         for number in range(300)
     ]
@@ -56,25 +57,25 @@ def table(spark):
 
 
 def test_total(table, groups):
-    assert_same_rows(records(groups.total(table, **FOLDS)), [folded(row, lambda other: True) for row in ROWS])
+    assert_same_rows(records(groups.fold(table, **FOLDS)), [folded(row, lambda other: True) for row in ROWS])
 
 
 def test_total_within_a_further_key(table, groups):
     expected = [folded(row, lambda other: other["part"] == row["part"]) for row in ROWS]
-    assert_same_rows(records(groups.within("part").total(table, **FOLDS)), expected)
+    assert_same_rows(records(groups.within("part").fold(table, **FOLDS)), expected)
 
 
 def test_running(table, groups):
     expected = [folded(row, lambda other: (other["clock"], -other["id"]) <= (row["clock"], -row["id"])) for row in ROWS]
-    assert_same_rows(records(groups.running(table, ["clock", "-id"], **FOLDS)), expected)
+    assert_same_rows(records(groups.fold(table, ["clock", "-id"], **RUNNING)), expected)
 
 
-def test_previous_keeps_nulls(table, groups):
+def test_previous_values_beside_totals(table, groups):
     def before(row):
         return [other["value"] for other in ROWS if other["key"] == row["key"] and other["id"] < row["id"]] or [None]
 
-    expected = [row | {"before": before(row)[-1]} for row in ROWS]
-    assert_same_rows(records(groups.previous(table, ["id"], before="value")), expected)
+    expected = [folded(row, lambda other: True) | {"before": before(row)[-1]} for row in ROWS]
+    assert_same_rows(records(groups.fold(table, ["id"], **FOLDS, before=previous("value"))), expected)
 
 
 def test_as_of_includes_equal_moments(table, groups):
@@ -82,13 +83,30 @@ def test_as_of_includes_equal_moments(table, groups):
     assert_same_rows(records(groups.as_of(table, "clock", "asked", **FOLDS)), expected)
 
 
+def test_as_of_forgets_events_as_they_reach_the_limit(table, groups):
+    def recent(row):
+        return lambda other: row["asked"] and row["asked"] - timedelta(4) < other["clock"] <= row["asked"]
+
+    expected = [row | {"added": folded(row, recent(row))["added"]} for row in ROWS]
+    assert_same_rows(records(groups.as_of(table, "clock", "asked", days=4, added=sum_of("value"))), expected)
+    with pytest.raises(ValueError, match="only sums"):
+        groups.as_of(table, "clock", "asked", days=4, **FOLDS)
+
+
+def test_lagged_by_date(table, groups):
+    expected = [folded(row, lambda other: (row["clock"].date() - other["clock"].date()).days >= 2) for row in ROWS]
+    lagged = groups.lagged(table.selectExpr("*", "date(clock) AS day"), "day", {Lag.fixed(2): FOLDS})
+    assert_same_rows(records(lagged.drop("day")), expected)
+
+
 def test_lagged_across_a_clock_change(table, groups):
-    expected = [folded(row, lambda other: other["clock"] <= row["clock"] - timedelta(row["back"])) for row in ROWS]
-    assert_same_rows(records(groups.lagged(table, "clock", Lag("back", (3, 5)), **FOLDS)), expected)
+    back = (3, 5, 3, 5, 1, 1, 2)
+    expected = [folded(row, lambda other: other["clock"] <= row["clock"] - timedelta(back[row["clock"].weekday()])) for row in ROWS]
+    assert_same_rows(records(groups.lagged(table, "clock", {Lag(back): FOLDS})), expected)
 
 
 def test_no_rows(table, groups):
-    assert records(groups.running(table.where("id < 0"), ["id"], **FOLDS)) == []
+    assert records(groups.fold(table.where("id < 0"), ["id"], **RUNNING)) == []
 
 
 def test_first_per_key(table):
@@ -108,7 +126,7 @@ def test_sample_finds_a_key_with_a_third_of_the_rows(spark):
 
 
 def test_mixing_heavy_and_ordinary_keys(table, split_heavy_keys):
-    found = per_key(table, "key", lambda rows, groups: groups.running(rows, ["id"], **FOLDS))
+    found = per_key(table, "key", lambda rows, groups: groups.fold(rows, ["id"], **RUNNING))
     assert_same_rows(records(found), [folded(row, lambda other: other["id"] <= row["id"]) for row in ROWS])
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import configured
 from turnout.queries import call_lists, change_log, features, lookups, reports, slots
 
 
@@ -13,9 +14,8 @@ def plan_of(spark, small_dir, capsys):
         query(spark, small_dir).explain()
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    yield explain
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield explain
 
 
 def shuffle_keys(plan):
@@ -28,11 +28,8 @@ def shuffle_keys(plan):
     ids=lambda query: query.__name__,
 )
 def test_nothing_leaves_the_jvm_or_is_forced_into_one_place(spark, plan_of, query):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(query)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
 
 

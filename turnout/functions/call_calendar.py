@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from turnout.functions.clock import Lag
 from turnout.settings import DateRange
 
 # Calendar days from the reminder call to an appointment on Monday, Tuesday, ... Sunday.
-CALL_LEAD_DAYS = (5, 5, 5, 3, 3, 3, 4)
+CALL_LEAD = Lag((5, 5, 5, 3, 3, 3, 4))
 CALL_HOUR = 17
 
 
-def call_lead_days(day: str) -> str:
-    """Give the number of calendar days by which the call precedes an appointment on this day."""
-    return f"array{CALL_LEAD_DAYS}[weekday({day})]"
-
-
 def at_call_hour(day: str) -> str:
     """Give the moment of a day by which its calls have been made."""
     return f"(CAST({day} AS timestamp_ntz) + INTERVAL {CALL_HOUR} HOURS)"
@@ -23,7 +19,7 @@ def at_call_hour(day: str) -> str:
 
 def call_moment(day: str) -> str:
     """Give the moment at which the reminder for an appointment on this day is due."""
-    return at_call_hour(f"date_sub({day}, {call_lead_days(day)})")
+    return at_call_hour(f"date_sub({day}, {CALL_LEAD.days(day)})")
 
 
 def call_window(run_date: date, period_days: int = 1) -> DateRange | None:
@@ -31,8 +27,8 @@ def call_window(run_date: date, period_days: int = 1) -> DateRange | None:
 
     A period longer than one day starts the window earlier, to catch up on missed runs.
     """
-    ahead = {lead: run_date + timedelta(lead) for lead in CALL_LEAD_DAYS}
-    covered = [day for lead, day in ahead.items() if CALL_LEAD_DAYS[day.weekday()] == lead]
+    ahead = {lead: run_date + timedelta(lead) for lead in CALL_LEAD.by_weekday}
+    covered = [day for lead, day in ahead.items() if CALL_LEAD.by_weekday[day.weekday()] == lead]
     if not covered:
         return None
     return DateRange(min(covered) - timedelta(period_days - 1), max(covered))

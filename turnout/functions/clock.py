@@ -1,5 +1,9 @@
 """Wall-clock parsing and arithmetic. Days last 24 hours and the session time zone plays no part."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
@@ -7,6 +11,26 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d"
 
 
+@dataclass(frozen=True)
+class Lag:
+    """How many days to look back from a Monday, a Tuesday, ... a Sunday."""
+
+    by_weekday: tuple[int, ...]
+
+    @classmethod
+    def fixed(cls, days: int) -> Lag:
+        """Look equally far back from every day."""
+        return cls((days,) * 7)
+
+    def plus(self, days: int) -> Lag:
+        """Look further back."""
+        return Lag(tuple(lag + days for lag in self.by_weekday))
+
+    def days(self, day: str) -> str:
+        """Give the number of days for a date or timestamp."""
+        return f"array{self.by_weekday}[weekday({day})]"
+
+
 def _if_matches(text: str, pattern: str) -> str:
     return rf"IF({text} RLIKE r'\A{pattern}\z', {text}, NULL)"
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from turnout.functions.expressions import aggregate, constant_table, flag, is_one_of, literal, with_columns
-from turnout.operators.groups import Groups, count_of, min_of, sum_of
+from turnout.operators.groups import Groups, count_of, min_of, so_far, sum_of
 from turnout.operators.skew import per_key
 from turnout.runtime import collect_small, concurrently
 
@@ -23,6 +23,8 @@ RARE_BELOW_PERCENT = 5
 _MAX_CATEGORIES = 100_000
 _SKETCH_ACCURACY = 1_000
 _QUARTILE_PERCENTS = (25, 50, 75)
+_FILLED = sum_of("IF(value IS NULL, 0, tally)")
+_NULLS = sum_of("IF(value IS NULL, tally, 0)")
 
 
 def split_inputs(rows: DataFrame, inputs: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -58,9 +60,7 @@ def _scaling(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataF
     """
 
     def rank(tallies: DataFrame, groups: Groups) -> DataFrame:
-        groups, filled = groups.within(*by), sum_of("nvl2(value, tally, 0)")
-        ranked = groups.running(tallies, ["value"], through=filled)
-        return groups.total(ranked, filled=filled, nulls=sum_of("nvl2(value, 0, tally)"))
+        return groups.within(*by).fold(tallies, ["value"], through=so_far(_FILLED), filled=_FILLED, nulls=_NULLS)
 
     def value_at(position: str) -> str:
         return f"min(IF(through > {position}, value, NULL))"
@@ -113,12 +113,8 @@ def category_levels(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] =
 
     def number(tallies: DataFrame, groups: Groups) -> DataFrame:
         groups = groups.within(*by)
-        totals = groups.total(
-            tallies,
-            all_rows=sum_of("tally"),
-            nulls=sum_of("nvl2(value, 0, tally)"),
-            most_frequent=min_of("struct(-tally, value)", "value IS NOT NULL"),
-        )
+        most_frequent = min_of("struct(-tally, value)", "value IS NOT NULL")
+        totals = groups.fold(tallies, all_rows=sum_of("tally"), nulls=_NULLS, most_frequent=most_frequent)
         row_count = "tally + IF(value = most_frequent.value, nulls, 0)"
         levels = with_columns(
             totals.where("value IS NOT NULL"),
@@ -126,7 +122,7 @@ def category_levels(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] =
             is_rare=f"({row_count}) * 100 < all_rows * {RARE_BELOW_PERCENT}",
         )
         common = count_of("NOT is_rare")
-        return groups.total(groups.running(levels, ["value"], common_so_far=common), common=common)
+        return groups.fold(levels, ["value"], common_so_far=so_far(common), common=common)
 
     return per_key(_tally(rows, inputs, "string", by), "input_name", number).selectExpr(
         *by,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from turnout.functions.call_calendar import call_moment
 from turnout.functions.codes import IN_PERSON, IS_CANCELLATION, IS_MOVE
 from turnout.functions.expressions import aggregate, with_columns
-from turnout.operators.groups import Groups, count_of, max_of
+from turnout.operators.groups import Groups, count_of, max_of, previous, so_far
 
 _PLAN = ("planned_ts", "duration", "code", "contact_type", "is_cancelled")
 STATE_COLUMNS = ("patient_id", "mutation_ts", "mutation_type", "planned_ts", "contact_type", "outcome")
@@ -16,14 +16,24 @@ STATE_COLUMNS = ("patient_id", "mutation_ts", "mutation_type", "planned_ts", "co
 def appointment_versions(mutations: DataFrame, appointments: Groups) -> DataFrame:
     """Give one row for each stretch of mutations during which an appointment's plan stayed the same."""
     plan = f"struct({', '.join(_PLAN)})"
-    changes_plan = f"NOT {plan} <=> prev_plan"
-    compared = appointments.previous(with_columns(mutations, is_cancelled=IS_CANCELLATION), ["seq"], prev_plan=plan)
-    numbered = appointments.running(compared, ["seq"], version_no=count_of(changes_plan), position=count_of())
-    starts = appointments.total(numbered, all_mutations=count_of()).where(changes_plan)
-    versions = appointments.previous(starts, ["-version_no"], valid_to="mutation_ts", next_position="position")
+    compared = appointments.fold(
+        with_columns(mutations, is_cancelled=IS_CANCELLATION),
+        ["seq"],
+        prev_plan=previous(plan),
+        position=so_far(count_of()),
+        all_mutations=count_of(),
+    )
+    versions = appointments.fold(
+        compared.where(f"NOT {plan} <=> prev_plan"),
+        ["-position"],
+        valid_to=previous("mutation_ts"),
+        next_position=previous("position"),
+        from_last=so_far(count_of()),
+        all_versions=count_of(),
+    )
     return versions.selectExpr(
         "appointment_id",
-        "int(version_no) AS version_no",
+        "int(all_versions - from_last + 1) AS version_no",
         "seq AS first_seq",
         "mutation_ts AS valid_from",
         "valid_to",
@@ -35,7 +45,7 @@ def appointment_versions(mutations: DataFrame, appointments: Groups) -> DataFram
 def agenda_at_call_moment(mutations: DataFrame, appointments: Groups) -> DataFrame:
     """Find the in-person plans that still stood when their reminder was due, and what became of them."""
     plans = with_columns(mutations, call_ts=call_moment("planned_date"), is_cancelled=IS_CANCELLATION)
-    ended = appointments.total(plans, final=max_of("struct(seq, is_cancelled, planned_date)"))
+    ended = appointments.fold(plans, final=max_of("struct(seq, is_cancelled, planned_date)"))
     standing = appointments.as_of(ended, "mutation_ts", "call_ts", standing_seq=max_of("seq")).where(
         f"seq = standing_seq AND {IN_PERSON} AND NOT is_cancelled"
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 from turnout.functions.clock import at_time, strict_date, strict_time, strict_timestamp
 from turnout.functions.codes import ABSENCE, SHOW
 from turnout.functions.expressions import aggregate, with_columns
-from turnout.operators.groups import Groups, first_per_key
+from turnout.operators.groups import Groups, first_per_key, previous
 from turnout.operators.skew import LogProfile
 
 # Sorts the copies of a mutation: real postcodes in order, then the empty one, then the missing one.
@@ -64,7 +64,7 @@ def clean_mutations(log: DataFrame) -> DataFrame:
 
 
 def _previous_moment(mutations: DataFrame, appointments: Groups) -> DataFrame:
-    return appointments.previous(mutations, ["seq"], prev_mutation_ts="mutation_ts")
+    return appointments.fold(mutations, ["seq"], prev_mutation_ts=previous("mutation_ts"))
 
 
 def find_problems(log: DataFrame, postcodes: DataFrame, profile: LogProfile) -> DataFrame:

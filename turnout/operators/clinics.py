@@ -50,7 +50,7 @@ def complete_reasons(
 
 
 def _of_cohort_patients(plans: DataFrame, patients: Groups) -> DataFrame:
-    return patients.total(plans, in_cohort=max_of("qualifies")).where("in_cohort")
+    return patients.fold(plans, in_cohort=max_of("qualifies")).where("in_cohort")
 
 
 def extract_cohort(

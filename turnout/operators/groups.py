@@ -3,41 +3,61 @@
 A window puts all rows of a key into one task. That suits a real patient, but not a placeholder
 patient number or the single date of a daily run. Steps are therefore written against
 :class:`Groups`, which has two implementations with equal results: plain windows, and
-:class:`SplitGroups` for oversized keys. :mod:`turnout.operators.skew` decides which rows get which.
+:class:`SplitGroups` for oversized keys. :mod:`turnout.operators.skew` decides which rows get which::
+
+    patients.fold(slots, ["slot_ts"], number=so_far(count_of()), total=count_of(), before=previous("outcome"))
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from turnout.functions.clock import Lag
 from turnout.functions.expressions import aggregate, flag, with_columns
-from turnout.runtime import materialize
+from turnout.runtime import materialize, shuffle_partitions
 
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _THROUGH_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-class Fold(NamedTuple):
-    """An aggregate that can be computed in parts and merged afterwards."""
+@dataclass(frozen=True)
+class Fold:
+    """A window function that can be computed in parts. Unless told otherwise it covers the whole group."""
 
     function: str
-    merge: str
-    empty: str
     value: str
+    frame: str = _ALL_ROWS
+
+    @property
+    def aggregate(self) -> str:
+        """The function applied to its value."""
+        return f"{self.function}({self.value})"
+
+    def over(self, keys: Sequence[str], order: Sequence[str] = ()) -> str:
+        """Write it as a window expression."""
+        ordering = f"ORDER BY {', '.join(order)} {self.frame}" if order else ""
+        applied = f"{self.aggregate} OVER (PARTITION BY {', '.join(keys)} {ordering})"
+        return f"coalesce({applied}, 0)" if self.function == "sum" else applied
 
-    def over(self, window: str) -> str:
-        """Apply the aggregate to a window."""
-        return f"coalesce({self.function}({self.value}) OVER ({window}), {self.empty})"
+    def signed(self, sign: str) -> Fold:
+        """Leave out the rows whose sign is 0; a sum subtracts those whose sign is -1."""
+        value = f"{sign} * ({self.value})" if self.function == "sum" else f"IF({sign} = 0, NULL, {self.value})"
+        return replace(self, value=value)
+
+    def merge(self, one: str, other: str) -> str:
+        """Combine the results of two parts."""
+        return {"sum": "{} + {}", "max": "greatest({}, {})", "min": "least({}, {})"}[self.function].format(one, other)
 
 
 def sum_of(value: str) -> Fold:
     """Add up whole numbers; no rows give 0."""
-    return Fold("sum", "{} + {}", "0", value)
+    return Fold("sum", value)
 
 
 def count_of(condition: str = "true") -> Fold:
@@ -47,33 +67,22 @@ def count_of(condition: str = "true") -> Fold:
 
 def max_of(value: str, where: str = "true") -> Fold:
     """Find the greatest value among the rows that meet a condition."""
-    return Fold("max", "greatest({}, {})", "NULL", f"IF({where}, {value}, NULL)")
+    return Fold("max", f"IF({where}, {value}, NULL)")
 
 
 def min_of(value: str, where: str = "true") -> Fold:
     """Find the least value among the rows that meet a condition."""
-    return Fold("min", "least({}, {})", "NULL", f"IF({where}, {value}, NULL)")
-
-
-class Lag(NamedTuple):
-    """A number of days to look back: an expression, and the few values that it can take."""
-
-    days: str
-    choices: tuple[int, ...]
+    return Fold("min", f"IF({where}, {value}, NULL)")
 
-    @classmethod
-    def fixed(cls, days: int) -> Lag:
-        """Look equally far back from every row."""
-        return cls(str(days), (days,))
 
-    def plus(self, days: int) -> Lag:
-        """Look further back."""
-        return Lag(f"({self.days} + {days})", tuple(choice + days for choice in self.choices))
+def so_far(fold: Fold) -> Fold:
+    """Cover only the rows up to and including the current one."""
+    return replace(fold, frame=_THROUGH_ROW)
 
 
-def _window(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    ordering = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"PARTITION BY {', '.join(keys)} {ordering} {frame}"
+def previous(value: str) -> Fold:
+    """Take a value from the row before, in an order without ties."""
+    return Fold("lag", value, frame="")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -82,13 +91,13 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     Spark applies this limit before the shuffle as well (a partial ``WindowGroupLimit``), so each
     input task sends at most one row per key, however many copies there are.
     """
-    ranked = with_columns(df, _rank=f"row_number() OVER ({_window(keys, order)})")
-    return ranked.where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return with_columns(df, _rank=rank).where("_rank = 1").drop("_rank")
 
 
 @dataclass(frozen=True)
 class Groups:
-    """Calculations over the rows that share a key. Every ``order`` is a list of ascending expressions."""
+    """Calculations over the rows that share a key, as plain windows."""
 
     keys: tuple[str, ...]
 
@@ -96,47 +105,41 @@ class Groups:
         """Subdivide the groups by further keys."""
         return replace(self, keys=self.keys + keys)
 
-    def total(self, df: DataFrame, **folds: Fold) -> DataFrame:
-        """Give each row aggregates of its whole group."""
-        window = _window(self.keys)
-        return with_columns(df, **{name: fold.over(window) for name, fold in folds.items()})
+    def fold(self, df: DataFrame, order: Sequence[str] = (), **folds: Fold) -> DataFrame:
+        """Add a column for each fold. The order is a list of ascending expressions."""
+        return with_columns(df, **{name: fold.over(self.keys, order) for name, fold in folds.items()})
 
-    def running(self, df: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
-        """Give each row aggregates of its group up to and including itself."""
-        window = _window(self.keys, order, _THROUGH_ROW)
-        return with_columns(df, **{name: fold.over(window) for name, fold in folds.items()})
+    def as_of(self, df: DataFrame, clock: str, moment: str, days: int | None = None, **folds: Fold) -> DataFrame:
+        """Fold, for each row, the rows of its group whose clock is at or before the row's moment.
 
-    def previous(self, df: DataFrame, order: Sequence[str], **values: str) -> DataFrame:
-        """Give each row values of the row before it. The order must have no ties."""
-        window = _window(self.keys, order)
-        return with_columns(df, **{name: f"lag({value}) OVER ({window})" for name, value in values.items()})
-
-    def as_of(self, df: DataFrame, clock: str, moment: str, **folds: Fold) -> DataFrame:
-        """Give each row aggregates of the group's rows whose clock is at or before the row's moment.
-
-        Each row enters the timeline twice: as an event at its clock, and as a question at its
-        moment. That makes an as-of join one sort, where an inequality join would pair all rows.
+        Each row enters a timeline as an event at its clock and as a question at its moment. That makes
+        an as-of join one sort, where an inequality join would pair all rows. Sums can be limited to
+        the last ``days``: each event is then taken back once it is that old.
         """
-        timeline = df.selectExpr("*", f"posexplode(array({clock}, {moment})) AS (_is_question, _when)")
-        events = {name: f._replace(value=f"IF(_is_question = 0, {f.value}, NULL)") for name, f in folds.items()}
-        answered = self.running(timeline, ["_when", "_is_question"], **events)
-        return answered.where("_is_question = 1").drop("_is_question", "_when")
+        if days is not None and any(fold.function != "sum" for fold in folds.values()):
+            raise ValueError("only sums can be limited in time")
+        signs = {clock: 1} if days is None else {clock: 1, f"{clock} + INTERVAL {days} DAYS": -1}
+        marks = ", ".join(f"struct({when} AS _when, {sign} AS _sign)" for when, sign in [*signs.items(), (moment, 0)])
+        of_events = {name: so_far(fold.signed("_sign")) for name, fold in folds.items()}
+        answered = self.fold(df.selectExpr("*", f"inline(array({marks}))"), ["_when", "_sign = 0"], **of_events)
+        return answered.where("_sign = 0").drop("_when", "_sign")
 
-    def lagged(self, df: DataFrame, clock: str, lag: Lag, **folds: Fold) -> DataFrame:
-        """Like :meth:`as_of`, for a moment that lies whole days before the row's own clock column.
+    def lagged(self, df: DataFrame, clock: str, folds_by_lag: Mapping[Lag, Mapping[str, Fold]]) -> DataFrame:
+        """Like :meth:`as_of`, for moments that lie whole days before the row's own clock column.
 
         The frames only ever grow, so Spark updates them in constant time per row.
         """
 
-        def by_lag(fold: Fold) -> str:
-            frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{}' DAY PRECEDING"
-            cases = " ".join(
-                f"WHEN {days} THEN {fold.over(_window(self.keys, [clock], frame.format(days)))}"
-                for days in sorted(set(lag.choices))
-            )
-            return f"CASE {lag.days} {cases} END"
+        def up_to(days: int, fold: Fold) -> str:
+            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{days}' DAY PRECEDING"
+            return f"WHEN {days} THEN {replace(fold, frame=frame).over(self.keys, [clock])}"
 
-        return with_columns(df, **{name: by_lag(fold) for name, fold in folds.items()})
+        columns = {
+            name: f"CASE {lag.days(clock)} {' '.join(up_to(days, fold) for days in set(lag.by_weekday))} END"
+            for lag, folds in folds_by_lag.items()
+            for name, fold in folds.items()
+        }
+        return with_columns(df, **columns)
 
 
 class SplitGroups(Groups):
@@ -146,40 +149,64 @@ class SplitGroups(Groups):
     window over one summary row per block supplies what the other blocks contribute.
     """
 
-    def total(self, df: DataFrame, **folds: Fold) -> DataFrame:
-        blocks = self._blocks(df)
-        return blocks.join(self._across_blocks(blocks, _window(["_block.key"]), folds), "_block").drop("_block")
-
-    def running(self, df: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
-        return self._scan(df, order, _THROUGH_ROW, folds)
-
-    def previous(self, df: DataFrame, order: Sequence[str], **values: str) -> DataFrame:
-        fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
-        latest = max_of(f"struct(struct({', '.join(order)}) AS _position, {fields})")
-        scanned = self._scan(df, order, _BEFORE_ROW, {"_previous": latest})
-        return with_columns(scanned, **{name: f"_previous.{name}" for name in values}).drop("_previous")
+    def fold(self, df: DataFrame, order: Sequence[str] = (), **folds: Fold) -> DataFrame:
+        # The previous value is the one that travels with the greatest earlier position.
+        position = f"struct({', '.join(order)}) AS position"
+        lags = {
+            name: Fold("max", f"struct({position}, {fold.value} AS value)", _BEFORE_ROW)
+            for name, fold in folds.items()
+            if fold.function == "lag"
+        }
+        folded = self._fold_in_blocks(df, order, folds | lags)
+        return with_columns(folded, **{name: f"{name}.value" for name in lags})
+
+    def lagged(self, df: DataFrame, clock: str, folds_by_lag: Mapping[Lag, Mapping[str, Fold]]) -> DataFrame:
+        """Look back over one narrow summary per key and clock value, and join the answers to the rows."""
+        rows = materialize(with_columns(df, _tick=f"struct(struct({', '.join(self.keys)}) AS key, {clock} AS clock)"))
+        folds = {name: fold for folds in folds_by_lag.values() for name, fold in folds.items()}
+        ticks = aggregate(rows.groupBy("_tick"), **{name: fold.aggregate for name, fold in folds.items()})
+        merged = {lag: {name: Fold(folds[name].function, name) for name in names} for lag, names in folds_by_lag.items()}
+        if isinstance(df.schema[clock].dataType, DateType):
+            # With one row per day no group can outgrow the calendar.
+            answers = Groups(("key",)).lagged(ticks.selectExpr("*", "_tick.*"), "clock", merged)
+        else:
+            answers = self._lagged_ticks(ticks, merged)
+        return rows.join(answers.selectExpr("_tick", *folds), "_tick").drop("_tick")
 
-    def lagged(self, df: DataFrame, clock: str, lag: Lag, **folds: Fold) -> DataFrame:
-        timestamp = f"CAST({clock} AS timestamp_ntz)"
-        return self.as_of(df, timestamp, f"{timestamp} - make_dt_interval({lag.days})", **folds)
-
-    def _scan(self, df: DataFrame, order: Sequence[str], frame: str, folds: dict[str, Fold]) -> DataFrame:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # The hash lets a long run of ties be cut as well.
+    @staticmethod
+    def _lagged_ticks(ticks: DataFrame, folds_by_lag: Mapping[Lag, Mapping[str, Fold]]) -> DataFrame:
+        """Answer all lags from one timeline, in which question 0 is the event itself."""
+        moments, of_events, answers = ["_tick.clock"], {}, {}
+        for question, (lag, folds) in enumerate(folds_by_lag.items(), start=1):
+            moments.append(f"_tick.clock - make_dt_interval({lag.days('_tick.clock')})")
+            of_events |= {name: so_far(fold.signed("int(_question = 0)")) for name, fold in folds.items()}
+            answers |= {name: f"max(IF(_question = {question}, {name}, NULL))" for name in folds}
+        timeline = ticks.selectExpr("*", f"posexplode(array({', '.join(moments)})) AS (_question, _when)")
+        folded = SplitGroups(("_tick.key",)).fold(timeline, ["_when", "_question"], **of_events)
+        return aggregate(folded.where("_question > 0").groupBy("_tick"), **answers)
+
+    def _fold_in_blocks(self, df: DataFrame, order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+        running = {name: fold for name, fold in folds.items() if fold.frame != _ALL_ROWS}
+        blocks = self._blocks(self._in_ranges(df, order) if running else df)
+
+        per_block, across_blocks, results = {}, {}, {}
+        for name, fold in folds.items():
+            carried = f"_carried_{name}"
+            frame = _BEFORE_ROW if name in running else _ALL_ROWS
+            per_block[carried] = fold.aggregate
+            across_blocks[carried] = Fold(fold.function, carried, frame).over(["_block.key"], ["_block.number"])
+            results[name] = fold.merge(carried, fold.over(["_block"], order)) if name in running else carried
+
+        summaries = with_columns(aggregate(blocks.groupBy("_block"), **per_block), **across_blocks)
+        return with_columns(blocks.join(summaries, "_block"), **results).drop("_block", *per_block)
+
+    def _in_ranges(self, df: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Deal rows into ordered partitions. A hash of the row lets a long run of ties be cut as well."""
         position = map(F.expr, [*self.keys, *order, "_tie"])
-        blocks = self._blocks(with_columns(df, _tie="xxhash64(*)").repartitionByRange(partitions, *position).drop("_tie"))
-        carried = {f"_earlier_{name}": fold for name, fold in folds.items()}
-        earlier = self._across_blocks(blocks, _window(["_block.key"], ["_block.number"], _BEFORE_ROW), carried)
-        inside = _window(["_block"], order, frame)
-        merged = {name: fold.merge.format(f"_earlier_{name}", fold.over(inside)) for name, fold in folds.items()}
-        return with_columns(blocks.join(earlier, "_block"), **merged).drop("_block", *carried)
+        hashed = with_columns(df, _tie="xxhash64(*)")
+        return hashed.repartitionByRange(shuffle_partitions(df.sparkSession), *position).drop("_tie")
 
     def _blocks(self, df: DataFrame) -> DataFrame:
         """Name each key's share of a partition, and store it so that retried tasks see the same blocks."""
         block = f"struct(struct({', '.join(self.keys)}) AS key, spark_partition_id() AS number)"
         return materialize(with_columns(df, _block=block))
-
-    @staticmethod
-    def _across_blocks(blocks: DataFrame, window: str, folds: dict[str, Fold]) -> DataFrame:
-        parts = aggregate(blocks.groupBy("_block"), **{name: f"{f.function}({f.value})" for name, f in folds.items()})
-        return with_columns(parts, **{name: fold._replace(value=name).over(window) for name, fold in folds.items()})

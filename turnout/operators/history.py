@@ -1,6 +1,6 @@
 """Features that describe a slot by the other slots of its appointment or patient.
 
-Each step takes the slots and the groups to work in. All but :func:`outcome_flags` expect its columns.
+A step that needs all slots of a key also takes the groups to work in. :func:`outcome_flags` comes first.
 
 Some features see a little of what happened after the reminder call, as their docstrings say, which
 makes backtests optimistic. :func:`known_at_call` gives counts without such hindsight.
@@ -10,19 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from turnout.functions.call_calendar import CALL_LEAD_DAYS, at_call_hour, call_lead_days, call_moment
-from turnout.functions.clock import days_between, minute_of_day
+from turnout.functions.call_calendar import CALL_LEAD, at_call_hour, call_moment
+from turnout.functions.clock import Lag, days_between, minute_of_day
 from turnout.functions.codes import BY_PROVIDER, HAS_PATIENT_REASON, IS_ABSENCE, SHOW
 from turnout.functions.expressions import flag, with_columns
-from turnout.operators.groups import Groups, Lag, count_of, max_of, sum_of
+from turnout.operators.groups import Groups, count_of, max_of, so_far, sum_of
 from turnout.settings import HISTORY_DAYS
 
 IS_LIVE = "action_ts > call_ts"
 
 _ACTION_ORDER = ("action_ts", "slot_ts", "patient_id")
-# A patient has at most one visit per day, so this window is bounded by the calendar. Slots that are
-# not visits each get a window of their own.
-_VISITS = "PARTITION BY patient_id, _not_a_visit ORDER BY slot_date"
+# This window needs no splitting: a patient has at most one slot per minute.
+_PATIENT_DAY = "PARTITION BY patient_id, slot_date"
 
 
 def with_call_moment(slots: DataFrame) -> DataFrame:
@@ -31,14 +30,15 @@ def with_call_moment(slots: DataFrame) -> DataFrame:
 
 
 def outcome_flags(slots: DataFrame, appointments: Groups) -> DataFrame:
-    """Add ``call_ts`` and flag each slot as moved, a show or an absence.
+    """Flag each slot as moved, a show or an absence; add ``call_ts`` and the appointment's ``final_absence_ts``.
 
     A slot was moved if its appointment has a later one. A timely cancellation thus counts as a show.
     """
     action = f"struct({', '.join(_ACTION_ORDER)})"
     moved = f"{action} < _last_action"
+    marked = appointments.within("patient_id").fold(slots, final_absence_ts=max_of("slot_ts", IS_ABSENCE))
     return with_columns(
-        appointments.total(with_call_moment(slots), _last_action=max_of(action)),
+        appointments.fold(with_call_moment(marked), _ACTION_ORDER, _last_action=max_of(action)),
         moved=flag(moved),
         moved_by_patient=flag(f"{moved} AND {HAS_PATIENT_REASON}"),
         is_show=flag(f"outcome = '{SHOW}' AND NOT {moved}"),
@@ -51,20 +51,13 @@ def running_changes(slots: DataFrame, appointments: Groups, include_current: boo
 
     A slot's own move gives away its label; ``include_current=False`` leaves it out.
     """
-    own = {
-        "appt_moves": "moved",
-        "appt_patient_moves": "moved_by_patient",
-        "appt_provider_changes": flag(f"outcome = '{BY_PROVIDER}'"),
-    }
-    counted = appointments.running(
-        slots, _ACTION_ORDER, appt_moves=sum_of("moved"), appt_patient_moves=sum_of("moved_by_patient")
-    )
-    counted = appointments.running(
-        counted, ["slot_ts", "patient_id"], appt_provider_changes=sum_of(own["appt_provider_changes"])
-    )
+    moves = {"appt_moves": "moved", "appt_patient_moves": "moved_by_patient"}
+    provider_changes = {"appt_provider_changes": flag(f"outcome = '{BY_PROVIDER}'")}
+    for order, changes in ((_ACTION_ORDER, moves), (("slot_ts", "patient_id"), provider_changes)):
+        slots = appointments.fold(slots, order, **{name: so_far(sum_of(own)) for name, own in changes.items()})
     if include_current:
-        return counted
-    return with_columns(counted, **{name: f"{name} - {value}" for name, value in own.items()})
+        return slots
+    return with_columns(slots, **{name: f"{name} - {own}" for name, own in (moves | provider_changes).items()})
 
 
 def rolling_counts(
@@ -83,8 +76,7 @@ def rolling_counts(
         "prior_patient_moves": sum_of("moved_by_patient"),
     }
     expired = {f"_expired_{name}": fold for name, fold in counts.items()}
-    totals = patients.lagged(slots, clock, Lag(call_lead_days(clock), CALL_LEAD_DAYS), **counts)
-    totals = patients.lagged(totals, clock, Lag.fixed(history_days), **expired)
+    totals = patients.lagged(slots, clock, {CALL_LEAD: counts, Lag.fixed(history_days): expired})
     counted = with_columns(totals, **{name: f"{name} - _expired_{name}" for name in counts}).drop(*expired)
     return with_columns(
         counted, absence_rate="prior_absences / greatest(prior_slots, 1)", is_new_patient="prior_shows = 0"
@@ -97,18 +89,18 @@ def latest_before_call(slots: DataFrame, patients: Groups) -> DataFrame:
     An open slot counts as a show, and an appointment counts only with its final absence. The last
     slot of any kind may lie anywhere on the call day. None of the three expires.
     """
-    marked = patients.within("appointment_id").total(slots, _final_absence=max_of("slot_ts", IS_ABSENCE))
     events = {
         "show": f"moved = 0 AND (outcome = '{SHOW}' OR outcome IS NULL)",
-        "absence": "slot_ts = _final_absence",
+        "absence": "slot_ts = final_absence_ts",
     }
     by_call_hour = f"slot_ts <= {at_call_hour('slot_date')}"
-    through_call = {f"_{name}_by_call": max_of("slot_ts", f"{test} AND {by_call_hour}") for name, test in events.items()}
+    # An event precedes the call if it lies before the call day, or on it but no later than the call hour.
     before_call_day = {f"_{name}_earlier": max_of("slot_ts", test) for name, test in events.items()}
-
-    call_day = Lag(call_lead_days("slot_date"), CALL_LEAD_DAYS)
-    found = patients.lagged(marked, "slot_date", call_day, _slot=max_of("struct(slot_ts, outcome)"), **through_call)
-    found = patients.lagged(found, "slot_date", call_day.plus(1), **before_call_day)
+    through_call_day = {
+        "_slot": max_of("struct(slot_ts, outcome)"),
+        **{f"_{name}_by_call": max_of("slot_ts", f"{test} AND {by_call_hour}") for name, test in events.items()},
+    }
+    found = patients.lagged(slots, "slot_date", {CALL_LEAD: through_call_day, CALL_LEAD.plus(1): before_call_day})
     latest = {name: f"greatest(_{name}_by_call, _{name}_earlier)" for name in events}
     return with_columns(
         found,
@@ -116,27 +108,38 @@ def latest_before_call(slots: DataFrame, patients: Groups) -> DataFrame:
         previous_outcome="_slot.outcome",
         **{f"last_{name}_ts": moment for name, moment in latest.items()},
         **{f"days_since_{name}": days_between(moment, "slot_ts") for name, moment in latest.items()},
-    ).drop("_final_absence", "_slot", *through_call, *before_call_day)
+    ).drop("_slot", *through_call_day, *before_call_day)
 
 
-def punctuality(slots: DataFrame, patients: Groups, history_days: int = HISTORY_DAYS) -> DataFrame:
+def punctuality(slots: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Measure how early the patient tends to arrive.
 
     A visit (``is_visit``) is the first unmoved slot of a patient's day. It gets ``minutes_early`` and
     their exact ``year_median``. Every slot gets ``median_minutes_early``: that median as it stood
     one visit earlier, carried over gaps. That earlier visit may lie after the call.
+
+    One slot speaks for each day, the visit if there is one. Only those meet in a patient's window,
+    which therefore cannot outgrow the calendar; every other slot has a window to itself.
     """
-    first_of_day = "min(IF(moved = 0, slot_ts, NULL)) OVER (PARTITION BY patient_id, slot_date)"
-    visits = with_columns(
-        with_columns(slots, is_visit=f"slot_ts <=> {first_of_day}"),
-        minutes_early=f"IF(is_visit, double({minute_of_day('slot_time')} - {minute_of_day('arrival_time')}), NULL)",
-        _not_a_visit="IF(is_visit, NULL, slot_ts)",
-    )
-    past_year = f"{_VISITS} RANGE BETWEEN {history_days - 1} PRECEDING AND CURRENT ROW"
-    medians = with_columns(visits, year_median=f"percentile(minutes_early, 0.5) OVER ({past_year})")
-    shifted = with_columns(medians, _known=f"lag(year_median) OVER ({_VISITS})")
-    carried = patients.running(shifted, ["slot_ts"], _last=max_of("struct(slot_ts, _known)", "_known IS NOT NULL"))
-    return with_columns(carried, median_minutes_early="_last._known").drop("_not_a_visit", "_known", "_last")
+    speaker = f"(min(struct(moved, slot_ts)) OVER ({_PATIENT_DAY})).slot_ts"
+    days = "PARTITION BY patient_id, _aside ORDER BY slot_date"
+    past_year = f"{days} RANGE BETWEEN {history_days - 1} PRECEDING AND CURRENT ROW"
+    earlier_days = f"{days} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    steps = {
+        "_speaker": speaker,
+        "_aside": "IF(slot_ts = _speaker, NULL, slot_ts)",
+        "is_visit": "slot_ts = _speaker AND moved = 0",
+        "minutes_early": f"IF(is_visit, double({minute_of_day('slot_time')} - {minute_of_day('arrival_time')}), NULL)",
+        "year_median": f"percentile(minutes_early, 0.5) OVER ({past_year})",
+        "_known": f"IF(is_visit, (last(IF(is_visit, array(year_median), NULL), true) OVER ({earlier_days}))[0], NULL)",
+        "_known_earlier": f"last(_known, true) OVER ({earlier_days})",
+        "median_minutes_early": f"""coalesce(
+            IF(slot_ts >= _speaker, max(_known) OVER ({_PATIENT_DAY}), NULL),
+            max(_known_earlier) OVER ({_PATIENT_DAY}))""",
+    }
+    for name, expression in steps.items():
+        slots = with_columns(slots, **{name: expression})
+    return slots.drop("_speaker", "_aside", "_known", "_known_earlier")
 
 
 def appointments_per_day(slots: DataFrame) -> DataFrame:
@@ -144,24 +147,17 @@ def appointments_per_day(slots: DataFrame) -> DataFrame:
 
     A slot given up before its call is not live: it gets null and does not count for the others.
     """
-    day = "PARTITION BY patient_id, slot_date, is_live"
-    live = with_columns(slots, is_live=IS_LIVE)
-    numbered = with_columns(live, _number=f"dense_rank() OVER ({day} ORDER BY appointment_id)")
-    return with_columns(numbered, appts_that_day=f"IF(is_live, bigint(max(_number) OVER ({day})), NULL)").drop("_number")
+    standing = f"size(collect_set(IF({IS_LIVE}, appointment_id, NULL)) OVER ({_PATIENT_DAY}))"
+    return with_columns(slots, is_live=IS_LIVE, appts_that_day=f"IF({IS_LIVE}, bigint({standing}), NULL)")
 
 
 def _count_known(slots: DataFrame, groups: Groups, history_days: int, **conditions: str) -> DataFrame:
     """Count the group's other slots that were settled in the days leading up to the call."""
-    start = f"call_ts - INTERVAL {history_days} DAYS"
     counts = {name: count_of(condition) for name, condition in conditions.items()}
-    expired = {f"_expired_{name}": fold for name, fold in counts.items()}
-    totals = groups.as_of(groups.as_of(slots, "action_ts", "call_ts", **counts), "action_ts", start, **expired)
-    counts_itself = f"action_ts > {start} AND action_ts <= call_ts"
-    others = {
-        name: f"{name} - _expired_{name} - {flag(f'{counts_itself} AND {condition}')}"
-        for name, condition in conditions.items()
-    }
-    return with_columns(totals, **others).drop(*expired)
+    counted = groups.as_of(slots, "action_ts", "call_ts", history_days, **counts)
+    counts_itself = f"action_ts > call_ts - INTERVAL {history_days} DAYS AND action_ts <= call_ts"
+    own = {name: flag(f"{counts_itself} AND {condition}") for name, condition in conditions.items()}
+    return with_columns(counted, **{name: f"{name} - {own[name]}" for name in conditions})
 
 
 def known_at_call(slots: DataFrame, patients: Groups, history_days: int = HISTORY_DAYS) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from turnout.functions.expressions import aggregate, constant_table, with_columns
-from turnout.operators.groups import Groups, count_of, sum_of
+from turnout.operators.groups import Groups, count_of, so_far, sum_of
 from turnout.operators.selection import patient_day_risk, score_tallies, tally_chance
 from turnout.operators.skew import per_key
 from turnout.operators.slots import SLOT_KEY
@@ -27,7 +27,7 @@ def roc_area(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each group's exact ``auc``, ties counting half; null unless both labels occur."""
 
     def count_lower_shows(tallies: DataFrame, groups: Groups) -> DataFrame:
-        return groups.within(*by[1:]).running(tallies, ["score"], shows_through=sum_of("shows"))
+        return groups.within(*by[1:]).fold(tallies, ["score"], shows_through=so_far(sum_of("shows")))
 
     tallies = aggregate(
         scored.where("score IS NOT NULL").groupBy(*by, "score"),
@@ -96,7 +96,7 @@ def calibration(scored: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
     """Compare predicted with observed absence shares, per clinic and equal-sized band of rising risk."""
 
     def assign_band(rows: DataFrame, clinics: Groups) -> DataFrame:
-        placed = clinics.total(clinics.running(rows, ["score", *SLOT_KEY], place=count_of()), clinic_rows=count_of())
+        placed = clinics.fold(rows, ["score", *SLOT_KEY], place=so_far(count_of()), clinic_rows=count_of())
         return with_columns(placed, band=f"int(1 + {bands} * (place - 1) DIV clinic_rows)")
 
     labelled = scored.where("label IS NOT NULL").selectExpr("clinic", "score", "label", *SLOT_KEY)

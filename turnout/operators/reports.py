@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from turnout.functions.codes import ABSENCE, BY_PROVIDER, IN_PERSON, IS_ABSENCE, LABEL
 from turnout.functions.expressions import aggregate, literal, with_columns
 from turnout.operators.clinics import CLINIC_OR_NONE
-from turnout.operators.groups import Groups, max_of
+from turnout.operators.groups import Groups, max_of, previous, so_far
 
 REBOOKING_DAYS = 90
 
@@ -55,11 +55,10 @@ def rebooking_chains(slots: DataFrame, patients: Groups) -> DataFrame:
     """
     at_clinic = patients.within("clinic")
     final = slots.where("moved = 0 AND clinic IS NOT NULL")
-    after = at_clinic.previous(final, ["slot_ts"], missed_date=f"IF({IS_ABSENCE}, slot_date, NULL)")
+    after = at_clinic.fold(final, ["slot_ts"], missed_date=previous(f"IF({IS_ABSENCE}, slot_date, NULL)"))
     rebooked = f"coalesce(datediff(slot_date, missed_date) <= {REBOOKING_DAYS}, false)"
-    links = at_clinic.running(
-        after.where(f"{rebooked} OR {IS_ABSENCE}"), ["slot_ts"], start_ts=max_of("slot_ts", f"NOT {rebooked}")
-    )
+    chain_start = so_far(max_of("slot_ts", f"NOT {rebooked}"))
+    links = at_clinic.fold(after.where(f"{rebooked} OR {IS_ABSENCE}"), ["slot_ts"], start_ts=chain_start)
     chains = aggregate(
         links.groupBy("patient_id", "start_ts", "clinic"),
         missed_slots=f"count_if(outcome = '{ABSENCE}')",

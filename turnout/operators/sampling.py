@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from turnout.functions.draws import lot
 from turnout.functions.expressions import with_columns
-from turnout.operators.groups import Groups, count_of
+from turnout.operators.groups import Groups, count_of, so_far
 from turnout.operators.skew import profile_keys
 from turnout.operators.slots import SLOT_KEY
 
@@ -23,8 +23,8 @@ def cap_rows_per_patient(rows: DataFrame, draws: int, seed: int) -> DataFrame:
     places = ", ".join(f"pmod({lot(seed, f'draw {draw}', 'patient_id')}, patient_rows)" for draw in range(draws))
 
     def keep_drawn(slots: DataFrame, patients: Groups) -> DataFrame:
-        numbered = patients.running(slots, ["slot_ts"], _place=count_of())
-        return patients.total(numbered, patient_rows=count_of()).where(f"_place - 1 IN ({places})").drop("_place")
+        numbered = patients.fold(slots, ["slot_ts"], _place=so_far(count_of()), patient_rows=count_of())
+        return numbered.where(f"_place - 1 IN ({places})").drop("_place")
 
     [profile] = profile_keys(rows, ["patient_id"])
     return profile.apply(rows, keep_drawn)

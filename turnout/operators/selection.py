@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from turnout.functions.draws import lot, uniform
 from turnout.functions.expressions import aggregate, flag, literal, with_columns
-from turnout.operators.groups import Groups, count_of, sum_of
+from turnout.operators.groups import Groups, count_of, so_far, sum_of
 from turnout.operators.skew import per_key
 from turnout.runtime import broadcast_if_small, materialize
 from turnout.settings import Listing
@@ -43,9 +43,9 @@ def score_tallies(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFr
     """Give one row per group and score: how many rows are ``tied`` on it, lie ``above`` it, and ``group_size``."""
 
     def rank(tallies: DataFrame, groups: Groups) -> DataFrame:
-        groups = groups.within(*by[1:])
-        ranked = groups.running(tallies, ["-score"], above=sum_of("tied"))
-        return groups.total(with_columns(ranked, above="above - tied"), group_size=sum_of("tied"))
+        tied = sum_of("tied")
+        ranked = groups.within(*by[1:]).fold(tallies, ["-score"], above=so_far(tied), group_size=tied)
+        return with_columns(ranked, above="above - tied")
 
     return per_key(aggregate(rows.groupBy(*by, "score"), tied="count(*)", **measures), by[0], rank)
 
@@ -99,9 +99,8 @@ def strategy_split(patient_days: DataFrame, listing: Listing) -> DataFrame:
     """
 
     def draw_arm(rows: DataFrame, days: Groups) -> DataFrame:
-        clinic_days = days.within("clinic")
-        shuffled = clinic_days.running(rows, [lot(listing.seed, "arm", *PATIENT_DAY), "patient_id"], _place=count_of())
-        counted = clinic_days.total(shuffled, _patients=count_of())
+        by_lot = [lot(listing.seed, "arm", *PATIENT_DAY), "patient_id"]
+        counted = days.within("clinic").fold(rows, by_lot, _place=so_far(count_of()), _patients=count_of())
         drawn = f"_place <= rint(_patients * {literal(listing.per_clinic_share)})"
         return with_columns(counted, per_clinic_arm=flag(drawn)).drop("_place", "_patients")
 
@@ -127,9 +126,11 @@ def decide(patient_days: DataFrame, listing: Listing) -> DataFrame:
 
 def spread_decisions(scored: DataFrame, patient_days: DataFrame, decisions: Sequence[str] = DECISIONS) -> DataFrame:
     """Copy each patient-day's decisions and ``day_score`` to all of its slots; an unranked day gets zeros."""
-    decided = patient_days.selectExpr(*PATIENT_DAY, "score AS day_score", *decisions)
-    spread = scored.drop("day_score", *decisions).join(decided, list(PATIENT_DAY), "left")
-    return spread.fillna(0, subset=list(decisions))
+    # Structs also match when a patient number is missing.
+    key = f"struct({', '.join(PATIENT_DAY)}) AS _patient_day"
+    decided = patient_days.selectExpr(key, "score AS day_score", *decisions)
+    spread = scored.drop("day_score", *decisions).selectExpr("*", key).join(decided, "_patient_day", "left")
+    return spread.drop("_patient_day").fillna(0, subset=list(decisions))
 
 
 def call_list(scored: DataFrame, listing: Listing) -> DataFrame:

@@ -13,12 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.expressions import is_one_of, with_columns
+from turnout.functions.expressions import aggregate, is_one_of, with_columns
 from turnout.operators.groups import Groups, SplitGroups
-from turnout.runtime import materialize
+from turnout.runtime import materialize, shuffle_partitions
 
 HEAVY_KEY_ROWS_SETTING = "spark.turnout.heavyKeyRows"
-_DEFAULT_HEAVY_KEY_ROWS = 500_000
+_DEFAULT_HEAVY_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HEAVY_KEY = 50
 # Any key outside the heaviest 10,000 holds less than 0.01% of the rows.
 _HEAVIEST_KEYS = 10_000
@@ -34,56 +34,66 @@ class KeyProfile:
     heavy: tuple[int, ...] = ()
 
     @property
-    def _is_heavy(self) -> str:
+    def is_heavy(self) -> str:
+        """A test for the rows of heavy keys."""
         return is_one_of(f"xxhash64({self.key})", self.heavy)
 
     def apply(self, df: DataFrame, *steps: Step) -> DataFrame:
-        """Run steps that look only at rows with the same key.
+        """Run steps that look only at rows with the same key, on the profiled table or one derived from it.
 
-        Ordinary keys pass through all steps in a single shuffle. Heavy ones are split over tasks.
+        Without heavy keys this stays lazy and takes a single shuffle.
         """
-
-        def run(rows: DataFrame, groups: Groups) -> DataFrame:
-            for step in steps:
-                rows = step(rows, groups)
-            return rows
-
-        if not self.heavy:
-            return run(df.repartition(self.key), Groups((self.key,)))
-        stored = materialize(df)
-        ordinary = run(stored.where(f"NOT {self._is_heavy}").repartition(self.key), Groups((self.key,)))
-        return ordinary.unionByName(run(stored.where(self._is_heavy), SplitGroups((self.key,))))
+        return per_key(df, self.key, *steps) if self.heavy else _in_one_shuffle(df, self.key, steps)
 
     def join(self, df: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Join a table with one row per key, salting heavy keys by an expression that varies within them."""
         if not self.heavy:
             return df.join(lookup, self.key, how)
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = f"IF({self._is_heavy}, {partitions}, 1)"
+        salts = f"IF({self.is_heavy}, {shuffle_partitions(df.sparkSession)}, 1)"
         salted = with_columns(df, _salt=f"int(pmod(xxhash64({spread_by}), {salts}))")
         repeated = with_columns(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
         return salted.join(repeated, [self.key, "_salt"], how).drop("_salt")
 
 
 def profile_keys(df: DataFrame, keys: Sequence[str]) -> list[KeyProfile]:
-    """Find the heavy values of each key column, in one pass over those columns."""
-    heavy_rows = int(df.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
+    """Find the heavy values of each key column, in one pass over those columns.
+
+    A value is heavy if it has more rows than both ``spark.turnout.heavyKeyRows`` and an even share
+    of a shuffle.
+    """
+    spark = df.sparkSession
+    heavy_rows = int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / heavy_rows)
     hashes = ", ".join(f"xxhash64({key})" for key in keys)
-    sample = df.sample(fraction, seed=0).selectExpr(f"posexplode(array({hashes})) AS (key_no, key_hash)")
-    counts = sample.groupBy("key_no", "key_hash").count().where(f"count > {fraction * heavy_rows}")
-    heaviest = counts.orderBy(F.desc("count")).take(_HEAVIEST_KEYS * len(keys))
+    # The extra null, last in line, counts the sample itself.
+    sample = df.sample(fraction, seed=0).selectExpr(f"posexplode(array({hashes}, NULL)) AS (key_no, key_hash)")
+    counts = aggregate(sample.groupBy("key_no", "key_hash"), sampled="count(*)")
+    large = counts.where(f"sampled > {fraction * heavy_rows}").orderBy(F.desc("sampled")).take(_HEAVIEST_KEYS * len(keys))
+    tasks = shuffle_partitions(spark)
+    heavy = [row for row in large if row.sampled * tasks > large[0].sampled]
     return [
-        KeyProfile(key, tuple(row.key_hash for row in heaviest if row.key_no == key_no))
-        for key_no, key in enumerate(keys)
+        KeyProfile(key, tuple(row.key_hash for row in heavy if row.key_no == key_no)) for key_no, key in enumerate(keys)
     ]
 
 
+def _run(df: DataFrame, groups: Groups, steps: Sequence[Step]) -> DataFrame:
+    for step in steps:
+        df = step(df, groups)
+    return df
+
+
+def _in_one_shuffle(df: DataFrame, key: str, steps: Sequence[Step]) -> DataFrame:
+    return _run(df.repartition(key), Groups((key,)), steps)
+
+
 def per_key(df: DataFrame, key: str, *steps: Step) -> DataFrame:
-    """Run steps per key on a derived table whose heavy keys are not known yet."""
+    """Run steps per key: ordinary keys pass through all of them in one shuffle, heavy ones are split."""
     stored = materialize(df)
     [profile] = profile_keys(stored, [key])
-    return profile.apply(stored, *steps)
+    if not profile.heavy:
+        return _in_one_shuffle(stored, key, steps)
+    ordinary = _in_one_shuffle(stored.where(f"NOT {profile.is_heavy}"), key, steps)
+    return ordinary.unionByName(_run(stored.where(profile.is_heavy), SplitGroups((key,)), steps))
 
 
 class LogProfile(NamedTuple):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from turnout.functions.clock import at_time, days_between, hours_between
 from turnout.functions.codes import ABSENCE, IN_PERSON, IS_CANCELLATION, IS_MOVE, SHOW, unused_slot_outcome
 from turnout.functions.expressions import aggregate, literal, with_columns
-from turnout.operators.groups import Groups, first_per_key, max_of, min_of
+from turnout.operators.groups import Groups, first_per_key, max_of, min_of, previous
 from turnout.operators.skew import KeyProfile
 from turnout.settings import DateRange
 
@@ -25,11 +25,16 @@ PLANNING_HORIZON_DAYS = 30
 
 # Combined appointments record the arrival on one of their parts, and that part stands for the visit.
 _PREFERENCE = ("arrival_time IS NULL", "arrival_time", f"array_position(array{KINDS}, kind)", "appointment_id", "seq")
+# Columns that describe the mutation behind a slot and are of no use once the slot is built.
+_MUTATION_ONLY = (
+    *("mutation_ts", "mutation_type", "entry_date", "contact_type", "without_patient", "in_person", "same_day"),
+    *("planned_date", "planned_time", "planned_ts", "prev_planned_date", "prev_planned_ts", "prev_duration", "prev_code"),
+)
 
 
 def relevant_mutations(mutations: DataFrame, appointments: Groups) -> DataFrame:
     """Keep the mutations that shape an appointment: its first, its last and every move."""
-    bounded = appointments.total(mutations, _first_seq=min_of("seq"), _last_seq=max_of("seq"))
+    bounded = appointments.fold(mutations, ["seq"], _first_seq=min_of("seq"), _last_seq=max_of("seq"))
     return bounded.where(f"seq IN (_first_seq, _last_seq) OR {IS_MOVE}").drop("_first_seq", "_last_seq")
 
 
@@ -39,14 +44,14 @@ def mutation_steps(mutations: DataFrame, appointments: Groups) -> DataFrame:
     A move books a new time itself. Any other mutation inherits the lead of the step before it.
     """
     days_ahead = f"int(rint({days_between('mutation_ts', 'planned_ts')}))"
-    steps = appointments.previous(
+    steps = appointments.fold(
         with_columns(relevant_mutations(mutations, appointments), _ahead=days_ahead),
         ["seq"],
-        prev_duration="duration",
-        prev_code="code",
-        prev_planned_date="planned_date",
-        prev_planned_ts="planned_ts",
-        _prev_ahead="_ahead",
+        prev_duration=previous("duration"),
+        prev_code=previous("code"),
+        prev_planned_date=previous("planned_date"),
+        prev_planned_ts=previous("planned_ts"),
+        _prev_ahead=previous("_ahead"),
     )
     return with_columns(
         steps,
@@ -74,7 +79,7 @@ def _slots_of_steps(steps: DataFrame, appointments: Groups, run_date: date) -> D
         "planned": f"seq = _last_step AND {upcoming}",
     }
     kinds = ", ".join(f"IF({gives_slot[kind]}, '{kind}', NULL)" for kind in KINDS)
-    marked = appointments.total(steps.where("in_person"), **latest)
+    marked = appointments.fold(steps.where("in_person"), **latest)
     slots = marked.selectExpr("*", f"explode(array({kinds})) AS kind").where("kind IS NOT NULL").drop(*latest)
 
     vacated, given_up = "kind = 'rescheduled'", "kind IN ('rescheduled', 'cancelled')"
@@ -119,7 +124,7 @@ def collapse_combined(candidates: DataFrame) -> DataFrame:
 
 def build_slots(mutations: DataFrame, appointments: KeyProfile, run_date: date) -> DataFrame:
     """Turn cleaned mutations into one labelled row per patient and reserved moment."""
-    return collapse_combined(valid_slots(slot_candidates(mutations, appointments, run_date)))
+    return collapse_combined(valid_slots(slot_candidates(mutations, appointments, run_date)).drop(*_MUTATION_ONLY))
 
 
 def combined_appointments(candidates: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from turnout.functions.expressions import with_columns
 from turnout.operators import context, history, suppression
-from turnout.operators.cleaning import clean_mutations
 from turnout.operators.clinics import assign_clinic, complete_reasons, extract_cohort
 from turnout.operators.population import due_for_call, eligible_slots
 from turnout.operators.selection import patient_day_risk
@@ -20,20 +19,24 @@ from turnout.sources.readers import Sources
 DATASET_COLUMNS = (*SLOT_KEY, "appointment_id", "slot_date", "clinic", "label")
 
 
-def completed_log(sources: Sources) -> DataFrame:
-    """Give the cleaned mutations with their clinic and with radiology's reasons filled in."""
-    attributed = assign_clinic(clean_mutations(sources.log), sources["clinic_settings"])
-    return complete_reasons(attributed, sources["radiology_reasons"], sources.profile.appointments)
+def attributed_log(sources: Sources) -> DataFrame:
+    """Give the cleaned mutations with their clinic."""
+    return assign_clinic(sources.mutations, sources["clinic_settings"])
+
+
+def completed(mutations: DataFrame, sources: Sources) -> DataFrame:
+    """Fill in radiology's reasons."""
+    return complete_reasons(mutations, sources["radiology_reasons"], sources.profile.appointments)
 
 
 def cohort(sources: Sources, settings: Settings, period: DateRange) -> DataFrame:
     """Give the completed mutations that the features of a period need."""
-    return extract_cohort(completed_log(sources), sources.profile, period, settings.history_days)
+    return completed(extract_cohort(attributed_log(sources), sources.profile, period, settings.history_days), sources)
 
 
 def all_slots(sources: Sources, settings: Settings) -> DataFrame:
     """Give the slots of the whole log, as known on the run date."""
-    return build_slots(clean_mutations(sources.log), sources.profile.appointments, settings.run_date)
+    return build_slots(sources.mutations, sources.profile.appointments, settings.run_date)
 
 
 def flagged_slots(sources: Sources, settings: Settings, *steps: Step) -> DataFrame:
@@ -74,8 +77,7 @@ def with_features(
         profile.appointments.apply(slots, history.outcome_flags, history.running_changes),
         partial(history.rolling_counts, history_days=days),
         history.latest_before_call,
-        partial(history.punctuality, history_days=days),
-        lambda rows, patients: history.appointments_per_day(rows),
+        lambda rows, patients: history.appointments_per_day(history.punctuality(rows, days)),
     )
     if postcodes is None:
         postcodes = context.postcode_dimension(sources["postcodes"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import agenda, cleaning, clinics, reports, slots
+from turnout.operators import agenda, cleaning, reports, slots
 from turnout.operators.context import postcode_dimension
 from turnout.plans import stages
 from turnout.queries import DEFAULTS
@@ -17,7 +17,7 @@ from turnout.sources.tables import VersionedTable
 
 def clean_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per mutation, without the copies that second addresses cause."""
-    return cleaning.clean_mutations(Sources.in_folder(spark, data_dir).log).selectExpr(*CLEAN_TYPES)
+    return Sources.in_folder(spark, data_dir).mutations.selectExpr(*CLEAN_TYPES)
 
 
 def validate_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,14 @@ def validate_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mutation's clinic, and whether its sub-agenda or its agenda decided that."""
-    sources = Sources.in_folder(spark, data_dir)
-    attributed = clinics.assign_clinic(cleaning.clean_mutations(sources.log), sources["clinic_settings"])
+    attributed = stages.attributed_log(Sources.in_folder(spark, data_dir))
     return attributed.selectExpr("seq", "appointment_id", "agenda", "subagenda", "clinic", "matched_on")
 
 
 def fill_radiology_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mutation's reason, completed from radiology's own system, and where it came from."""
-    completed = stages.completed_log(Sources.in_folder(spark, data_dir))
+    sources = Sources.in_folder(spark, data_dir)
+    completed = stages.completed(stages.attributed_log(sources), sources)
     return completed.selectExpr("seq", "appointment_id", "clinic", "reason", "reason_source")
 
 
@@ -48,7 +48,7 @@ def extract_cohort(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def mutation_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each appointment's first, last and moving mutations, with the plan replaced, the notice and the lead."""
     sources = Sources.in_folder(spark, data_dir)
-    steps = sources.profile.appointments.apply(cleaning.clean_mutations(sources.log), slots.mutation_steps)
+    steps = sources.profile.appointments.apply(sources.mutations, slots.mutation_steps)
     return steps.selectExpr(
         "seq",
         "patient_id",
@@ -68,21 +68,19 @@ def mutation_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def appointment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of the successive plans of each appointment, with the time during which each held."""
     sources = Sources.in_folder(spark, data_dir)
-    versions = sources.profile.appointments.apply(cleaning.clean_mutations(sources.log), agenda.appointment_versions)
+    versions = sources.profile.appointments.apply(sources.mutations, agenda.appointment_versions)
     return VersionedTable(spark, new_folder(spark, "appointment-versions")).replace_and_read(versions)
 
 
 def agenda_at_call_moment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appointments that stood in the agenda when their reminder was due, and what became of them."""
     sources = Sources.in_folder(spark, data_dir)
-    return sources.profile.appointments.apply(cleaning.clean_mutations(sources.log), agenda.agenda_at_call_moment)
+    return sources.profile.appointments.apply(sources.mutations, agenda.agenda_at_call_moment)
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of patients per clinic and period, to size the call service."""
-    sources = Sources.in_folder(spark, data_dir)
-    attributed = clinics.assign_clinic(cleaning.clean_mutations(sources.log), sources["clinic_settings"])
-    return reports.distinct_patients(attributed)
+    return reports.distinct_patients(stages.attributed_log(Sources.in_folder(spark, data_dir)))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,8 @@ def previous_day_outcome(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def _punctuality(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    step = partial(history.punctuality, history_days=settings.history_days)
-    return stages.patient_history(Sources.in_folder(spark, data_dir), settings, step)
+    sources = Sources.in_folder(spark, data_dir)
+    return stages.patient_history(sources, settings, lambda rows, _: history.punctuality(rows, settings.history_days))
 
 
 def arrival_punctuality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

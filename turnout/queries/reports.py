@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import calls, reports
-from turnout.operators.cleaning import clean_mutations
 from turnout.operators.clinics import assign_clinic
 from turnout.operators.history import with_call_moment
 from turnout.operators.population import eligibility_verdicts
@@ -27,8 +26,8 @@ def eligibility_funnel(spark: SparkSession, data_dir: str, settings: Settings =
 def absence_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Absences and lost consultation time per clinic and month, with totals."""
     sources = Sources.in_folder(spark, data_dir)
-    slots = build_slots(stages.completed_log(sources), sources.profile.appointments, settings.run_date)
-    return reports.absence_rates(slots)
+    mutations = stages.completed(stages.attributed_log(sources), sources)
+    return reports.absence_rates(build_slots(mutations, sources.profile.appointments, settings.run_date))
 
 
 def rebooking_chains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +54,7 @@ def clinic_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's end-of-day digest of patients who told a caller that they want to move or cancel."""
     sources = Sources.in_folder(spark, data_dir)
     requests = calls.change_requests(sources["call_entries"])
-    return calls.clinic_digests(requests, clean_mutations(sources.log), sources["clinic_settings"])
+    return calls.clinic_digests(requests, sources.mutations, sources["clinic_settings"])
 
 
 def call_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

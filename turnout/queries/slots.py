@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import slots
-from turnout.operators.cleaning import clean_mutations
 from turnout.plans import stages
 from turnout.queries import DEFAULTS
 from turnout.settings import Settings
@@ -28,7 +27,7 @@ _CANDIDATE_COLUMNS = (
 
 def _candidates(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     sources = Sources.in_folder(spark, data_dir)
-    return slots.slot_candidates(clean_mutations(sources.log), sources.profile.appointments, settings.run_date)
+    return slots.slot_candidates(sources.mutations, sources.profile.appointments, settings.run_date)
 
 
 def attended_slots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

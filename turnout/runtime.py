@@ -39,6 +39,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Give the number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared folder, for steps that read it several times."""
     shared_folder(df.sparkSession)
@@ -53,7 +58,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 def collect_small(df: DataFrame, what: str, limit: int = SETTINGS_ROWS) -> list[Row]:
     """Fetch settings or fitted statistics, refusing a table too large to be either."""
-    rows = df.coalesce(1).take(limit + 1)
+    rows = df.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return rows

@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.operators.cleaning import clean_mutations
 from turnout.operators.skew import LogProfile
 from turnout.sources.schemas import MUTATIONS, SCHEMAS, as_declared, require_schema
 
@@ -67,6 +68,11 @@ class Sources:
         """The raw change log."""
         return self[MUTATIONS]
 
+    @cached_property
+    def mutations(self) -> DataFrame:
+        """The cleaned change log."""
+        return clean_mutations(self.log)
+
     @cached_property
     def profile(self) -> LogProfile:
         """The heavy keys of the change log."""
