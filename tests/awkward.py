@@ -41,10 +41,12 @@ _JUNK = {
 
 def _plan(rng: random.Random, near: date | None = None) -> datetime:
     if near:
-        return datetime.combine(near + timedelta(rng.choice([-20, -3, 0, 4, 9, 14, 30, 90, 91, -90])), rng.choice(_TIMES))
-    if rng.random() < 0.3:
-        return datetime.combine(day(rng.choice(_SPECIAL_DAYS)), rng.choice(_TIMES))
-    return datetime.combine(date(rng.choice([2019, 2020, 2021, 2021, 2022]), 5, 1) + timedelta(rng.randrange(80)), rng.choice(_TIMES))
+        planned = near + timedelta(rng.choice([-20, -3, 0, 4, 9, 14, 30, 90, 91, -90]))
+    elif rng.random() < 0.3:
+        planned = day(rng.choice(_SPECIAL_DAYS))
+    else:
+        planned = date(rng.choice([2019, 2020, 2021, 2021, 2022]), 5, 1) + timedelta(rng.randrange(80))
+    return datetime.combine(planned, rng.choice(_TIMES))
 
 
 def _appointment(rng: random.Random, number: int, length: int, seqs: Iterator[int]) -> list[dict]:
@@ -85,7 +87,8 @@ def _appointment(rng: random.Random, number: int, length: int, seqs: Iterator[in
                 "reason": rng.choice(_REASONS),
             }
         )
-    present = {"slot_date": min(plan.date(), day("2022-06-01")) if length > 20 else plan.date(), "slot_time": f"{plan:%H:%M}"}
+    present_date = min(plan.date(), day("2022-06-01")) if length > 20 else plan.date()
+    present = {"slot_date": present_date, "slot_time": f"{plan:%H:%M}"}
     return [_spoiled(rng, row if kind == "Geannuleerd" else row | present) for row in rows]
 
 
@@ -179,10 +182,10 @@ def write_awkward_hospital(folder: Path, seed: int = 1) -> None:
             )
         ),
         clinic_settings=[
-            ("Radiologie", True, ["A1", "A1", None], None, "Alles", {"allow": False, "codes": ["C2", None]}, None),
-            ("Diëtetiek", True, ["A2", "A3"], ["S1"], "Radiologie", {"allow": True, "codes": ["C1", "C3"]}, None),
-            ("Keel/neus 't oor", True, ["A3", "A4"], [], None, {"allow": None, "codes": ["C1"]}, {"allow": False, "codes": None}),
-            ("Leeg", True, None, ["S2"], "Alles", None, {"allow": True, "codes": None}),
+            ("Radiologie", True, ["A1", "A1", None], None, "Alles", (False, ["C2", None]), None),
+            ("Diëtetiek", True, ["A2", "A3"], ["S1"], "Radiologie", (True, ["C1", "C3"]), None),
+            ("Keel/neus 't oor", True, ["A3", "A4"], [], None, (None, ["C1"]), (False, None)),
+            ("Leeg", True, None, ["S2"], "Alles", None, (True, None)),
             ("Afgehaakt", False, ["A1", "A5"], ["S3"], "Alles", None, None),
         ],
         model_settings=[

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -40,7 +42,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:
     """Build a table from tuples, or from mappings in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str) -> DataFrame:
@@ -67,6 +70,19 @@ def column(df: DataFrame, name: str, order_by: str) -> list:
     return [row[name] for row in sorted(records(df), key=lambda row: row[order_by])]
 
 
+def keyed(rows: Iterable[dict], *names: str) -> dict:
+    """Index rows by one column or by a tuple of several."""
+    return {itemgetter(*names)(row): row for row in rows}
+
+
+def grouped(rows: Iterable[dict], *names: str) -> dict[object, list[dict]]:
+    """Group rows by one column or by a tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*names)(row)].append(row)
+    return groups
+
+
 def sql_records(data_dir: str, statement: str) -> list[dict]:
     """Run a statement in DuckDB over the source tables of a folder."""
     with duckdb.connect() as connection:
@@ -94,16 +110,3 @@ def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
     for one, other in zip(sorted(found, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(one) == list(other)
         assert all(map(_same, one.values(), other.values())), f"\n{one}\n{other}"
-
-
-def brute_force_chance(score: float, rivals: Sequence[float], share: float = 0.2) -> float:
-    """Give the chance of a place on the list by counting."""
-    places = len(rivals) * share - sum(rival > score for rival in rivals)
-    return min(1.0, max(0.0, places / rivals.count(score)))
-
-
-def brute_force_auc(rows: Sequence[Mapping], score: str = "score") -> float:
-    """Give the ROC area by comparing every absence with every show."""
-    absences, shows = ([row[score] for row in rows if row["label"] == label] for label in (1, 0))
-    wins = sum((absence > show) + (absence == show) / 2 for absence in absences for show in shows)
-    return wins / len(absences) / len(shows)

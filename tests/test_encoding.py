@@ -30,7 +30,8 @@ def numeric_frame(spark, columns):
 
 def test_scaling_is_exact(spark, either_way):
     columns = numeric_columns()
-    report = {row.pop("input_name"): row for row in records(encoding.numeric_scaling(numeric_frame(spark, columns), list(columns)))}
+    scaling = encoding.numeric_scaling(numeric_frame(spark, columns), list(columns))
+    report = {row.pop("input_name"): row for row in records(scaling)}
     assert list(report.pop("never").values()) == [0, 102, None, None, None, None]
     assert len(report) == len(columns) - 1
     for name, row in report.items():
@@ -52,7 +53,8 @@ def test_sketched_quartiles_are_within_one_percent_in_rank(spark):
 def test_levels_pool_categories_under_five_percent(spark, either_way):
     values = ["b"] * 25 + ["a"] * 25 + [None] * 11 + ["Z"] * 5 + ["four"] * 4 + [f"once {n}" for n in range(30)]
     rows = frame(spark, [(value, None) for value in values], "kind string, never string")
-    levels = {row["category"]: tuple(row.values())[2:] for row in records(encoding.category_levels(rows, ["kind", "never"]))}
+    report = records(encoding.category_levels(rows, ["kind", "never"]))
+    levels = {row["category"]: tuple(row.values())[2:] for row in report}
     assert levels == {
         "Z": (5, False, False, 0),
         "a": (36, True, False, 1),
@@ -66,7 +68,7 @@ def test_vectors_use_only_training_statistics(spark):
     schema = "id int, kind string, size int, never double, fresh boolean"
     training = [(n, "it's" if n < 30 else "b" if n < 40 else "rare", n, None, n < 10) for n in range(41)]
     fitted = encoding.fit_encoding(frame(spark, training, schema), ["kind", "never", "fresh", "size"])
-    later = [(0, "b", 60, 1.0, True), (1, None, None, None, None), (2, "rare", 10, None, False), (3, "unseen", 20, None, False)]
+    later = [(0, "b", 60, 1.0, True), (1, None), (2, "rare", 10, None, False), (3, "unseen", 20, None, False)]
     assert column(frame(spark, later, schema).selectExpr("id", f"{fitted.array} AS inputs"), "inputs", "id") == [
         [2, 1, 0, 0, 0, 1],
         [0, 0, 1, 0, 1, 0],
@@ -82,7 +84,8 @@ def test_inputs_of_one_sort_suffice(spark, inputs, length):
 
 
 def test_each_model_learns_from_its_own_rows(spark):
-    rows = frame(spark, [("small", "a", 1), ("small", "a", 3), ("large", "b", 100)], "model_name string, kind string, size int")
+    values = [("small", "a", 1), ("small", "a", 3), ("large", "b", 100)]
+    rows = frame(spark, values, "model_name string, kind string, size int")
     together = encoding.fit_encodings(rows, ["size", "kind"])
     assert together["small"] == encoding.fit_encoding(rows.where("size < 10"), ["size", "kind"]) != together["large"]
 

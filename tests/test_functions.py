@@ -94,7 +94,8 @@ def test_public_holidays_of_a_year_with_kings_day_on_a_sunday(spark):
 
 def test_lots_are_uniform_and_independent(spark):
     draws = spark.range(50_000).selectExpr(f"{uniform(1, 'a', 'id')} AS a", f"{uniform(1, 'b', 'id')} AS b", "id")
-    low, high, mean, between, along = draws.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)", "corr(a, id)").first()
+    summary = draws.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)", "corr(a, id)")
+    low, high, mean, between, along = summary.first()
     assert 0 <= low and high < 1
     assert (mean, between, along) == pytest.approx((0.5, 0, 0), abs=0.02)
 

@@ -8,11 +8,26 @@ import pytest
 
 from tests.support import assert_same_rows, frame, moment, records
 from turnout.functions.clock import Lag
-from turnout.operators.groups import Groups, SplitGroups, count_of, first_per_key, max_of, min_of, previous, so_far, sum_of
+from turnout.operators.groups import (
+    Groups,
+    SplitGroups,
+    count_of,
+    first_per_key,
+    max_of,
+    min_of,
+    previous,
+    so_far,
+    sum_of,
+)
 from turnout.operators.skew import KeyProfile, per_key, profile_keys
 
 SCHEMA = "id int, key string, part int, clock timestamp_ntz, asked timestamp_ntz, value int"
-FOLDS = {"added": sum_of("value"), "counted": count_of(), "highest": max_of("value"), "lowest": min_of("value", "part = 1")}
+FOLDS = {
+    "added": sum_of("value"),
+    "counted": count_of(),
+    "highest": max_of("value"),
+    "lowest": min_of("value", "part = 1"),
+}
 RUNNING = {name: so_far(fold) for name, fold in FOLDS.items()}
 
 
@@ -101,7 +116,8 @@ def test_lagged_by_date(table, groups):
 
 def test_lagged_across_a_clock_change(table, groups):
     back = (3, 5, 3, 5, 1, 1, 2)
-    expected = [folded(row, lambda other: other["clock"] <= row["clock"] - timedelta(back[row["clock"].weekday()])) for row in ROWS]
+    limits = {row["id"]: row["clock"] - timedelta(back[row["clock"].weekday()]) for row in ROWS}
+    expected = [folded(row, lambda other: other["clock"] <= limits[row["id"]]) for row in ROWS]
     assert_same_rows(records(groups.lagged(table, "clock", {Lag(back): FOLDS})), expected)
 
 

@@ -7,8 +7,9 @@ from statistics import mean
 
 import pytest
 
-from tests.support import brute_force_auc, day, records, sql_records, write_sources
+from tests.support import brute_force_auc, day, keyed, records, sql_records, write_sources
 from turnout.__main__ import main
+from turnout.operators.slots import SLOT_KEY
 from turnout.plans import jobs, modes
 from turnout.plans.jobs import JobResult
 from turnout.queries import DEFAULTS, datasets, models
@@ -36,7 +37,8 @@ def service(spark, awkward_dir, tmp_path_factory):
     train_rows = len(sql_records(awkward_dir, STATEMENTS["create_train_set"]))
     assert modes.run(spark, path, {"MODUS": ""}) == ("create_train", JobResult("done", train_rows))
     assert modes.run(spark, path, {"MODUS": "train"}) == ("train", JobResult("done", 0, 2))
-    return lambda **overrides: modes.run(spark, path, {}, **overrides)[1], jobs.Outputs.in_folder(spark, str(folder / "outputs"))
+    outputs = jobs.Outputs.in_folder(spark, str(folder / "outputs"))
+    return lambda **overrides: modes.run(spark, path, {}, **overrides)[1], outputs
 
 
 def test_each_working_day_gets_one_call_list(service, awkward_dir):
@@ -49,7 +51,7 @@ def test_each_working_day_gets_one_call_list(service, awkward_dir):
     assert {row["slot_date"] for row in stored if row["run_date"] == day("2022-06-16")} == {day("2022-06-21")}
     first_day = [row for row in stored if row["run_date"] == day("2022-06-15")]
     due = sql_records(awkward_dir, STATEMENTS["callable_cohort_slots"])
-    assert {(row["patient_id"], row["slot_ts"]) for row in first_day} == {(row["patient_id"], row["slot_ts"]) for row in due}
+    assert keyed(first_day, *SLOT_KEY).keys() == keyed(due, *SLOT_KEY).keys()
     assert {(row["model_name"], row["score"] is None) for row in stored} == {
         ("Alles", False),
         ("Diëtetiek", False),
@@ -59,6 +61,14 @@ def test_each_working_day_gets_one_call_list(service, awkward_dir):
     assert mean(chances.values()) == pytest.approx(0.2)
 
 
+def test_backtest_replays_the_stored_holdout_table(service):
+    run, outputs = service
+    assert [run(mode=mode).status for mode in ("backtest", "create_holdout", "backtest")] == ["empty", "done", "done"]
+    replayed = records(outputs.backtest.read())
+    assert len(replayed) == outputs.holdout.read().where("clinic IN ('Radiologie', 'Diëtetiek')").count()
+    assert mean(row["chance"] for row in keyed(replayed, "patient_id", "slot_date").values()) == pytest.approx(0.2)
+
+
 def test_baseline_needs_no_model(service, awkward_dir):
     run, outputs = service
     expected = sql_records(awkward_dir, STATEMENTS["baseline_predictions"])
@@ -91,7 +101,12 @@ def test_example_settings_show_the_defaults():
 
 @pytest.mark.parametrize(
     "values",
-    [{"train_range": ["2022-01-02", "2022-01-01"]}, {"listing": {"list_share": 20}}, {"history_days": 0}, {"histroy_days": 30}],
+    [
+        {"train_range": ["2022-01-02", "2022-01-01"]},
+        {"listing": {"list_share": 20}},
+        {"history_days": 0},
+        {"no_such_setting": 30},
+    ],
 )
 def test_wrong_settings_are_refused(values):
     with pytest.raises((TypeError, ValueError)):
@@ -105,6 +120,12 @@ def test_backtest_beats_chance_on_later_appointments(spark, medium_dir):
     assert mean(row["chance"] for row in rows if row["label"] == 1) > 0.3
 
 
+def test_models_without_hindsight_still_beat_chance(spark, medium_dir):
+    report = keyed(records(models.hindsight_gap(spark, medium_dir)), "input_set")
+    assert report["usual"]["holdout_rows"] == report["known_at_call"]["holdout_rows"] > 500
+    assert all(row["auc"] > 0.6 and row["recall"] > 0.25 for row in report.values())
+
+
 def test_holdout_vectors_follow_the_training_statistics(spark, awkward_dir):
     scaling = {row["input_name"]: row for row in sql_records(awkward_dir, STATEMENTS["fit_numeric_scaling"])}
     levels = sql_records(awkward_dir, STATEMENTS["fit_category_levels"])
@@ -113,12 +134,13 @@ def test_holdout_vectors_follow_the_training_statistics(spark, awkward_dir):
         if name in scaling:
             return [0 if value is None else (value - scaling[name]["centre"]) / scaling[name]["spread"]]
         own = [level for level in levels if level["input_name"] == name]
-        hot = [level["column_no"] for level in own if level["category"] == value or value is None and level["is_fill_value"]]
+        category = value or next(level["category"] for level in own if level["is_fill_value"])
+        hot = [level["column_no"] for level in own if level["category"] == category]
         return [float(number in hot) for number in sorted({level["column_no"] for level in own})]
 
-    vectors = {(row["patient_id"], row["slot_ts"]): row["inputs"] for row in records(datasets.assemble_input_vectors(spark, awkward_dir))}
+    vectors = keyed(records(datasets.assemble_input_vectors(spark, awkward_dir)), *SLOT_KEY)
     holdout = sql_records(awkward_dir, STATEMENTS["create_holdout_set"])
     assert len(vectors) == len(holdout) > 0
     for row in holdout:
         expected = [element for name in DEFAULTS.inputs for element in encode(name, row[name])]
-        assert vectors[row["patient_id"], row["slot_ts"]] == pytest.approx(expected, abs=1e-6)
+        assert vectors[row["patient_id"], row["slot_ts"]]["inputs"] == pytest.approx(expected, abs=1e-6)

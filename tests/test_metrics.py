@@ -6,8 +6,8 @@ from statistics import mean
 
 import pytest
 
-from tests.support import assert_same_rows, brute_force_auc, brute_force_chance, frame, records, sql_records
-from tests.test_selection import SCHEMA, grouped, make_slots
+from tests.scores import brute_force_auc, brute_force_chance, scored_slots
+from tests.support import assert_same_rows, frame, grouped, keyed, records, sql_records
 from turnout.operators import metrics
 from turnout.operators.reports import frequent_keys
 from turnout.queries import change_log
@@ -18,11 +18,11 @@ from turnout.queries.plain_sql import SQL_FOLDER, load_statements
 def scored(spark, request):
     if request.param == "split groups":
         request.getfixturevalue("split_heavy_keys")
-    return frame(spark, make_slots(), SCHEMA).where("label IS NOT NULL")
+    return scored_slots(spark).where("label IS NOT NULL")
 
 
 def by_clinic(df):
-    return grouped(records(df), lambda row: row["clinic"])
+    return grouped(records(df), "clinic")
 
 
 def test_roc_area(scored):
@@ -75,7 +75,7 @@ def test_distinct_patients_are_estimated_closely(spark, medium_dir):
             for clinic in (row["clinic"] or "(none)", "(all)"):
                 for period in (str(row["planned_date"])[:7], str(row["planned_date"])[:4], "all"):
                     patients[clinic, period].append(row["patient_id"])
-    report = {(row["clinic"], row["period"]): row for row in records(change_log.approx_distinct_patients(spark, medium_dir))}
+    report = keyed(records(change_log.approx_distinct_patients(spark, medium_dir)), "clinic", "period")
     assert report.keys() == patients.keys()
     for key, seen in patients.items():
         assert report[key]["mutations"] == len(seen)

@@ -8,7 +8,8 @@ from statistics import mean
 
 import pytest
 
-from tests.support import assert_same_rows, brute_force_auc, day, frame, records
+from tests.scores import brute_force_auc
+from tests.support import assert_same_rows, day, frame, grouped, keyed, records
 from turnout.models import portfolio, studies
 from turnout.models.portfolio import ModelSpec
 from turnout.models.risk_model import Boosting, ModelStore, balance_labels, train_model
@@ -34,8 +35,10 @@ def make_rows(spark, seed):
     for number in range(1_500):
         age, slot_date = rng.choice([None, *range(10, 90)]), day("2022-01-03") + timedelta(rng.randrange(10))
         label = int(rng.random() < (0.5 if age and age < 25 else 0.05))
-        clinic, consult_type = rng.choice(["A", "B/ü", "C", "inactive"]), rng.choice(["E", "H", None, f"seen in {seed}"])
-        rows.append((str(number), datetime.combine(slot_date, time(9)), number, slot_date, clinic, label, age, 1, consult_type))
+        clinic = rng.choice(["A", "B/ü", "C", "inactive"])
+        consult_type = rng.choice(["E", "H", None, f"seen in {seed}"])
+        slot_ts = datetime.combine(slot_date, time(9))
+        rows.append((str(number), slot_ts, number, slot_date, clinic, label, age, 1, consult_type))
     return frame(spark, rows, SCHEMA)
 
 
@@ -73,7 +76,8 @@ def test_model_ranks_held_out_absences_higher(model, holdout):
 
 def test_fit_ignores_row_order_and_partitioning(training, holdout):
     boosting = replace(QUICK, subsample=0.7)
-    one, other = (train_model(rows, INPUTS, boosting, 42) for rows in (training, training.orderBy("age").repartition(5)))
+    reordered = training.orderBy("age").repartition(5)
+    one, other = (train_model(rows, INPUTS, boosting, 42) for rows in (training, reordered))
     assert_same_rows(records(one.score(holdout)), records(other.score(holdout)))
 
 
@@ -88,7 +92,8 @@ def test_one_label_suffices_to_fit(training, holdout):
 
 def test_balanced_weights_raise_the_scores(training, holdout, model):
     weighted = balance_labels(training)
-    assert [sum(row["weights"] for row in records(weighted) if row["label"] == label) for label in (0, 1)] == pytest.approx([750, 750])
+    totals = [sum(row["weights"] for row in rows) for rows in grouped(records(weighted), "label").values()]
+    assert totals == pytest.approx([750, 750])
     scores = [records(fitted.score(holdout)) for fitted in (model, train_model(weighted, INPUTS, QUICK, 42))]
     plain, balanced = (mean(row["score"] for row in rows) for rows in scores)
     assert balanced > 1.5 * plain
@@ -110,7 +115,8 @@ def test_store_gives_the_newest_model_of_a_name(spark, tmp_path, model, fits, ho
 def test_clinics_may_ask_only_for_a_cluster(spark):
     wishes = [("A", True, "all"), ("B", True, "A"), ("C", True, None), ("both", True, None), ("gone", False, "all")]
     clinics = frame(spark, [{"clinic": c, "active": a, "scoring_model": m} for c, a, m in wishes], "clinic_settings")
-    models = frame(spark, [("all", ["B", "gone", "B", None]), ("A", None), ("both", ["A"]), ("gone", None)], "model_settings")
+    members = [("all", ["B", "gone", "B", None]), ("A", None), ("both", ["A"]), ("gone", None)]
+    models = frame(spark, members, "model_settings")
     specs = portfolio.model_specs(clinics, models)
     assert {spec.name: (spec.is_cluster, spec.clinics, spec.scores, spec.parameters is not None) for spec in specs} == {
         "all": (True, ("B", "gone"), ("A",), True),
@@ -132,7 +138,7 @@ def test_failed_cluster_stops_the_training(training, store):
 
 
 def test_training_report(fits, training):
-    report = {row["model_name"]: row for row in records(studies.training_report(fits, training, training))}
+    report = keyed(records(studies.training_report(fits, training, training)), "model_name")
     covered = records(fits[0].model.score(training.where("clinic IN ('A', 'B/ü')")))
     assert report["all"]["labelled_rows"] == report["all"]["sampled_rows"] == len(covered)
     assert report["all"]["absences"] == sum(row["label"] for row in covered)
@@ -150,13 +156,14 @@ def test_rows_are_scored_by_their_clinics_model(fits, store, holdout, caplog):
 
 
 def test_comparison_marks_one_best_model_per_clinic(fits, store, holdout):
-    report = {(row["clinic"], row["model_name"]): row for row in records(studies.compare_models(holdout, SPECS, store, 0.2))}
+    report = keyed(records(studies.compare_models(holdout, SPECS, store, 0.2)), "clinic", "model_name")
     assert report.keys() == {("A", "all"), ("A", "A"), ("B/ü", "all"), ("B/ü", "B/ü"), ("C", "C")}
     winner = min(["B/ü", "all"], key=lambda name: -round(report["B/ü", name]["recall"], 12))
     assert {key for key, row in report.items() if row["is_best"]} == {("A", "all"), ("B/ü", winner), ("C", "C")}
     assert (report["A", "A"]["auc"], report["A", "A"]["recall"]) == (None, None)
     scored = records(fits[0].model.score(holdout.where("clinic = 'A'")))
-    assert (report["A", "all"]["holdout_rows"], report["A", "all"]["auc"]) == pytest.approx((len(scored), brute_force_auc(scored)))
+    assert report["A", "all"]["holdout_rows"] == len(scored)
+    assert report["A", "all"]["auc"] == pytest.approx(brute_force_auc(scored))
 
 
 def test_tuning_prefers_the_first_of_the_best(training, holdout):
@@ -174,7 +181,7 @@ def test_loss_curve_ends_at_the_loss_of_the_scores(model, training, holdout):
 
 
 def test_importance_finds_the_cause(model, holdout):
-    report = {row["input_name"]: row for row in records(studies.permutation_importance(model, holdout, INPUTS, 42))}
+    report = keyed(records(studies.permutation_importance(model, holdout, INPUTS, 42)), "input_name")
     assert report["age"]["base_auc"] == pytest.approx(brute_force_auc(records(model.score(holdout))))
     assert report["age"]["auc_drop"] > 0.2 and report["constant"]["auc_drop"] == 0
 

@@ -33,14 +33,16 @@ def test_nothing_leaves_the_jvm_or_is_forced_into_one_place(spark, plan_of, quer
     assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
-def test_features_scan_the_log_once_and_shuffle_it_five_times(plan_of):
+def test_features_take_one_shuffle_of_the_log_and_three_of_the_slots(plan_of):
     plan = plan_of(features.build_features)
     assert plan.count("appointment_mutations.parquet") == 1
-    assert shuffle_keys(plan)[:5] == ["patient_id", "appointment_id", "patient_id, slot_ts", "appointment_id", "seq"]
+    assert shuffle_keys(plan)[:4] == ["patient_id", "appointment_id", "patient_id, slot_ts", "appointment_id"]
+    assert "seq" not in shuffle_keys(plan)
 
 
-def test_copies_are_thinned_out_before_they_are_shuffled(plan_of):
-    assert len(re.findall(r"WindowGroupLimit .* Partial", plan_of(slots.build_slots))) == 2
+@pytest.mark.parametrize("query", [change_log.clean_mutations, slots.build_slots], ids=lambda query: query.__name__)
+def test_copies_are_thinned_out_before_they_are_shuffled(plan_of, query):
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(query))
 
 
 def test_only_needed_columns_are_read(plan_of):

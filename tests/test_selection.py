@@ -1,39 +1,20 @@
 """Listing, trial arms and sampling, against brute force and their statistical promises."""
 
 import math
-import random
-from collections import Counter, defaultdict
-from datetime import datetime, time, timedelta
+from collections import Counter
 
 import pytest
 
-from tests.support import assert_same_rows, brute_force_chance, column, day, frame, records
+from tests.scores import brute_force_chance, scored_slots
+from tests.support import assert_same_rows, column, day, frame, grouped, records
 from turnout.operators import calls, selection
 from turnout.operators.sampling import cap_rows_per_patient, with_donor
 from turnout.queries import call_lists, reports
 from turnout.settings import Listing
 
-SCHEMA = "patient_id string, slot_ts timestamp_ntz, appointment_id bigint, slot_date date, clinic string, label int, score double"
 ARMS = ("per_clinic_arm", "listed", "called", "by_call_centre")
 
 
-def make_slots():
-    rng, slots = random.Random(11), {}
-    for number in range(3_000):
-        slot_date = day("2022-01-03") + timedelta(rng.choice([0] * 20 + list(range(1, 40))) if number else 99)
-        key = (f"{rng.randrange(700) if number % 20 else 0:04}", datetime.combine(slot_date, time(rng.randrange(24))))
-        score = rng.choice([0.0, 0.0, 0.5, 0.5, rng.random()])
-        slots[key] = (*key, number // 2, slot_date, rng.choice("AAABBC"), rng.choice([0, 0, 1, None]), score)
-    return list(slots.values())
-
-
-def grouped(rows, key):
-    groups = defaultdict(list)
-    for row in rows:
-        groups[key(row)].append(row)
-    return groups
-
-
 def assert_plausible(successes, chances):
     assert abs(successes - sum(chances)) <= 1 + 4 * math.sqrt(sum(chance * (1 - chance) for chance in chances))
 
@@ -50,7 +31,7 @@ def assert_listed_by_chance(groups):
 
 @pytest.fixture(scope="module")
 def slots(spark):
-    return frame(spark, make_slots(), SCHEMA)
+    return scored_slots(spark)
 
 
 @pytest.fixture(scope="module")
@@ -74,14 +55,15 @@ def test_boundary_rows_share_the_remaining_places(spark, share, chances):
 
 def test_top_fraction_per_day(days):
     listed = records(selection.top_fraction(days, ["slot_date"], Listing()))
-    assert_listed_by_chance(grouped(listed, lambda row: row["slot_date"]))
+    assert_listed_by_chance(grouped(listed, "slot_date"))
 
 
 def test_half_of_each_clinic_day_competes_within_the_clinic(decided):
     rows = records(decided)
-    for patients in grouped(rows, lambda row: (row["slot_date"], row["clinic"])).values():
+    for patients in grouped(rows, "slot_date", "clinic").values():
         assert sum(row["per_clinic_arm"] for row in patients) == round(len(patients) / 2)
-    assert_listed_by_chance(grouped(rows, lambda row: (row["slot_date"], row["per_clinic_arm"] and row["clinic"])))
+    scoped = [row | {"scope": row["clinic"] if row["per_clinic_arm"] else "hospital"} for row in rows]
+    assert_listed_by_chance(grouped(scoped, "slot_date", "scope"))
     risky = [row for row in rows if row["score"] > 0.5]
     assert_plausible(sum(row["per_clinic_arm"] for row in risky), [0.5] * len(risky))
 
@@ -104,7 +86,7 @@ def test_no_trial_when_nobody_is_listed(days):
 
 def test_unscored_patients_use_no_quota_and_get_zeros(slots):
     scored = slots.selectExpr("* EXCEPT (score)", "IF(clinic = 'A', score, NULL) AS score")
-    patient_days = grouped(records(selection.call_list(scored, Listing())), lambda row: (row["patient_id"], row["slot_date"]))
+    patient_days = grouped(records(selection.call_list(scored, Listing())), "patient_id", "slot_date")
     ranked = [rows[0] for rows in patient_days.values() if any(row["score"] is not None for row in rows)]
     assert sum(map(len, patient_days.values())) == slots.count()
     assert sum(rows[0]["chance"] for rows in patient_days.values()) == pytest.approx(len(ranked) / 5)
@@ -121,13 +103,13 @@ def test_empty_call_list_keeps_its_columns(slots):
 
 
 def test_replayed_selection_gives_each_day_its_recall(slots):
-    for rows in grouped(records(selection.replay_selection(slots, Listing())), lambda row: row["slot_date"]).values():
+    for rows in grouped(records(selection.replay_selection(slots, Listing())), "slot_date").values():
         missed = [row["listed"] for row in rows if row["label"] == 1]
         assert {row["day_recall"] for row in rows} == {sum(missed) / len(missed) if missed else None}
 
 
 def test_approximate_cutoffs_are_within_bounds(days):
-    scores = {date: [row["score"] for row in rows] for date, rows in grouped(records(days), lambda row: row["slot_date"]).items()}
+    scores = {date: [row["score"] for row in rows] for date, rows in grouped(records(days), "slot_date").items()}
     cutoffs = records(selection.approx_cutoffs(days, 0.2))
     assert len(cutoffs) == len(scores)
     for row in cutoffs:
@@ -139,9 +121,10 @@ def test_approximate_cutoffs_are_within_bounds(days):
 
 def test_trial_effect(decided):
     def group_of(row):
-        return row["per_clinic_arm"], calls.TRIAL_GROUPS[3 - row["listed"] - row["called"] - row["by_call_centre"]]
+        return calls.TRIAL_GROUPS[3 - row["listed"] - row["called"] - row["by_call_centre"]]
 
-    groups = grouped([row for row in records(decided) if row["labelled"]], group_of)
+    labelled = [row | {"group": group_of(row)} for row in records(decided) if row["labelled"]]
+    groups = grouped(labelled, "per_clinic_arm", "group")
     shares = {key: sum(row["absences"] > 0 for row in rows) / len(rows) for key, rows in groups.items()}
     variances = {key: share * (1 - share) / len(groups[key]) for key, share in shares.items()}
     report = records(calls.trial_effect(decided))
@@ -169,10 +152,11 @@ def test_queries_agree_on_their_lots(spark, small_dir):
 
 def test_sample_keeps_one_to_ten_rows_of_every_patient(slots):
     sizes = Counter(row["patient_id"] for row in records(slots))
-    kept = grouped(records(cap_rows_per_patient(slots, 10, 42)), lambda row: row["patient_id"])
+    kept = grouped(records(cap_rows_per_patient(slots, 10, 42)), "patient_id")
     assert kept.keys() == sizes.keys()
-    assert all(len(rows) <= min(10, sizes[patient]) == min(10, rows[0]["patient_rows"]) for patient, rows in kept.items())
-    assert_plausible(sum(map(len, kept.values())), [1 - (1 - 1 / size) ** 10 for size in sizes.values() for _ in range(size)])
+    assert all(len(rows) <= 10 and rows[0]["patient_rows"] == sizes[patient] for patient, rows in kept.items())
+    survival = [1 - (1 - 1 / size) ** 10 for size in sizes.values() for _ in range(size)]
+    assert_plausible(sum(map(len, kept.values())), survival)
 
 
 def test_sample_depends_only_on_rows_and_seed(spark, slots, request):

@@ -1,6 +1,7 @@
 """Hand-derived cases for slots and their history features."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -19,7 +20,8 @@ NUMBERS = count(1)
 
 def appointment(patient, *steps, outcome=None, arrival=None):
     """Log an in-person appointment from (type, moment of the change, plan, reason) steps."""
-    present = {} if steps[-1][0] == "Geannuleerd" else {"slot_date": day(steps[-1][2][:10]), "slot_time": steps[-1][2][11:]}
+    final_type, _, final_plan, _ = steps[-1]
+    present = {} if final_type == "Geannuleerd" else {"slot_date": day(final_plan[:10]), "slot_time": final_plan[11:]}
     shared = {
         **present,
         "patient_id": patient,
@@ -74,7 +76,9 @@ def one_patient(spark, tmp_path_factory):
             arrival="11:20",
         ),
         appointment(
-            "1", created("2024-02-05 10:00", "2024-01-10 10:00"), ("Geannuleerd", "2024-02-04 10:00", "2024-02-05 10:00", "Z")
+            "1",
+            created("2024-02-05 10:00", "2024-01-10 10:00"),
+            ("Geannuleerd", "2024-02-04 10:00", "2024-02-05 10:00", "Z"),
         ),
         appointment("1", created("2024-02-19 12:00", "2024-02-01 12:00")),
     )
@@ -109,7 +113,7 @@ def test_history_of_one_patient(one_patient):
 
 
 def test_own_move_can_be_left_out(one_patient):
-    slots = stages.flagged_slots(one_patient, SETTINGS, lambda rows, groups: history.running_changes(rows, groups, False))
+    slots = stages.flagged_slots(one_patient, SETTINGS, partial(history.running_changes, include_current=False))
     assert [row["appt_patient_moves"] for row in records(slots.orderBy("slot_ts"))] == [0, 0, 0, 1, 0, 0]
 
 

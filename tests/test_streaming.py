@@ -70,7 +70,8 @@ def test_ingestion_keeps_one_whole_copy_of_each_mutation(sources, stream, follow
 
 
 def test_appointment_state(sources, stream, follow):
-    assert_equals_batch(follow(AppointmentState, stream(MUTATIONS)), agenda.appointment_state(clean_mutations(sources.log)))
+    expected = agenda.appointment_state(clean_mutations(sources.log))
+    assert_equals_batch(follow(AppointmentState, stream(MUTATIONS)), expected)
 
 
 def test_late_change_alerts(sources, stream, follow):

@@ -70,7 +70,7 @@ def test_opt_out_files_are_read_whole_and_broken_ones_reported(spark, tmp_path,
 
 def test_a_successful_call_counts_for_seven_days(spark):
     calls = [("2022-06-08", 1), ("2022-06-07", 1), ("2022-06-14", 2), ("2022-06-14", None), ("2022-09-01", 1)]
-    entries = [{"call_patient_id": n, "call_date": day(d), "reached_status": status} for n, (d, status) in enumerate(calls)]
+    entries = [(number, number, None, day(date), status) for number, (date, status) in enumerate(calls)]
     patients = frame(spark, enumerate("abcde"), "call_patients")
     reached = suppression.recently_reached(frame(spark, entries, "call_entries"), patients, RUN_DATE)
     assert {row["patient_id"] for row in records(reached)} == {"a", "e"}
@@ -78,7 +78,7 @@ def test_a_successful_call_counts_for_seven_days(spark):
 
 def test_admission_is_judged_at_midnight(spark):
     midnight, before, after = moment("2022-06-15"), moment("2022-06-01"), moment("2022-06-15 00:00:01")
-    stays = [(1, "in", midnight, None), (2, "out", before, midnight), (3, "later", after, None), (4, "in", before, after)]
+    stays = [(1, "in", midnight), (2, "out", before, midnight), (3, "later", after), (4, "in", before, after)]
     admitted = suppression.admitted_patients(frame(spark, stays, "admissions"), RUN_DATE)
     assert records(admitted) == [{"patient_id": "in", "admitted_since": before}]
 
@@ -87,5 +87,6 @@ def test_suppression_compares_exactly_and_ignores_nulls(spark):
     def patients(*numbers):
         return frame(spark, [(number,) for number in numbers], "patient_id string")
 
-    kept = suppression.suppress_patients(patients("01", "01", "02", "03"), patients("01", None), patients("2", "03 "), patients())
+    lists = [patients("01", None), patients("2", "03 "), patients()]
+    kept = suppression.suppress_patients(patients("01", "01", "02", "03"), *lists)
     assert sorted(row["patient_id"] for row in records(kept)) == ["02", "03"]

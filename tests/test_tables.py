@@ -41,7 +41,8 @@ def test_empty_or_failed_replacement_keeps_the_old_rows(spark, tmp_path):
 
 
 def test_each_partition_is_appended_once(spark, tmp_path):
-    table, first, second = PartitionedTable(spark, str(tmp_path), "run date, id bigint", "run"), day("2022-06-15"), day("2022-06-16")
+    table = PartitionedTable(spark, str(tmp_path), "run date, id bigint", "run")
+    first, second = day("2022-06-15"), day("2022-06-16")
     assert table.read().columns == ["run", "id"] and ids(table) == []
     assert (table.append(first, spark.range(1)), table.append(first, spark.range(9))) == (1, 0)
     with pytest.raises(Exception, match="lost executor"):
@@ -78,7 +79,8 @@ def test_merging_inserts_updates_and_deletes(spark, tmp_path, batches_per_snapsh
         table.merge(batch, frame(spark, [(owner,) for owner in owners], "owner string"), frame(spark, rows, schema))
         return sorted((row["id"], row["value"], row["changed_in_batch"]) for row in records(table.read()))
 
-    merge(1, ["a", "b", None], ("a", 1, None), ("a", 2, "old"), ("a", 3, "gone"), ("b", 4, "untouched"), (None, 6, "gone"))
+    initial = [("a", 1, None), ("a", 2, "old"), ("a", 3, "gone"), ("b", 4, "untouched"), (None, 6, "gone")]
+    merge(1, ["a", "b", None], *initial)
     after = merge(2, ["a", None], ("a", 1, None), ("a", 2, "new"), ("a", 5, "added"))
     assert after == [(1, None, 1), (2, "new", 2), (4, "untouched", 1), (5, "added", 2)]
     assert merge(2, ["a", "b"]) == after
@@ -89,7 +91,8 @@ def test_merging_inserts_updates_and_deletes(spark, tmp_path, batches_per_snapsh
 
 def test_wrong_columns_are_all_named(spark, tmp_path):
     good = Sources.in_folder(spark, write_sources(tmp_path / "good"))
-    good.log.selectExpr("* EXCEPT (age, patient_id)", "7 AS patient_id").write.parquet(f"{tmp_path}/appointment_mutations.parquet")
+    wrong = good.log.selectExpr("* EXCEPT (age, patient_id)", "7 AS patient_id")
+    wrong.write.parquet(f"{tmp_path}/appointment_mutations.parquet")
     with pytest.raises(SchemaError, match="patient_id is int, expected string; age is missing"):
         validate_mutations(spark, str(tmp_path))
 
@@ -97,7 +100,8 @@ def test_wrong_columns_are_all_named(spark, tmp_path):
 def test_stored_query_gets_its_schema_as_a_parameter(spark):
     spark.sql("SELECT 1 AS number, '007' AS patient").createOrReplaceGlobalTempView("records")
     sql = "SELECT patient AS patient_id, number AS call_patient_id FROM IDENTIFIER(:schema || '.records')"
-    assert records(read_query(spark, "call_patients", sql, "global_temp")) == [{"call_patient_id": 1, "patient_id": "007"}]
+    found = records(read_query(spark, "call_patients", sql, "global_temp"))
+    assert found == [{"call_patient_id": 1, "patient_id": "007"}]
 
 
 def test_oversized_settings_are_refused(spark):

@@ -27,6 +27,7 @@ IS_ABSENCE = f"outcome <=> '{ABSENCE}'"
 IN_PERSON = "(contact_type <=> 'F' AND without_patient <=> 0)"
 HAS_PATIENT_REASON = is_one_of("reason", PATIENT_REASONS)
 IS_REACHED = "reached_status <=> 1"
+HAS_WRONG_DETAILS = "(reached_status <=> 3 OR remark <=> 'wrong_contact')"
 IS_REQUEST = is_one_of("remark", (WANTS_MOVE, WANTS_CANCEL))
 LABEL = f"CASE outcome WHEN '{SHOW}' THEN 0 WHEN '{ABSENCE}' THEN 1 END"
 

@@ -45,6 +45,16 @@ def flag(condition: str) -> str:
     return f"IF({condition}, 1, 0)"
 
 
+def finite(number: str) -> str:
+    """Give null for NaN and infinity."""
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate a value once and let the body use it by name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def with_columns(df: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
     return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
@@ -55,6 +65,12 @@ def aggregate(grouped: GroupedData, **expressions: str) -> DataFrame:
     return grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in expressions.items()))
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Semi- or anti-join on all columns of ``keys``, with null matching null."""
+    condition = " AND ".join(f"candidate.{name} <=> sought.{name}" for name in keys.columns)
+    return rows.alias("candidate").join(keys.alias("sought"), F.expr(condition), how)
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """Make a DataFrame of a few constant rows without starting Python workers."""
     structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)

@@ -7,7 +7,7 @@ step but diverges near the antipode, so the same equation is solved by bisection
 
 import math
 
-from turnout.functions.expressions import literal
+from turnout.functions.expressions import let, literal
 from turnout.settings import Site
 
 # WGS-84 semi-major axis in metres, and flattening.
@@ -22,11 +22,6 @@ _ANTIPODAL_SINE = 1e-7
 _F = literal(FLATTENING)
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate a value once and let the body use it by name."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _great_circle(site: Site, longitude: str) -> str:
     """Describe the great circle from the site to ``point`` for a trial longitude difference.
 
@@ -50,7 +45,7 @@ def _great_circle(site: Site, longitude: str) -> str:
         'arc', atan2(span.sine, span.cosine), 'sine', span.sine, 'cosine', span.cosine,
         'heading', heading, 'tilt', 1 - heading * heading,
         'mid', coalesce(span.cosine - try_divide(2 * {sin_site} * point.sine, 1 - heading * heading), 0))"""
-    return _let("span", arc, _let("heading", heading, circle))
+    return let("span", arc, let("heading", heading, circle))
 
 
 def _search_step(site: Site) -> str:
@@ -63,7 +58,7 @@ def _search_step(site: Site) -> str:
                         guess.longitude + IF(implied > guess.longitude, guess.step, -guess.step)),
         'step', guess.step / 2)"""
     circle = _great_circle(site, "guess.longitude")
-    return _let("implied", _let("circle", circle, _let("c", factor, implied)), improved)
+    return let("implied", let("circle", circle, let("c", factor, implied)), improved)
 
 
 def _path_length() -> str:
@@ -73,7 +68,7 @@ def _path_length() -> str:
     length = f"""{literal(polar_radius)} * (1 + k * k / 4) / (1 - k) * (circle.arc - b * circle.sine * (
         circle.mid + b / 4 * (circle.cosine * (2 * pow(circle.mid, 2) - 1)
             - b / 6 * circle.mid * (4 * pow(circle.sine, 2) - 3) * (4 * pow(circle.mid, 2) - 3))))"""
-    return _let("k", f"({stretch} - 1) / ({stretch} + 1)", _let("b", "k * (1 - 3 * k * k / 8)", length))
+    return let("k", f"({stretch} - 1) / ({stretch} + 1)", let("b", "k * (1 - 3 * k * k / 8)", length))
 
 
 def metres_from(site: Site, lon: str, lat: str) -> str:
@@ -88,6 +83,6 @@ def metres_from(site: Site, lon: str, lat: str) -> str:
         sequence(1, IF({near}, {_FIXED_POINT_STEPS}, {_BISECTION_STEPS})),
         named_struct('longitude', point.gap + IF({near}, 0, {reach} / 2), 'step', {reach} / 4),
         (guess, attempt) -> {_search_step(site)},
-        guess -> {_let("circle", _great_circle(site, "guess.longitude"), _path_length())})"""
+        guess -> {let("circle", _great_circle(site, "guess.longitude"), _path_length())})"""
     at_site = f"{lon} = {literal(site.lon)} AND {lat} = {literal(site.lat)}"
-    return f"IF({at_site}, 0, {_let('point', point, search)})"
+    return f"IF({at_site}, 0, {let('point', point, search)})"

@@ -1,45 +1,46 @@
 """Strict reading of JSON objects with Spark's own parser.
 
-Left to itself, ``from_json`` ignores whatever trails the first value and reads an unquoted number as
-text, although a patient number has lost its leading zeros that way. So the text is parsed as the
-first element of an array that must end with the text's own digest, and every quoted string gets a
-mark in front by which it can be told from other values afterwards.
+Left to itself, ``from_json`` reads an unquoted number as text, although a patient number has lost
+its leading zeros that way, and it ignores whatever trails the first value. So every quoted string
+first gets a mark by which it can be told from other values, and the text is parsed as the first
+element of an array whose second and last element must be an unmarked sentinel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from turnout.functions.expressions import let
+
 _MARK = "_"
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-# What a value must look like to be read as each type.
+# What a value must look like to be read as each type other than text.
 _SHAPES = {
-    "string": _MARK,
-    "int": r"-?\d+\z",
-    "bigint": r"-?\d+\z",
-    "double": rf"(?:[-\d]|{_MARK}(?:NaN|-?Infinity)\z)",
-    "date": rf"{_MARK}[-+]?\d{{4,}}-\d\d-\d\d\z",
-    "timestamp_ntz": rf"{_MARK}[-+]?\d{{4,}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z",
+    "int": r"-?\d+",
+    "bigint": r"-?\d+",
+    "double": rf"(?:[-\d].*|{_MARK}(?:NaN|-?Infinity))",
+    "date": rf"{_MARK}[-+]?\d{{4,}}-\d\d-\d\d",
+    "timestamp_ntz": rf"{_MARK}[-+]?\d{{4,}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?",
 }
 
 
 def parse_object(text: str, fields: Mapping[str, str]) -> str:
-    """Give a struct of raw values, or null unless the whole text is one JSON object.
+    """Give a struct of raw values, which are all null unless the whole text is one JSON object.
 
     Each field is declared as ``string`` or ``array<string>``; :func:`read_as` gives a value its real type.
     """
     marked = f"""regexp_replace({text}, r'{_QUOTED}', '"{_MARK}$1"')"""
     declared = ", ".join(f"{_MARK}{name} {kind}" for name, kind in fields.items())
     parsed = f"""from_json(
-        concat('[', {marked}, ', {{"digest": "', md5({text}), '"}}]'),
-        'array<struct<{declared}, digest string>>', {_OPTIONS})"""
-    whole = f"size(parsed) = 2 AND get(parsed, 1).digest = md5({text}) AND {text} RLIKE r'\\A\\s*\\{{'"
+        concat('[', {marked}, ', {{"sentinel": true}}]'), 'array<struct<{declared}, sentinel boolean>>', {_OPTIONS})"""
     values = ", ".join(f"parsed[0].{_MARK}{name} AS {name}" for name in fields)
-    return f"transform(array({parsed}), parsed -> IF({whole}, struct({values}), NULL))[0]"
+    return let("parsed", parsed, f"IF(size(parsed) = 2 AND get(parsed, 1).sentinel, struct({values}), NULL)")
 
 
 def read_as(value: str, kind: str) -> str:
     """Convert a raw value to a type; null if it is a JSON value of any other sort."""
-    unmarked = f"IF(startswith({value}, '{_MARK}'), substring({value}, {len(_MARK) + 1}), {value})"
-    return rf"IF({value} RLIKE r'\A{_SHAPES[kind]}', try_cast({unmarked} AS {kind}), NULL)"
+    text = f"IF(startswith({value}, '{_MARK}'), substring({value}, {len(_MARK) + 1}), NULL)"
+    if kind == "string":
+        return text
+    return rf"IF({value} RLIKE r'\A{_SHAPES[kind]}\z', try_cast(coalesce({text}, {value}) AS {kind}), NULL)"

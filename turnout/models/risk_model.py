@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.functions.expressions import literal, with_columns
 from turnout.models.encoding import Encoding, fit_encoding
 from turnout.operators.slots import SLOT_KEY
-from turnout.runtime import concurrently
+from turnout.runtime import concurrently, materialize
 from turnout.sources.folders import Folder
 
 WEIGHTS = "weights"
-_ROWS_PER_TASK = 50_000
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 500_000
+_PREFERRED_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -104,9 +106,10 @@ def fit_trees(rows: DataFrame, row_count: int, encoding: Encoding, boosting: Boo
     ]
     weight = f"{WEIGHTS if WEIGHTS in rows.columns else 1} * IF(label = 1, {literal(boosting.scale_pos_weight)}, 1)"
     # The classifier samples by position, so the layout is made to depend on nothing but the rows.
-    laid_out = rows.repartition(row_count // _ROWS_PER_TASK + 1, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
+    tasks = max(min(row_count // _MIN_ROWS_PER_TASK, _PREFERRED_TASKS), row_count // _MAX_ROWS_PER_TASK + 1)
+    laid_out = rows.repartition(tasks, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
     vectors = PipelineModel(preparation).transform(laid_out).selectExpr("_features", "label", f"{weight} AS _weight")
-    return RiskModel(PipelineModel([*preparation, boosting.classifier(seed).fit(vectors)]))
+    return RiskModel(PipelineModel([*preparation, boosting.classifier(seed).fit(materialize(vectors))]))
 
 
 def train_model(rows: DataFrame, inputs: Sequence[str], boosting: Boosting, seed: int) -> RiskModel | None:
@@ -115,6 +118,13 @@ def train_model(rows: DataFrame, inputs: Sequence[str], boosting: Boosting, seed
     return fit_trees(rows, row_count, fit_encoding(rows, inputs), boosting, seed) if row_count else None
 
 
+def scored_if_trained(model: RiskModel | None, rows: DataFrame) -> DataFrame:
+    """Score the rows; without a model, give none."""
+    if model is None:
+        return with_columns(rows.limit(0), score="double(NULL)", prediction="int(NULL)")
+    return model.score(rows)
+
+
 def balance_labels(rows: DataFrame) -> DataFrame:
     """Add ``weights`` under which the rare no-shows together count as much as the shows."""
     all_rows, absences = rows.selectExpr("count(label)", "count_if(label = 1)").first()

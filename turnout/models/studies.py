@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import zip_longest
 
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from turnout.functions.expressions import aggregate, constant_table, literal, with_columns
 from turnout.models.encoding import fit_encoding
 from turnout.models.portfolio import Fit, ModelSpec, rows_per_model, score_each
-from turnout.models.risk_model import Boosting, ModelStore, RiskModel, fit_trees
+from turnout.models.risk_model import Boosting, ModelStore, RiskModel, fit_trees, scored_if_trained, train_model
 from turnout.operators.metrics import pooled_recall, roc_area
 from turnout.operators.sampling import with_donor
+from turnout.operators.slots import SLOT_KEY
 from turnout.runtime import collect_small, concurrently, materialize
 from turnout.settings import Settings
 
@@ -46,14 +47,19 @@ def training_report(fits: Sequence[Fit], labelled: DataFrame, sample: DataFrame)
     )
 
 
+def _judge(scored: DataFrame, by: list[str], share: float) -> DataFrame:
+    """Give each group of scored, labelled rows its size, ROC area and daily recall."""
+    needed = [*by, *SLOT_KEY, "appointment_id", "slot_date", "clinic", "label", "score"]
+    rows = materialize(scored.selectExpr(*dict.fromkeys(needed)))
+    counts = aggregate(rows.groupBy(*by), holdout_rows="count(*)", absences="count_if(label = 1)")
+    return counts.join(roc_area(rows, by), by, "left").join(pooled_recall(rows, by, share), by, "left")
+
+
 def compare_models(labelled: DataFrame, specs: Sequence[ModelSpec], store: ModelStore, share: float) -> DataFrame:
     """Let every stored model that covers a clinic score its rows, and mark the one with the best recall."""
     models = store.load_all([spec.name for spec in specs])
     scored = score_each(labelled, [(spec.name, model, spec.clinics) for spec, model in zip(specs, models)])
-    by = ["clinic", "model_name"]
-    rows = materialize(scored.selectExpr(*by, "patient_id", "slot_ts", "slot_date", "appointment_id", "label", "score"))
-    counts = aggregate(rows.groupBy(*by), holdout_rows="count(*)", absences="count_if(label = 1)")
-    judged = counts.join(roc_area(rows, by), by, "left").join(pooled_recall(rows, by, share), by, "left")
+    judged = _judge(scored, ["clinic", "model_name"], share)
     ranking = f"PARTITION BY clinic ORDER BY round(recall, {_RECALL_DIGITS}) DESC NULLS LAST, model_name"
     return with_columns(judged, is_best=f"row_number() OVER ({ranking}) = 1")
 
@@ -87,6 +93,18 @@ def tune(fitting: DataFrame, validation: DataFrame, candidates: Sequence[Boostin
     )
 
 
+def compare_inputs(
+    sample: DataFrame, labelled: DataFrame, input_sets: Mapping[str, Sequence[str]], settings: Settings
+) -> DataFrame:
+    """Fit a model on each named set of inputs, and give its ROC area and daily recall on labelled rows."""
+    fits = [partial(train_model, sample, inputs, Boosting(), settings.seed) for inputs in input_sets.values()]
+    scored = [
+        with_columns(scored_if_trained(model, labelled), input_set=literal(name))
+        for name, model in zip(input_sets, concurrently(sample.sparkSession, fits))
+    ]
+    return _judge(reduce(DataFrame.union, scored), ["input_set"], settings.listing.list_share)
+
+
 def loss_curve(model: RiskModel | None, fitted: DataFrame, holdout: DataFrame) -> DataFrame:
     """Give the log loss on the fitted and on the holdout rows of the model cut off after each tree."""
     holdout_rows = holdout.count()

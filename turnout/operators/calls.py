@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from turnout.functions.codes import IS_CANCELLATION, IS_MOVE, IS_REACHED, IS_REQUEST, WANTS_CANCEL, WANTS_MOVE
+from turnout.functions.codes import (
+    HAS_WRONG_DETAILS,
+    IS_CANCELLATION,
+    IS_MOVE,
+    IS_REACHED,
+    IS_REQUEST,
+    WANTS_CANCEL,
+    WANTS_MOVE,
+)
 from turnout.functions.expressions import aggregate, constant_table, literal, with_columns
 from turnout.operators.clinics import CLINIC_OR_NONE, assign_clinic
-from turnout.operators.groups import first_per_key
+from turnout.operators.groups import count_of, first_per_key, so_far
 from turnout.operators.history import IS_LIVE
+from turnout.operators.skew import per_key
 from turnout.operators.suppression import known_patients
+from turnout.runtime import broadcast_if_small
 
 TRIAL_GROUPS = ("call_centre", "student_team", "control", "unlisted")
 _Z_95 = 1.96
@@ -48,6 +58,37 @@ def caller_worklist(call_entries: DataFrame, call_patients: DataFrame, slots: Da
     )
 
 
+def divide_call_lists(call_entries: DataFrame, call_patients: DataFrame) -> DataFrame:
+    """Deal each day's patients out evenly among that day's callers, so that no patient gets two of them."""
+
+    def number(rows: DataFrame, order: str) -> DataFrame:
+        folds = {"place": so_far(count_of()), "size": count_of()}
+        return per_key(rows, "call_date", lambda part, days: days.fold(part, [order], **folds))
+
+    patients = number(_patient_calls(call_entries, call_patients).where("patient_id IS NOT NULL"), "patient_id")
+    on_duty = number(call_entries.where("caller <> ''").selectExpr("call_date", "caller").distinct(), "caller")
+    teams = broadcast_if_small(on_duty.where("place = 1").selectExpr("call_date", "size AS callers"))
+    dealt = with_columns(patients.join(teams, "call_date", "left"), place="(place - 1) % callers + 1")
+    return dealt.join(on_duty, ["call_date", "place"], "left").selectExpr(*_CALL, "entries", "caller")
+
+
+def contact_corrections(call_entries: DataFrame, call_patients: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Find the patients whose contact details proved wrong and who have not been reached on a later day.
+
+    ``next_slot_ts`` is their next planned visit, at which the desk can ask for the right details.
+    """
+    calls = aggregate(
+        call_entries.join(known_patients(call_patients), "call_patient_id").groupBy("patient_id"),
+        failed_calls=f"count_if({HAS_WRONG_DETAILS})",
+        last_failed_date=f"max(IF({HAS_WRONG_DETAILS}, call_date, NULL))",
+        last_reached_date=f"max(IF({IS_REACHED}, call_date, NULL))",
+    )
+    unresolved = calls.where("last_failed_date >= coalesce(last_reached_date, last_failed_date)")
+    upcoming = candidates.where(f"kind = 'planned' AND outcome IS NULL AND NOT {IS_CANCELLATION}")
+    visits = aggregate(upcoming.groupBy("patient_id"), next_slot_ts="min(slot_ts)")
+    return unresolved.join(visits, "patient_id", "left")
+
+
 def reach_report(call_entries: DataFrame, call_patients: DataFrame) -> DataFrame:
     """Count per call day the patients who were reached, had forgotten, had wrong details or were not tried."""
     known = "patient_id IS NOT NULL"
@@ -72,9 +113,8 @@ def change_requests(call_entries: DataFrame) -> DataFrame:
 def clinic_digests(requests: DataFrame, mutations: DataFrame, clinic_settings: DataFrame) -> DataFrame:
     """Compile each clinic's end-of-day message: per appointment the patient's last request of the day."""
     final = first_per_key(requests, ["call_date", "appointment_id"], ["call_id DESC"])
-    owners = first_per_key(
-        mutations.selectExpr("appointment_id", "seq", "patient_id", "agenda", "subagenda"), ["appointment_id"], ["seq DESC"]
-    )
+    latest = first_per_key(mutations, ["appointment_id"], ["seq DESC"])
+    owners = latest.selectExpr("appointment_id", "patient_id", "agenda", "subagenda")
     addressed = assign_clinic(final.join(owners, "appointment_id", "left"), clinic_settings)
     return aggregate(
         with_columns(addressed, clinic=CLINIC_OR_NONE).groupBy("call_date", "clinic"),
@@ -132,7 +172,9 @@ def trial_effect(decisions: DataFrame) -> DataFrame:
         WHEN listed = 1 THEN 'control'
         ELSE 'unlisted'
     END"""
-    days = decisions.where("labelled > 0").selectExpr("per_clinic_arm", f"{group} AS trial_group", "int(absences > 0) AS missed")
+    days = decisions.where("labelled > 0").selectExpr(
+        "per_clinic_arm", f"{group} AS trial_group", "int(absences > 0) AS missed"
+    )
     every_group = constant_table(
         decisions.sparkSession,
         [(arm, name, None) for arm in (0, 1) for name in TRIAL_GROUPS],

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 
 from turnout.functions.clock import at_time, strict_date, strict_time, strict_timestamp
 from turnout.functions.codes import ABSENCE, SHOW
-from turnout.functions.expressions import aggregate, with_columns
+from turnout.functions.expressions import aggregate, finite, with_columns
 from turnout.operators.groups import Groups, first_per_key, previous
 from turnout.operators.skew import LogProfile
 
@@ -48,7 +48,7 @@ def type_mutations(log: DataFrame) -> DataFrame:
         planned_date=strict_date("planned_date"),
         planned_ts=strict_timestamp("planned_ts"),
         slot_time="coalesce(slot_time, planned_time)",
-        age="IF(abs(age) < double('Infinity'), age, NULL)",
+        age=finite("age"),
     )
     filled = with_columns(
         parsed,
@@ -63,6 +63,21 @@ def clean_mutations(log: DataFrame) -> DataFrame:
     return type_mutations(dedupe_mutations(log))
 
 
+def copies_share_appointment(log: DataFrame) -> bool:
+    """Check, on two narrow columns, that the copies of each mutation all name the same appointment."""
+    spans = aggregate(log.groupBy("seq"), is_divided="min(appointment_id) < max(appointment_id)")
+    return spans.where("is_divided").count() == 0
+
+
+def clean_by_appointment(log: DataFrame) -> DataFrame:
+    """Clean the log inside the shuffle by appointment that most steps need anyway, saving a shuffle of all of it.
+
+    This equals :func:`clean_mutations` if :func:`copies_share_appointment`, and suits logs without a
+    heavy appointment.
+    """
+    return type_mutations(first_per_key(log.repartition("appointment_id"), ["appointment_id", "seq"], [ADDRESS_RANK]))
+
+
 def _previous_moment(mutations: DataFrame, appointments: Groups) -> DataFrame:
     return appointments.fold(mutations, ["seq"], prev_mutation_ts=previous("mutation_ts"))
 

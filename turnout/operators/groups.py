@@ -165,7 +165,7 @@ class SplitGroups(Groups):
         rows = materialize(with_columns(df, _tick=f"struct(struct({', '.join(self.keys)}) AS key, {clock} AS clock)"))
         folds = {name: fold for folds in folds_by_lag.values() for name, fold in folds.items()}
         ticks = aggregate(rows.groupBy("_tick"), **{name: fold.aggregate for name, fold in folds.items()})
-        merged = {lag: {name: Fold(folds[name].function, name) for name in names} for lag, names in folds_by_lag.items()}
+        merged = {lag: {name: replace(folds[name], value=name) for name in part} for lag, part in folds_by_lag.items()}
         if isinstance(df.schema[clock].dataType, DateType):
             # With one row per day no group can outgrow the calendar.
             answers = Groups(("key",)).lagged(ticks.selectExpr("*", "_tick.*"), "clock", merged)

@@ -18,6 +18,7 @@ from turnout.operators.groups import Groups, count_of, max_of, so_far, sum_of
 from turnout.settings import HISTORY_DAYS
 
 IS_LIVE = "action_ts > call_ts"
+KNOWN_AT_CALL = ("known_slots", "known_shows", "known_absences", "known_moves", "known_appt_moves")
 
 _ACTION_ORDER = ("action_ts", "slot_ts", "patient_id")
 # This window needs no splitting: a patient has at most one slot per minute.

@@ -68,7 +68,9 @@ def pooled_recall(scored: DataFrame, by: Sequence[str], share: float) -> DataFra
 
 def recall_by_list_share(patient_days: DataFrame, percents: Sequence[int] = SHARE_PERCENTS) -> DataFrame:
     """Show what longer lists buy, when patients compete per day, per day and clinic, or all at once."""
-    scopes = ", ".join(f"struct('{name}' AS ranking, {day} AS day, {clinic} AS clinic)" for name, (day, clinic) in _RANKINGS.items())
+    scopes = ", ".join(
+        f"struct('{name}' AS ranking, {day} AS day, {clinic} AS clinic)" for name, (day, clinic) in _RANKINGS.items()
+    )
     competing = patient_days.selectExpr("score", "absences", f"explode(array({scopes})) AS scope")
     chances = ", ".join(f"struct({p} AS share_percent, {tally_chance(p / 100)} AS chance)" for p in percents)
     tallies = score_tallies(competing, ["scope"], absences="sum(absences)").selectExpr(

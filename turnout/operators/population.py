@@ -56,5 +56,6 @@ def eligible_slots(slots: DataFrame, clinic_settings: DataFrame, any_clinic: boo
 def due_for_call(eligible: DataFrame, run_date: date, period_days: int = 1) -> DataFrame:
     """Keep the open slots whose reminder falls on the run date, and add ``run_date``."""
     window = call_window(run_date, period_days)
-    due = eligible.where(f"label IS NULL AND {window.covers('slot_date')}" if window else "false")
+    # A filter on the slot's key, unlike one on its date, can be pushed below the merging of combined slots.
+    due = eligible.where(f"label IS NULL AND {window.covers('date(slot_ts)')}" if window else "false")
     return with_columns(due, run_date=literal(run_date))

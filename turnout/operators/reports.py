@@ -90,8 +90,8 @@ def distinct_patients(mutations: DataFrame) -> DataFrame:
 
 
 def frequent_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Find the values that hold 1% of the rows or more, and none under 0.5%, in one pass of bounded memory."""
-    pairs = ", ".join(f"struct({literal(name)} AS column_name, coalesce(string({name}), '') AS value)" for name in columns)
+    """Find the texts that hold 1% of the rows or more, and none under 0.5%, in one pass of bounded memory."""
+    pairs = ", ".join(f"struct({literal(name)} AS column_name, coalesce({name}, '') AS value)" for name in columns)
     values = rows.selectExpr(f"spark_partition_id() % {_SKETCH_MERGERS} AS merger", f"inline(array({pairs}))")
     parts = aggregate(
         values.groupBy("column_name", "merger"),
@@ -99,7 +99,9 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         sketch=f"approx_top_k_accumulate(value, {_TRACKED_VALUES})",
     )
     merged = aggregate(
-        parts.groupBy("column_name"), total_rows="sum(total_rows)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_VALUES})"
+        parts.groupBy("column_name"),
+        total_rows="sum(total_rows)",
+        sketch=f"approx_top_k_combine(sketch, {_TRACKED_VALUES})",
     )
     top = merged.selectExpr(
         "column_name",

@@ -68,7 +68,8 @@ def profile_keys(df: DataFrame, keys: Sequence[str]) -> list[KeyProfile]:
     # The extra null, last in line, counts the sample itself.
     sample = df.sample(fraction, seed=0).selectExpr(f"posexplode(array({hashes}, NULL)) AS (key_no, key_hash)")
     counts = aggregate(sample.groupBy("key_no", "key_hash"), sampled="count(*)")
-    large = counts.where(f"sampled > {fraction * heavy_rows}").orderBy(F.desc("sampled")).take(_HEAVIEST_KEYS * len(keys))
+    by_size = counts.where(f"sampled > {fraction * heavy_rows}").orderBy(F.desc("sampled"))
+    large = by_size.take(_HEAVIEST_KEYS * len(keys))
     tasks = shuffle_partitions(spark)
     heavy = [row for row in large if row.sampled * tasks > large[0].sampled]
     return [

@@ -27,8 +27,20 @@ PLANNING_HORIZON_DAYS = 30
 _PREFERENCE = ("arrival_time IS NULL", "arrival_time", f"array_position(array{KINDS}, kind)", "appointment_id", "seq")
 # Columns that describe the mutation behind a slot and are of no use once the slot is built.
 _MUTATION_ONLY = (
-    *("mutation_ts", "mutation_type", "entry_date", "contact_type", "without_patient", "in_person", "same_day"),
-    *("planned_date", "planned_time", "planned_ts", "prev_planned_date", "prev_planned_ts", "prev_duration", "prev_code"),
+    "mutation_ts",
+    "mutation_type",
+    "entry_date",
+    "contact_type",
+    "without_patient",
+    "in_person",
+    "same_day",
+    "planned_date",
+    "planned_time",
+    "planned_ts",
+    "prev_planned_date",
+    "prev_planned_ts",
+    "prev_duration",
+    "prev_code",
 )
 
 

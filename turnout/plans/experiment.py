@@ -8,7 +8,6 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.functions.expressions import with_columns
 from turnout.models.portfolio import Fit
 from turnout.models.risk_model import Boosting, RiskModel, train_model
 from turnout.plans import jobs, stages
@@ -69,10 +68,3 @@ class Experiment:
 
     def _read(self, table: ReplacedTable, period: DateRange) -> DataFrame:
         return table.read() if table.exists() else stages.dataset(self.sources, self.settings, period).limit(0)
-
-
-def scored_if_trained(model: RiskModel | None, rows: DataFrame) -> DataFrame:
-    """Score the rows; without a model, give none."""
-    if model is None:
-        return with_columns(rows.limit(0), score="double(NULL)", prediction="int(NULL)")
-    return model.score(rows)

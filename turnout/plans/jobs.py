@@ -14,10 +14,10 @@ from turnout.models.portfolio import Fit, model_specs, score_by_clinic, train_mo
 from turnout.models.risk_model import ModelStore
 from turnout.operators.context import postcode_dimension
 from turnout.operators.sampling import cap_rows_per_patient
-from turnout.operators.selection import call_list
+from turnout.operators.selection import call_list, replay_selection
 from turnout.operators.suppression import unreadable_documents
 from turnout.plans import stages
-from turnout.runtime import materialize
+from turnout.runtime import materialize, new_folder
 from turnout.settings import DateRange, Settings
 from turnout.sources.readers import Sources
 from turnout.sources.tables import AppendedTable, PartitionedTable, ReplacedTable, VersionedTable
@@ -31,6 +31,7 @@ PREDICTIONS_SCHEMA = """
 BASELINE_SCHEMA = """
     run_date date, patient_id string, slot_ts timestamp_ntz, appointment_id bigint, slot_date date, clinic string,
     score double"""
+_LOGGED_IDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,7 @@ class Outputs:
     train: ReplacedTable
     holdout: ReplacedTable
     postcodes: ReplacedTable
+    backtest: ReplacedTable
     predictions: AppendedTable
     baseline_predictions: AppendedTable
     models: ModelStore
@@ -51,6 +53,7 @@ class Outputs:
             train=VersionedTable(spark, f"{folder}/train"),
             holdout=VersionedTable(spark, f"{folder}/holdout"),
             postcodes=VersionedTable(spark, f"{folder}/postcodes"),
+            backtest=VersionedTable(spark, f"{folder}/backtest"),
             predictions=PartitionedTable(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA, "run_date"),
             baseline_predictions=PartitionedTable(spark, f"{folder}/baseline_predictions", BASELINE_SCHEMA, "run_date"),
             models=ModelStore(spark, f"{folder}/models"),
@@ -75,6 +78,10 @@ def _dataset(sources: Sources, outputs: Outputs, settings: Settings, period: Dat
     return stages.dataset(sources, settings, period, outputs.postcodes.read() if outputs.postcodes.exists() else None)
 
 
+def _scored(rows: DataFrame, sources: Sources, outputs: Outputs) -> DataFrame:
+    return score_by_clinic(rows, model_specs(sources["clinic_settings"], sources["model_settings"]), outputs.models)
+
+
 def refresh_postcodes(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult:
     """Store the postcode dimension; from then on the other jobs use it instead of the address points."""
     return JobResult.after_writing(outputs.postcodes.replace(postcode_dimension(sources["postcodes"])))
@@ -82,17 +89,20 @@ def refresh_postcodes(sources: Sources, outputs: Outputs, settings: Settings) ->
 
 def create_train(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult:
     """Replace the training table, unless the period has no rows."""
-    return JobResult.after_writing(outputs.train.replace(_dataset(sources, outputs, settings, settings.train_range)))
+    rows = _dataset(sources, outputs, settings, settings.train_range)
+    return JobResult.after_writing(outputs.train.replace(rows))
 
 
 def create_holdout(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult:
     """Replace the holdout table, unless the period has no rows."""
-    return JobResult.after_writing(outputs.holdout.replace(_dataset(sources, outputs, settings, settings.holdout_range)))
+    rows = _dataset(sources, outputs, settings, settings.holdout_range)
+    return JobResult.after_writing(outputs.holdout.replace(rows))
 
 
 def training_sample(train_set: DataFrame, settings: Settings) -> DataFrame:
     """Draw the labelled rows that models learn from, once for all clinics."""
-    return materialize(cap_rows_per_patient(train_set.where("label IS NOT NULL"), settings.rows_per_patient, settings.seed))
+    labelled = train_set.where("label IS NOT NULL")
+    return materialize(cap_rows_per_patient(labelled, settings.rows_per_patient, settings.seed))
 
 
 def fit_and_store(sample: DataFrame, sources: Sources, outputs: Outputs, settings: Settings) -> list[Fit]:
@@ -110,10 +120,26 @@ def train(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult:
     return JobResult.after_writing(models=sum(fit.model is not None for fit in fits))
 
 
+def backtest(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult:
+    """Replay the daily list over the stored holdout table with the stored models, and store the outcome."""
+    if not outputs.holdout.exists():
+        logger.warning("There is no holdout table to replay")
+        return JobResult("empty")
+    scored = _scored(outputs.holdout.read(), sources, outputs).where("score IS NOT NULL")
+    ranked = scored.selectExpr(*stages.DATASET_COLUMNS, "model_name", "score", "prediction")
+    return JobResult.after_writing(outputs.backtest.replace(replay_selection(ranked, settings.listing)))
+
+
 def report_unreadable_opt_outs(documents: DataFrame) -> None:
-    """Warn of each opt-out document that cannot be read."""
-    for row in unreadable_documents(documents).toLocalIterator():
-        logger.warning("Opt-out document %s is unreadable, so its patients may be phoned", row.document_id)
+    """Warn of the opt-out documents that cannot be read. A list too long for the log is written to a file."""
+    unreadable = unreadable_documents(documents)
+    ids = [row.document_id for row in unreadable.take(_LOGGED_IDS + 1)]
+    if len(ids) > _LOGGED_IDS:
+        path = new_folder(documents.sparkSession, "unreadable-opt-outs")
+        unreadable.write.csv(path)
+        logger.warning("Many opt-out documents are unreadable, so their patients may be phoned; see %s", path)
+    elif ids:
+        logger.warning("These opt-out documents are unreadable, so their patients may be phoned: %s", sorted(ids))
 
 
 def _once_per_day(table: AppendedTable, settings: Settings, rows_for: Callable[[DateRange], DataFrame]) -> JobResult:
@@ -136,8 +162,7 @@ def predict(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult
     def listed(window: DateRange) -> DataFrame:
         report_unreadable_opt_outs(sources["opt_out_documents"])
         due = materialize(stages.callable_slots(_dataset(sources, outputs, settings, window), sources, settings))
-        specs = model_specs(sources["clinic_settings"], sources["model_settings"])
-        decided = call_list(score_by_clinic(due, specs, outputs.models), settings.listing)
+        decided = call_list(_scored(due, sources, outputs), settings.listing)
         return decided.selectExpr(*column_types(PREDICTIONS_SCHEMA))
 
     return _once_per_day(outputs.predictions, settings, listed)

@@ -22,6 +22,7 @@ JOBS = {
     "create_train": jobs.create_train,
     "create_holdout": jobs.create_holdout,
     "train": jobs.train,
+    "backtest": jobs.backtest,
     "voorspel": jobs.predict,
     "predict": jobs.predict,
     "predict_baseline": jobs.predict_baseline,

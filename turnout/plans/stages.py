@@ -73,12 +73,13 @@ def with_features(
     ``postcodes`` is a stored postcode dimension; without it one is derived from the address points.
     """
     profile, days = sources.profile, settings.history_days
-    described = profile.patients.apply(
-        profile.appointments.apply(slots, history.outcome_flags, history.running_changes),
-        partial(history.rolling_counts, history_days=days),
-        history.latest_before_call,
-        lambda rows, patients: history.appointments_per_day(history.punctuality(rows, days)),
-    )
+    per_patient = [partial(history.rolling_counts, history_days=days), history.latest_before_call]
+    if set(history.KNOWN_AT_CALL) & set(settings.inputs):
+        per_patient.append(partial(history.known_at_call, history_days=days))
+    per_patient.append(lambda rows, _: history.appointments_per_day(history.punctuality(rows, days)))
+
+    flagged = profile.appointments.apply(slots, history.outcome_flags, history.running_changes)
+    described = profile.patients.apply(flagged, *per_patient)
     if postcodes is None:
         postcodes = context.postcode_dimension(sources["postcodes"])
     return context.calendar_parts(context.distance_to_site(described, postcodes, profile.postcodes, settings.site))

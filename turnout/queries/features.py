@@ -84,9 +84,7 @@ def history_known_at_call(spark: SparkSession, data_dir: str, settings: Settings
     sources = Sources.in_folder(spark, data_dir)
     slots = history.with_call_moment(stages.all_slots(sources, settings))
     known = sources.profile.patients.apply(slots, partial(history.known_at_call, history_days=settings.history_days))
-    return known.selectExpr(
-        *SLOT_KEY, "call_ts", "known_slots", "known_shows", "known_absences", "known_moves", "known_appt_moves"
-    )
+    return known.selectExpr(*SLOT_KEY, "call_ts", *history.KNOWN_AT_CALL)
 
 
 def distance_to_site(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from itertools import product
 
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.functions.expressions import literal
 from turnout.models import portfolio, studies
-from turnout.models.risk_model import Boosting, balance_labels, train_model
+from turnout.models.risk_model import Boosting, balance_labels, scored_if_trained, train_model
+from turnout.operators.history import KNOWN_AT_CALL
 from turnout.operators.metrics import calibration
 from turnout.operators.selection import replay_selection
 from turnout.operators.slots import SLOT_KEY
 from turnout.plans import jobs
-from turnout.plans.experiment import LABELLED, Experiment, scored_if_trained
+from turnout.plans.experiment import LABELLED, Experiment
 from turnout.plans.stages import DATASET_COLUMNS
 from turnout.queries import DEFAULTS
 from turnout.settings import Settings
@@ -23,6 +25,7 @@ TUNING_CANDIDATES = tuple(
     Boosting(n_estimators=10, max_depth=depth, learning_rate=rate) for depth, rate in product((2, 4), (0.1, 0.3))
 )
 VALIDATION_START = date(2021, 7, 1)
+INPUTS_WITHOUT_HINDSIGHT = (*KNOWN_AT_CALL, "distance_m", "age", "weekday", "month_name", "consult_type")
 
 
 def train_risk_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,7 +57,8 @@ def clinic_versus_cluster_models(spark: SparkSession, data_dir: str, settings: S
     experiment = Experiment(spark, data_dir, settings)
     fits, holdout = experiment.with_holdout(experiment.fit_clinic_models)
     specs = [fit.spec for fit in fits]
-    return studies.compare_models(holdout.where(LABELLED), specs, experiment.outputs.models, settings.listing.list_share)
+    labelled = holdout.where(LABELLED)
+    return studies.compare_models(labelled, specs, experiment.outputs.models, settings.listing.list_share)
 
 
 def train_pooled_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,3 +124,14 @@ def input_importance(spark: SparkSession, data_dir: str, settings: Settings = DE
     experiment = Experiment(spark, data_dir, settings)
     model, holdout = experiment.with_holdout(experiment.fit_pooled_model)
     return studies.permutation_importance(model, holdout.where(LABELLED), settings.inputs, settings.seed)
+
+
+def hindsight_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Holdout quality with the usual inputs and with only those certain to be known at the call.
+
+    The gap bounds how much better the backtest looks than the service can do.
+    """
+    input_sets = {"usual": settings.inputs, "known_at_call": INPUTS_WITHOUT_HINDSIGHT}
+    experiment = Experiment(spark, data_dir, replace(settings, inputs=settings.inputs + INPUTS_WITHOUT_HINDSIGHT))
+    sample, holdout = experiment.with_holdout(lambda: experiment.sample)
+    return studies.compare_inputs(sample, holdout.where(LABELLED), input_sets, settings)

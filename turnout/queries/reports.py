@@ -9,7 +9,7 @@ from turnout.operators.clinics import assign_clinic
 from turnout.operators.history import with_call_moment
 from turnout.operators.population import eligibility_verdicts
 from turnout.operators.selection import decide
-from turnout.operators.slots import build_slots
+from turnout.operators.slots import build_slots, slot_candidates
 from turnout.plans import stages
 from turnout.queries import DEFAULTS
 from turnout.settings import Settings
@@ -44,6 +44,19 @@ def caller_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return calls.caller_worklist(sources["call_entries"], sources["call_patients"], slots)
 
 
+def divide_call_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's patients divided evenly among the callers on duty."""
+    sources = Sources.in_folder(spark, data_dir)
+    return calls.divide_call_lists(sources["call_entries"], sources["call_patients"])
+
+
+def contact_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The patients whose contact details need correcting, with the next visit at which to ask them."""
+    sources = Sources.in_folder(spark, data_dir)
+    candidates = slot_candidates(sources.mutations, sources.profile.appointments, settings.run_date)
+    return calls.contact_corrections(sources["call_entries"], sources["call_patients"], candidates)
+
+
 def call_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per call day, how many patients were reached, had forgotten their appointment or had wrong details."""
     sources = Sources.in_folder(spark, data_dir)

@@ -1,7 +1,8 @@
 WITH owners AS (
     SELECT
         m.*,
-        (SELECT min(clinic) FROM clinic_settings WHERE active AND list_contains(subagendas, m.subagenda)) AS by_subagenda,
+        (SELECT min(clinic) FROM clinic_settings WHERE active AND list_contains(subagendas, m.subagenda))
+            AS by_subagenda,
         (SELECT min(clinic) FROM clinic_settings WHERE active AND list_contains(agendas, m.agenda)) AS by_agenda
     FROM clean_mutations m
 )

@@ -6,7 +6,7 @@ SELECT
 FROM (
     SELECT
         *, slot_date - [5, 5, 5, 3, 3, 3, 4][isodow(slot_date)] + TIME '17:00:00' AS call_ts,
-        CAST(lead(seq) OVER (PARTITION BY appointment_id ORDER BY action_ts, slot_ts, patient_id) IS NOT NULL AS INTEGER)
-            AS moved
+        CAST(lead(seq) OVER (PARTITION BY appointment_id ORDER BY action_ts, slot_ts, patient_id)
+            IS NOT NULL AS INTEGER) AS moved
     FROM build_slots
 )

@@ -1,7 +1,8 @@
 WITH RECURSIVE links AS (
     SELECT
         patient_id, clinic, slot_ts, slot_date, outcome,
-        CASE WHEN outcome = 'N' AND lead(slot_date) OVER later - slot_date <= 90 THEN lead(slot_ts) OVER later END AS next_ts
+        CASE WHEN outcome = 'N' AND lead(slot_date) OVER later - slot_date <= 90 THEN lead(slot_ts) OVER later END
+            AS next_ts
     FROM judged_slots WHERE moved = 0 AND clinic IS NOT NULL
     WINDOW later AS (PARTITION BY patient_id, clinic ORDER BY slot_ts)
 ), walk AS (

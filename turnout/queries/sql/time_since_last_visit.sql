@@ -1,7 +1,8 @@
 WITH shows AS (
     SELECT patient_id, slot_ts FROM flagged_slots WHERE moved = 0 AND coalesce(outcome, 'J') = 'J'
 ), absences AS (
-    SELECT patient_id, max(slot_ts) AS slot_ts FROM flagged_slots WHERE outcome = 'N' GROUP BY patient_id, appointment_id
+    SELECT patient_id, max(slot_ts) AS slot_ts
+    FROM flagged_slots WHERE outcome = 'N' GROUP BY patient_id, appointment_id
 )
 SELECT
     s.patient_id, s.slot_ts, s.call_ts, v.slot_ts AS last_show_ts, a.slot_ts AS last_absence_ts,

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     # Split skewed join partitions even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The history windows do much work per byte, so even small partitions are worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let Spark remove a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The feature plan alone generates more classes than the default cache of 100 holds.

@@ -6,9 +6,11 @@ from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from turnout.operators.cleaning import clean_mutations
+from turnout.operators.cleaning import clean_by_appointment, clean_mutations, copies_share_appointment
 from turnout.operators.skew import LogProfile
+from turnout.runtime import concurrently
 from turnout.sources.schemas import MUTATIONS, SCHEMAS, as_declared, require_schema
 
 Reader = Callable[[], DataFrame]
@@ -26,6 +28,11 @@ def read_parquet(spark: SparkSession, path: str, table: str, verify: bool = Fals
     return stored
 
 
+def watch_folder(spark: SparkSession, files_per_batch: int = 1_000) -> DataStreamReader:
+    """Prepare to stream the files of a folder. By default Spark would skip one that is dated over a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_query(spark: SparkSession, table: str, sql: str, schema: str) -> DataFrame:
     """Get a source table from a stored SQL query, which can name its schema as the parameter ``:schema``."""
     return as_declared(spark.sql(sql, args={"schema": schema}), table)
@@ -70,8 +77,10 @@ class Sources:
 
     @cached_property
     def mutations(self) -> DataFrame:
-        """The cleaned change log."""
-        return clean_mutations(self.log)
+        """The cleaned change log, partitioned by appointment where the data allows that shortcut."""
+        log = self.log
+        profile, can_share = concurrently(self.spark, [lambda: self.profile, lambda: copies_share_appointment(log)])
+        return clean_by_appointment(log) if can_share and not profile.appointments.heavy else clean_mutations(log)
 
     @cached_property
     def profile(self) -> LogProfile:

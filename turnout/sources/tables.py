@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.expressions import aggregate, column_types, constant_table, with_columns
+from turnout.functions.expressions import aggregate, column_types, constant_table, matching, with_columns
 from turnout.operators.groups import first_per_key
 from turnout.sources.folders import Folder
 
@@ -129,8 +129,7 @@ class MergedTable:
         paths = self._current_paths()
         changes = self._read(paths)
         if scope is not None:
-            matches = " AND ".join(f"stored.{name} <=> scope.{name}" for name in scope.columns)
-            changes = changes.alias("stored").join(scope.alias("scope"), F.expr(matches), "left_semi")
+            changes = matching(changes, scope)
         if len(paths) > 1:
             changes = first_per_key(changes, self._key, ["changed_in_batch DESC", "is_deleted"])
         return changes.where("NOT is_deleted").drop("is_deleted")

@@ -65,7 +65,8 @@ class RequestFollowups(LiveTable):
         new_requests = rows.where("call_id IS NOT NULL").selectExpr(*_REQUEST_COLUMNS)
         appointments = touched(changes.unionByName(new_requests, allowMissingColumns=True), "appointment_id")
         requests = self._table.read(appointments).selectExpr(*_REQUEST_COLUMNS).union(new_requests).distinct()
-        self._table.merge(batch, appointments, request_followups(requests, self._mutations.of_appointments(appointments)))
+        answered = request_followups(requests, self._mutations.of_appointments(appointments))
+        self._table.merge(batch, appointments, answered)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("changed_in_batch")

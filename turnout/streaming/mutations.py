@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.functions.expressions import literal, with_columns
+from turnout.functions.expressions import literal, matching, with_columns
 from turnout.operators.cleaning import ADDRESS_RANK, dedupe_mutations, type_mutations
 from turnout.operators.groups import first_per_key
 from turnout.runtime import broadcast_if_small, materialize
@@ -26,12 +26,13 @@ class IngestedMutations(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._table = PartitionedTable(spark, f"{folder}/mutations", f"{clean_schema(CLEAN_TYPES)}, batch bigint", "batch")
+        schema = f"{clean_schema(CLEAN_TYPES)}, batch bigint"
+        self._table = PartitionedTable(spark, f"{folder}/mutations", schema, "batch")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         seen = self._table.read().where(_seq_range(rows)).selectExpr(*MUTATION_KEY)
-        unseen = first_per_key(rows, MUTATION_KEY, [ADDRESS_RANK]).join(seen, list(MUTATION_KEY), "left_anti")
-        self._table.append(batch, type_mutations(unseen).selectExpr(*CLEAN_TYPES))
+        arrived = type_mutations(first_per_key(rows, MUTATION_KEY, [ADDRESS_RANK])).selectExpr(*CLEAN_TYPES)
+        self._table.append(batch, matching(arrived, seen, "left_anti"))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")

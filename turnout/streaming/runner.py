@@ -7,12 +7,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from turnout.sources.readers import watch_folder
 from turnout.sources.schemas import SCHEMAS
 
 
 def arriving_rows(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """Stream a source table from a folder in which Parquet files arrive."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return watch_folder(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
 class LiveTable(ABC):
