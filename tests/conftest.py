@@ -50,5 +50,10 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture
 def split_heavy_keys(spark: SparkSession) -> Iterator[None]:
     """Treat keys of a few dozen rows as heavy, so that small tables take the paths meant for huge ones."""
-    with configured(spark, {HEAVY_KEY_ROWS_SETTING: "25", "spark.sql.shuffle.partitions": "20"}):
+    settings = {
+        HEAVY_KEY_ROWS_SETTING: "25",
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, settings):
         yield

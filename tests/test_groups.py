@@ -62,7 +62,7 @@ def folded(row, belongs):
 
 
 @pytest.fixture(params=[Groups, SplitGroups])
-def groups(request):
+def groups(request, split_heavy_keys):
     return request.param(("key",))
 
 

@@ -7,7 +7,8 @@ from statistics import mean
 
 import pytest
 
-from tests.support import brute_force_auc, day, keyed, records, sql_records, write_sources
+from tests.scores import brute_force_auc
+from tests.support import day, keyed, records, sql_records, write_sources
 from turnout.__main__ import main
 from turnout.operators.slots import SLOT_KEY
 from turnout.plans import jobs, modes

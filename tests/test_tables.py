@@ -5,12 +5,15 @@ from pathlib import Path
 import pytest
 
 from tests.support import day, frame, records, write_sources
+from turnout.models.portfolio import model_specs
+from turnout.models.risk_model import Boosting
+from turnout.plans.environments import open_sources
 from turnout.queries.change_log import validate_mutations
 from turnout.runtime import collect_small
 from turnout.sources.folders import Folder
 from turnout.sources.readers import Sources, read_query
 from turnout.sources.schemas import SchemaError
-from turnout.sources.tables import MergedTable, PartitionedTable, VersionedTable
+from turnout.sources.tables import MergedTable, PartitionedTable, Scope, VersionedTable
 
 
 def ids(table):
@@ -76,7 +79,8 @@ def test_merging_inserts_updates_and_deletes(spark, tmp_path, batches_per_snapsh
     table = MergedTable(spark, str(tmp_path), schema, ["owner", "id"], batches_per_snapshot)
 
     def merge(batch, owners, *rows):
-        table.merge(batch, frame(spark, [(owner,) for owner in owners], "owner string"), frame(spark, rows, schema))
+        scope = Scope.touched_by(frame(spark, [(owner,) for owner in owners], "owner string"), "owner")
+        table.merge(batch, scope, frame(spark, rows, schema))
         return sorted((row["id"], row["value"], row["changed_in_batch"]) for row in records(table.read()))
 
     initial = [("a", 1, None), ("a", 2, "old"), ("a", 3, "gone"), ("b", 4, "untouched"), (None, 6, "gone")]
@@ -104,6 +108,23 @@ def test_stored_query_gets_its_schema_as_a_parameter(spark):
     assert found == [{"call_patient_id": 1, "patient_id": "007"}]
 
 
+def test_settings_tables_can_be_written_in_the_settings_file(spark, small_dir):
+    def opened(**rows):
+        return open_sources(spark, {"folder": small_dir, "rows": rows})
+
+    sources = opened(
+        clinic_settings=[{"clinic": "Oor 'n oog", "active": True, "code_rule": {"allow": False, "codes": ["${x}"]}}],
+        model_settings=[{"model_name": "Oor 'n oog", "scale_pos_weight": 2}],
+    )
+    [spec] = model_specs(sources["clinic_settings"], sources["model_settings"])
+    assert Boosting.from_mapping(spec.parameters) == Boosting(scale_pos_weight=2.0)
+    assert records(sources["clinic_settings"])[0]["code_rule"] == {"allow": False, "codes": ["${x}"]}
+    with pytest.raises(SchemaError, match="reg_lambda"):
+        opened(model_settings=[{"model_name": "a", "reg_lambda": 1}])["model_settings"]
+    with pytest.raises(ValueError, match="unknown source tables: clinics"):
+        opened(clinics=[])
+
+
 def test_oversized_settings_are_refused(spark):
     assert len(collect_small(spark.range(3), "clinics", limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 clinics"):

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType
 
 from turnout.functions.clock import Lag
 from turnout.functions.expressions import aggregate, flag, with_columns
-from turnout.runtime import materialize, shuffle_partitions
+from turnout.runtime import materialize
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _THROUGH_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -203,8 +203,7 @@ class SplitGroups(Groups):
     def _in_ranges(self, df: DataFrame, order: Sequence[str]) -> DataFrame:
         """Deal rows into ordered partitions. A hash of the row lets a long run of ties be cut as well."""
         position = map(F.expr, [*self.keys, *order, "_tie"])
-        hashed = with_columns(df, _tie="xxhash64(*)")
-        return hashed.repartitionByRange(shuffle_partitions(df.sparkSession), *position).drop("_tie")
+        return with_columns(df, _tie="xxhash64(*)").repartitionByRange(*position).drop("_tie")
 
     def _blocks(self, df: DataFrame) -> DataFrame:
         """Name each key's share of a partition, and store it so that retried tasks see the same blocks."""

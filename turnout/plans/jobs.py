@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.functions.call_calendar import call_window
 from turnout.functions.expressions import column_types
 from turnout.models.portfolio import Fit, model_specs, score_by_clinic, train_models
-from turnout.models.risk_model import ModelStore
+from turnout.models.risk_model import ModelStore, balance_labels
 from turnout.operators.context import postcode_dimension
 from turnout.operators.sampling import cap_rows_per_patient
 from turnout.operators.selection import call_list, replay_selection
@@ -102,7 +102,8 @@ def create_holdout(sources: Sources, outputs: Outputs, settings: Settings) -> Jo
 def training_sample(train_set: DataFrame, settings: Settings) -> DataFrame:
     """Draw the labelled rows that models learn from, once for all clinics."""
     labelled = train_set.where("label IS NOT NULL")
-    return materialize(cap_rows_per_patient(labelled, settings.rows_per_patient, settings.seed))
+    sample = materialize(cap_rows_per_patient(labelled, settings.rows_per_patient, settings.seed))
+    return balance_labels(sample) if settings.balance_labels else sample
 
 
 def fit_and_store(sample: DataFrame, sources: Sources, outputs: Outputs, settings: Settings) -> list[Fit]:

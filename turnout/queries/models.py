@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.functions.expressions import literal
 from turnout.models import portfolio, studies
-from turnout.models.risk_model import Boosting, balance_labels, scored_if_trained, train_model
+from turnout.models.risk_model import Boosting, scored_if_trained
 from turnout.operators.history import KNOWN_AT_CALL
 from turnout.operators.metrics import calibration
 from turnout.operators.selection import replay_selection
@@ -72,10 +72,8 @@ def train_pooled_model(spark: SparkSession, data_dir: str, settings: Settings =
 
 def train_weighted_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The holdout rows scored by a model for which the rare no-shows weigh as much as the shows."""
-    experiment = Experiment(spark, data_dir, settings)
-    model, holdout = experiment.with_holdout(
-        lambda: train_model(balance_labels(experiment.sample), settings.inputs, Boosting(), settings.seed)
-    )
+    experiment = Experiment(spark, data_dir, replace(settings, balance_labels=True))
+    model, holdout = experiment.with_holdout(experiment.fit_pooled_model)
     return scored_if_trained(model, holdout).selectExpr(*SLOT_KEY, "clinic", "label", "score", "prediction")
 
 

@@ -93,6 +93,7 @@ class Settings:
         call_period_days: Appointment days that a run covers; above 1 it catches up on earlier ones.
         inputs: The feature columns that are stored and given to the models.
         rows_per_patient: Training rows drawn per patient.
+        balance_labels: Whether the rare no-shows weigh as much in training as the shows.
         seed: Seed of the training sample and the models.
     """
 
@@ -103,6 +104,7 @@ class Settings:
     call_period_days: int = 1
     inputs: tuple[str, ...] = NUMERIC_INPUTS + CATEGORICAL_INPUTS
     rows_per_patient: int = 10
+    balance_labels: bool = False
     seed: int = SEED
     site: Site = Site()
     listing: Listing = Listing()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from turnout.functions.expressions import column_types
 from turnout.operators.cleaning import clean_by_appointment, clean_mutations, copies_share_appointment
 from turnout.operators.skew import LogProfile
 from turnout.runtime import concurrently
-from turnout.sources.schemas import MUTATIONS, SCHEMAS, as_declared, require_schema
+from turnout.sources.schemas import MUTATIONS, OPTIONAL_COLUMNS, SCHEMAS, SchemaError, as_declared, require_schema
 
 Reader = Callable[[], DataFrame]
 
@@ -38,6 +40,16 @@ def read_query(spark: SparkSession, table: str, sql: str, schema: str) -> DataFr
     return as_declared(spark.sql(sql, args={"schema": schema}), table)
 
 
+def read_rows(spark: SparkSession, table: str, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """Make a small source table from rows written in a settings file. Absent columns are null."""
+    schema = ", ".join(filter(None, [SCHEMAS[table], OPTIONAL_COLUMNS.get(table)]))
+    unknown = sorted({name for row in rows for name in row} - set(column_types(schema)))
+    if unknown:
+        raise SchemaError(f"{table} has no column {', '.join(unknown)}")
+    parsed = f"from_json(:rows, 'array<struct<{schema}>>', map('mode', 'FAILFAST'))"
+    return spark.sql(f"SELECT inline({parsed})", args={"rows": json.dumps(rows)})
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read opt-out files as documents, one per file, identified by their path."""
     files = spark.read.text(path, wholetext=True)

@@ -39,6 +39,11 @@ SCHEMAS = {
     "school_holidays": "school_region string, holiday_name string, start_date date, end_date date",
 }
 
+# Further columns that are understood where a table has them.
+OPTIONAL_COLUMNS = {
+    "model_settings": "colsample_bynode double, min_child_samples int, max_bin int, scale_pos_weight double",
+}
+
 # The columns of a cleaned mutation.
 CLEAN_TYPES = {
     "seq": "bigint",

@@ -12,8 +12,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.expressions import aggregate, column_types, constant_table, matching, with_columns
+from turnout.functions.expressions import aggregate, column_types, constant_table, literal, matching, with_columns
 from turnout.operators.groups import first_per_key
+from turnout.runtime import BROADCAST_ROWS, materialize
 from turnout.sources.folders import Folder
 
 
@@ -103,6 +104,28 @@ class PartitionedTable:
         return _publish_rows(self._folder, self._partition_by, part, rows.drop(self._partition_by))
 
 
+class Scope:
+    """The keys that a batch touches, prepared for picking their rows out of a much larger table.
+
+    They are broadcast if they are few. Ids rise over time, so their range also lets scans skip old files.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        ids = [name for name, kind in keys.dtypes if kind == "bigint"]
+        count, *ranges = keys.selectExpr("count(*)", *(f"array(min({name}), max({name}))" for name in ids)).first()
+        self._ranges = [f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(ids, ranges)]
+        self._keys = F.broadcast(keys) if count <= BROADCAST_ROWS else keys
+
+    @classmethod
+    def touched_by(cls, changes: DataFrame, *key: str) -> Scope:
+        """Take the distinct keys of some rows."""
+        return cls(materialize(changes.selectExpr(*key).distinct()))
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have one of the keys."""
+        return matching(rows.where(" AND ".join(["true", *self._ranges])), self._keys)
+
+
 class MergedTable:
     """A keyed table that is kept current by numbered batches of inserts, updates and deletes.
 
@@ -124,12 +147,12 @@ class MergedTable:
         """Tell whether a batch has been merged."""
         return self._folder.has("batch", batch)
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """Read the current rows with ``changed_in_batch``: all, or those matching a table of key columns."""
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """Read the current rows with ``changed_in_batch``: all, or those in a scope on some of the key columns."""
         paths = self._current_paths()
         changes = self._read(paths)
         if scope is not None:
-            changes = matching(changes, scope)
+            changes = scope.pick(changes)
         if len(paths) > 1:
             changes = first_per_key(changes, self._key, ["changed_in_batch DESC", "is_deleted"])
         return changes.where("NOT is_deleted").drop("is_deleted")
@@ -148,13 +171,14 @@ class MergedTable:
         stamped = changes.selectExpr(*self.columns, f"bigint({batch}) AS changed_in_batch", "is_deleted")
         self._folder.publish("batch", batch, stamped.write.parquet)
         if len(self._current_paths()) > self._batches_per_snapshot:
-            self._folder.publish("snapshot", batch, with_columns(self.read(), is_deleted="false").write.parquet)
+            state = self.read().repartitionByRange(*self._key).sortWithinPartitions(*self._key)
+            self._folder.publish("snapshot", batch, with_columns(state, is_deleted="false").write.parquet)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert rows, replacing those with the same key."""
         self.commit(batch, with_columns(rows, is_deleted="false"))
 
-    def merge(self, batch: int, scope: DataFrame, rows: DataFrame) -> None:
+    def merge(self, batch: int, scope: Scope, rows: DataFrame) -> None:
         """Make the part of the table that matches the scope equal to the rows, writing only the differences."""
         stored = self.read(scope).selectExpr(*self.columns, "-1 AS _balance")
         both = stored.union(rows.selectExpr(*self.columns, "1 AS _balance"))

@@ -15,8 +15,8 @@ from turnout.operators.skew import per_key, profile_keys
 from turnout.operators.slots import SLOT_KEY, collapse_combined, late_changes, slot_candidates, valid_slots
 from turnout.runtime import materialize
 from turnout.sources.schemas import clean_schema
-from turnout.sources.tables import MergedTable
-from turnout.streaming.mutations import KnownMutations, touched
+from turnout.sources.tables import MergedTable, Scope
+from turnout.streaming.mutations import KnownMutations
 from turnout.streaming.runner import LiveTable
 
 _STEP_COLUMNS = (
@@ -51,7 +51,7 @@ class _PerAppointment(LiveTable):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self.table.has(batch):
-            appointments = touched(self._mutations.receive(rows, batch), "appointment_id")
+            appointments = Scope.touched_by(self._mutations.receive(rows, batch), "appointment_id")
             self.table.merge(batch, appointments, self.derive(self._mutations.of_appointments(appointments)))
 
     def read(self) -> DataFrame:
@@ -117,7 +117,7 @@ class SlotTable(LiveTable):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self._slots.has(batch):
             self._candidates.apply(rows, batch)
-            moments = touched(self._candidates.table.changes(batch), *SLOT_KEY)
+            moments = Scope.touched_by(self._candidates.table.changes(batch), *SLOT_KEY)
             self._slots.merge(batch, moments, collapse_combined(self._candidates.table.read(moments)))
 
     def read(self) -> DataFrame:
@@ -146,7 +146,7 @@ class ClinicActivity(LiveTable):
             *(f"IF({test}, IF(is_deleted, -1, 1), 0) AS {name}" for name, test in self._COUNTED.items()),
         )
         increments = materialize(self._add_up(changes))
-        stored = self._counts.read(increments.selectExpr(*self._KEY)).drop("changed_in_batch")
+        stored = self._counts.read(Scope(increments.selectExpr(*self._KEY))).drop("changed_in_batch")
         self._counts.upsert(batch, self._add_up(stored.unionByName(increments)))
 
     def read(self) -> DataFrame:

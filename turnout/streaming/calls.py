@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from turnout.operators.calls import change_requests, request_followups
 from turnout.operators.suppression import reached_patients
 from turnout.runtime import materialize
-from turnout.sources.tables import MergedTable
-from turnout.streaming.mutations import KnownMutations, touched
+from turnout.sources.tables import MergedTable, Scope
+from turnout.streaming.mutations import KnownMutations
 from turnout.streaming.runner import LiveTable
 
 _REQUEST_COLUMNS = ("call_id", "appointment_id", "call_date", "remark")
@@ -63,7 +63,7 @@ class RequestFollowups(LiveTable):
             return
         changes = self._mutations.receive(rows.where("call_id IS NULL"), batch)
         new_requests = rows.where("call_id IS NOT NULL").selectExpr(*_REQUEST_COLUMNS)
-        appointments = touched(changes.unionByName(new_requests, allowMissingColumns=True), "appointment_id")
+        appointments = Scope.touched_by(changes.unionByName(new_requests, allowMissingColumns=True), "appointment_id")
         requests = self._table.read(appointments).selectExpr(*_REQUEST_COLUMNS).union(new_requests).distinct()
         answered = request_followups(requests, self._mutations.of_appointments(appointments))
         self._table.merge(batch, appointments, answered)

@@ -6,21 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.functions.expressions import literal, matching, with_columns
+from turnout.functions.expressions import matching, with_columns
 from turnout.operators.cleaning import ADDRESS_RANK, dedupe_mutations, type_mutations
 from turnout.operators.groups import first_per_key
-from turnout.runtime import broadcast_if_small, materialize
+from turnout.runtime import materialize
 from turnout.sources.schemas import CLEAN_TYPES, MUTATION_KEY, clean_schema
-from turnout.sources.tables import MergedTable, PartitionedTable
+from turnout.sources.tables import MergedTable, PartitionedTable, Scope
 from turnout.streaming.runner import LiveTable
 
 
-def _seq_range(rows: DataFrame) -> str:
-    """Give a filter on ``seq`` that spans the rows. Numbers rise over time, so it skips most stored files."""
-    lowest, highest = rows.selectExpr("min(seq)", "max(seq)").first()
-    return f"seq BETWEEN {literal(lowest)} AND {literal(highest)}"
-
-
 class IngestedMutations(LiveTable):
     """The cleaned change log, append-only: the first copy of a mutation to arrive is the one that stays."""
 
@@ -30,7 +24,7 @@ class IngestedMutations(LiveTable):
         self._table = PartitionedTable(spark, f"{folder}/mutations", schema, "batch")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        seen = self._table.read().where(_seq_range(rows)).selectExpr(*MUTATION_KEY)
+        seen = Scope.touched_by(rows, "seq").pick(self._table.read()).selectExpr(*MUTATION_KEY)
         arrived = type_mutations(first_per_key(rows, MUTATION_KEY, [ADDRESS_RANK])).selectExpr(*CLEAN_TYPES)
         self._table.append(batch, matching(arrived, seen, "left_anti"))
 
@@ -55,7 +49,7 @@ class KnownMutations:
             self._table.commit(batch, self._changes(raw))
         return self._table.changes(batch)
 
-    def of_appointments(self, appointments: DataFrame) -> DataFrame:
+    def of_appointments(self, appointments: Scope) -> DataFrame:
         """Read all mutations of some appointments."""
         return self._table.read(appointments).drop("address_rank", "changed_in_batch")
 
@@ -63,14 +57,9 @@ class KnownMutations:
         columns = self._table.columns
         ranked = with_columns(dedupe_mutations(raw), address_rank=ADDRESS_RANK)
         arrived = materialize(type_mutations(ranked).selectExpr(*columns, "false AS is_deleted"))
-        rivals = self._table.read(arrived.select("seq")).where(_seq_range(arrived))
+        rivals = self._table.read(Scope(arrived.select("seq")))
         contest = with_columns(
             rivals.selectExpr(*columns, "true AS is_deleted").union(arrived),
             wins="row_number() OVER (PARTITION BY seq ORDER BY address_rank, is_deleted DESC) = 1",
         )
         return contest.where("wins <> is_deleted")
-
-
-def touched(changes: DataFrame, *key: str) -> DataFrame:
-    """Give the distinct keys of a batch's changes, ready to be joined."""
-    return broadcast_if_small(changes.selectExpr(*key).distinct())
