@@ -85,6 +85,14 @@ def test_empty_sources_change_nothing(spark, service, tmp_path):
     assert outputs.train.read().count() == train_rows and not outputs.predictions.has(friday.run_date)
 
 
+def test_queries_can_keep_their_outputs(spark, awkward_dir, tmp_path):
+    kept, empty = str(tmp_path / "outputs"), write_sources(tmp_path / "empty")
+    listed = records(models.daily_call_list(spark, awkward_dir, output_dir=kept))
+    assert listed and records(models.daily_call_list(spark, empty, output_dir=kept)) == listed
+    assert datasets.create_train_set(spark, empty, output_dir=kept).isEmpty()
+    assert not jobs.Outputs.in_folder(spark, kept).train.read().isEmpty()
+
+
 def test_command_line(spark, awkward_dir, tmp_path, capsys, monkeypatch):
     path = settings_file(tmp_path, awkward_dir)
     monkeypatch.setenv("MODUS", "tra")

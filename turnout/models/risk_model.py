@@ -20,9 +20,8 @@ from turnout.runtime import concurrently, materialize
 from turnout.sources.folders import Folder
 
 WEIGHTS = "weights"
-_MIN_ROWS_PER_TASK = 5_000
-_MAX_ROWS_PER_TASK = 500_000
-_PREFERRED_TASKS = 8
+_ROWS_PER_TASK = 100_000
+_MIN_TASKS, _MAX_TASKS = 2, 20_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +105,7 @@ def fit_trees(rows: DataFrame, row_count: int, encoding: Encoding, boosting: Boo
     ]
     weight = f"{WEIGHTS if WEIGHTS in rows.columns else 1} * IF(label = 1, {literal(boosting.scale_pos_weight)}, 1)"
     # The classifier samples by position, so the layout is made to depend on nothing but the rows.
-    tasks = max(min(row_count // _MIN_ROWS_PER_TASK, _PREFERRED_TASKS), row_count // _MAX_ROWS_PER_TASK + 1)
+    tasks = min(max(row_count // _ROWS_PER_TASK, _MIN_TASKS), _MAX_TASKS)
     laid_out = rows.repartition(tasks, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
     vectors = PipelineModel(preparation).transform(laid_out).selectExpr("_features", "label", f"{weight} AS _weight")
     return RiskModel(PipelineModel([*preparation, boosting.classifier(seed).fit(materialize(vectors))]))

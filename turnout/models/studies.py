@@ -18,9 +18,6 @@ from turnout.operators.slots import SLOT_KEY
 from turnout.runtime import collect_small, concurrently, materialize
 from turnout.settings import Settings
 
-# Recalls are sums of fractions, so equal ones can differ in their last digits.
-_RECALL_DIGITS = 12
-
 
 def training_report(fits: Sequence[Fit], labelled: DataFrame, sample: DataFrame) -> DataFrame:
     """Give each model's row counts, status and ROC area on the rows that it was fitted on."""
@@ -60,7 +57,7 @@ def compare_models(labelled: DataFrame, specs: Sequence[ModelSpec], store: Model
     models = store.load_all([spec.name for spec in specs])
     scored = score_each(labelled, [(spec.name, model, spec.clinics) for spec, model in zip(specs, models)])
     judged = _judge(scored, ["clinic", "model_name"], share)
-    ranking = f"PARTITION BY clinic ORDER BY round(recall, {_RECALL_DIGITS}) DESC NULLS LAST, model_name"
+    ranking = "PARTITION BY clinic ORDER BY recall DESC NULLS LAST, model_name"
     return with_columns(judged, is_best=f"row_number() OVER ({ranking}) = 1")
 
 
@@ -80,7 +77,7 @@ def _validation_recalls(
 def tune(fitting: DataFrame, validation: DataFrame, candidates: Sequence[Boosting], settings: Settings) -> DataFrame:
     """Fit each candidate and give its daily recall on the validation rows; the earliest of the best wins."""
     recalls = _validation_recalls(fitting, validation, candidates, settings)
-    best = max(range(len(candidates)), key=lambda number: round(recalls.get(number) or 0, _RECALL_DIGITS))
+    best = max(range(len(candidates)), key=lambda number: recalls.get(number) or 0)
     counts = validation.selectExpr("count(*)", "count_if(label = 1)").first()
     return constant_table(
         validation.sparkSession,

@@ -14,6 +14,7 @@ from turnout.operators.skew import LogProfile
 # Sorts the copies of a mutation: real postcodes in order, then the empty one, then the missing one.
 ADDRESS_RANK = "CASE WHEN postcode <> '' THEN concat('0', postcode) WHEN postcode = '' THEN '1' ELSE '2' END"
 
+_ORDINARY_COPIES = 1_000
 _PROBLEMS = {
     "repeated": "copies > 1",
     "two_addresses": "addresses_differ",
@@ -63,16 +64,16 @@ def clean_mutations(log: DataFrame) -> DataFrame:
     return type_mutations(dedupe_mutations(log))
 
 
-def copies_share_appointment(log: DataFrame) -> bool:
-    """Check, on two narrow columns, that the copies of each mutation all name the same appointment."""
-    spans = aggregate(log.groupBy("seq"), is_divided="min(appointment_id) < max(appointment_id)")
-    return spans.where("is_divided").count() == 0
+def copies_are_ordinary(log: DataFrame) -> bool:
+    """Check, on two narrow columns, that each mutation has few copies and that they name the same appointment."""
+    copies = aggregate(log.groupBy("seq"), copies="count(*)", disagree="min(appointment_id) < max(appointment_id)")
+    return copies.where(f"disagree OR copies > {_ORDINARY_COPIES}").count() == 0
 
 
 def clean_by_appointment(log: DataFrame) -> DataFrame:
     """Clean the log inside the shuffle by appointment that most steps need anyway, saving a shuffle of all of it.
 
-    This equals :func:`clean_mutations` if :func:`copies_share_appointment`, and suits logs without a
+    This equals :func:`clean_mutations` if :func:`copies_are_ordinary`, and suits logs without a
     heavy appointment.
     """
     return type_mutations(first_per_key(log.repartition("appointment_id"), ["appointment_id", "seq"], [ADDRESS_RANK]))

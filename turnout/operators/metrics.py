@@ -63,7 +63,8 @@ def daily_recall(patient_days: DataFrame, share: float) -> DataFrame:
 def pooled_recall(scored: DataFrame, by: Sequence[str], share: float) -> DataFrame:
     """Give each group's ``recall`` over all dates when it lists its own riskiest patients every day."""
     catch = _expected_catch(patient_day_risk(scored.where("score IS NOT NULL"), by), by, share)
-    return aggregate(catch.groupBy(*by), recall="try_divide(sum(caught), sum(absences))")
+    # Sums of fractions depend on their order; rounding lets equal recalls compare as equal.
+    return aggregate(catch.groupBy(*by), recall="round(try_divide(sum(caught), sum(absences)), 12)")
 
 
 def recall_by_list_share(patient_days: DataFrame, percents: Sequence[int] = SHARE_PERCENTS) -> DataFrame:

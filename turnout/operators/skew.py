@@ -55,19 +55,22 @@ class KeyProfile:
         return salted.join(repeated, [self.key, "_salt"], how).drop("_salt")
 
 
-def profile_keys(df: DataFrame, keys: Sequence[str]) -> list[KeyProfile]:
+def profile_keys(df: DataFrame, keys: Sequence[str], copies_once: bool = False) -> list[KeyProfile]:
     """Find the heavy values of each key column, in one pass over those columns.
 
     A value is heavy if it has more rows than both ``spark.turnout.heavyKeyRows`` and an even share
-    of a shuffle.
+    of a shuffle. With ``copies_once``, a row that is repeated very often does not make its key heavy.
     """
     spark = df.sparkSession
     heavy_rows = int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / heavy_rows)
     hashes = ", ".join(f"xxhash64({key})" for key in keys)
-    # The extra null, last in line, counts the sample itself.
-    sample = df.sample(fraction, seed=0).selectExpr(f"posexplode(array({hashes}, NULL)) AS (key_no, key_hash)")
-    counts = aggregate(sample.groupBy("key_no", "key_hash"), sampled="count(*)")
+    sample = df.sample(fraction, seed=0)
+    if copies_once:
+        sample = sample.distinct()
+    # The extra null is counted for every sampled row, so the largest count is the size of the sample.
+    hashed = sample.selectExpr(f"posexplode(array({hashes}, NULL)) AS (key_no, key_hash)")
+    counts = aggregate(hashed.groupBy("key_no", "key_hash"), sampled="count(*)")
     by_size = counts.where(f"sampled > {fraction * heavy_rows}").orderBy(F.desc("sampled"))
     large = by_size.take(_HEAVIEST_KEYS * len(keys))
     tasks = shuffle_partitions(spark)
@@ -106,5 +109,8 @@ class LogProfile(NamedTuple):
 
     @classmethod
     def of(cls, log: DataFrame) -> LogProfile:
-        """Sample a raw or cleaned change log."""
-        return cls(*profile_keys(log, ["appointment_id", "patient_id", "postcode"]))
+        """Sample a raw or cleaned change log. Empty text counts as the null that cleaning makes of it."""
+        keys = log.selectExpr(
+            "seq", "appointment_id", "nullif(patient_id, '') AS patient_id", "nullif(postcode, '') AS postcode"
+        )
+        return cls(*profile_keys(keys, ["appointment_id", "patient_id", "postcode"], copies_once=True))

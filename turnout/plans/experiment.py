@@ -1,4 +1,4 @@
-"""Run the jobs end to end in a scratch folder, to try out data, settings and models."""
+"""Run the jobs end to end in one folder, to try out data, settings and models."""
 
 from __future__ import annotations
 
@@ -12,9 +12,8 @@ from turnout.models.portfolio import Fit
 from turnout.models.risk_model import Boosting, RiskModel, train_model
 from turnout.plans import jobs, stages
 from turnout.runtime import concurrently, new_folder
-from turnout.settings import DateRange, Settings
+from turnout.settings import Settings
 from turnout.sources.readers import Sources
-from turnout.sources.tables import ReplacedTable
 
 Result = TypeVar("Result")
 
@@ -25,22 +24,22 @@ POOLED_MODEL = "pooled"
 class Experiment:
     """Datasets and models built from one folder of source tables. Each is built when first needed."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None = None) -> None:
         self.settings = settings
         self.sources = Sources.in_folder(spark, data_dir)
-        self.outputs = jobs.Outputs.in_folder(spark, new_folder(spark, "experiment"))
+        self.outputs = jobs.Outputs.in_folder(spark, output_dir or new_folder(spark, "experiment"))
 
     @cached_property
     def train_set(self) -> DataFrame:
         """The stored training table."""
-        jobs.create_train(self.sources, self.outputs, self.settings)
-        return self._read(self.outputs.train, self.settings.train_range)
+        result = jobs.create_train(self.sources, self.outputs, self.settings)
+        return self.outputs.train.read() if result.rows_written else self._no_rows()
 
     @cached_property
     def holdout_set(self) -> DataFrame:
         """The stored holdout table."""
-        jobs.create_holdout(self.sources, self.outputs, self.settings)
-        return self._read(self.outputs.holdout, self.settings.holdout_range)
+        result = jobs.create_holdout(self.sources, self.outputs, self.settings)
+        return self.outputs.holdout.read() if result.rows_written else self._no_rows()
 
     @cached_property
     def sample(self) -> DataFrame:
@@ -66,5 +65,5 @@ class Experiment:
         trained, holdout = concurrently(self.sources.spark, [train, lambda: self.holdout_set])
         return trained, holdout
 
-    def _read(self, table: ReplacedTable, period: DateRange) -> DataFrame:
-        return table.read() if table.exists() else stages.dataset(self.sources, self.settings, period).limit(0)
+    def _no_rows(self) -> DataFrame:
+        return stages.dataset(self.sources, self.settings, self.settings.train_range).limit(0)

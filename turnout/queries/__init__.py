@@ -2,7 +2,7 @@
 
 Each takes a session and the folder, and returns a DataFrame. Those that depend on a run date or
 other parameters also take :class:`~turnout.settings.Settings`. Queries that store something do so
-in a new folder under ``spark.checkpoint.dir``; use :mod:`turnout.plans.jobs` to keep results.
+in their ``output_dir``, or else in a new folder under ``spark.checkpoint.dir``.
 """
 
 from datetime import date

@@ -65,11 +65,12 @@ def mutation_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def appointment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def appointment_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A stored table of the successive plans of each appointment, with the time during which each held."""
     sources = Sources.in_folder(spark, data_dir)
     versions = sources.profile.appointments.apply(sources.mutations, agenda.appointment_versions)
-    return VersionedTable(spark, new_folder(spark, "appointment-versions")).replace_and_read(versions)
+    folder = output_dir or new_folder(spark, "outputs")
+    return VersionedTable(spark, f"{folder}/appointment_versions").replace_and_read(versions)
 
 
 def agenda_at_call_moment(spark: SparkSession, data_dir: str) -> DataFrame:

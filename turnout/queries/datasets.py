@@ -11,14 +11,18 @@ from turnout.queries import DEFAULTS
 from turnout.settings import Settings
 
 
-def create_train_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def create_train_set(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The labelled training table, built from the raw change log and read back as stored."""
-    return Experiment(spark, data_dir, settings).train_set
+    return Experiment(spark, data_dir, settings, output_dir).train_set
 
 
-def create_holdout_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def create_holdout_set(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The later, out-of-time holdout table, built from the raw change log and read back as stored."""
-    return Experiment(spark, data_dir, settings).holdout_set
+    return Experiment(spark, data_dir, settings, output_dir).holdout_set
 
 
 def cap_rows_per_patient(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

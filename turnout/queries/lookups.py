@@ -13,10 +13,11 @@ from turnout.sources.readers import Sources, read_parquet
 from turnout.sources.tables import VersionedTable
 
 
-def postcode_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table with one coordinate per postcode."""
+def postcode_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A stored table with one coordinate per postcode, which jobs on the same output folder reuse."""
     dimension = context.postcode_dimension(Sources.in_folder(spark, data_dir)["postcodes"])
-    return VersionedTable(spark, new_folder(spark, "postcodes")).replace_and_read(dimension)
+    folder = output_dir or new_folder(spark, "outputs")
+    return VersionedTable(spark, f"{folder}/postcodes").replace_and_read(dimension)
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

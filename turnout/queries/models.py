@@ -28,9 +28,11 @@ VALIDATION_START = date(2021, 7, 1)
 INPUTS_WITHOUT_HINDSIGHT = (*KNOWN_AT_CALL, "distance_m", "age", "weekday", "month_name", "consult_type")
 
 
-def train_risk_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def train_risk_models(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Train and store a model per clinic and per cluster of clinics, and report how each fit went."""
-    experiment = Experiment(spark, data_dir, settings)
+    experiment = Experiment(spark, data_dir, settings, output_dir)
     fits = experiment.fit_clinic_models()
     return studies.training_report(fits, experiment.train_set.where(LABELLED), experiment.sample)
 
@@ -43,13 +45,16 @@ def score_by_clinic(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return scored.selectExpr(*SLOT_KEY, "clinic", "label", "model_name", "score", "prediction")
 
 
-def daily_call_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The run date's stored reminder list, after training the models that score it."""
-    experiment = Experiment(spark, data_dir, settings)
-    experiment.fit_clinic_models()
-    jobs.predict(experiment.sources, experiment.outputs, settings)
-    stored = experiment.outputs.predictions.read()
-    return stored.where(f"run_date = {literal(settings.run_date)}")
+def daily_call_list(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The run date's reminder list. Unless it is stored already, models are trained and it is made and appended."""
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    predictions = experiment.outputs.predictions
+    if not predictions.has(settings.run_date):
+        experiment.fit_clinic_models()
+        jobs.predict(experiment.sources, experiment.outputs, settings)
+    return predictions.read().where(f"run_date = {literal(settings.run_date)}")
 
 
 def clinic_versus_cluster_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,9 +66,11 @@ def clinic_versus_cluster_models(spark: SparkSession, data_dir: str, settings: S
     return studies.compare_models(labelled, specs, experiment.outputs.models, settings.listing.list_share)
 
 
-def train_pooled_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def train_pooled_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The holdout rows scored by one model for all clinics, before and after storing and loading it."""
-    experiment = Experiment(spark, data_dir, settings)
+    experiment = Experiment(spark, data_dir, settings, output_dir)
     model, holdout = experiment.with_holdout(experiment.fit_pooled_model)
     reloaded = scored_if_trained(experiment.store_and_load(model), holdout).withColumnRenamed("score", "reloaded_score")
     scored = scored_if_trained(model, reloaded)

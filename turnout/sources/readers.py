@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from turnout.functions.expressions import column_types
-from turnout.operators.cleaning import clean_by_appointment, clean_mutations, copies_share_appointment
+from turnout.operators.cleaning import clean_by_appointment, clean_mutations, copies_are_ordinary
 from turnout.operators.skew import LogProfile
 from turnout.runtime import concurrently
 from turnout.sources.schemas import MUTATIONS, OPTIONAL_COLUMNS, SCHEMAS, SchemaError, as_declared, require_schema
@@ -91,8 +91,8 @@ class Sources:
     def mutations(self) -> DataFrame:
         """The cleaned change log, partitioned by appointment where the data allows that shortcut."""
         log = self.log
-        profile, can_share = concurrently(self.spark, [lambda: self.profile, lambda: copies_share_appointment(log)])
-        return clean_by_appointment(log) if can_share and not profile.appointments.heavy else clean_mutations(log)
+        profile, is_ordinary = concurrently(self.spark, [lambda: self.profile, lambda: copies_are_ordinary(log)])
+        return clean_by_appointment(log) if is_ordinary and not profile.appointments.heavy else clean_mutations(log)
 
     @cached_property
     def profile(self) -> LogProfile:

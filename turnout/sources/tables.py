@@ -147,6 +147,10 @@ class MergedTable:
         """Tell whether a batch has been merged."""
         return self._folder.has("batch", batch)
 
+    def is_new(self) -> bool:
+        """Tell whether no batch has been stored yet, so that there is nothing to compare the first one with."""
+        return not self._folder.values("batch")
+
     def read(self, scope: Scope | None = None) -> DataFrame:
         """Read the current rows with ``changed_in_batch``: all, or those in a scope on some of the key columns."""
         paths = self._current_paths()
@@ -180,6 +184,9 @@ class MergedTable:
 
     def merge(self, batch: int, scope: Scope, rows: DataFrame) -> None:
         """Make the part of the table that matches the scope equal to the rows, writing only the differences."""
+        if self.is_new():
+            self.upsert(batch, rows)
+            return
         stored = self.read(scope).selectExpr(*self.columns, "-1 AS _balance")
         both = stored.union(rows.selectExpr(*self.columns, "1 AS _balance"))
         differences = aggregate(both.groupBy(F.struct(*self.columns).alias("_row")), _balance="sum(_balance)")

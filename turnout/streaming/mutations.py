@@ -56,10 +56,14 @@ class KnownMutations:
     def _changes(self, raw: DataFrame) -> DataFrame:
         columns = self._table.columns
         ranked = with_columns(dedupe_mutations(raw), address_rank=ADDRESS_RANK)
-        arrived = materialize(type_mutations(ranked).selectExpr(*columns, "false AS is_deleted"))
+        arrived = type_mutations(ranked).selectExpr(*columns, "false AS is_deleted")
+        if self._table.is_new():
+            return arrived
+        arrived = materialize(arrived)
         rivals = self._table.read(Scope(arrived.select("seq")))
         contest = with_columns(
             rivals.selectExpr(*columns, "true AS is_deleted").union(arrived),
             wins="row_number() OVER (PARTITION BY seq ORDER BY address_rank, is_deleted DESC) = 1",
         )
+        # What changes are arrivals that win and stored rows that lose.
         return contest.where("wins <> is_deleted")
