@@ -82,7 +82,8 @@ def train_models(
 ) -> list[Fit]:
     """Fit and store all models side by side.
 
-    A clinic whose fit fails is logged and skipped. Many clinics depend on a cluster, so its failure is raised.
+    A clinic whose fit fails is logged and skipped, and keeps any older model. Many clinics depend on a
+    cluster, so its failure is raised.
     """
     covered = rows_per_model(sample, specs)
     row_counts = dict(collect_small(aggregate(covered.groupBy("model_name"), row_count="count(*)"), "models"))

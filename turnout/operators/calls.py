@@ -110,14 +110,19 @@ def change_requests(call_entries: DataFrame) -> DataFrame:
     return call_entries.where(f"{IS_REQUEST} AND call_date IS NOT NULL AND appointment_id IS NOT NULL")
 
 
-def clinic_digests(requests: DataFrame, mutations: DataFrame, clinic_settings: DataFrame) -> DataFrame:
-    """Compile each clinic's end-of-day message: per appointment the patient's last request of the day."""
+def address_requests(requests: DataFrame, mutations: DataFrame, clinic_settings: DataFrame) -> DataFrame:
+    """Keep each day's last request per appointment, with the patient and the clinic that must act on it."""
     final = first_per_key(requests, ["call_date", "appointment_id"], ["call_id DESC"])
     latest = first_per_key(mutations, ["appointment_id"], ["seq DESC"])
     owners = latest.selectExpr("appointment_id", "patient_id", "agenda", "subagenda")
     addressed = assign_clinic(final.join(owners, "appointment_id", "left"), clinic_settings)
+    return with_columns(addressed, clinic=CLINIC_OR_NONE)
+
+
+def clinic_digests(addressed: DataFrame) -> DataFrame:
+    """Compile each clinic's end-of-day message as one row, which holds that day's requests."""
     return aggregate(
-        with_columns(addressed, clinic=CLINIC_OR_NONE).groupBy("call_date", "clinic"),
+        addressed.groupBy("call_date", "clinic"),
         move_requests=f"count_if(remark = '{WANTS_MOVE}')",
         cancel_requests=f"count_if(remark = '{WANTS_CANCEL}')",
         requests="sort_array(collect_list(struct(appointment_id, patient_id, remark, note)))",

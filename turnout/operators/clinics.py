@@ -1,4 +1,4 @@
-"""Attribute mutations to clinics, complete their reasons and cut out the cohort of a period."""
+"""Attribute mutations to clinics, complete their reasons and find the cohort of a period."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from turnout.functions.codes import IN_PERSON
 from turnout.functions.expressions import aggregate, literal, with_columns
 from turnout.operators.groups import Groups, first_per_key, max_of
-from turnout.operators.skew import KeyProfile, LogProfile
+from turnout.operators.skew import KeyProfile
 from turnout.settings import HISTORY_DAYS, DateRange
 
 RADIOLOGY = "Radiologie"
@@ -53,16 +53,17 @@ def _of_cohort_patients(plans: DataFrame, patients: Groups) -> DataFrame:
     return patients.fold(plans, in_cohort=max_of("qualifies")).where("in_cohort")
 
 
-def extract_cohort(
-    mutations: DataFrame, profile: LogProfile, period: DateRange, history_days: int = HISTORY_DAYS
+def cohort_appointments(
+    mutations: DataFrame, patients: KeyProfile, period: DateRange, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """Keep the appointments that the features of a period need, each with all of its mutations.
+    """List the appointments that the features of a period need.
 
     The cohort is everyone who was ever planned in person at an active clinic within the period.
     Their in-person appointments anywhere in the hospital count, back to the start of the history.
     """
-    plans = mutations.where(f"{IN_PERSON} AND {period.with_history(history_days).covers('planned_date')}").selectExpr(
-        "patient_id", "appointment_id", f"clinic IS NOT NULL AND {period.covers('planned_date')} AS qualifies"
+    in_reach = mutations.where(f"{IN_PERSON} AND {period.with_history(history_days).covers('planned_date')}")
+    plans = aggregate(
+        in_reach.groupBy("appointment_id", "patient_id"),
+        qualifies=f"any(clinic IS NOT NULL AND {period.covers('planned_date')})",
     )
-    wanted = profile.patients.apply(plans, _of_cohort_patients).select("appointment_id").distinct()
-    return profile.appointments.join(mutations, wanted, "left_semi", spread_by="seq")
+    return patients.apply(plans, _of_cohort_patients).select("appointment_id").distinct()

@@ -23,7 +23,7 @@ def postcode_dimension(address_points: DataFrame) -> DataFrame:
 def distance_to_site(slots: DataFrame, dimension: DataFrame, postcodes: KeyProfile, site: Site) -> DataFrame:
     """Add ``distance_m``, measured once per postcode; an unknown postcode gives null."""
     # The formula is costly for such small rows, which Spark would otherwise leave to a single task.
-    spread = dimension.repartition(dimension.sparkSession.sparkContext.defaultParallelism, "postcode")
+    spread = dimension.repartition(dimension.sparkSession.sparkContext.defaultParallelism)
     distances = spread.selectExpr("postcode", f"{metres_from(site, 'lon', 'lat')} AS distance_m")
     return postcodes.join(slots, distances, "left", spread_by="seq")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from turnout.functions.expressions import with_columns
 from turnout.operators import context, history, suppression
-from turnout.operators.clinics import assign_clinic, complete_reasons, extract_cohort
+from turnout.operators.clinics import assign_clinic, cohort_appointments, complete_reasons
 from turnout.operators.population import due_for_call, eligible_slots
 from turnout.operators.selection import patient_day_risk
 from turnout.operators.skew import Step
@@ -31,7 +31,8 @@ def completed(mutations: DataFrame, sources: Sources) -> DataFrame:
 
 def cohort(sources: Sources, settings: Settings, period: DateRange) -> DataFrame:
     """Give the completed mutations that the features of a period need."""
-    return completed(extract_cohort(attributed_log(sources), sources.profile, period, settings.history_days), sources)
+    wanted = cohort_appointments(attributed_log(sources), sources.profile.patients, period, settings.history_days)
+    return completed(assign_clinic(sources.mutations_of(wanted), sources["clinic_settings"]), sources)
 
 
 def all_slots(sources: Sources, settings: Settings) -> DataFrame:

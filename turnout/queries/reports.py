@@ -67,7 +67,7 @@ def clinic_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's end-of-day digest of patients who told a caller that they want to move or cancel."""
     sources = Sources.in_folder(spark, data_dir)
     requests = calls.change_requests(sources["call_entries"])
-    return calls.clinic_digests(requests, sources.mutations, sources["clinic_settings"])
+    return calls.clinic_digests(calls.address_requests(requests, sources.mutations, sources["clinic_settings"]))
 
 
 def call_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

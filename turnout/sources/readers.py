@@ -87,14 +87,22 @@ class Sources:
         """The raw change log."""
         return self[MUTATIONS]
 
+    @cached_property
+    def profile(self) -> LogProfile:
+        """The heavy keys of the change log."""
+        return LogProfile.of(self.log)
+
     @cached_property
     def mutations(self) -> DataFrame:
         """The cleaned change log, partitioned by appointment where the data allows that shortcut."""
-        log = self.log
-        profile, is_ordinary = concurrently(self.spark, [lambda: self.profile, lambda: copies_are_ordinary(log)])
-        return clean_by_appointment(log) if is_ordinary and not profile.appointments.heavy else clean_mutations(log)
+        return clean_by_appointment(self.log) if self._cleans_by_appointment else clean_mutations(self.log)
+
+    def mutations_of(self, appointments: DataFrame) -> DataFrame:
+        """Give all cleaned mutations of some appointments. Under the shortcut the others are not even cleaned."""
+        pick = partial(self.profile.appointments.join, lookup=appointments, how="left_semi", spread_by="seq")
+        return clean_by_appointment(pick(self.log)) if self._cleans_by_appointment else pick(self.mutations)
 
     @cached_property
-    def profile(self) -> LogProfile:
-        """The heavy keys of the change log."""
-        return LogProfile.of(self.log)
+    def _cleans_by_appointment(self) -> bool:
+        profile, is_ordinary = concurrently(self.spark, [lambda: self.profile, partial(copies_are_ordinary, self.log)])
+        return is_ordinary and not profile.appointments.heavy
