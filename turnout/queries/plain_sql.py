@@ -2,7 +2,8 @@
 
 Each ``.sql`` file holds one SELECT over the source tables and over the other files, by name. A line
 ``-- with A as B`` makes a statement read file A wherever it would read file B. The SQL is deliberately
-naive, with self-joins where Spark uses windows, and has the default settings written in.
+naive, with self-joins where Spark uses windows. It has the default settings written in and expects no
+empty patient numbers, which the library treats as one further patient.
 """
 
 from __future__ import annotations
