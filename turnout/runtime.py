@@ -50,10 +50,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def store(df: DataFrame) -> DataFrame:
+    """Like ``materialize`` but as Parquet, for large tables: it is compact, and reads prune rows and columns."""
+    path = new_folder(df.sparkSession, "table")
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow join side and broadcast it if its row count allows; otherwise it is shuffled."""
     stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= limit else stored
 
 
 def collect_small(df: DataFrame, what: str, limit: int = SETTINGS_ROWS) -> list[Row]:
