@@ -69,10 +69,10 @@ def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), np.concatenate(grams)
 
 
-def _presence_times(texts: pa.Array, grams: pd.Index, matrix: np.ndarray) -> np.ndarray:
-    """Multiply the texts' unit-length presence vectors by a matrix that has a row for each of ``grams``."""
+def _presence_times(texts: pa.Array, grams: pd.Index, matrix: np.ndarray, max_norm: float = np.inf) -> np.ndarray:
+    """Multiply the texts' presence vectors, divided by their norm, by a matrix with a row for each of ``grams``."""
     text, found = spectrum(texts)
-    norms = np.sqrt(np.bincount(text))
+    norms = np.sqrt(np.bincount(text)).clip(max=max_norm)
     gram = grams.get_indexer(found)
     text, gram = text[gram >= 0], gram[gram >= 0]
     used = np.zeros(len(grams), bool)
@@ -111,15 +111,20 @@ class Landmarks:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted regression, as one weight per landmark n-gram and language."""
+    """A fitted regression, as one weight per landmark n-gram and language.
+
+    A text far longer than the landmarks has small kernel values however well it matches. Its outputs are therefore
+    scaled as if it had ``max_norm``, that of the largest landmark, which leaves their order as it is.
+    """
 
     languages: tuple[str, ...]
     grams: pd.Index
     weights: np.ndarray
+    max_norm: float = np.inf
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
-        parts = [_presence_times(texts[part], self.grams, self.weights) for part in chunk_slices(texts, _CHUNK_BYTES)]
-        outputs = np.vstack(parts)
+        parts = (texts[part] for part in chunk_slices(texts, _CHUNK_BYTES))
+        outputs = np.vstack([_presence_times(part, self.grams, self.weights, self.max_norm) for part in parts])
         support = outputs.clip(0)
         score = (support.max(axis=1) / support.sum(axis=1).clip(_FAMILIAR)).round(6)
         has_letter = pc.match_substring_regex(texts, r"\pL")
@@ -183,4 +188,4 @@ def fit_language_identifier(labelled: DataFrame, training: Training = Training()
     languages, label = np.unique(rows["lang"].to_numpy(), return_inverse=True)
     normal = kernel.T @ kernel + training.ridge * landmarks.kernel(passages)
     coefficients, *_ = np.linalg.lstsq(normal, kernel.T @ np.eye(len(languages))[label], rcond=1e-12)
-    return LanguageIdentifier(tuple(languages), landmarks.grams, landmarks.fold(coefficients))
+    return LanguageIdentifier(tuple(languages), landmarks.grams, landmarks.fold(coefficients), landmarks.norms.max())
