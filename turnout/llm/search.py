@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from turnout.functions.expressions import aggregate, with_columns
 from turnout.llm.common.arrays import ranges, run_bounds
 from turnout.llm.common.prefix_sums import prefix_sums
-from turnout.runtime import materialize
+from turnout.runtime import materialize, shuffle_partitions
 
 _TILE = 512
 _EXACT_PAIRS = 16_384
@@ -39,8 +39,8 @@ _HITS = "query_id long, vec_id long, score long"
 class Blocks:
     """How a search is divided; none of this changes its result.
 
-    A task meets about ``queries`` queries with ``candidates`` candidates. Partial sums cover the directions that
-    hold the share ``energy`` of the candidates' squared lengths.
+    A task meets about ``queries`` queries with up to ``candidates`` candidates. Partial sums cover the directions
+    that hold the share ``energy`` of the candidates' squared lengths.
     """
 
     queries: int = 8192
@@ -177,7 +177,8 @@ def top_inner_products(
     count, width = candidates.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
     search = partial(_search_block, rotation=Rotation.fit(candidates, width, sizes.energy), k=k, skip_own=skip_own)
     ordered = prefix_sums(with_columns(candidates, shortness="-norm"), ["shortness", "vec_id"], "1")
-    blocked = materialize(ordered.selectExpr("vec_id", "vector", "norm", f"rows_before DIV {sizes.candidates} AS block"))
+    block_rows = min(sizes.candidates, max(_TILE, count // shuffle_partitions(candidates.sparkSession) + 1))
+    blocked = materialize(ordered.selectExpr("vec_id", "vector", "norm", f"rows_before DIV {block_rows} AS block"))
     teams = max(1, math.ceil(queries.count() / sizes.queries))
     queries = with_columns(queries, team=f"pmod(xxhash64(query_id), {teams})")
 
@@ -191,10 +192,10 @@ def top_inner_products(
         return cells.applyInArrow(lambda asking, hosting: search(asking, hosting), _HITS)
 
     first = _ranked(meet(with_columns(queries, floor="double('-Infinity')", block="0L")), k)
-    if count <= sizes.candidates:
+    if count <= block_rows:
         return first
     first = materialize(first)
     kth = first.where(f"rank = {k} AND score > {-_LIMIT}").select("query_id", "score")
     floored = with_columns(queries.join(kth, "query_id", "left"), floor="coalesce(score, double('-Infinity'))")
-    later = meet(_later_visits(floored, blocked, math.ceil(count / sizes.candidates)))
+    later = meet(_later_visits(floored, blocked, math.ceil(count / block_rows)))
     return _ranked(first.drop("rank").unionByName(later), k)
