@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from operator import itemgetter
 from pathlib import Path
@@ -13,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +41,22 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def watch_stored_tables(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Collect every DataFrame that is checkpointed or written as Parquet from now on."""
+    stored, frames = [], type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    monkeypatch.setattr(frames, "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    monkeypatch.setattr(frames, "write", property(lambda df: stored.append(df) or write(df)))
+    return stored
+
+
+def plan_text(df: DataFrame) -> str:
+    """Give a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:
     """Build a table from tuples, or from mappings in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

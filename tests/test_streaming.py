@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, day, keyed, records
 from turnout.functions.codes import IS_CANCELLATION, IS_MOVE
 from turnout.functions.expressions import aggregate
 from turnout.operators import agenda, calls, slots, suppression
@@ -14,7 +14,7 @@ from turnout.operators.clinics import CLINIC_OR_NONE, assign_clinic
 from turnout.queries import DEFAULTS
 from turnout.sources.readers import Sources
 from turnout.sources.schemas import MUTATION_KEY, MUTATIONS
-from turnout.streaming.appointments import AppointmentState, ClinicActivity, LateChangeAlerts, SlotTable
+from turnout.streaming.appointments import AppointmentState, ClinicActivity, LateChangeAlerts, SlotJournal, SlotTable
 from turnout.streaming.calls import ReachedPatients, RequestFollowups, requests_and_mutations
 from turnout.streaming.mutations import IngestedMutations, KnownMutations
 from turnout.streaming.runner import arriving_rows
@@ -125,3 +125,17 @@ def test_slot_table_is_right_after_every_batch(spark, sources, tmp_path):
         stored = [tuple(row.values()) for row in records(table.read())]
         assert len(stored) == len(rows) and {row[:-1]: row[-1] for row in stored} == before
     assert set(before.values()) == {0, 1, 2}
+
+
+def test_slots_follow_the_run_date_and_record_their_changes(spark, sources, tmp_path):
+    replayed = {}
+    for run_date, arrived in (("2021-05-20", "true"), ("2021-06-10", "false"), ("2022-06-15", "false")):
+        journal = SlotJournal(spark, str(tmp_path))
+        table = journal.run(sources.log.where(arrived), day(run_date))
+        stored = table.read().drop("changed_in_batch")
+        assert_equals_batch(stored, slots.build_slots(sources.mutations, sources.profile.appointments, day(run_date)))
+        for row in records(journal.changes.read_part(table.stored_run_date()).drop("run_date")):
+            change, before = row.pop("change"), replayed.pop((row["patient_id"], row["slot_ts"]), None)
+            assert change == ("insert" if before is None else "delete" if before == row else "update")
+            replayed |= keyed([row] * (change != "delete"), *slots.SLOT_KEY)
+        assert replayed == keyed(records(stored), *slots.SLOT_KEY)

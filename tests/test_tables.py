@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import day, frame, records, write_sources
+from tests.support import day, frame, moment, records, write_sources
 from turnout.models.portfolio import model_specs
 from turnout.models.risk_model import Boosting
 from turnout.plans.environments import open_sources
@@ -13,7 +13,8 @@ from turnout.runtime import collect_small
 from turnout.sources.folders import Folder
 from turnout.sources.readers import Sources, read_query
 from turnout.sources.schemas import SchemaError
-from turnout.sources.tables import MergedTable, PartitionedTable, Scope, VersionedTable
+from turnout.sources.scopes import Layout, Scope
+from turnout.sources.tables import MergedTable, PartitionedTable, VersionedTable
 
 
 def ids(table):
@@ -76,7 +77,7 @@ def test_first_of_two_rival_writers_wins(spark, tmp_path):
 @pytest.mark.parametrize("batches_per_snapshot", [1, 50])
 def test_merging_inserts_updates_and_deletes(spark, tmp_path, batches_per_snapshot):
     schema = "owner string, id int, value string"
-    table = MergedTable(spark, str(tmp_path), schema, ["owner", "id"], batches_per_snapshot)
+    table = MergedTable(spark, str(tmp_path), schema, ["owner", "id"], Layout(), batches_per_snapshot)
 
     def merge(batch, owners, *rows):
         scope = Scope.touched_by(frame(spark, [(owner,) for owner in owners], "owner string"), "owner")
@@ -93,6 +94,32 @@ def test_merging_inserts_updates_and_deletes(spark, tmp_path, batches_per_snapsh
         merge(0, ["a"])
 
 
+def test_a_batch_with_one_very_late_row_touches_two_parts(spark, tmp_path):
+    layout = Layout(["id"], ids_per_block=10_000)
+    table = MergedTable(spark, str(tmp_path), "id bigint, value int", ["id"], layout, batches_per_snapshot=1)
+    table.upsert(0, spark.range(-10_000, 90_000, 100).selectExpr("id", "0 AS value"))
+    batch = frame(spark, [(-100, 1), (85_000, 1), (85_001, 1)], "id bigint, value int")
+    scope = Scope.touched_by(batch, "id")
+    assert {Path(file).parent.name for file in table.read(scope).inputFiles()} == {"part=p-63", "part=p-8"}
+    table.merge(1, scope, batch)
+    assert {path.name for path in tmp_path.glob("snapshot=1/part=*")} == {"part=p-63", "part=p-8"}
+    table.merge(2, Scope(spark.range(10_000)), batch.limit(0))
+    assert tuple(table.read().selectExpr("count(*)", "sum(value)").first()) == (901, 3)
+
+
+def test_scope_of_moments_opens_only_their_days(spark, tmp_path):
+    schema, moments = "slot_ts timestamp_ntz", [(moment(f"{year}-03-01 09:00"),) for year in (1960, 2020, 2021)]
+    table = MergedTable(spark, str(tmp_path), schema, ["slot_ts"], Layout(["slot_ts"]))
+    table.upsert(0, frame(spark, moments, schema))
+    picked = table.read(Scope(frame(spark, moments[:2], schema)))
+    assert picked.count() == len(picked.inputFiles()) == 2
+
+
+def test_scope_of_scattered_ids_loses_none(spark):
+    rows = spark.range(60_000).selectExpr("id AS number", "xxhash64(id) AS id")
+    assert Scope(rows.where("number % 2 = 0").select("id")).pick(rows).count() == 30_000
+
+
 def test_wrong_columns_are_all_named(spark, tmp_path):
     good = Sources.in_folder(spark, write_sources(tmp_path / "good"))
     wrong = good.log.selectExpr("* EXCEPT (age, patient_id)", "7 AS patient_id")

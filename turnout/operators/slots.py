@@ -121,6 +121,13 @@ def slot_candidates(mutations: DataFrame, appointments: KeyProfile, run_date: da
     return appointments.apply(mutations, mutation_steps, partial(_slots_of_steps, run_date=run_date))
 
 
+def depends_on_run_date(one: date, other: date) -> str:
+    """Test for the mutations that may give other slots on one run date than on another."""
+    first, last = sorted((one, other))
+    horizon = timedelta(PLANNING_HORIZON_DAYS)
+    return " OR ".join(DateRange(first + ahead, last + ahead).covers("slot_date") for ahead in (timedelta(0), horizon))
+
+
 def valid_slots(candidates: DataFrame) -> DataFrame:
     """Drop slots without a time, and those entered on or after their own day."""
     return candidates.where("slot_ts IS NOT NULL AND entry_date < slot_date")

@@ -6,12 +6,16 @@ needs a file system that renames folders atomically.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_NOTE = "_note.json"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -36,6 +40,10 @@ class Folder:
         """Give the path of a subfolder."""
         return f"{self.path}/{key}={value}"
 
+    def subfolder(self, key: str, value: object) -> Folder:
+        """Give a subfolder, whether or not it exists."""
+        return Folder(self.spark, self.child(key, value))
+
     def has(self, key: str, value: object) -> bool:
         """Tell whether a subfolder has been published."""
         return self._filesystem().exists(self._hadoop_path(self.child(key, value)))
@@ -62,6 +70,22 @@ class Folder:
         finally:
             filesystem.delete(draft, True)
 
+    def write_note(self, note: object) -> None:
+        """Keep a small JSON value in the folder, hidden from table readers."""
+        stream = self._filesystem().create(self._hadoop_path(f"{self.path}/{_NOTE}"), False)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def read_note(self) -> Any:
+        """Read the folder's JSON value."""
+        stream = self._filesystem().open(self._hadoop_path(f"{self.path}/{_NOTE}"))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def _hadoop_path(self, path: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 

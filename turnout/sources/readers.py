@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from turnout.functions.expressions import column_types
 from turnout.operators.cleaning import clean_by_appointment, clean_mutations, copies_are_ordinary
 from turnout.operators.skew import LogProfile
-from turnout.runtime import concurrently
+from turnout.runtime import collect_small, concurrently, materialize, store
 from turnout.sources.schemas import MUTATIONS, OPTIONAL_COLUMNS, SCHEMAS, SchemaError, as_declared, require_schema
+from turnout.sources.scopes import Scope
 
 Reader = Callable[[], DataFrame]
 
@@ -56,12 +59,20 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS document_id", "value AS body")
 
 
+class Extract(NamedTuple):
+    """A stored part of the cleaned change log, and its heavy keys."""
+
+    mutations: DataFrame
+    profile: LogProfile
+
+
 class Sources:
     """The source tables of one run. Each is opened when first asked for, and only once."""
 
-    def __init__(self, spark: SparkSession, readers: Mapping[str, Reader]) -> None:
+    def __init__(self, spark: SparkSession, readers: Mapping[str, Reader], changing: Collection[str] = ()) -> None:
         self.spark = spark
         self._readers = dict(readers)
+        self._changing = set(changing)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -70,18 +81,30 @@ class Sources:
         paths = {table: f"{folder}/{table}.parquet" for table in SCHEMAS}
         return cls(spark, {table: partial(read_parquet, spark, path, table, verify) for table, path in paths.items()})
 
-    def replacing(self, readers: Mapping[str, Reader]) -> Sources:
-        """Take some tables from elsewhere."""
+    def replacing(self, readers: Mapping[str, Reader], changing: Collection[str] = ()) -> Sources:
+        """Take some tables from elsewhere. ``changing`` names those that others write to during a run."""
         unknown = sorted(set(readers) - set(SCHEMAS))
         if unknown:
             raise ValueError(f"unknown source tables: {', '.join(unknown)}")
-        return Sources(self.spark, {**self._readers, **readers})
+        return Sources(self.spark, {**self._readers, **readers}, self._changing.union(changing))
 
     def __getitem__(self, table: str) -> DataFrame:
+        """Open a table. A changing one is copied, so that all steps of the run see the same rows."""
         if table not in self._opened:
-            self._opened[table] = self._readers[table]()
+            rows = self._readers[table]()
+            self._opened[table] = store(rows) if table in self._changing else rows
         return self._opened[table]
 
+    def scan(self, table: str) -> DataFrame:
+        """Open a table without copying it, for a step that needs a small part: filters then reach its server."""
+        return self._readers[table]() if table in self._changing.difference(self._opened) else self[table]
+
+    @cached_property
+    def clinics(self) -> DataFrame:
+        """The clinic settings, checked to be small and marked for broadcast: joins on them have very few keys."""
+        collect_small(self["clinic_settings"].select("clinic"), "clinics")
+        return F.broadcast(self["clinic_settings"])
+
     @property
     def log(self) -> DataFrame:
         """The raw change log."""
@@ -97,10 +120,16 @@ class Sources:
         """The cleaned change log, partitioned by appointment where the data allows that shortcut."""
         return clean_by_appointment(self.log) if self._cleans_by_appointment else clean_mutations(self.log)
 
-    def mutations_of(self, appointments: DataFrame) -> DataFrame:
-        """Give all cleaned mutations of some appointments. Under the shortcut the others are not even cleaned."""
-        pick = partial(self.profile.appointments.join, lookup=appointments, how="left_semi", spread_by="seq")
-        return clean_by_appointment(pick(self.log)) if self._cleans_by_appointment else pick(self.mutations)
+    def extract(self, appointments: DataFrame) -> Extract:
+        """Fetch and clean the mutations of the given ``appointment_id`` values, leaving the rest of the log alone.
+
+        Copies of a mutation may name different appointments, so all copies are fetched before one is chosen.
+        The extract can thus hold a stray mutation of another appointment.
+        """
+        log = self.scan(MUTATIONS)
+        sought = materialize(Scope.touched_by(appointments, "appointment_id").pick(log).select("seq"))
+        mutations = store(clean_mutations(Scope(sought).pick(log)))
+        return Extract(mutations, LogProfile.of(mutations))
 
     @cached_property
     def _cleans_by_appointment(self) -> bool:

@@ -41,7 +41,9 @@ SCHEMAS = {
 
 # Further columns that are understood where a table has them.
 OPTIONAL_COLUMNS = {
-    "model_settings": "colsample_bynode double, min_child_samples int, max_bin int, scale_pos_weight double",
+    "model_settings": """
+        colsample_bynode double, min_child_samples int, min_child_weight double, gamma double, max_bin int,
+        scale_pos_weight double, random_state bigint""",
 }
 
 # The columns of a cleaned mutation.
@@ -95,5 +97,8 @@ def require_schema(df: DataFrame, table: str) -> None:
 
 
 def as_declared(df: DataFrame, table: str) -> DataFrame:
-    """Select the declared columns with the declared types."""
-    return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in column_types(SCHEMAS[table]).items()))
+    """Select the declared columns with the declared types. A needless cast would keep filters from the source."""
+    found = {name.lower(): kind for name, kind in df.dtypes}
+    declared = column_types(SCHEMAS[table]).items()
+    values = {name: name if found.get(name) == kind else f"CAST({name} AS {kind})" for name, kind in declared}
+    return df.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))

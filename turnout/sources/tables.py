@@ -6,16 +6,20 @@ removed, so a reader is not disturbed by a writer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.expressions import aggregate, column_types, constant_table, literal, matching, with_columns
+from turnout.functions.expressions import aggregate, column_types, constant_table, literal, with_columns
 from turnout.operators.groups import first_per_key
-from turnout.runtime import BROADCAST_ROWS, materialize
 from turnout.sources.folders import Folder
+from turnout.sources.scopes import Layout, Scope
+
+_NO_SNAPSHOT = -1
 
 
 class ReplacedTable(Protocol):
@@ -35,6 +39,8 @@ class AppendedTable(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def read_part(self, part: object) -> DataFrame: ...
+
     def append(self, part: object, rows: DataFrame) -> int: ...
 
 
@@ -91,12 +97,17 @@ class PartitionedTable:
         return self._folder.has(self._partition_by, part)
 
     def read(self) -> DataFrame:
-        """Read all stored partitions."""
+        """Read the declared columns of all stored partitions."""
         if not self._folder.values(self._partition_by):
             return constant_table(self._folder.spark, [], self._schema)
         stored = self._folder.spark.read.schema(self._schema).parquet(self._folder.path)
         return stored.selectExpr(*column_types(self._schema))
 
+    def read_part(self, part: object) -> DataFrame:
+        """Read one stored partition with the columns that it was written with."""
+        stored = self._folder.spark.read.parquet(self._folder.child(self._partition_by, part))
+        return with_columns(stored, **{self._partition_by: literal(part)})
+
     def append(self, part: object, rows: DataFrame) -> int:
         """Store rows as a partition and count them; a partition that is already there stays as it is."""
         if self.has(part):
@@ -104,98 +115,133 @@ class PartitionedTable:
         return _publish_rows(self._folder, self._partition_by, part, rows.drop(self._partition_by))
 
 
-class Scope:
-    """The keys that a batch touches, prepared for picking their rows out of a much larger table.
-
-    They are broadcast if they are few. Ids rise over time, so their range also lets scans skip old files.
-    """
-
-    def __init__(self, keys: DataFrame) -> None:
-        ids = [name for name, kind in keys.dtypes if kind == "bigint"]
-        count, *ranges = keys.selectExpr("count(*)", *(f"array(min({name}), max({name}))" for name in ids)).first()
-        self._ranges = [f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(ids, ranges)]
-        self._keys = F.broadcast(keys) if count <= BROADCAST_ROWS else keys
-
-    @classmethod
-    def touched_by(cls, changes: DataFrame, *key: str) -> Scope:
-        """Take the distinct keys of some rows."""
-        return cls(materialize(changes.selectExpr(*key).distinct()))
-
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows that have one of the keys."""
-        return matching(rows.where(" AND ".join(["true", *self._ranges])), self._keys)
-
-
 class MergedTable:
     """A keyed table that is kept current by numbered batches of inserts, updates and deletes.
 
-    A batch writes only the rows that it changes, into ``batch=N``; reading keeps each key's newest.
-    Every so often the merged state is stored as ``snapshot=N``, so reads touch few folders.
+    A batch writes only the rows that it changes; reading keeps each key's newest. Rows are divided into parts by
+    a layout on key columns, and a read with a scope opens only the parts that it needs. Every so often the parts
+    that have changed are merged into a folder ``snapshot=N``, which notes where the other parts lie and takes the
+    batches that follow.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], batches_per_snapshot: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        layout: Layout = Layout(),
+        batches_per_snapshot: int = 50,
     ) -> None:
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, changed_in_batch bigint, is_deleted boolean"
+        self._types = column_types(schema)
         self._key = list(key)
+        self._layout = layout
         self._batches_per_snapshot = batches_per_snapshot
-        self._empty = constant_table(spark, [], self._schema).limit(0)
-        self.columns = self._empty.columns[:-2]
+        self.columns = list(self._types)
 
     def has(self, batch: int) -> bool:
         """Tell whether a batch has been merged."""
-        return self._folder.has("batch", batch)
+        return self._snapshot(self._snapshot_before(batch)).has("batch", batch)
+
+    def last_batch(self) -> int | None:
+        """Give the number of the newest batch, if there is one."""
+        snapshot = self._snapshot_before()
+        return max(self._snapshot(snapshot).numbers("batch"), default=None if snapshot == _NO_SNAPSHOT else snapshot)
 
     def is_new(self) -> bool:
         """Tell whether no batch has been stored yet, so that there is nothing to compare the first one with."""
-        return not self._folder.values("batch")
+        return self.last_batch() is None
+
+    def read_versions(self, scope: Scope | None = None) -> DataFrame:
+        """Read the stored rows, superseded ones among them. For a table of inserts alone, that is its content."""
+        if scope is None:
+            return self._read(self._paths(lambda part: True))
+        return scope.pick(self._read(self._paths(lambda part: self._layout.may_hold(part, scope, self._types))))
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """Read the current rows with ``changed_in_batch``: all, or those in a scope on some of the key columns."""
-        paths = self._current_paths()
-        changes = self._read(paths)
-        if scope is not None:
-            changes = scope.pick(changes)
-        if len(paths) > 1:
-            changes = first_per_key(changes, self._key, ["changed_in_batch DESC", "is_deleted"])
-        return changes.where("NOT is_deleted").drop("is_deleted")
+        return self._newest(self.read_versions(scope)).drop("is_deleted")
 
     def changes(self, batch: int) -> DataFrame:
         """Read what a batch changed. An update is its old row, with ``is_deleted``, and its new one."""
-        return self._read([self._folder.child("batch", batch)])
+        folder = self._batch(batch)
+        return self._read([folder.child("part", part) for part in folder.values("part")])
+
+    def note(self, batch: int) -> str | None:
+        """Read the note that was stored with a batch."""
+        return self._batch(batch).read_note()
 
-    def commit(self, batch: int, changes: DataFrame) -> None:
+    def commit(self, batch: int, changes: DataFrame, note: str | None = None) -> None:
         """Store a batch of rows marked with ``is_deleted``. A batch that is already stored is skipped."""
-        batches = self._folder.numbers("batch")
-        if batch in batches:
+        if self.has(batch):
             return
-        if batches and batch < batches[-1]:
-            raise ValueError(f"batch {batch} cannot follow batch {batches[-1]} in {self._folder.path}")
+        last, snapshot = self.last_batch(), self._snapshot(self._snapshot_before())
+        if last is not None and batch < last:
+            raise ValueError(f"batch {batch} cannot follow batch {last} in {self._folder.path}")
         stamped = changes.selectExpr(*self.columns, f"bigint({batch}) AS changed_in_batch", "is_deleted")
-        self._folder.publish("batch", batch, stamped.write.parquet)
-        if len(self._current_paths()) > self._batches_per_snapshot:
-            state = self.read().repartitionByRange(*self._key).sortWithinPartitions(*self._key)
-            self._folder.publish("snapshot", batch, with_columns(state, is_deleted="false").write.parquet)
+        snapshot.publish("batch", batch, partial(self._write, self._in_parts(stamped), note))
+        if len(snapshot.values("batch")) >= self._batches_per_snapshot:
+            self._compact(batch)
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
+    def upsert(self, batch: int, rows: DataFrame, note: str | None = None) -> None:
         """Insert rows, replacing those with the same key."""
-        self.commit(batch, with_columns(rows, is_deleted="false"))
+        self.commit(batch, with_columns(rows, is_deleted="false"), note)
 
-    def merge(self, batch: int, scope: Scope, rows: DataFrame) -> None:
+    def merge(self, batch: int, scope: Scope, rows: DataFrame, note: str | None = None) -> None:
         """Make the part of the table that matches the scope equal to the rows, writing only the differences."""
         if self.is_new():
-            self.upsert(batch, rows)
+            self.upsert(batch, rows, note)
             return
         stored = self.read(scope).selectExpr(*self.columns, "-1 AS _balance")
         both = stored.union(rows.selectExpr(*self.columns, "1 AS _balance"))
         differences = aggregate(both.groupBy(F.struct(*self.columns).alias("_row")), _balance="sum(_balance)")
-        self.commit(batch, differences.where("_balance <> 0").selectExpr("_row.*", "_balance < 0 AS is_deleted"))
+        self.commit(batch, differences.where("_balance <> 0").selectExpr("_row.*", "_balance < 0 AS is_deleted"), note)
+
+    def _compact(self, batch: int) -> None:
+        homes, batches = self._contents()
+        changed = {part for folder in batches for part in folder.values("part")}
+        state = self._in_parts(self._newest(self._read(self._paths(changed.__contains__))))
+        order = ["part", *self._layout.columns, *self._key]
+        ordered = state.repartitionByRange(*order).sortWithinPartitions(*order)
+        self._folder.publish("snapshot", batch, partial(self._write, ordered, homes | dict.fromkeys(changed, batch)))
+
+    def _contents(self) -> tuple[dict[str, int], list[Folder]]:
+        """Give the snapshot in which each part was last merged, and the batches since the newest snapshot."""
+        newest = self._snapshot_before()
+        snapshot = self._snapshot(newest)
+        batches = [snapshot.subfolder("batch", batch) for batch in snapshot.numbers("batch")]
+        return ({} if newest == _NO_SNAPSHOT else snapshot.read_note()), batches
+
+    def _paths(self, is_wanted: Callable[[str], bool]) -> list[str]:
+        homes, batches = self._contents()
+        merged = [(self._snapshot(home), part) for part, home in homes.items() if is_wanted(part)]
+        recent = [(folder, part) for folder in batches for part in folder.values("part") if is_wanted(part)]
+        # A part whose rows were all deleted has no folder.
+        return [folder.child("part", part) for folder, part in merged + recent if folder.has("part", part)]
+
+    def _snapshot_before(self, batch: float = math.inf) -> int:
+        return max((number for number in self._folder.numbers("snapshot") if number < batch), default=_NO_SNAPSHOT)
+
+    def _snapshot(self, number: int) -> Folder:
+        return self._folder.subfolder("snapshot", number)
+
+    def _batch(self, batch: int) -> Folder:
+        return self._snapshot(self._snapshot_before(batch)).subfolder("batch", batch)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self._key, ["changed_in_batch DESC", "is_deleted"]).where("NOT is_deleted")
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        return with_columns(rows, part=self._layout.part_of_row(self._types))
 
-    def _current_paths(self) -> list[str]:
-        snapshots = self._folder.numbers("snapshot")[-1:]
-        later = [batch for batch in self._folder.numbers("batch") if not snapshots or batch > snapshots[0]]
-        return [self._folder.child("snapshot", n) for n in snapshots] + [self._folder.child("batch", n) for n in later]
+    def _write(self, rows: DataFrame, note: object, path: str) -> None:
+        rows.write.partitionBy("part").parquet(path)
+        Folder(self._folder.spark, path).write_note(note)
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        return self._folder.spark.read.schema(self._schema).parquet(*paths) if paths else self._empty
+        spark = self._folder.spark
+        if not paths:
+            return constant_table(spark, [], self._schema).limit(0)
+        return spark.read.schema(self._schema).parquet(*paths)

@@ -12,10 +12,18 @@ from turnout.functions.expressions import aggregate
 from turnout.operators.agenda import STATE_COLUMNS, appointment_state
 from turnout.operators.clinics import CLINIC_OR_NONE, assign_clinic
 from turnout.operators.skew import per_key, profile_keys
-from turnout.operators.slots import SLOT_KEY, collapse_combined, late_changes, slot_candidates, valid_slots
+from turnout.operators.slots import (
+    SLOT_KEY,
+    collapse_combined,
+    depends_on_run_date,
+    late_changes,
+    slot_candidates,
+    valid_slots,
+)
 from turnout.runtime import materialize
 from turnout.sources.schemas import clean_schema
-from turnout.sources.tables import MergedTable, Scope
+from turnout.sources.scopes import Layout, Scope
+from turnout.sources.tables import MergedTable, PartitionedTable
 from turnout.streaming.mutations import KnownMutations
 from turnout.streaming.runner import LiveTable
 
@@ -39,11 +47,12 @@ class _PerAppointment(LiveTable):
     needs: tuple[str, ...]
     schema: str
     key: tuple[str, ...]
+    layout = Layout(["appointment_id"])
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._mutations = KnownMutations(spark, folder, self.needs)
-        self.table = MergedTable(spark, f"{folder}/rows", self.schema, self.key)
+        self.table = MergedTable(spark, f"{folder}/rows", self.schema, self.key, self.layout)
 
     @abstractmethod
     def derive(self, mutations: DataFrame) -> DataFrame:
@@ -82,20 +91,37 @@ class LateChangeAlerts(_PerAppointment):
         return per_key(mutations, "appointment_id", late_changes)
 
 
-_SLOT_SCHEMA = """
-    patient_id string, slot_ts timestamp_ntz, appointment_id bigint, seq bigint, kind string,
-    action_ts timestamp_ntz, outcome string, lead_days int"""
+_MOMENT_SCHEMA = "patient_id string, slot_ts timestamp_ntz"
+_DETAILS_SCHEMA = """
+    appointment_id bigint, seq bigint, kind string, action_ts timestamp_ntz, outcome string, lead_days int"""
+_SLOT_SCHEMA = f"{_MOMENT_SCHEMA}, {_DETAILS_SCHEMA}"
 
 
 class _SlotCandidates(_PerAppointment):
     needs = (*_STEP_COLUMNS, "slot_date", "slot_time", "slot_ts", "entry_date", "outcome", "arrival_time")
     schema = f"{_SLOT_SCHEMA}, arrival_time string"
     key = (*SLOT_KEY, "appointment_id", "seq", "kind")
+    layout = Layout(["appointment_id", "slot_ts"])
 
     def __init__(self, spark: SparkSession, folder: str, run_date: date) -> None:
         super().__init__(spark, folder)
         self._run_date = run_date
 
+    def stored_run_date(self) -> date | None:
+        """Give the run date of the newest batch."""
+        batch = self.table.last_batch()
+        return None if batch is None else date.fromisoformat(self.table.note(batch))
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        if self.table.has(batch):
+            return
+        stale, before = self._mutations.receive(rows, batch).select("appointment_id"), self.stored_run_date()
+        if before not in (None, self._run_date):
+            stale = stale.union(self._mutations.appointments_where(depends_on_run_date(before, self._run_date)))
+        appointments = Scope.touched_by(stale, "appointment_id")
+        candidates = self.derive(self._mutations.of_appointments(appointments))
+        self.table.merge(batch, appointments, candidates, note=self._run_date.isoformat())
+
     def derive(self, mutations: DataFrame) -> DataFrame:
         mutations = materialize(mutations)
         [appointments] = profile_keys(mutations, ["appointment_id"])
@@ -106,13 +132,14 @@ class SlotTable(LiveTable):
     """The slots as known on a run date, with the batch that last changed each.
 
     Only moments whose candidates changed are decided again, so a new mutation of the placeholder
-    patient does not rebuild that patient's other slots.
+    patient does not rebuild that patient's other slots. Opened for another run date, the table's next
+    batch also revises the appointments that the passing of time affects.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_date: date) -> None:
         super().__init__(spark, folder)
         self._candidates = _SlotCandidates(spark, f"{folder}/candidates", run_date)
-        self._slots = MergedTable(spark, f"{folder}/rows", _SLOT_SCHEMA, SLOT_KEY)
+        self._slots = MergedTable(spark, f"{folder}/rows", _SLOT_SCHEMA, SLOT_KEY, Layout(["slot_ts"]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self._slots.has(batch):
@@ -123,6 +150,36 @@ class SlotTable(LiveTable):
     def read(self) -> DataFrame:
         return self._slots.read()
 
+    def stored_run_date(self) -> date | None:
+        """Give the run date for which the stored slots hold, if any are stored."""
+        return self._candidates.stored_run_date()
+
+    def changes(self, batch: int) -> DataFrame:
+        """Give each slot that a batch changed: its new values, or its old ones if ``change`` is 'delete'."""
+        details = [name for name in self._slots.columns if name not in SLOT_KEY]
+        changed = aggregate(
+            self._slots.changes(batch).groupBy(*SLOT_KEY),
+            change="CASE WHEN every(is_deleted) THEN 'delete' WHEN any(is_deleted) THEN 'update' ELSE 'insert' END",
+            slot=f"min_by(struct({', '.join(details)}), is_deleted)",
+        )
+        return changed.selectExpr(*SLOT_KEY, "change", "slot.*")
+
+
+class SlotJournal:
+    """A slot table that is carried from one run date to the next, with a stored record of each run's changes."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        schema = f"run_date date, {_MOMENT_SCHEMA}, change string, {_DETAILS_SCHEMA}"
+        self.changes = PartitionedTable(spark, f"{folder}/changes", schema, "run_date")
+
+    def run(self, rows: DataFrame, run_date: date) -> SlotTable:
+        """Take in the log rows that have arrived, possibly none, and move on to a run date. A date runs only once."""
+        table, batch = SlotTable(self._spark, self._folder, run_date), run_date.toordinal()
+        table.apply(rows, batch)
+        self.changes.append(run_date, table.changes(batch))
+        return table
+
 
 class ClinicActivity(LiveTable):
     """Mutations, moves and cancellations per clinic and day. A late mutation counts on its own day."""

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from turnout.operators.calls import change_requests, request_followups
 from turnout.operators.suppression import reached_patients
 from turnout.runtime import materialize
-from turnout.sources.tables import MergedTable, Scope
+from turnout.sources.scopes import Layout, Scope
+from turnout.sources.tables import MergedTable
 from turnout.streaming.mutations import KnownMutations
 from turnout.streaming.runner import LiveTable
 
@@ -56,7 +57,8 @@ class RequestFollowups(LiveTable):
         schema = """
             call_id bigint, appointment_id bigint, call_date date, remark string, followup_seq bigint,
             followup_ts timestamp_ntz, followup_type string"""
-        self._table = MergedTable(spark, f"{folder}/rows", schema, ["appointment_id", "call_id"])
+        key = ["appointment_id", "call_id"]
+        self._table = MergedTable(spark, f"{folder}/rows", schema, key, Layout(["appointment_id"]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self._table.has(batch):

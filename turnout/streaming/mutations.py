@@ -11,7 +11,8 @@ from turnout.operators.cleaning import ADDRESS_RANK, dedupe_mutations, type_muta
 from turnout.operators.groups import first_per_key
 from turnout.runtime import materialize
 from turnout.sources.schemas import CLEAN_TYPES, MUTATION_KEY, clean_schema
-from turnout.sources.tables import MergedTable, PartitionedTable, Scope
+from turnout.sources.scopes import Layout, Scope
+from turnout.sources.tables import MergedTable
 from turnout.streaming.runner import LiveTable
 
 
@@ -20,16 +21,17 @@ class IngestedMutations(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"{clean_schema(CLEAN_TYPES)}, batch bigint"
-        self._table = PartitionedTable(spark, f"{folder}/mutations", schema, "batch")
+        self._table = MergedTable(spark, f"{folder}/rows", clean_schema(CLEAN_TYPES), MUTATION_KEY, Layout(["seq"]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        seen = Scope.touched_by(rows, "seq").pick(self._table.read()).selectExpr(*MUTATION_KEY)
-        arrived = type_mutations(first_per_key(rows, MUTATION_KEY, [ADDRESS_RANK])).selectExpr(*CLEAN_TYPES)
-        self._table.append(batch, matching(arrived, seen, "left_anti"))
+        arrived = type_mutations(first_per_key(rows, MUTATION_KEY, [ADDRESS_RANK]))
+        if not self._table.is_new():
+            seen = self._table.read_versions(Scope(rows.select("seq"))).selectExpr(*MUTATION_KEY)
+            arrived = matching(arrived, seen, "left_anti")
+        self._table.upsert(batch, arrived)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("batch")
+        return self._table.read_versions().selectExpr(*CLEAN_TYPES)
 
 
 class KnownMutations:
@@ -40,8 +42,8 @@ class KnownMutations:
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
         key = ["appointment_id", "seq"]
-        schema = clean_schema(dict.fromkeys([*key, *columns]))
-        self._table = MergedTable(spark, f"{folder}/known_mutations", f"{schema}, address_rank string", key)
+        schema = f"{clean_schema(dict.fromkeys([*key, *columns]))}, address_rank string"
+        self._table = MergedTable(spark, f"{folder}/known_mutations", schema, key, Layout(key))
 
     def receive(self, raw: DataFrame, batch: int) -> DataFrame:
         """Take in raw rows. Gives the mutations that are new and, with ``is_deleted``, those they displace."""
@@ -53,6 +55,10 @@ class KnownMutations:
         """Read all mutations of some appointments."""
         return self._table.read(appointments).drop("address_rank", "changed_in_batch")
 
+    def appointments_where(self, condition: str) -> DataFrame:
+        """Find, by a filtered scan, the appointments of which some mutation meets or once met a condition."""
+        return self._table.read_versions().where(condition).select("appointment_id")
+
     def _changes(self, raw: DataFrame) -> DataFrame:
         columns = self._table.columns
         ranked = with_columns(dedupe_mutations(raw), address_rank=ADDRESS_RANK)
