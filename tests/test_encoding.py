@@ -64,12 +64,21 @@ def test_levels_pool_categories_under_five_percent(spark, either_way):
     }
 
 
+def vectors(fitted, rows):
+    return column(fitted.mark_rare(rows).selectExpr("id", f"{fitted.array} AS inputs"), "inputs", "id")
+
+
+def test_missing_values_are_rare_if_every_category_is(spark):
+    fitted = encoding.fit_encoding(spark.range(30).selectExpr("string(id) AS kind"), ["kind"])
+    assert vectors(fitted, frame(spark, enumerate(["7", None, "unseen"]), "id int, kind string")) == [[1], [1], [0]]
+
+
 def test_vectors_use_only_training_statistics(spark):
     schema = "id int, kind string, size int, never double, fresh boolean"
     training = [(n, "it's" if n < 30 else "b" if n < 40 else "rare", n, None, n < 10) for n in range(41)]
     fitted = encoding.fit_encoding(frame(spark, training, schema), ["kind", "never", "fresh", "size"])
     later = [(0, "b", 60, 1.0, True), (1, None), (2, "rare", 10, None, False), (3, "unseen", 20, None, False)]
-    assert column(frame(spark, later, schema).selectExpr("id", f"{fitted.array} AS inputs"), "inputs", "id") == [
+    assert vectors(fitted, frame(spark, later, schema)) == [
         [2, 1, 0, 0, 0, 1],
         [0, 0, 1, 0, 1, 0],
         [-0.5, 0, 0, 1, 1, 0],

@@ -9,8 +9,8 @@ from statistics import mean
 import pytest
 
 from tests.scores import brute_force_auc
-from tests.support import assert_same_rows, day, frame, grouped, keyed, records
-from turnout.models import portfolio, studies
+from tests.support import assert_same_rows, column, day, frame, grouped, keyed, records
+from turnout.models import inspection, portfolio, studies
 from turnout.models.portfolio import ModelSpec
 from turnout.models.risk_model import Boosting, ModelStore, balance_labels, train_model
 from turnout.settings import Settings
@@ -133,8 +133,55 @@ def test_failed_clinic_is_skipped(fits):
 
 
 def test_failed_cluster_stops_the_training(training, store):
-    with pytest.raises(Exception, match="maxDepth"):
-        portfolio.train_models(training, [replace(SPECS[1], is_cluster=True)], INPUTS, store, 42)
+    mislabelled = training.selectExpr("* EXCEPT (label)", "2 AS label")
+    assert portfolio.train_models(mislabelled, SPECS[2:3], INPUTS, store, 42)[0].status == "failed"
+    with pytest.raises(Exception, match="Labels MUST"):
+        portfolio.train_models(mislabelled, SPECS[:1], INPUTS, store, 42)
+
+
+@pytest.mark.parametrize("name", ["max_depth", "reg_lambda"])
+def test_wrong_parameter_of_a_cluster_stops_before_any_fit(training, store, monkeypatch, name):
+    monkeypatch.delattr(portfolio, "fit_encodings")
+    with pytest.raises(ValueError, match=f"model all .*{name}"):
+        portfolio.train_models(training, [SPECS[2], replace(SPECS[0], parameters={name: -1})], INPUTS, store, 42)
+
+
+def test_other_columns_of_the_model_settings_are_harmless(spark):
+    models = frame(spark, [("all", ["A"], 5)], "model_settings").selectExpr("*", "'new' AS comment", "0.5D AS gamma")
+    [spec] = portfolio.model_specs(frame(spark, [], "clinic_settings"), models)
+    assert Boosting.from_mapping(spec.parameters) == Boosting(n_estimators=5, gamma=0.5)
+
+
+def test_limits_on_leaf_weight_and_gain(training):
+    def nodes(**limits):
+        model = train_model(training, INPUTS, replace(QUICK, max_depth=3, **limits), 42)
+        return keyed(records(inspection.tree_nodes(model, training)), "tree_no", "node_no")
+
+    limited = nodes(min_child_weight=150, gamma=0.001)
+    assert len(limited) > 3 and limited[1, 1]["training_rows"] == 1_500 and limited[1, 1]["input_name"] == "age"
+    for (tree_no, node_no), node in limited.items():
+        children = [limited[key] for key in ((tree_no, 2 * node_no), (tree_no, 2 * node_no + 1)) if key in limited]
+        assert node["training_rows"] >= 150 and len(children) == (0 if node["gain"] is None else 2)
+        for count in ("training_rows", "absences") if children else ():
+            assert node["gain"] >= 0.001 and node[count] == sum(child[count] for child in children)
+    assert len(nodes(min_child_weight=800)) == 3
+
+
+def test_random_state_overrides_the_seed(spark):
+    assert [Boosting(random_state=state).classifier(42, 100).getSeed() for state in (None, 0)] == [42, 0]
+
+
+def test_countless_rare_categories_stay_in_a_table(spark, store):
+    rows = spark.range(400_000).selectExpr(
+        "string(id) AS patient_id", "0 AS slot_ts", "int(id % 2) AS label", "IF(label = 1, string(id), 'E') AS kind"
+    )
+    store.save("many levels", train_model(rows, ["kind"], replace(QUICK, n_estimators=1), 42))
+    model = store.load("many levels")
+    assert len(str(model.encoding.elements)) < 300 and model.encoding.rare_levels.count() == 200_000
+    later = model.score(frame(spark, enumerate(["E", "399999", "unseen", None]), "id int, kind string"))
+    marked = model.encoding.mark_rare(later).selectExpr("id", f"struct({model.encoding.array}, prediction) AS found")
+    found = [tuple(row.values()) for row in column(marked, "found", "id")]
+    assert [vector for vector, _ in found] == [[1, 0], [0, 1], [0, 0], [1, 0]] and (found[0][1], found[1][1]) == (0, 1)
 
 
 def test_training_report(fits, training):

@@ -3,24 +3,30 @@
 Numeric inputs are filled with their median and scaled by their interquartile range. Categorical
 inputs are filled with their most frequent value and spread over indicator columns, rare values
 sharing one. All statistics are exact, and those of several models are learned in the same pass.
+An input has at most twenty common values. Its rare ones may be countless, so they stay in a table.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from turnout.functions.expressions import aggregate, constant_table, flag, is_one_of, literal, with_columns
+from turnout.functions.expressions import aggregate, constant_table, flag, literal, with_columns
 from turnout.operators.groups import Groups, count_of, min_of, so_far, sum_of
-from turnout.operators.skew import per_key
-from turnout.runtime import collect_small, concurrently
+from turnout.operators.skew import per_key, profile_keys
+from turnout.runtime import SETTINGS_ROWS, collect_small, concurrently, materialize
+from turnout.sources.folders import Folder
 
 RARE_BELOW_PERCENT = 5
-_MAX_CATEGORIES = 100_000
+_MAX_INDICATORS = 100 // RARE_BELOW_PERCENT + 1
+_BROADCAST_BYTES = 1_000_000
+_RARE_LEVELS = "input_name string, category string"
 _SKETCH_ACCURACY = 1_000
 _QUARTILE_PERCENTS = (25, 50, 75)
 _FILLED = sum_of("IF(value IS NULL, 0, tally)")
@@ -38,13 +44,14 @@ def split_inputs(rows: DataFrame, inputs: Sequence[str]) -> tuple[list[str], lis
     return numeric, categorical
 
 
-def _unpivot(rows: DataFrame, inputs: Sequence[str], kind: str, keep: Sequence[str] = ()) -> DataFrame:
+def unpivot(rows: DataFrame, inputs: Sequence[str], kind: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Give one row per row and input, with ``input_name`` and its ``value`` cast to one type."""
     pairs = ", ".join(f"struct({literal(name)}, CAST({name} AS {kind}) AS value)" for name in inputs)
     return rows.selectExpr(*keep, f"inline(CAST(array({pairs}) AS array<struct<input_name: string, value: {kind}>>))")
 
 
 def _tally(rows: DataFrame, inputs: Sequence[str], kind: str, by: Sequence[str]) -> DataFrame:
-    return aggregate(_unpivot(rows, inputs, kind, by).groupBy(*by, "input_name", "value"), tally="count(*)")
+    return aggregate(unpivot(rows, inputs, kind, by).groupBy(*by, "input_name", "value"), tally="count(*)")
 
 
 def _for_every_input(statistics: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -52,6 +59,20 @@ def _for_every_input(statistics: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return names.join(statistics, "input_name", "left")
 
 
+def _ranked_tallies(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataFrame:
+    def rank(tallies: DataFrame, groups: Groups) -> DataFrame:
+        return groups.within(*by).fold(tallies, ["value"], through=so_far(_FILLED), filled=_FILLED, nulls=_NULLS)
+
+    return per_key(_tally(rows, inputs, "double", by), "input_name", rank)
+
+
+def deciles(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Give each numeric input's distinct exact deciles, as rows of ``input_name`` and ``value``."""
+    holds_decile = "exists(sequence(1, 9), k -> 10 * (through - tally) < k * filled AND k * filled <= 10 * through)"
+    found = _ranked_tallies(rows, inputs, ()).where(f"value IS NOT NULL AND {holds_decile}")
+    return found.select("input_name", "value")
+
+
 def _scaling(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Read exact quantiles off the ranked tallies, so that no task has to hold an input's values.
 
@@ -59,9 +80,6 @@ def _scaling(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataF
     filled values can therefore be looked up in the same ranking as the median itself.
     """
 
-    def rank(tallies: DataFrame, groups: Groups) -> DataFrame:
-        return groups.within(*by).fold(tallies, ["value"], through=so_far(_FILLED), filled=_FILLED, nulls=_NULLS)
-
     def value_at(position: str) -> str:
         return f"min(IF(through > {position}, value, NULL))"
 
@@ -78,7 +96,7 @@ def _scaling(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataF
         return f"{low} + max({steps} % 4) / 4 * ({high} - {low})"
 
     statistics = aggregate(
-        per_key(_tally(rows, inputs, "double", by), "input_name", rank).groupBy(*by, "input_name"),
+        _ranked_tallies(rows, inputs, by).groupBy(*by, "input_name"),
         filled_rows="max(filled)",
         null_rows="max(nulls)",
         centre=centre,
@@ -96,7 +114,7 @@ def numeric_scaling(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 def approx_quartiles(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Estimate each numeric input's quartiles to within 0.1% in rank, with a sketch instead of a sort."""
     sketched = aggregate(
-        _unpivot(rows, inputs, "double").groupBy("input_name"),
+        unpivot(rows, inputs, "double").groupBy("input_name"),
         filled_rows="count(value)",
         estimates=f"percentile_approx(value, array{tuple(p / 100 for p in _QUARTILE_PERCENTS)}, {_SKETCH_ACCURACY})",
     )
@@ -135,60 +153,97 @@ def category_levels(rows: DataFrame, inputs: Sequence[str], by: Sequence[str] =
     )
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """Fitted preprocessing, as one SQL expression per element of the model's vector."""
+class Element(NamedTuple):
+    """One element of a model's vector, as SQL. The indicator of rare values knows how much room they take."""
 
-    elements: tuple[str, ...]
+    input_name: str
+    sql: str
+    rare_bytes: int = 0
 
-    @classmethod
-    def from_statistics(cls, inputs: Sequence[str], scaling: Iterable[Row], levels: Sequence[Row]) -> Encoding:
-        """Put numeric inputs first, then the indicator blocks. An input that had no values is left out."""
-        scales = {row.input_name: row for row in scaling if row.centre is not None}
-        elements = [
-            f"coalesce(({name} - {literal(scales[name].centre)}) / {literal(scales[name].spread)}, 0)"
-            for name in inputs
-            if name in scales
-        ]
-        for name in inputs:
-            elements += _indicators(name, [level for level in levels if level.input_name == name])
-        return cls(tuple(elements))
+
+def _scaled(scale: Row) -> Element:
+    name = scale.input_name
+    return Element(name, f"coalesce(({name} - {literal(scale.centre)}) / {literal(scale.spread)}, 0)")
+
+
+def _indicator(level: Row) -> Element:
+    name = level.input_name
+    test = f"_rare_{name} IS NOT NULL" if level.rare_bytes else f"string({name}) = {literal(level.category)}"
+    return Element(name, flag(f"{test} OR {name} IS NULL" if level.is_fill_value else test), level.rare_bytes)
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """Fitted preprocessing: numeric inputs first, then the indicators. A value never seen sets no indicator."""
+
+    elements: tuple[Element, ...]
+    rare_levels: DataFrame = field(compare=False, repr=False)
+
+    def mark_rare(self, rows: DataFrame) -> DataFrame:
+        """Look up which values were rare in training; the elements' SQL applies to the result."""
+        for name, _, size in (element for element in self.elements if element.rare_bytes):
+            known = self.rare_levels.where(f"input_name = {literal(name)}").selectExpr(f"category AS _rare_{name}")
+            if size <= _BROADCAST_BYTES:
+                rows = rows.join(F.broadcast(known), F.expr(f"string({name}) = _rare_{name}"), "left")
+            else:
+                keyed = with_columns(rows, _value=f"string({name})")
+                [values] = profile_keys(keyed, ["_value"])
+                rows = values.join(keyed, with_columns(known, _value=f"_rare_{name}"), "left", "*").drop("_value")
+        return rows
 
     @property
     def array(self) -> str:
         """The whole vector as one expression."""
-        return f"CAST(array({', '.join(self.elements)}) AS array<double>)"
+        return f"CAST(array({', '.join(element.sql for element in self.elements)}) AS array<double>)"
 
+    def save(self, path: str) -> None:
+        """Write the encoding to a new folder."""
+        self.rare_levels.write.parquet(path)
+        Folder(self.rare_levels.sparkSession, path).write_note(self.elements)
 
-def _indicators(name: str, levels: Sequence[Row]) -> list[str]:
-    """Give one input's indicator columns. A category that training never saw sets none of them."""
-    fill_value = next((level.category for level in levels if level.is_fill_value), None)
-    columns = defaultdict(list)
-    for level in levels:
-        columns[level.column_no].append(level.category)
-    filled = f"coalesce(string({name}), {literal(fill_value)})"
-    return [flag(is_one_of(filled, sorted(categories))) for _, categories in sorted(columns.items())]
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Encoding:
+        """Read a saved encoding."""
+        elements = tuple(Element(*element) for element in Folder(spark, path).read_note())
+        return cls(elements, spark.read.schema(_RARE_LEVELS).parquet(path))
+
+
+def _indicator_levels(rows: DataFrame, inputs: Sequence[str]) -> tuple[list[Row], DataFrame]:
+    """Fetch one row per model and indicator, and give the table of rare values."""
+    levels = materialize(category_levels(rows, inputs, ["model_name"]))
+    indicators = aggregate(
+        levels.groupBy("model_name", "input_name", "column_no"),
+        category="max(IF(is_rare, NULL, category))",
+        is_fill_value="any(is_fill_value)",
+        rare_bytes="sum(IF(is_rare, octet_length(category) + 16, 0))",
+    )
+    most = SETTINGS_ROWS * len(inputs) * _MAX_INDICATORS
+    return collect_small(indicators, "indicators", most), levels.where("is_rare")
 
 
 def fit_encodings(rows: DataFrame, inputs: Sequence[str]) -> dict[str, Encoding]:
-    """Learn an encoding for each ``model_name`` that has rows."""
+    """Learn an encoding for each ``model_name`` that has rows. An input that had no values is left out."""
     numeric, categorical = split_inputs(rows, inputs)
-    by = ["model_name"]
-    scaling, levels = concurrently(
+    scaling, (levels, rare) = concurrently(
         rows.sparkSession,
         [
-            lambda: collect_small(_scaling(rows, numeric, by), "numeric inputs over all models"),
-            lambda: collect_small(category_levels(rows, categorical, by), "categories", _MAX_CATEGORIES),
+            lambda: collect_small(_scaling(rows, numeric, ["model_name"]), "scales", SETTINGS_ROWS * len(numeric)),
+            lambda: _indicator_levels(rows, categorical),
         ],
     )
-
-    def of_model(statistics: list[Row], name: str) -> list[Row]:
-        return [row for row in statistics if row.model_name == name]
-
-    names = {row.model_name for row in scaling + levels}
-    return {name: Encoding.from_statistics(inputs, of_model(scaling, name), of_model(levels, name)) for name in names}
+    elements = defaultdict(list)
+    for scale in sorted(scaling, key=lambda row: numeric.index(row.input_name)):
+        if scale.centre is not None:
+            elements[scale.model_name].append(_scaled(scale))
+    for level in sorted(levels, key=lambda row: (categorical.index(row.input_name), row.column_no)):
+        elements[level.model_name].append(_indicator(level))
+    return {
+        name: Encoding(tuple(own), rare.where(f"model_name = {literal(name)}").select("input_name", "category"))
+        for name, own in elements.items()
+    }
 
 
 def fit_encoding(rows: DataFrame, inputs: Sequence[str]) -> Encoding:
     """Learn one encoding from all rows."""
-    return fit_encodings(with_columns(rows, model_name="''"), inputs).get("", Encoding(()))
+    fitted = fit_encodings(with_columns(rows, model_name="''"), inputs)
+    return fitted[""] if fitted else Encoding((), constant_table(rows.sparkSession, [], _RARE_LEVELS))

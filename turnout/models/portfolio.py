@@ -48,15 +48,14 @@ def model_specs(clinic_settings: DataFrame, model_settings: DataFrame) -> list[M
     """List a model for each active clinic and each cluster; a name that is both is a cluster.
 
     A clinic is scored by the cluster that it asks for. Any other wish gives it its own model.
+    Columns of the model settings that are no boosting parameter, such as a comment, are ignored.
     """
     wishes = dict(collect_small(clinic_settings.where("active").selectExpr("clinic", "scoring_model"), "clinics"))
     parameters, clusters = {}, {}
     for row in collect_small(model_settings, "models"):
-        values = row.asDict()
-        name, members = values.pop("model_name"), values.pop("member_clinics")
-        parameters[name] = values
-        if members is not None:
-            clusters[name] = tuple(sorted(set(members) - {None}))
+        parameters[row.model_name] = {key: value for key, value in row.asDict().items() if Boosting.is_parameter(key)}
+        if row.member_clinics is not None:
+            clusters[row.model_name] = tuple(sorted(set(row.member_clinics) - {None}))
     routes = {clinic: wish if wish in clusters else clinic for clinic, wish in wishes.items()}
     return [
         ModelSpec(
@@ -77,14 +76,26 @@ def rows_per_model(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     return repeated.where("model_name IS NOT NULL")
 
 
+def _checked_parameters(spec: ModelSpec) -> Boosting | None:
+    """Read a model's parameters. Wrong ones stop the run for a cluster, and give None for a clinic."""
+    try:
+        return Boosting.from_mapping(spec.parameters)
+    except (TypeError, ValueError) as error:
+        if spec.is_cluster:
+            raise ValueError(f"model {spec.name} has a wrong parameter: {error}") from error
+        logger.error("Model %s has a wrong parameter: %s", spec.name, error)
+        return None
+
+
 def train_models(
     sample: DataFrame, specs: Sequence[ModelSpec], inputs: Sequence[str], store: ModelStore, seed: int
 ) -> list[Fit]:
     """Fit and store all models side by side.
 
     A clinic whose fit fails is logged and skipped, and keeps any older model. Many clinics depend on a
-    cluster, so its failure is raised.
+    cluster, so its failure is raised. All parameters are checked before the first fit.
     """
+    boosting = {spec.name: _checked_parameters(spec) for spec in specs if spec.parameters is not None}
     covered = rows_per_model(sample, specs)
     row_counts = dict(collect_small(aggregate(covered.groupBy("model_name"), row_count="count(*)"), "models"))
     encodings = fit_encodings(covered, inputs)
@@ -95,9 +106,11 @@ def train_models(
             status = "no_settings" if spec.parameters is None else "no_rows"
             logger.warning("Model %s is not trained: %s", spec.name, status)
             return Fit(spec, status, row_count)
+        if boosting[spec.name] is None:
+            return Fit(spec, "failed", row_count)
         try:
             rows = sample.where(is_one_of("clinic", spec.clinics))
-            model = fit_trees(rows, row_count, encodings[spec.name], Boosting.from_mapping(spec.parameters), seed)
+            model = fit_trees(rows, row_count, encodings[spec.name], boosting[spec.name], seed)
         except Exception:
             if spec.is_cluster:
                 raise
@@ -109,16 +122,24 @@ def train_models(
     return concurrently(sample.sparkSession, [partial(train, spec) for spec in specs])
 
 
-def score_each(rows: DataFrame, work: Sequence[tuple[str, RiskModel | None, Sequence[str]]]) -> DataFrame:
-    """Let each named model score the rows of the given clinics. A missing model gives null scores."""
+def score_each(
+    rows: DataFrame, work: Sequence[tuple[str, RiskModel | None, Sequence[str]]], by: str = "clinic"
+) -> DataFrame:
+    """Let each named model score the rows with the given values in a column. A missing model gives null scores."""
 
-    def score(name: str | None, model: RiskModel | None, clinics: Sequence[str]) -> DataFrame:
-        named = with_columns(rows.where(is_one_of("clinic", clinics)), model_name=f"string({literal(name)})")
+    def score(name: str | None, model: RiskModel | None, values: Sequence[str]) -> DataFrame:
+        named = with_columns(rows.where(is_one_of(by, values)), model_name=f"string({literal(name)})")
         return model.score(named) if model else with_columns(named, score="double(NULL)", prediction="int(NULL)")
 
     return reduce(DataFrame.unionByName, (score(*item) for item in work), score(None, None, ()))
 
 
+def score_again(rows: DataFrame, store: ModelStore) -> DataFrame:
+    """Score each row with the stored model that its ``model_name`` names."""
+    names = [row.model_name for row in collect_small(rows.select("model_name").distinct(), "models")]
+    return score_each(rows, [(name, model, [name]) for name, model in zip(names, store.load_all(names))], "model_name")
+
+
 def score_by_clinic(rows: DataFrame, specs: Sequence[ModelSpec], store: ModelStore) -> DataFrame:
     """Score each row with the stored model of its clinic; rows of inactive clinics are dropped."""
     active = is_one_of("clinic", [clinic for spec in specs for clinic in spec.scores])

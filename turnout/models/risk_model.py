@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.functions.expressions import literal, with_columns
 from turnout.models.encoding import Encoding, fit_encoding
@@ -22,6 +22,22 @@ from turnout.sources.folders import Folder
 WEIGHTS = "weights"
 _ROWS_PER_TASK = 100_000
 _MIN_TASKS, _MAX_TASKS = 2, 20_000
+_ABOVE_ZERO = math.ulp(0)
+# The lowest and highest value of each boosting parameter.
+_LIMITS = {
+    "n_estimators": (1, math.inf),
+    "max_depth": (0, 30),
+    "learning_rate": (_ABOVE_ZERO, 1),
+    "subsample": (_ABOVE_ZERO, 1),
+    "colsample_bynode": (_ABOVE_ZERO, 1),
+    "min_child_samples": (1, math.inf),
+    "min_child_weight": (0, math.inf),
+    "gamma": (0, math.inf),
+    "max_bin": (2, math.inf),
+    "scale_pos_weight": (_ABOVE_ZERO, math.inf),
+}
+# Customary boosting parameters for which Spark's classifier has no counterpart.
+_UNSUPPORTED = ("reg_alpha", "reg_lambda", "colsample_bytree", "colsample_bylevel", "max_delta_step", "max_leaves")
 
 
 @dataclass(frozen=True)
@@ -35,8 +51,11 @@ class Boosting:
         subsample: Share of the rows that each tree sees.
         colsample_bynode: Share of the inputs that each split considers.
         min_child_samples: Fewest rows in a leaf.
+        min_child_weight: Least total weight of the rows in a leaf.
+        gamma: Least gain, as a fall in the residuals' variance, for which a node is split.
         max_bin: Number of candidate thresholds per input.
         scale_pos_weight: Extra weight of each no-show.
+        random_state: Seed of this model's draws, in place of the job's seed.
     """
 
     n_estimators: int = 20
@@ -45,70 +64,92 @@ class Boosting:
     subsample: float = 1.0
     colsample_bynode: float = 1.0
     min_child_samples: int = 10
+    min_child_weight: float = 0.0
+    gamma: float = 0.0
     max_bin: int = 32
     scale_pos_weight: float = 1.0
+    random_state: int | None = None
+
+    def __post_init__(self) -> None:
+        for name, (lowest, highest) in _LIMITS.items():
+            value = getattr(self, name)
+            if not (isinstance(value, int | float) and lowest <= value <= highest):
+                raise ValueError(f"{name} cannot be {value!r}")
+
+    @classmethod
+    def is_parameter(cls, name: str) -> bool:
+        """Tell a boosting parameter, supported or not, from any other column of the settings."""
+        return name in _UNSUPPORTED or any(field.name == name for field in fields(cls))
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, object]) -> Boosting:
         """Take the values that are not null. A parameter that the classifier lacks is an error."""
         return cls(**{name: value for name, value in values.items() if value is not None})
 
-    def classifier(self, seed: int) -> GBTClassifier:
-        """Configure Spark's classifier."""
+    def classifier(self, seed: int, total_weight: float) -> GBTClassifier:
+        """Configure Spark's classifier, which takes the least weight of a leaf as a share under one half."""
+        leaf_share = self.min_child_weight / total_weight
         classifier = GBTClassifier(
             featuresCol="_features",
             weightCol="_weight",
             maxIter=self.n_estimators,
-            maxDepth=self.max_depth,
+            maxDepth=self.max_depth if leaf_share < 0.5 else 0,
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
             featureSubsetStrategy="all" if self.colsample_bynode == 1 else str(self.colsample_bynode),
             minInstancesPerNode=self.min_child_samples,
+            minWeightFractionPerNode=leaf_share if leaf_share < 0.5 else 0.0,
+            minInfoGain=self.gamma,
             maxBins=self.max_bin,
-            seed=seed,
+            seed=seed if self.random_state is None else self.random_state,
         )
         return classifier.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
+def _vectorised(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    return encoding.mark_rare(rows).withColumn("_features", array_to_vector(F.expr(encoding.array)))
+
+
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted model. Its pipeline holds only stock Spark stages, so any Spark program can load it."""
+    """Boosted trees and the encoding of their inputs."""
 
-    pipeline: PipelineModel
+    encoding: Encoding
+    trees: GBTClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the chance of a no-show, and ``prediction``, 1 if that exceeds a half."""
-        scored = self.pipeline.transform(rows).withColumn("_chances", vector_to_array("_probability"))
+        vectors = _vectorised(rows, self.encoding)
+        scored = self.trees.transform(vectors).withColumn("_chances", vector_to_array("_probability"))
         kept = [f"`{name}`" for name in rows.columns if name not in ("score", "prediction")]
         return scored.selectExpr(*kept, "_chances[1] AS score", "int(_chances[1] > 0.5) AS prediction")
 
     def loss_by_tree(self, rows: DataFrame) -> list[float]:
         """Give the mean log loss on labelled rows of the model cut off after 1, 2, ... trees."""
-        *preparation, trees = self.pipeline.stages
-        vectors = PipelineModel(preparation).transform(with_columns(rows, _weight="1"))
+        vectors = _vectorised(with_columns(rows, _weight="1"), self.encoding)
         # Spark's boosting loss is twice the log loss.
-        return [loss / 2 for loss in trees.evaluateEachIteration(vectors)]
+        return [loss / 2 for loss in self.trees.evaluateEachIteration(vectors)]
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        parts = [partial(self.trees.save, f"{path}/trees"), partial(self.encoding.save, f"{path}/encoding")]
+        concurrently(self.encoding.rare_levels.sparkSession, parts)
 
-    @property
-    def trees(self) -> GBTClassificationModel:
-        """The boosted trees."""
-        return self.pipeline.stages[-1]
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RiskModel:
+        """Read a saved model."""
+        return cls(Encoding.load(spark, f"{path}/encoding"), GBTClassificationModel.load(f"{path}/trees"))
 
 
 def fit_trees(rows: DataFrame, row_count: int, encoding: Encoding, boosting: Boosting, seed: int) -> RiskModel:
     """Fit the classifier on labelled rows, weighted by their ``weights`` column if there is one."""
-    names = [f"_input_{number}" for number in range(len(encoding.elements))]
-    encoded = ", ".join(f"double({element}) AS {name}" for name, element in zip(names, encoding.elements))
-    preparation = [
-        SQLTransformer(statement=f"SELECT *, {encoded} FROM __THIS__"),
-        VectorAssembler(inputCols=names, outputCol="_features"),
-    ]
     weight = f"{WEIGHTS if WEIGHTS in rows.columns else 1} * IF(label = 1, {literal(boosting.scale_pos_weight)}, 1)"
     # The classifier samples by position, so the layout is made to depend on nothing but the rows.
     tasks = min(max(row_count // _ROWS_PER_TASK, _MIN_TASKS), _MAX_TASKS)
-    laid_out = rows.repartition(tasks, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
-    vectors = PipelineModel(preparation).transform(laid_out).selectExpr("_features", "label", f"{weight} AS _weight")
-    return RiskModel(PipelineModel([*preparation, boosting.classifier(seed).fit(materialize(vectors))]))
+    laid_out = _vectorised(rows, encoding).repartition(tasks, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
+    vectors = materialize(laid_out.selectExpr("_features", "label", f"{weight} AS _weight"))
+    total_weight = vectors.selectExpr("sum(_weight)").first()[0] if boosting.min_child_weight else row_count
+    return RiskModel(encoding, boosting.classifier(seed, total_weight).fit(vectors))
 
 
 def train_model(rows: DataFrame, inputs: Sequence[str], boosting: Boosting, seed: int) -> RiskModel | None:
@@ -141,13 +182,17 @@ class ModelStore:
     def save(self, name: str, model: RiskModel) -> None:
         """Make this the model of that name."""
         folder = self._folder(name)
-        folder.publish("version", max(folder.numbers("version"), default=0) + 1, model.pipeline.save)
+        folder.publish("version", max(folder.numbers("version"), default=0) + 1, model.save)
+
+    def has(self, name: str) -> bool:
+        """Tell whether a model of that name is stored."""
+        return bool(self._folder(name).values("version"))
 
     def load(self, name: str) -> RiskModel | None:
         """Load the model of that name, if one is stored."""
         folder = self._folder(name)
         versions = folder.numbers("version")
-        return RiskModel(PipelineModel.load(folder.child("version", versions[-1]))) if versions else None
+        return RiskModel.load(self._spark, folder.child("version", versions[-1])) if versions else None
 
     def load_all(self, names: Sequence[str]) -> list[RiskModel | None]:
         """Load several models side by side."""
