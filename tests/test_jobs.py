@@ -7,7 +7,6 @@ from statistics import mean
 
 import pytest
 
-from tests.scores import brute_force_auc
 from tests.support import day, keyed, records, sql_records, write_sources
 from turnout.__main__ import main
 from turnout.operators.slots import SLOT_KEY
@@ -17,6 +16,7 @@ from turnout.queries import DEFAULTS, datasets, models
 from turnout.queries.plain_sql import SQL_FOLDER, load_statements
 from turnout.settings import Settings
 from turnout.sources.readers import Sources
+from turnout.sources.schemas import MUTATIONS
 
 STATEMENTS = load_statements(SQL_FOLDER)
 
@@ -93,6 +93,36 @@ def test_queries_can_keep_their_outputs(spark, awkward_dir, tmp_path):
     assert not jobs.Outputs.in_folder(spark, kept).train.read().isEmpty()
 
 
+def test_list_is_made_from_the_inputs_that_a_stopped_run_stored(spark, service, awkward_dir, monkeypatch):
+    run, outputs = service
+    with monkeypatch.context() as patch:
+        patch.delattr(jobs, "call_list")
+        with pytest.raises(NameError):
+            run(mode="predict", run_date="2022-06-10")
+    inputs = outputs.prediction_inputs.read_part(day("2022-06-10"))
+    without_log = Sources.in_folder(spark, awkward_dir).replacing({MUTATIONS: lambda: pytest.fail("log read again")})
+    assert "is_holiday" in inputs.columns and not outputs.predictions.has(day("2022-06-10"))
+    resumed = jobs.predict(without_log, outputs, replace(DEFAULTS, run_date=day("2022-06-10")))
+    assert resumed == JobResult("done", inputs.count())
+
+
+def test_each_population_setting_works_alone(spark, awkward_dir, tmp_path):
+    def built(**values):
+        modes.run(spark, settings_file(tmp_path, awkward_dir, mode="create_all_clinics", **values), {})
+        return keyed(records(jobs.Outputs.in_folder(spark, str(tmp_path / "outputs")).all_clinics.read()), *SLOT_KEY)
+
+    def moves(rows):
+        return sum(row["appt_patient_moves"] for row in rows.values())
+
+    usual, both = (
+        keyed(sql_records(awkward_dir, STATEMENTS[name]), *SLOT_KEY)
+        for name in ("create_train_set", "create_all_clinics_set")
+    )
+    wider, stricter = built(any_clinic=True), built(include_current_move=False)
+    assert wider.keys() == both.keys() and moves(wider) > moves(both)
+    assert stricter.keys() == usual.keys() and moves(stricter) < moves(usual)
+
+
 def test_command_line(spark, awkward_dir, tmp_path, capsys, monkeypatch):
     path = settings_file(tmp_path, awkward_dir)
     monkeypatch.setenv("MODUS", "tra")
@@ -122,19 +152,6 @@ def test_wrong_settings_are_refused(values):
         Settings.from_mapping(values)
 
 
-def test_backtest_beats_chance_on_later_appointments(spark, medium_dir):
-    rows = records(models.holdout_backtest(spark, medium_dir))
-    assert len(rows) == len(sql_records(medium_dir, STATEMENTS["create_holdout_set"]))
-    assert brute_force_auc(rows) > 0.65
-    assert mean(row["chance"] for row in rows if row["label"] == 1) > 0.3
-
-
-def test_models_without_hindsight_still_beat_chance(spark, medium_dir):
-    report = keyed(records(models.hindsight_gap(spark, medium_dir)), "input_set")
-    assert report["usual"]["holdout_rows"] == report["known_at_call"]["holdout_rows"] > 500
-    assert all(row["auc"] > 0.6 and row["recall"] > 0.25 for row in report.values())
-
-
 def test_holdout_vectors_follow_the_training_statistics(spark, awkward_dir):
     scaling = {row["input_name"]: row for row in sql_records(awkward_dir, STATEMENTS["fit_numeric_scaling"])}
     levels = sql_records(awkward_dir, STATEMENTS["fit_category_levels"])

@@ -23,6 +23,10 @@ SENSITIVE_TO_HEAVY_KEYS = (
     "history_known_at_call",
     "rebooking_chains",
     "recall_by_list_share",
+    "create_train_set",
+    "rolling_punctuality",
+    "audit_call_rules",
+    "freed_slot_refills",
 )
 # These have rules of their own for tables without rows.
 SENSITIVE_TO_EMPTINESS = (
@@ -32,6 +36,7 @@ SENSITIVE_TO_EMPTINESS = (
     "daily_recall",
     "recall_by_list_share",
     "fit_numeric_scaling",
+    "input_drift",
 )
 
 

@@ -4,15 +4,24 @@ import re
 
 import pytest
 
-from tests.support import configured
-from turnout.queries import call_lists, change_log, features, lookups, reports, slots
+from tests.support import configured, plan_text, watch_stored_tables
+from turnout.operators import skew
+from turnout.queries import call_lists, change_log, datasets, features, lookups, reports, slots
+from turnout.sources import scopes
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys):
+def stored(spark, monkeypatch):
+    return watch_stored_tables(spark, monkeypatch)
+
+
+@pytest.fixture
+def plan_of(spark, small_dir, stored):
+    """Give the plans of a query and of all the tables that it stores on the way."""
+
     def explain(query):
-        query(spark, small_dir).explain()
-        return capsys.readouterr().out
+        result = query(spark, small_dir)
+        return "".join(map(plan_text, [*stored, result]))
 
     with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield explain
@@ -30,7 +39,50 @@ def shuffle_keys(plan):
 def test_nothing_leaves_the_jvm_or_is_forced_into_one_place(spark, plan_of, query):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(query)
-    assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+    # Only the clinic settings and checkpointed keys may be broadcast; both are counted first.
+    for scan in re.findall(r"BroadcastExchange(?s:.*?)(Scan .*)", plan):
+        assert "clinic_settings" in scan or "ExistingRDD" in scan
+
+
+def test_keys_beyond_the_limit_are_not_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(scopes, "BROADCAST_ROWS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(change_log.extract_cohort)
+    broadcasts = re.findall(r"BroadcastExchange(?s:.*?)(Scan .*)", plan)
+    assert broadcasts and all("clinic_settings" in scan for scan in broadcasts)
+
+
+@pytest.mark.parametrize("query", [call_lists.eligible_slots, reports.divide_call_lists], ids=lambda q: q.__name__)
+def test_no_rows_are_shuffled_by_a_key_with_few_values(spark, plan_of, query):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not re.search(r"SortMergeJoin \[(clinic|agenda|subagenda|call_date)#", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    ("query", "first_filter"),
+    [
+        (change_log.extract_cohort, "planned_date,2020-01-01"),
+        (call_lists.due_for_call, "slot_date,2022-06-18"),
+        (call_lists.suppress_patients, "planned_date,2022-06-18"),
+        (datasets.create_holdout_set, "planned_date,2022-01-01"),
+        (reports.clinic_change_requests, "appointment_id,"),
+    ],
+)
+def test_every_scan_of_the_log_is_bounded(plan_of, query, first_filter):
+    pushed = re.findall(r"appointment_mutations.*PushedFilters: (.*)", plan_of(query))
+    assert all("GreaterThanOrEqual" in filters and "LessThanOrEqual" in filters for filters in pushed)
+    assert any(f"GreaterThanOrEqual({first_filter}" in filters for filters in pushed)
+
+
+def test_heavy_keys_are_split_on_few_columns_after_one_sample(spark, medium_dir, stored, monkeypatch):
+    samples, profile_keys = [], skew.profile_keys
+    monkeypatch.setattr(skew, "profile_keys", lambda *args, **more: samples.append(1) or profile_keys(*args, **more))
+    spark.sparkContext.setJobGroup("split counts", "")
+    with configured(spark, {skew.HEAVY_KEY_ROWS_SETTING: "500", "spark.sql.shuffle.partitions": "20"}):
+        features.rolling_history_counts(spark, medium_dir).toArrow()
+    assert len(samples) == 1 and len(stored[0].columns) == 7 and len(stored) <= 3
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("split counts")) <= 26
 
 
 def test_features_take_one_shuffle_of_the_log_and_three_of_the_slots(plan_of):

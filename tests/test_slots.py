@@ -9,6 +9,7 @@ import pytest
 from tests.support import day, moment, records, write_sources
 from turnout.operators import history
 from turnout.operators.clinics import assign_clinic
+from turnout.operators.context import postcode_dimension
 from turnout.operators.population import eligible_slots
 from turnout.plans import stages
 from turnout.settings import Settings
@@ -56,7 +57,9 @@ def sources_of(spark, folder, *appointments):
 
 
 def features_of(sources):
-    rows = records(stages.with_features(stages.all_slots(sources, SETTINGS), sources, SETTINGS))
+    slots, postcodes = stages.all_slots(sources, SETTINGS), postcode_dimension(sources["postcodes"])
+    columns = [*slots.columns, "appt_moves", "appt_patient_moves", "appt_provider_changes"]
+    rows = records(stages.with_features(slots, sources.profile, postcodes, SETTINGS, columns))
     return sorted(rows, key=lambda row: row["slot_ts"])
 
 
@@ -113,7 +116,8 @@ def test_history_of_one_patient(one_patient):
 
 
 def test_own_move_can_be_left_out(one_patient):
-    slots = stages.flagged_slots(one_patient, SETTINGS, partial(history.running_changes, include_current=False))
+    step = partial(history.running_changes, include_current=False)
+    slots = stages.flagged_slots(one_patient, SETTINGS, ["appt_patient_moves"], step)
     assert [row["appt_patient_moves"] for row in records(slots.orderBy("slot_ts"))] == [0, 0, 0, 1, 0, 0]
 
 

@@ -5,7 +5,7 @@ import random
 
 from tests.support import day, frame, moment, records
 from turnout.operators import suppression
-from turnout.plans.jobs import report_unreadable_opt_outs
+from turnout.plans.jobs import Outputs, report_unreadable_opt_outs
 from turnout.sources.readers import read_documents
 
 RUN_DATE = day("2022-06-15")
@@ -63,11 +63,17 @@ def test_opt_out_files_are_read_whole_and_broken_ones_reported(spark, tmp_path,
     (tmp_path / "good.json").write_text('{\n  "patientnrs": [\n    "001"\n  ]\n}\n')
     (tmp_path / "cut-off.json").write_text('{"patientnrs": ["002"')
     documents = read_documents(spark, str(tmp_path))
-    report_unreadable_opt_outs(documents)
+    report_unreadable_opt_outs(documents, Outputs.in_folder(spark, str(tmp_path / "outputs")), RUN_DATE)
     assert records(suppression.opted_out_patients(documents)) == [{"patient_id": "001", "document_count": 1}]
     assert "cut-off.json" in caplog.text and "good.json" not in caplog.text
 
 
+def test_every_unreadable_document_is_stored_with_the_outputs(spark, tmp_path):
+    outputs = Outputs.in_folder(spark, str(tmp_path))
+    report_unreadable_opt_outs(spark.range(5_000).selectExpr("id AS document_id", "'{' AS body"), outputs, RUN_DATE)
+    assert outputs.unreadable_opt_outs.read().distinct().count() == 5_000
+
+
 def test_a_successful_call_counts_for_seven_days(spark):
     calls = [("2022-06-08", 1), ("2022-06-07", 1), ("2022-06-14", 2), ("2022-06-14", None), ("2022-09-01", 1)]
     entries = [(number, number, None, day(date), status) for number, (date, status) in enumerate(calls)]

@@ -61,15 +61,16 @@ def at_time(day: str, time: str) -> str:
     return f"(CAST({day} AS timestamp_ntz) + make_dt_interval(0, 0, {minute_of_day(time)}))"
 
 
-def _seconds_between(start: str, end: str) -> str:
+def seconds_between(start: str, end: str) -> str:
+    """Measure the fractional seconds from one moment to another."""
     return f"double(CAST({end} - {start} AS decimal(18, 6)))"
 
 
 def hours_between(start: str, end: str) -> str:
     """Measure the fractional hours from one moment to another."""
-    return f"({_seconds_between(start, end)} / {SECONDS_PER_HOUR})"
+    return f"({seconds_between(start, end)} / {SECONDS_PER_HOUR})"
 
 
 def days_between(start: str, end: str) -> str:
     """Measure the fractional days from one moment to another."""
-    return f"({_seconds_between(start, end)} / {SECONDS_PER_DAY})"
+    return f"({seconds_between(start, end)} / {SECONDS_PER_DAY})"

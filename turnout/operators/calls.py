@@ -17,7 +17,7 @@ from turnout.functions.expressions import aggregate, constant_table, literal, wi
 from turnout.operators.clinics import CLINIC_OR_NONE, assign_clinic
 from turnout.operators.groups import count_of, first_per_key, so_far
 from turnout.operators.history import IS_LIVE
-from turnout.operators.skew import per_key
+from turnout.operators.skew import per_key, profile_keys
 from turnout.operators.suppression import known_patients
 from turnout.runtime import broadcast_if_small
 
@@ -26,11 +26,17 @@ _Z_95 = 1.96
 _CALL = ["call_date", "patient_id"]
 
 
+def dated_entries(call_entries: DataFrame, call_patients: DataFrame) -> DataFrame:
+    """Give the entries that have a date, with their ``patient_id`` if known. A flood of null references is spread."""
+    dated = call_entries.where("call_date IS NOT NULL")
+    [references] = profile_keys(dated, ["call_patient_id"])
+    return references.join(dated, known_patients(call_patients), "left", spread_by="call_id")
+
+
 def _patient_calls(call_entries: DataFrame, call_patients: DataFrame) -> DataFrame:
     """Summarise the entries per call date and patient; those of no known patient get a null one."""
-    linked = call_entries.where("call_date IS NOT NULL").join(known_patients(call_patients), "call_patient_id", "left")
     return aggregate(
-        linked.groupBy(*_CALL),
+        dated_entries(call_entries, call_patients).groupBy(*_CALL),
         entries="count(*)",
         reached=f"any({IS_REACHED})",
         tried="any(reached_status IS NOT NULL)",
@@ -69,7 +75,7 @@ def divide_call_lists(call_entries: DataFrame, call_patients: DataFrame) -> Data
     on_duty = number(call_entries.where("caller <> ''").selectExpr("call_date", "caller").distinct(), "caller")
     teams = broadcast_if_small(on_duty.where("place = 1").selectExpr("call_date", "size AS callers"))
     dealt = with_columns(patients.join(teams, "call_date", "left"), place="(place - 1) % callers + 1")
-    return dealt.join(on_duty, ["call_date", "place"], "left").selectExpr(*_CALL, "entries", "caller")
+    return dealt.join(broadcast_if_small(on_duty), ["call_date", "place"], "left").select(*_CALL, "entries", "caller")
 
 
 def contact_corrections(call_entries: DataFrame, call_patients: DataFrame, candidates: DataFrame) -> DataFrame:

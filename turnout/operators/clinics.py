@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from turnout.functions.codes import IN_PERSON
 from turnout.functions.expressions import aggregate, literal, with_columns
 from turnout.operators.groups import Groups, first_per_key, max_of
-from turnout.operators.skew import KeyProfile
+from turnout.operators.skew import KeyProfile, profile_keys
 from turnout.settings import HISTORY_DAYS, DateRange
 
 RADIOLOGY = "Radiologie"
@@ -53,17 +53,31 @@ def _of_cohort_patients(plans: DataFrame, patients: Groups) -> DataFrame:
     return patients.fold(plans, in_cohort=max_of("qualifies")).where("in_cohort")
 
 
+def possible_cohort_appointments(log: DataFrame, period: DateRange, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """Find in the raw log all of :func:`cohort_appointments` and some more, by tests that a scan can apply."""
+    in_person = log.where(IN_PERSON)
+    plans = in_person.where(period.with_history(history_days).covers_text("planned_date"))
+    members = in_person.where(period.covers_text("planned_date")).select("patient_id").distinct()
+    [patients] = profile_keys(plans, ["patient_id"])
+    return patients.join(plans, members, "left_semi", spread_by="appointment_id").select("appointment_id")
+
+
 def cohort_appointments(
-    mutations: DataFrame, patients: KeyProfile, period: DateRange, history_days: int = HISTORY_DAYS
+    mutations: DataFrame,
+    patients: KeyProfile,
+    period: DateRange,
+    history_days: int = HISTORY_DAYS,
+    any_clinic: bool = False,
 ) -> DataFrame:
     """List the appointments that the features of a period need.
 
-    The cohort is everyone who was ever planned in person at an active clinic within the period.
-    Their in-person appointments anywhere in the hospital count, back to the start of the history.
+    The cohort is everyone who was ever planned in person within the period, at an active clinic or, with
+    ``any_clinic``, anywhere. Their in-person appointments in the whole hospital count, back to the start of the
+    history.
     """
     in_reach = mutations.where(f"{IN_PERSON} AND {period.with_history(history_days).covers('planned_date')}")
     plans = aggregate(
         in_reach.groupBy("appointment_id", "patient_id"),
-        qualifies=f"any(clinic IS NOT NULL AND {period.covers('planned_date')})",
+        qualifies=f"any((clinic IS NOT NULL OR {literal(any_clinic)}) AND {period.covers('planned_date')})",
     )
     return patients.apply(plans, _of_cohort_patients).select("appointment_id").distinct()

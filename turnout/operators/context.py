@@ -8,6 +8,7 @@ from turnout.functions.expressions import aggregate, literal, with_columns
 from turnout.functions.geodesy import metres_from
 from turnout.functions.holidays import is_public_holiday
 from turnout.operators.skew import KeyProfile
+from turnout.operators.slots import SLOT_KEY
 from turnout.settings import Site
 
 SCHOOL_REGION = "middle"
@@ -25,7 +26,7 @@ def distance_to_site(slots: DataFrame, dimension: DataFrame, postcodes: KeyProfi
     # The formula is costly for such small rows, which Spark would otherwise leave to a single task.
     spread = dimension.repartition(dimension.sparkSession.sparkContext.defaultParallelism)
     distances = spread.selectExpr("postcode", f"{metres_from(site, 'lon', 'lat')} AS distance_m")
-    return postcodes.join(slots, distances, "left", spread_by="seq")
+    return postcodes.join(slots, distances, "left", spread_by=", ".join(SLOT_KEY))
 
 
 def calendar_parts(slots: DataFrame) -> DataFrame:

@@ -80,6 +80,11 @@ def so_far(fold: Fold) -> Fold:
     return replace(fold, frame=_THROUGH_ROW)
 
 
+def earlier(fold: Fold) -> Fold:
+    """Cover only the rows before the current one."""
+    return replace(fold, frame=_BEFORE_ROW)
+
+
 def previous(value: str) -> Fold:
     """Take a value from the row before, in an order without ties."""
     return Fold("lag", value, frame="")

@@ -3,22 +3,31 @@
 A step that needs all slots of a key also takes the groups to work in. :func:`outcome_flags` comes first.
 
 Some features see a little of what happened after the reminder call, as their docstrings say, which
-makes backtests optimistic. :func:`known_at_call` gives counts without such hindsight.
+makes backtests optimistic. :func:`known_at_call` counts only what had happened by the call, and
+:func:`past_visits` only what the daily job could already see then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from turnout.functions.call_calendar import CALL_LEAD, at_call_hour, call_moment
 from turnout.functions.clock import Lag, days_between, minute_of_day
 from turnout.functions.codes import BY_PROVIDER, HAS_PATIENT_REASON, IS_ABSENCE, SHOW
 from turnout.functions.expressions import flag, with_columns
-from turnout.operators.groups import Groups, count_of, max_of, so_far, sum_of
+from turnout.operators.groups import Fold, Groups, count_of, max_of, so_far, sum_of
 from turnout.settings import HISTORY_DAYS
 
 IS_LIVE = "action_ts > call_ts"
 KNOWN_AT_CALL = ("known_slots", "known_shows", "known_absences", "known_moves", "known_appt_moves")
+PAST_VISITS = ("past_visits", "past_misses")
+# What the steps read, beside the slot's key.
+FLAGGED_COLUMNS = ("appointment_id", "slot_date", "action_ts", "outcome", "reason")
+COUNTED_COLUMNS = ("action_ts", "is_show", "is_absence", "moved", "moved_by_patient")
+RECENCY_COLUMNS = ("slot_date", "moved", "outcome", "final_absence_ts")
+VISIT_COLUMNS = ("slot_date", "moved", "slot_time", "arrival_time", "action_ts", "call_ts", "appointment_id")
 
 _ACTION_ORDER = ("action_ts", "slot_ts", "patient_id")
 # This window needs no splitting: a patient has at most one slot per minute.
@@ -61,6 +70,14 @@ def running_changes(slots: DataFrame, appointments: Groups, include_current: boo
     return with_columns(slots, **{name: f"{name} - {own}" for name, own in (moves | provider_changes).items()})
 
 
+def _count_between(
+    slots: DataFrame, groups: Groups, clock: str, after: Lag, through: Lag, counts: Mapping[str, Fold]
+) -> DataFrame:
+    expired = {f"_expired_{name}": fold for name, fold in counts.items()}
+    totals = groups.lagged(slots, clock, {through: counts, after: expired})
+    return with_columns(totals, **{name: f"{name} - _expired_{name}" for name in counts}).drop(*expired)
+
+
 def rolling_counts(
     slots: DataFrame, patients: Groups, history_days: int = HISTORY_DAYS, clock: str = "action_ts"
 ) -> DataFrame:
@@ -76,9 +93,7 @@ def rolling_counts(
         "prior_moves": sum_of("moved"),
         "prior_patient_moves": sum_of("moved_by_patient"),
     }
-    expired = {f"_expired_{name}": fold for name, fold in counts.items()}
-    totals = patients.lagged(slots, clock, {CALL_LEAD: counts, Lag.fixed(history_days): expired})
-    counted = with_columns(totals, **{name: f"{name} - _expired_{name}" for name in counts}).drop(*expired)
+    counted = _count_between(slots, patients, clock, Lag.fixed(history_days), CALL_LEAD, counts)
     return with_columns(
         counted, absence_rate="prior_absences / greatest(prior_slots, 1)", is_new_patient="prior_shows = 0"
     )
@@ -173,3 +188,13 @@ def known_at_call(slots: DataFrame, patients: Groups, history_days: int = HISTOR
         known_moves="kind = 'rescheduled'",
     )
     return _count_known(known, patients.within("appointment_id"), history_days, known_appt_moves="kind = 'rescheduled'")
+
+
+def past_visits(slots: DataFrame, patients: Groups, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """Count the patient's attended and missed appointments in the year before the slot, up to the eve of its call.
+
+    Moves and cancellations are left out. They give a slot only once the appointment's date has come, so
+    the daily job may not see them yet.
+    """
+    counts = dict(zip(PAST_VISITS, map(count_of, ("kind = 'attended'", f"kind = 'missed' AND {IS_ABSENCE}"))))
+    return _count_between(slots, patients, "slot_date", Lag.fixed(history_days), CALL_LEAD.plus(1), counts)

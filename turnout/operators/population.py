@@ -13,6 +13,8 @@ from turnout.functions.expressions import literal, with_columns
 # Nobody needs a reminder of a booking from this week, and the service looks three months ahead.
 MIN_LEAD_DAYS = 7
 MAX_LEAD_DAYS = 89
+# What the rules read of a slot, beside its clinic.
+JUDGED_COLUMNS = ("outcome", "lead_days", "code", "subagenda")
 
 
 def _breaks_rule(column: str) -> str:

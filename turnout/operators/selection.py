@@ -1,20 +1,21 @@
 """Turn scored slots into a call list: rank patients per day, draw lots and assign trial arms.
 
-A daily run has only a few dates, so a date is always a heavy key. Rows are therefore never sorted
+A daily run has only a few dates, so a date is easily a heavy key. The rows of such a date are never sorted
 by score. Equal scores are tallied, the tallies give each group's cut-off, and rows compare
-themselves with that.
+themselves with that. Other dates get all their decisions in one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from turnout.functions.draws import lot, uniform
 from turnout.functions.expressions import aggregate, flag, literal, with_columns
-from turnout.operators.groups import Groups, count_of, so_far, sum_of
+from turnout.operators.groups import Groups, SplitGroups, count_of, so_far, sum_of
 from turnout.operators.skew import per_key
 from turnout.runtime import broadcast_if_small, materialize
 from turnout.settings import Listing
@@ -39,15 +40,15 @@ def patient_day_risk(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return days.selectExpr(*by, *PATIENT_DAY, "riskiest.*", "slots", "labelled", "absences")
 
 
-def score_tallies(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """Give one row per group and score: how many rows are ``tied`` on it, lie ``above`` it, and ``group_size``."""
+def _rank_tallies(tallies: DataFrame, groups: Groups) -> DataFrame:
+    tied = sum_of("tied")
+    return with_columns(groups.fold(tallies, ["-score"], above=so_far(tied), group_size=tied), above="above - tied")
 
-    def rank(tallies: DataFrame, groups: Groups) -> DataFrame:
-        tied = sum_of("tied")
-        ranked = groups.within(*by[1:]).fold(tallies, ["-score"], above=so_far(tied), group_size=tied)
-        return with_columns(ranked, above="above - tied")
 
-    return per_key(aggregate(rows.groupBy(*by, "score"), tied="count(*)", **measures), by[0], rank)
+def score_tallies(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
+    """Give one row per group and score: how many rows are ``tied`` on it, lie ``above`` it, and ``group_size``."""
+    tallies = aggregate(rows.groupBy(*by, "score"), tied="count(*)", **measures)
+    return per_key(tallies, by[0], lambda part, groups: _rank_tallies(part, groups.within(*by[1:])))
 
 
 def tally_chance(share: float) -> str:
@@ -60,22 +61,40 @@ def tally_chance(share: float) -> str:
     return f"least(greatest((group_size * {part} - above * {whole}) / (tied * {whole}), 0), 1)"
 
 
-def top_fraction(patient_days: DataFrame, by: Sequence[str], listing: Listing) -> DataFrame:
-    """List the riskiest share of each group, by lot at the boundary; adds ``group_size``, ``chance`` and ``listed``."""
-    rows = materialize(with_columns(patient_days, _group=f"struct({', '.join(by)})"))
-    tallies = with_columns(score_tallies(rows, ["_group"]), chance=tally_chance(listing.list_share))
+def _chances_by_rank(rows: DataFrame, by: Sequence[str], share: float) -> DataFrame:
+    group = f"PARTITION BY {', '.join(by)} ORDER BY score DESC"
+    ranked = with_columns(
+        rows,
+        above=f"rank() OVER ({group}) - 1L",
+        tied=f"count(*) OVER ({group} RANGE CURRENT ROW)",
+        group_size=f"count(*) OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    )
+    return with_columns(ranked, chance=tally_chance(share)).drop("above", "tied")
+
+
+def _chances_by_cutoff(rows: DataFrame, by: Sequence[str], share: float) -> DataFrame:
+    rows = materialize(with_columns(rows, _group=f"struct({', '.join(by)})"))
+    tallies = _rank_tallies(aggregate(rows.groupBy("_group", "score"), tied="count(*)"), SplitGroups(("_group",)))
     cutoffs = aggregate(
-        tallies.groupBy("_group"),
+        with_columns(tallies, chance=tally_chance(share)).groupBy("_group"),
         group_size="max(group_size)",
         _cutoff="min(IF(chance > 0, score, NULL))",
         _cutoff_chance="min(IF(chance > 0, chance, NULL))",
     )
     chance = "CASE WHEN score > _cutoff THEN 1 WHEN score = _cutoff THEN _cutoff_chance ELSE 0 END"
-    return with_columns(
-        rows.join(broadcast_if_small(cutoffs), "_group"),
-        chance=chance,
-        listed=flag(f"{uniform(listing.seed, 'listed', *PATIENT_DAY)} < {chance}"),
-    ).drop("_group", "_cutoff", "_cutoff_chance")
+    compared = with_columns(rows.join(broadcast_if_small(cutoffs), "_group"), chance=chance)
+    return compared.drop("_group", "_cutoff", "_cutoff_chance")
+
+
+def _draw_list(rows: DataFrame, days: Groups, within: Sequence[str], listing: Listing) -> DataFrame:
+    chances = _chances_by_cutoff if isinstance(days, SplitGroups) else _chances_by_rank
+    listed = flag(f"{uniform(listing.seed, 'listed', *PATIENT_DAY)} < chance")
+    return with_columns(chances(rows, days.within(*within).keys, listing.list_share), listed=listed)
+
+
+def top_fraction(patient_days: DataFrame, by: Sequence[str], listing: Listing) -> DataFrame:
+    """List the riskiest share of each group, by lot at the boundary; adds ``group_size``, ``chance`` and ``listed``."""
+    return per_key(patient_days, by[0], partial(_draw_list, within=by[1:], listing=listing))
 
 
 def approx_cutoffs(patient_days: DataFrame, share: float) -> DataFrame:
@@ -104,8 +123,8 @@ def strategy_split(patient_days: DataFrame, listing: Listing) -> DataFrame:
         drawn = f"_place <= rint(_patients * {literal(listing.per_clinic_share)})"
         return with_columns(counted, per_clinic_arm=flag(drawn)).drop("_place", "_patients")
 
-    armed = per_key(patient_days, "slot_date", draw_arm)
-    return top_fraction(armed, ["slot_date", "per_clinic_arm", "IF(per_clinic_arm = 1, clinic, NULL)"], listing)
+    rivals = ["per_clinic_arm", "IF(per_clinic_arm = 1, clinic, NULL)"]
+    return per_key(patient_days, "slot_date", draw_arm, partial(_draw_list, within=rivals, listing=listing))
 
 
 def trial_arms(listed: DataFrame, listing: Listing) -> DataFrame:

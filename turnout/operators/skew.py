@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.expressions import aggregate, is_one_of, with_columns
 from turnout.operators.groups import Groups, SplitGroups
-from turnout.runtime import materialize, shuffle_partitions
+from turnout.runtime import materialize, shuffle_partitions, store
 
 HEAVY_KEY_ROWS_SETTING = "spark.turnout.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = 100_000
@@ -41,9 +41,21 @@ class KeyProfile:
     def apply(self, df: DataFrame, *steps: Step) -> DataFrame:
         """Run steps that look only at rows with the same key, on the profiled table or one derived from it.
 
-        Without heavy keys this stays lazy and takes a single shuffle.
+        Without heavy keys this stays lazy and takes a single shuffle. Otherwise the table is stored, to be read
+        once for its ordinary and once for its heavy keys, so pass only the columns that are needed.
         """
-        return per_key(df, self.key, *steps) if self.heavy else _in_one_shuffle(df, self.key, steps)
+        return self.apply_to_stored(store(df) if self.heavy else df, *steps)
+
+    def apply_to_stored(self, stored: DataFrame, *steps: Step) -> DataFrame:
+        """Pass ordinary keys through all steps in one shuffle, and split the heavy ones."""
+        if not self.heavy:
+            return _in_one_shuffle(stored, self.key, steps)
+        ordinary = _in_one_shuffle(stored.where(f"NOT {self.is_heavy}"), self.key, steps)
+        return ordinary.unionByName(_run(stored.where(self.is_heavy), SplitGroups((self.key,)), steps))
+
+    def gather(self, df: DataFrame) -> DataFrame:
+        """Let windows over bounded parts of a key share one shuffle, unless some key is too heavy for that."""
+        return df if self.heavy else df.repartition(self.key)
 
     def join(self, df: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Join a table with one row per key, salting heavy keys by an expression that varies within them."""
@@ -91,13 +103,10 @@ def _in_one_shuffle(df: DataFrame, key: str, steps: Sequence[Step]) -> DataFrame
 
 
 def per_key(df: DataFrame, key: str, *steps: Step) -> DataFrame:
-    """Run steps per key: ordinary keys pass through all of them in one shuffle, heavy ones are split."""
+    """Run steps per key on a table whose heavy keys are not known yet."""
     stored = materialize(df)
     [profile] = profile_keys(stored, [key])
-    if not profile.heavy:
-        return _in_one_shuffle(stored, key, steps)
-    ordinary = _in_one_shuffle(stored.where(f"NOT {profile.is_heavy}"), key, steps)
-    return ordinary.unionByName(_run(stored.where(profile.is_heavy), SplitGroups((key,)), steps))
+    return profile.apply_to_stored(stored, *steps)
 
 
 class LogProfile(NamedTuple):

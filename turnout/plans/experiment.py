@@ -3,43 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from dataclasses import replace
+from datetime import date
+from functools import cached_property, reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.models.portfolio import Fit
+from turnout.functions.expressions import is_one_of
+from turnout.models.portfolio import Fit, ModelSpec, model_specs
 from turnout.models.risk_model import Boosting, RiskModel, train_model
+from turnout.operators.slots import SLOT_KEY
 from turnout.plans import jobs, stages
 from turnout.runtime import concurrently, new_folder
 from turnout.settings import Settings
 from turnout.sources.readers import Sources
+from turnout.sources.tables import ReplacedTable
 
 Result = TypeVar("Result")
+Job = Callable[[Sources, jobs.Outputs, Settings], jobs.JobResult]
 
 LABELLED = "label IS NOT NULL"
 POOLED_MODEL = "pooled"
 
 
 class Experiment:
-    """Datasets and models built from one folder of source tables. Each is built when first needed."""
+    """Datasets, models and predictions for one folder of source tables.
+
+    Whatever the output folder holds is used as it is. The rest is built and stored when first needed.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None = None) -> None:
         self.settings = settings
         self.sources = Sources.in_folder(spark, data_dir)
         self.outputs = jobs.Outputs.in_folder(spark, output_dir or new_folder(spark, "experiment"))
 
+    def rebuild(self, job: Job, table: ReplacedTable, columns: tuple[str, ...] = stages.DATASET_COLUMNS) -> DataFrame:
+        """Run a job that replaces a dataset, and read what it stored; no rows if it found none."""
+        if job(self.sources, self.outputs, self.settings).rows_written:
+            return table.read()
+        return stages.dataset(self.sources, self.settings, self.settings.train_range, described_by=columns).limit(0)
+
+    def _stored(self, job: Job, table: ReplacedTable) -> DataFrame:
+        return table.read() if table.exists() else self.rebuild(job, table)
+
     @cached_property
     def train_set(self) -> DataFrame:
         """The stored training table."""
-        result = jobs.create_train(self.sources, self.outputs, self.settings)
-        return self.outputs.train.read() if result.rows_written else self._no_rows()
+        return self._stored(jobs.create_train, self.outputs.train)
 
     @cached_property
     def holdout_set(self) -> DataFrame:
         """The stored holdout table."""
-        result = jobs.create_holdout(self.sources, self.outputs, self.settings)
-        return self.outputs.holdout.read() if result.rows_written else self._no_rows()
+        return self._stored(jobs.create_holdout, self.outputs.holdout)
 
     @cached_property
     def sample(self) -> DataFrame:
@@ -50,20 +66,42 @@ class Experiment:
         """Train and store the models of all clinics and clusters."""
         return jobs.fit_and_store(self.sample, self.sources, self.outputs, self.settings)
 
-    def fit_pooled_model(self) -> RiskModel | None:
-        """Train one model on all clinics; without training rows there is none."""
-        return train_model(self.sample, self.settings.inputs, Boosting(), self.settings.seed)
-
-    def store_and_load(self, model: RiskModel | None) -> RiskModel | None:
-        """Store a model as the pooled one, and give what a later job would load."""
+    @cached_property
+    def clinic_models(self) -> list[ModelSpec]:
+        """The models of the clinics and clusters, which are trained only if none of them is stored."""
+        specs = model_specs(self.sources["clinic_settings"], self.sources["model_settings"])
+        if not any(self.outputs.models.has(spec.name) for spec in specs):
+            self.fit_clinic_models()
+        return specs
+
+    def fit_pooled_model(self, name: str = POOLED_MODEL, boosting: Boosting = Boosting()) -> RiskModel | None:
+        """Train one model on all clinics and store it under a name; without training rows there is none."""
+        model = train_model(self.sample, self.settings.inputs, boosting, self.settings.seed)
         if model is not None:
-            self.outputs.models.save(POOLED_MODEL, model)
-        return self.outputs.models.load(POOLED_MODEL)
+            self.outputs.models.save(name, model)
+        return model
+
+    def pooled_model(self, name: str = POOLED_MODEL, boosting: Boosting = Boosting()) -> RiskModel | None:
+        """Load a model of all clinics, training it first if none is stored under that name."""
+        if not self.outputs.models.has(name):
+            self.fit_pooled_model(name, boosting)
+        return self.outputs.models.load(name)
+
+    def predictions(self, *run_dates: date) -> DataFrame:
+        """Give the stored call lists of some run dates, making those that are missing in turn."""
+        for run_date in run_dates:
+            if not self.outputs.predictions.has(run_date) and self.clinic_models:
+                jobs.predict(self.sources, self.outputs, replace(self.settings, run_date=run_date))
+        return self.outputs.predictions.read().where(is_one_of("run_date", run_dates))
+
+    def predictions_with_inputs(self, *run_dates: date) -> DataFrame:
+        """Give those call lists with the stored inputs behind each score."""
+        predictions, table = self.predictions(*run_dates), self.outputs.prediction_inputs
+        days = [table.read_part(run_date) for run_date in set(run_dates) if table.has(run_date)] or [table.read()]
+        key = ["run_date", *SLOT_KEY]
+        return predictions.join(reduce(DataFrame.union, (day.select(*key, *self.settings.inputs) for day in days)), key)
 
     def with_holdout(self, train: Callable[[], Result]) -> tuple[Result, DataFrame]:
         """Build the holdout table while some training runs, and give both results."""
         trained, holdout = concurrently(self.sources.spark, [train, lambda: self.holdout_set])
         return trained, holdout
-
-    def _no_rows(self) -> DataFrame:
-        return stages.dataset(self.sources, self.settings, self.settings.train_range).limit(0)

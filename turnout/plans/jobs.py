@@ -5,19 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.functions.call_calendar import call_window
-from turnout.functions.expressions import column_types
+from turnout.functions.expressions import column_types, constant_table, with_columns
 from turnout.models.portfolio import Fit, model_specs, score_by_clinic, train_models
 from turnout.models.risk_model import ModelStore, balance_labels
 from turnout.operators.context import postcode_dimension
 from turnout.operators.sampling import cap_rows_per_patient
 from turnout.operators.selection import call_list, replay_selection
+from turnout.operators.slots import SLOT_KEY
 from turnout.operators.suppression import unreadable_documents
 from turnout.plans import stages
-from turnout.runtime import materialize, new_folder
+from turnout.runtime import materialize
 from turnout.settings import DateRange, Settings
 from turnout.sources.readers import Sources
 from turnout.sources.tables import AppendedTable, PartitionedTable, ReplacedTable, VersionedTable
@@ -28,10 +30,18 @@ PREDICTIONS_SCHEMA = """
     patient_id string, slot_ts timestamp_ntz, run_date date, appointment_id bigint, slot_date date, clinic string,
     model_name string, score double, prediction int, per_clinic_arm int, chance double, listed int, called int,
     by_call_centre int"""
+# With the default inputs. Each day is stored with the inputs that its run used.
+INPUTS_SCHEMA = """
+    run_date date, patient_id string, slot_ts timestamp_ntz, appointment_id bigint, slot_date date, clinic string,
+    distance_m double, age double, appts_that_day bigint, median_minutes_early double, lead_days int,
+    days_since_show double, appt_patient_moves bigint, prior_absences bigint, prior_patient_moves bigint,
+    prior_shows bigint, days_since_absence double, previous_outcome string, weekday string, month_name string,
+    consult_type string"""
 BASELINE_SCHEMA = """
     run_date date, patient_id string, slot_ts timestamp_ntz, appointment_id bigint, slot_date date, clinic string,
     score double"""
-_LOGGED_IDS = 1_000
+ALL_CLINICS_COLUMNS = (*SLOT_KEY, "appointment_id", "slot_date", "clinic", "agenda", "label")
+_LOGGED_IDS = 20
 
 
 @dataclass(frozen=True)
@@ -40,22 +50,32 @@ class Outputs:
 
     train: ReplacedTable
     holdout: ReplacedTable
+    all_clinics: ReplacedTable
     postcodes: ReplacedTable
     backtest: ReplacedTable
     predictions: AppendedTable
+    prediction_inputs: AppendedTable
     baseline_predictions: AppendedTable
+    unreadable_opt_outs: AppendedTable
     models: ModelStore
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Outputs:
         """Keep everything as files under one folder."""
+
+        def daily(name: str, schema: str) -> PartitionedTable:
+            return PartitionedTable(spark, f"{folder}/{name}", schema, "run_date")
+
         return cls(
             train=VersionedTable(spark, f"{folder}/train"),
             holdout=VersionedTable(spark, f"{folder}/holdout"),
+            all_clinics=VersionedTable(spark, f"{folder}/all_clinics"),
             postcodes=VersionedTable(spark, f"{folder}/postcodes"),
             backtest=VersionedTable(spark, f"{folder}/backtest"),
-            predictions=PartitionedTable(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA, "run_date"),
-            baseline_predictions=PartitionedTable(spark, f"{folder}/baseline_predictions", BASELINE_SCHEMA, "run_date"),
+            predictions=daily("predictions", PREDICTIONS_SCHEMA),
+            prediction_inputs=daily("prediction_inputs", INPUTS_SCHEMA),
+            baseline_predictions=daily("baseline_predictions", BASELINE_SCHEMA),
+            unreadable_opt_outs=daily("unreadable_opt_outs", "run_date date, document_id string"),
             models=ModelStore(spark, f"{folder}/models"),
         )
 
@@ -74,8 +94,15 @@ class JobResult:
         return cls("done" if rows or models else "empty", rows, models)
 
 
-def _dataset(sources: Sources, outputs: Outputs, settings: Settings, period: DateRange) -> DataFrame:
-    return stages.dataset(sources, settings, period, outputs.postcodes.read() if outputs.postcodes.exists() else None)
+def _dataset(
+    sources: Sources,
+    outputs: Outputs,
+    settings: Settings,
+    period: DateRange,
+    described_by: tuple[str, ...] = stages.DATASET_COLUMNS,
+) -> DataFrame:
+    postcodes = outputs.postcodes.read() if outputs.postcodes.exists() else None
+    return stages.dataset(sources, settings, period, postcodes, described_by)
 
 
 def _scored(rows: DataFrame, sources: Sources, outputs: Outputs) -> DataFrame:
@@ -99,6 +126,12 @@ def create_holdout(sources: Sources, outputs: Outputs, settings: Settings) -> Jo
     return JobResult.after_writing(outputs.holdout.replace(rows))
 
 
+def create_all_clinics(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult:
+    """Replace a second training table, meant for ``any_clinic``: its ``agenda`` tells unserved clinics apart."""
+    rows = _dataset(sources, outputs, settings, settings.train_range, ALL_CLINICS_COLUMNS)
+    return JobResult.after_writing(outputs.all_clinics.replace(rows))
+
+
 def training_sample(train_set: DataFrame, settings: Settings) -> DataFrame:
     """Draw the labelled rows that models learn from, once for all clinics."""
     labelled = train_set.where("label IS NOT NULL")
@@ -131,16 +164,13 @@ def backtest(sources: Sources, outputs: Outputs, settings: Settings) -> JobResul
     return JobResult.after_writing(outputs.backtest.replace(replay_selection(ranked, settings.listing)))
 
 
-def report_unreadable_opt_outs(documents: DataFrame) -> None:
-    """Warn of the opt-out documents that cannot be read. A list too long for the log is written to a file."""
-    unreadable = unreadable_documents(documents)
-    ids = [row.document_id for row in unreadable.take(_LOGGED_IDS + 1)]
-    if len(ids) > _LOGGED_IDS:
-        path = new_folder(documents.sparkSession, "unreadable-opt-outs")
-        unreadable.write.csv(path)
-        logger.warning("Many opt-out documents are unreadable, so their patients may be phoned; see %s", path)
-    elif ids:
-        logger.warning("These opt-out documents are unreadable, so their patients may be phoned: %s", sorted(ids))
+def report_unreadable_opt_outs(documents: DataFrame, outputs: Outputs, run_date: date) -> None:
+    """Store the ids of all opt-out documents that cannot be read under the run date, and warn of them."""
+    unreadable = unreadable_documents(documents).selectExpr("string(document_id) AS document_id")
+    examples = sorted(row.document_id for row in unreadable.take(_LOGGED_IDS))
+    if examples:
+        outputs.unreadable_opt_outs.append(run_date, unreadable)
+        logger.warning("Patients in unreadable opt-out documents may be phoned; see unreadable_opt_outs: %s", examples)
 
 
 def _once_per_day(table: AppendedTable, settings: Settings, rows_for: Callable[[DateRange], DataFrame]) -> JobResult:
@@ -157,12 +187,18 @@ def _once_per_day(table: AppendedTable, settings: Settings, rows_for: Callable[[
 def predict(sources: Sources, outputs: Outputs, settings: Settings) -> JobResult:
     """Append the run date's call list, scored by the stored models.
 
-    Patients are suppressed before the ranking, so they take no place on the list.
+    Patients are suppressed before the ranking, so they take no place on the list. The day's inputs are stored first
+    and the list is made from those, so the two tables agree even if the job is stopped in between.
     """
 
     def listed(window: DateRange) -> DataFrame:
-        report_unreadable_opt_outs(sources["opt_out_documents"])
-        due = materialize(stages.callable_slots(_dataset(sources, outputs, settings, window), sources, settings))
+        inputs, run_date = outputs.prediction_inputs, settings.run_date
+        if not inputs.has(run_date):
+            report_unreadable_opt_outs(sources["opt_out_documents"], outputs, run_date)
+            served = _dataset(sources, outputs, settings, window).where("clinic IS NOT NULL")
+            if not inputs.append(run_date, stages.callable_slots(served, sources, settings).drop("label")):
+                return constant_table(sources.spark, [], PREDICTIONS_SCHEMA)
+        due = with_columns(inputs.read_part(run_date), label="int(NULL)")
         decided = call_list(_scored(due, sources, outputs), settings.listing)
         return decided.selectExpr(*column_types(PREDICTIONS_SCHEMA))
 

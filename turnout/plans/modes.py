@@ -21,6 +21,7 @@ DEFAULT_ENVIRONMENT = "development"
 JOBS = {
     "create_train": jobs.create_train,
     "create_holdout": jobs.create_holdout,
+    "create_all_clinics": jobs.create_all_clinics,
     "train": jobs.train,
     "backtest": jobs.backtest,
     "voorspel": jobs.predict,

@@ -1,38 +1,48 @@
-"""The stages from the raw change log to model-ready rows, each as one lazy plan."""
+"""The stages from the raw change log to model-ready rows."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from turnout.functions.call_calendar import call_window
 from turnout.functions.expressions import with_columns
 from turnout.operators import context, history, suppression
-from turnout.operators.clinics import assign_clinic, cohort_appointments, complete_reasons
-from turnout.operators.population import due_for_call, eligible_slots
+from turnout.operators.clinics import assign_clinic, cohort_appointments, complete_reasons, possible_cohort_appointments
+from turnout.operators.population import JUDGED_COLUMNS, due_for_call, eligible_slots
 from turnout.operators.selection import patient_day_risk
-from turnout.operators.skew import Step
+from turnout.operators.skew import LogProfile, Step
 from turnout.operators.slots import SLOT_KEY, build_slots
 from turnout.settings import DateRange, Settings
-from turnout.sources.readers import Sources
+from turnout.sources.readers import Extract, Sources
+from turnout.sources.schemas import MUTATIONS
 
 DATASET_COLUMNS = (*SLOT_KEY, "appointment_id", "slot_date", "clinic", "label")
 
 
 def attributed_log(sources: Sources) -> DataFrame:
     """Give the cleaned mutations with their clinic."""
-    return assign_clinic(sources.mutations, sources["clinic_settings"])
+    return assign_clinic(sources.mutations, sources.clinics)
 
 
-def completed(mutations: DataFrame, sources: Sources) -> DataFrame:
-    """Fill in radiology's reasons."""
-    return complete_reasons(mutations, sources["radiology_reasons"], sources.profile.appointments)
+def completed_log(sources: Sources) -> DataFrame:
+    """Give the cleaned mutations with their clinic and with radiology's reasons."""
+    return complete_reasons(attributed_log(sources), sources["radiology_reasons"], sources.profile.appointments)
 
 
-def cohort(sources: Sources, settings: Settings, period: DateRange) -> DataFrame:
-    """Give the completed mutations that the features of a period need."""
-    wanted = cohort_appointments(attributed_log(sources), sources.profile.patients, period, settings.history_days)
-    return completed(assign_clinic(sources.mutations_of(wanted), sources["clinic_settings"]), sources)
+def cohort(sources: Sources, settings: Settings, period: DateRange) -> Extract:
+    """Give the completed mutations that the features of a period need.
+
+    Filtered scans of the raw log find the possible appointments. Only those are cleaned and tested exactly.
+    """
+    days = settings.history_days
+    mutations, profile = sources.extract(possible_cohort_appointments(sources.scan(MUTATIONS), period, days))
+    attributed = assign_clinic(mutations, sources.clinics)
+    wanted = cohort_appointments(attributed, profile.patients, period, days, settings.any_clinic)
+    kept = profile.appointments.join(attributed, wanted, "left_semi", spread_by="seq")
+    return Extract(complete_reasons(kept, sources["radiology_reasons"], profile.appointments), profile)
 
 
 def all_slots(sources: Sources, settings: Settings) -> DataFrame:
@@ -40,24 +50,44 @@ def all_slots(sources: Sources, settings: Settings) -> DataFrame:
     return build_slots(sources.mutations, sources.profile.appointments, settings.run_date)
 
 
-def flagged_slots(sources: Sources, settings: Settings, *steps: Step) -> DataFrame:
-    """Give all slots with their outcome flags, after any further steps per appointment."""
-    return sources.profile.appointments.apply(all_slots(sources, settings), history.outcome_flags, *steps)
+def _only(slots: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Drop what later steps do not read. Catalyst cannot do so where a heavy key makes a step store its input."""
+    return slots.selectExpr(*(name for name in slots.columns if name in SLOT_KEY or name in columns))
+
+
+def _flagged(slots: DataFrame, profile: LogProfile, columns: Collection[str], *steps: Step) -> DataFrame:
+    needed = _only(slots, {*columns, *history.FLAGGED_COLUMNS})
+    return _only(profile.appointments.apply(needed, history.outcome_flags, *steps), columns)
+
 
+def flagged_slots(sources: Sources, settings: Settings, columns: Collection[str], *steps: Step) -> DataFrame:
+    """Give the key and some columns of all slots, after flagging outcomes and any further steps per appointment."""
+    return _flagged(all_slots(sources, settings), sources.profile, columns, *steps)
 
-def patient_history(sources: Sources, settings: Settings, *steps: Step) -> DataFrame:
-    """Give all flagged slots after some steps per patient."""
-    return sources.profile.patients.apply(flagged_slots(sources, settings), *steps)
+
+def counted_slots(sources: Sources, settings: Settings, *columns: str) -> DataFrame:
+    """Give all slots with their patient's rolling counts and some further columns."""
+    flagged = flagged_slots(sources, settings, {*history.COUNTED_COLUMNS, *columns})
+    return sources.profile.patients.apply(flagged, partial(history.rolling_counts, history_days=settings.history_days))
 
 
 def covered(slots: DataFrame, sources: Sources) -> DataFrame:
     """Keep and label the slots that the service covers, with their clinic."""
-    return eligible_slots(assign_clinic(slots, sources["clinic_settings"]), sources["clinic_settings"])
+    return eligible_slots(assign_clinic(slots, sources.clinics), sources.clinics)
+
 
+def due_slots(sources: Sources, settings: Settings) -> DataFrame:
+    """Give the covered slots that are due on the run date, from the appointments ever planned on those days."""
+    window = call_window(settings.run_date, settings.call_period_days)
+    in_window = f"{window.covers('slot_date')} OR {window.covers_text('planned_date')}" if window else "false"
+    mutations, profile = sources.extract(sources.scan(MUTATIONS).where(in_window))
+    slots = build_slots(mutations, profile.appointments, settings.run_date)
+    return due_for_call(covered(slots, sources), settings.run_date, settings.call_period_days)
 
-def rate_scored_slots(sources: Sources, settings: Settings) -> DataFrame:
+
+def rate_scored_slots(sources: Sources, settings: Settings, *columns: str) -> DataFrame:
     """Give the covered slots with the patient's past absence rate as ``score``: a baseline without a model."""
-    counted = patient_history(sources, settings, partial(history.rolling_counts, history_days=settings.history_days))
+    counted = counted_slots(sources, settings, "appointment_id", "slot_date", "agenda", *JUDGED_COLUMNS, *columns)
     return with_columns(covered(counted, sources), score="absence_rate")
 
 
@@ -67,41 +97,55 @@ def rate_scored_days(sources: Sources, settings: Settings) -> DataFrame:
 
 
 def with_features(
-    slots: DataFrame, sources: Sources, settings: Settings, postcodes: DataFrame | None = None
+    slots: DataFrame, profile: LogProfile, postcodes: DataFrame, settings: Settings, columns: Collection[str]
 ) -> DataFrame:
     """Add history, distance and calendar features, in one shuffle by appointment and one by patient.
 
-    ``postcodes`` is a stored postcode dimension; without it one is derived from the address points.
+    ``postcodes`` is the postcode dimension, and ``columns`` names what the caller will read of the result.
     """
-    profile, days = sources.profile, settings.history_days
+    days = settings.history_days
+    carried = {*columns, *history.COUNTED_COLUMNS, *history.RECENCY_COLUMNS, *history.VISIT_COLUMNS, "postcode"}
     per_patient = [partial(history.rolling_counts, history_days=days), history.latest_before_call]
-    if set(history.KNOWN_AT_CALL) & set(settings.inputs):
-        per_patient.append(partial(history.known_at_call, history_days=days))
+    for step, gives in ((history.known_at_call, history.KNOWN_AT_CALL), (history.past_visits, history.PAST_VISITS)):
+        if carried.intersection(gives):
+            carried.add("kind")
+            per_patient.append(partial(step, history_days=days))
     per_patient.append(lambda rows, _: history.appointments_per_day(history.punctuality(rows, days)))
 
-    flagged = profile.appointments.apply(slots, history.outcome_flags, history.running_changes)
-    described = profile.patients.apply(flagged, *per_patient)
-    if postcodes is None:
-        postcodes = context.postcode_dimension(sources["postcodes"])
+    changes = partial(history.running_changes, include_current=settings.include_current_move)
+    described = profile.patients.apply(_flagged(slots, profile, carried, changes), *per_patient)
     return context.calendar_parts(context.distance_to_site(described, postcodes, profile.postcodes, settings.site))
 
 
-def dataset(sources: Sources, settings: Settings, period: DateRange, postcodes: DataFrame | None = None) -> DataFrame:
-    """Give the covered slots of a period with their label and model inputs."""
-    slots = build_slots(cohort(sources, settings, period), sources.profile.appointments, settings.run_date)
-    features = with_features(slots, sources, settings, postcodes)
-    if "is_holiday" in settings.inputs:
+def dataset(
+    sources: Sources,
+    settings: Settings,
+    period: DateRange,
+    postcodes: DataFrame | None = None,
+    described_by: tuple[str, ...] = DATASET_COLUMNS,
+) -> DataFrame:
+    """Give the covered slots of a period with their label and model inputs.
+
+    ``postcodes`` is a stored postcode dimension; without it one is derived from the address points.
+    """
+    columns = list(dict.fromkeys(described_by + settings.inputs))
+    mutations, profile = cohort(sources, settings, period)
+    if postcodes is None:
+        postcodes = context.postcode_dimension(sources["postcodes"])
+    slots = build_slots(mutations, profile.appointments, settings.run_date)
+    features = with_features(slots, profile, postcodes, settings, {*columns, *JUDGED_COLUMNS})
+    if "is_holiday" in columns:
         features = context.holiday_flag(features, sources["school_holidays"])
-    eligible = eligible_slots(features.where(period.covers("slot_date")), sources["clinic_settings"])
-    return eligible.selectExpr(*dict.fromkeys(DATASET_COLUMNS + settings.inputs))
+    in_period = features.where(period.covers("slot_date"))
+    return eligible_slots(in_period, sources.clinics, settings.any_clinic).selectExpr(*columns)
 
 
 def without_suppressed(rows: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """Remove the patients who must not be phoned on the run date."""
     return suppression.suppress_patients(
         rows,
-        suppression.recently_reached(sources["call_entries"], sources["call_patients"], settings.run_date),
-        suppression.admitted_patients(sources["admissions"], settings.run_date),
+        suppression.recently_reached(sources.scan("call_entries"), sources.scan("call_patients"), settings.run_date),
+        suppression.admitted_patients(sources.scan("admissions"), settings.run_date),
         suppression.opted_out_patients(sources["opt_out_documents"]),
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import metrics, population, selection
+from turnout.operators import metrics, selection
 from turnout.operators.selection import PATIENT_DAY
 from turnout.operators.slots import SLOT_KEY
 from turnout.plans import stages
@@ -26,16 +26,13 @@ def eligible_slots(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def due_for_call(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The open appointments whose reminder falls on the run date."""
-    sources = Sources.in_folder(spark, data_dir)
-    eligible = stages.covered(stages.all_slots(sources, settings), sources)
-    return population.due_for_call(eligible, settings.run_date, settings.call_period_days).selectExpr(*_DUE_COLUMNS)
+    return stages.due_slots(Sources.in_folder(spark, data_dir), settings).selectExpr(*_DUE_COLUMNS)
 
 
 def suppress_patients(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The due appointments, without those of patients who were just reached, are in hospital or opted out."""
     sources = Sources.in_folder(spark, data_dir)
-    eligible = stages.covered(stages.all_slots(sources, settings), sources)
-    return stages.callable_slots(eligible, sources, settings).selectExpr(*_DUE_COLUMNS)
+    return stages.without_suppressed(stages.due_slots(sources, settings), sources, settings).selectExpr(*_DUE_COLUMNS)
 
 
 def patient_day_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,7 +69,7 @@ def trial_arms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def replay_call_lists(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The call lists of all days at once, with each patient's decision on all their appointments of the day."""
-    scored = stages.rate_scored_slots(Sources.in_folder(spark, data_dir), settings).selectExpr(
+    scored = stages.rate_scored_slots(Sources.in_folder(spark, data_dir), settings, "call_ts").selectExpr(
         *SLOT_KEY, "appointment_id", "slot_date", "date(call_ts) AS call_date", "clinic", "label", "score"
     )
     return selection.call_list(scored, settings.listing).selectExpr(*scored.columns, "day_score", *_ARMS)

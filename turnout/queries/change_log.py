@@ -34,15 +34,14 @@ def assign_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_radiology_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mutation's reason, completed from radiology's own system, and where it came from."""
-    sources = Sources.in_folder(spark, data_dir)
-    completed = stages.completed(stages.attributed_log(sources), sources)
+    completed = stages.completed_log(Sources.in_folder(spark, data_dir))
     return completed.selectExpr("seq", "appointment_id", "clinic", "reason", "reason_source")
 
 
 def extract_cohort(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every mutation that the training period needs: its appointments and their patients' history."""
     cohort = stages.cohort(Sources.in_folder(spark, data_dir), settings, settings.train_range)
-    return cohort.selectExpr(*CLEAN_TYPES, "clinic")
+    return cohort.mutations.selectExpr(*CLEAN_TYPES, "clinic")
 
 
 def mutation_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,52 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.models import encoding
+from turnout.models import encoding, inspection
 from turnout.operators.slots import SLOT_KEY
+from turnout.plans import jobs
 from turnout.plans.experiment import LABELLED, Experiment
 from turnout.queries import DEFAULTS
 from turnout.settings import Settings
 
+ALL_CLINICS_SETTINGS = Path(__file__).with_name("all_clinics.json")
+
 
 def create_train_set(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The labelled training table, built from the raw change log and read back as stored."""
-    return Experiment(spark, data_dir, settings, output_dir).train_set
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    return experiment.rebuild(jobs.create_train, experiment.outputs.train)
 
 
 def create_holdout_set(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The later, out-of-time holdout table, built from the raw change log and read back as stored."""
-    return Experiment(spark, data_dir, settings, output_dir).holdout_set
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    return experiment.rebuild(jobs.create_holdout, experiment.outputs.holdout)
+
+
+def create_all_clinics_set(
+    spark: SparkSession, data_dir: str, settings_file: str | Path = ALL_CLINICS_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
+    """A second training table, by default over the whole hospital and without a slot's own move among its inputs."""
+    settings = Settings.from_mapping(json.loads(Path(settings_file).read_text()))
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    return experiment.rebuild(jobs.create_all_clinics, experiment.outputs.all_clinics, jobs.ALL_CLINICS_COLUMNS)
+
+
+def input_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """How far each model input has shifted from the training to the holdout period, per clinic."""
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    return inspection.input_drift(*experiment.with_holdout(lambda: experiment.train_set), settings.inputs)
 
 
 def cap_rows_per_patient(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,4 +83,4 @@ def assemble_input_vectors(spark: SparkSession, data_dir: str, settings: Setting
     fitted, holdout = experiment.with_holdout(
         lambda: encoding.fit_encoding(experiment.train_set.where(LABELLED), settings.inputs)
     )
-    return holdout.selectExpr(*SLOT_KEY, "label", f"{fitted.array} AS inputs")
+    return fitted.mark_rare(holdout).selectExpr(*SLOT_KEY, "label", f"{fitted.array} AS inputs")

@@ -16,22 +16,20 @@ from turnout.sources.readers import Sources
 
 def slot_outcome_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each slot flagged as a show, an absence or moved, with the moment at which its reminder is due."""
-    return stages.flagged_slots(Sources.in_folder(spark, data_dir), settings).selectExpr(
-        *SLOT_KEY, "appointment_id", "action_ts", "call_ts", "moved", "moved_by_patient", "is_show", "is_absence"
-    )
+    columns = ("appointment_id", "action_ts", "call_ts", "moved", "moved_by_patient", "is_show", "is_absence")
+    return stages.flagged_slots(Sources.in_folder(spark, data_dir), settings, columns).selectExpr(*SLOT_KEY, *columns)
 
 
 def appointment_change_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each slot's appointment had been moved by then: in all, by the patient and by the provider."""
-    return stages.flagged_slots(Sources.in_folder(spark, data_dir), settings, history.running_changes).selectExpr(
-        *SLOT_KEY, "appointment_id", "appt_moves", "appt_patient_moves", "appt_provider_changes"
-    )
+    columns = ("appointment_id", "appt_moves", "appt_patient_moves", "appt_provider_changes")
+    counted = stages.flagged_slots(Sources.in_folder(spark, data_dir), settings, columns, history.running_changes)
+    return counted.selectExpr(*SLOT_KEY, *columns)
 
 
 def rolling_history_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The patient's shows, absences and moves in the year before each slot, bar the last three working days."""
-    step = partial(history.rolling_counts, history_days=settings.history_days)
-    return stages.patient_history(Sources.in_folder(spark, data_dir), settings, step).selectExpr(
+    return stages.counted_slots(Sources.in_folder(spark, data_dir), settings).selectExpr(
         *SLOT_KEY,
         "prior_slots",
         "prior_shows",
@@ -43,23 +41,30 @@ def rolling_history_counts(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
+def _recency(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    sources = Sources.in_folder(spark, data_dir)
+    slots = stages.flagged_slots(sources, settings, history.RECENCY_COLUMNS)
+    return history.with_call_moment(sources.profile.patients.apply(slots, history.latest_before_call))
+
+
 def time_since_last_visit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The patient's last show and last absence as of each slot's call, and the days from them to the slot."""
-    return stages.patient_history(Sources.in_folder(spark, data_dir), settings, history.latest_before_call).selectExpr(
+    return _recency(spark, data_dir, settings).selectExpr(
         *SLOT_KEY, "call_ts", "last_show_ts", "last_absence_ts", "days_since_show", "days_since_absence"
     )
 
 
 def previous_day_outcome(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the patient's latest slot up to and including each slot's call day ended."""
-    return stages.patient_history(Sources.in_folder(spark, data_dir), settings, history.latest_before_call).selectExpr(
+    return _recency(spark, data_dir, settings).selectExpr(
         *SLOT_KEY, "call_ts", "previous_slot_ts", "previous_outcome"
     )
 
 
 def _punctuality(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     sources = Sources.in_folder(spark, data_dir)
-    return stages.patient_history(sources, settings, lambda rows, _: history.punctuality(rows, settings.history_days))
+    slots = stages.flagged_slots(sources, settings, history.VISIT_COLUMNS)
+    return history.punctuality(sources.profile.patients.gather(slots), settings.history_days)
 
 
 def arrival_punctuality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,7 +88,8 @@ def history_known_at_call(spark: SparkSession, data_dir: str, settings: Settings
     """History counts that use nothing from after each slot's call, for backtests without hindsight."""
     sources = Sources.in_folder(spark, data_dir)
     slots = history.with_call_moment(stages.all_slots(sources, settings))
-    known = sources.profile.patients.apply(slots, partial(history.known_at_call, history_days=settings.history_days))
+    needed = slots.selectExpr(*SLOT_KEY, "appointment_id", "kind", "outcome", "action_ts", "call_ts")
+    known = sources.profile.patients.apply(needed, partial(history.known_at_call, history_days=settings.history_days))
     return known.selectExpr(*SLOT_KEY, "call_ts", *history.KNOWN_AT_CALL)
 
 
@@ -105,9 +111,7 @@ def calendar_features(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def build_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each slot's full feature row: attendance history, recency, punctuality, distance, day load and calendar."""
-    sources = Sources.in_folder(spark, data_dir)
-    features = stages.with_features(stages.all_slots(sources, settings), sources, settings)
-    return context.holiday_flag(features, sources["school_holidays"]).selectExpr(
+    columns = (
         *SLOT_KEY,
         "appointment_id",
         "slot_date",
@@ -124,3 +128,7 @@ def build_features(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         "slot_hour",
         "is_holiday",
     )
+    sources = Sources.in_folder(spark, data_dir)
+    postcodes = context.postcode_dimension(sources["postcodes"])
+    features = stages.with_features(stages.all_slots(sources, settings), sources.profile, postcodes, settings, columns)
+    return context.holiday_flag(features, sources["school_holidays"]).selectExpr(*columns)

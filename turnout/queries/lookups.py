@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import context, suppression
-from turnout.plans.jobs import report_unreadable_opt_outs
+from turnout.plans.jobs import Outputs, report_unreadable_opt_outs
 from turnout.queries import DEFAULTS
 from turnout.runtime import new_folder
 from turnout.settings import Settings
@@ -26,10 +26,13 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.holiday_calendar(sources.log, sources["school_holidays"])
 
 
-def read_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patients who do not want calls. Documents that cannot be read are logged."""
+def read_opt_outs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The patients who do not want calls. The documents that cannot be read are listed among the outputs."""
     documents = Sources.in_folder(spark, data_dir)["opt_out_documents"]
-    report_unreadable_opt_outs(documents)
+    outputs = Outputs.in_folder(spark, output_dir or new_folder(spark, "outputs"))
+    report_unreadable_opt_outs(documents, outputs, settings.run_date)
     return suppression.opted_out_patients(documents)
 
 

@@ -1,31 +1,46 @@
-"""Queries that train, apply and study risk models. Each starts from the raw tables."""
+"""Queries that train, apply and study risk models.
+
+Only the ``train_`` queries replace a stored model. The others use the tables and models in their ``output_dir``,
+and build from the raw tables only what is missing there.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.functions.expressions import literal
-from turnout.models import portfolio, studies
+from turnout.functions.expressions import literal, with_columns
+from turnout.models import inspection, portfolio, studies
 from turnout.models.risk_model import Boosting, scored_if_trained
-from turnout.operators.history import KNOWN_AT_CALL
-from turnout.operators.metrics import calibration
+from turnout.operators.history import PAST_VISITS
+from turnout.operators.metrics import calibration, roc_area
 from turnout.operators.selection import replay_selection
 from turnout.operators.slots import SLOT_KEY
-from turnout.plans import jobs
 from turnout.plans.experiment import LABELLED, Experiment
 from turnout.plans.stages import DATASET_COLUMNS
 from turnout.queries import DEFAULTS
+from turnout.runtime import materialize
 from turnout.settings import Settings
 
 TUNING_CANDIDATES = tuple(
     Boosting(n_estimators=10, max_depth=depth, learning_rate=rate) for depth, rate in product((2, 4), (0.1, 0.3))
 )
+REVIEWED_MODEL = "reviewed"
+REVIEWED_PARAMETERS = {
+    "n_estimators": 20,
+    "max_depth": 4,
+    "learning_rate": 0.2,
+    "subsample": 0.8,
+    "min_child_weight": 20,
+    "gamma": 0.001,
+    "random_state": 7,
+}
 VALIDATION_START = date(2021, 7, 1)
-INPUTS_WITHOUT_HINDSIGHT = (*KNOWN_AT_CALL, "distance_m", "age", "weekday", "month_name", "consult_type")
+INPUTS_WITHOUT_HINDSIGHT = (*PAST_VISITS, "distance_m", "age", "weekday", "month_name", "consult_type")
 
 
 def train_risk_models(
@@ -37,31 +52,66 @@ def train_risk_models(
     return studies.training_report(fits, experiment.train_set.where(LABELLED), experiment.sample)
 
 
-def score_by_clinic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def score_by_clinic(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The holdout rows, each scored by the stored model that its clinic is routed to."""
-    experiment = Experiment(spark, data_dir, settings)
-    fits, holdout = experiment.with_holdout(experiment.fit_clinic_models)
-    scored = portfolio.score_by_clinic(holdout, [fit.spec for fit in fits], experiment.outputs.models)
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    specs, holdout = experiment.with_holdout(lambda: experiment.clinic_models)
+    scored = portfolio.score_by_clinic(holdout, specs, experiment.outputs.models)
     return scored.selectExpr(*SLOT_KEY, "clinic", "label", "model_name", "score", "prediction")
 
 
 def daily_call_list(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """The run date's reminder list. Unless it is stored already, models are trained and it is made and appended."""
+    """The run date's reminder list, made with the stored models and appended unless it is stored already."""
+    return Experiment(spark, data_dir, settings, output_dir).predictions(settings.run_date)
+
+
+def store_prediction_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    days_ahead: Sequence[int] = (0, 1, 0),
+) -> DataFrame:
+    """The stored inputs behind the lists of some runs, and the ``replayed_score`` that they give today.
+
+    The runs lie ``days_ahead`` of the run date, and one that is stored already changes nothing. A replayed score
+    equals the stored one for as long as its model has not been retrained.
+    """
     experiment = Experiment(spark, data_dir, settings, output_dir)
-    predictions = experiment.outputs.predictions
-    if not predictions.has(settings.run_date):
-        experiment.fit_clinic_models()
-        jobs.predict(experiment.sources, experiment.outputs, settings)
-    return predictions.read().where(f"run_date = {literal(settings.run_date)}")
+    stored = experiment.predictions_with_inputs(*(settings.run_date + timedelta(days) for days in days_ahead))
+    given = materialize(stored.withColumnRenamed("score", "given_score"))
+    return portfolio.score_again(given, experiment.outputs.models).selectExpr(
+        "run_date",
+        *SLOT_KEY,
+        "appointment_id",
+        "clinic",
+        *settings.inputs,
+        "model_name",
+        "given_score AS score",
+        "listed",
+        "score AS replayed_score",
+    )
 
 
-def clinic_versus_cluster_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def explain_risk_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """For each of the day's scored appointments, how much each input raised or lowered its score."""
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    stored = experiment.predictions_with_inputs(settings.run_date)
+    return inspection.input_effects(stored, settings.inputs, experiment.outputs.models)
+
+
+def clinic_versus_cluster_models(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """For each clinic, whether its own model or a cluster's predicts its holdout appointments better."""
-    experiment = Experiment(spark, data_dir, settings)
-    fits, holdout = experiment.with_holdout(experiment.fit_clinic_models)
-    specs = [fit.spec for fit in fits]
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    specs, holdout = experiment.with_holdout(lambda: experiment.clinic_models)
     labelled = holdout.where(LABELLED)
     return studies.compare_models(labelled, specs, experiment.outputs.models, settings.listing.list_share)
 
@@ -72,7 +122,7 @@ def train_pooled_model(
     """The holdout rows scored by one model for all clinics, before and after storing and loading it."""
     experiment = Experiment(spark, data_dir, settings, output_dir)
     model, holdout = experiment.with_holdout(experiment.fit_pooled_model)
-    reloaded = scored_if_trained(experiment.store_and_load(model), holdout).withColumnRenamed("score", "reloaded_score")
+    reloaded = scored_if_trained(experiment.pooled_model(), holdout).withColumnRenamed("score", "reloaded_score")
     scored = scored_if_trained(model, reloaded)
     return scored.selectExpr(*SLOT_KEY, "clinic", "label", "score", "reloaded_score", "prediction")
 
@@ -84,10 +134,12 @@ def train_weighted_model(spark: SparkSession, data_dir: str, settings: Settings
     return scored_if_trained(model, holdout).selectExpr(*SLOT_KEY, "clinic", "label", "score", "prediction")
 
 
-def holdout_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def holdout_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The call list replayed over the holdout period with the stored pooled model, and each day's recall."""
-    experiment = Experiment(spark, data_dir, settings)
-    model, holdout = experiment.with_holdout(lambda: experiment.store_and_load(experiment.fit_pooled_model()))
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    model, holdout = experiment.with_holdout(experiment.pooled_model)
     columns = (*DATASET_COLUMNS, "score", "prediction")
     replayed = replay_selection(scored_if_trained(model, holdout).selectExpr(*columns), settings.listing)
     return replayed.selectExpr(*columns, "chance", "listed", "day_recall")
@@ -111,32 +163,56 @@ def tune_model_parameters(
     )
 
 
-def boosting_round_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def boosting_round_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The pooled model's training and holdout loss after each tree, to choose the number of trees."""
-    experiment = Experiment(spark, data_dir, settings)
-    model, holdout = experiment.with_holdout(experiment.fit_pooled_model)
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    model, holdout = experiment.with_holdout(experiment.pooled_model)
     return studies.loss_curve(model, experiment.sample, holdout.where(LABELLED))
 
 
-def score_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def score_calibration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Predicted against observed absence shares per clinic and risk band, as clinics compete on one list."""
-    experiment = Experiment(spark, data_dir, settings)
-    return calibration(scored_if_trained(*experiment.with_holdout(experiment.fit_pooled_model)))
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    return calibration(scored_if_trained(*experiment.with_holdout(experiment.pooled_model)))
 
 
-def input_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def input_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """How much the pooled model relies on each of its inputs, measured on the holdout table."""
-    experiment = Experiment(spark, data_dir, settings)
-    model, holdout = experiment.with_holdout(experiment.fit_pooled_model)
+    experiment = Experiment(spark, data_dir, settings, output_dir)
+    model, holdout = experiment.with_holdout(experiment.pooled_model)
     return studies.permutation_importance(model, holdout.where(LABELLED), settings.inputs, settings.seed)
 
 
+def review_model_trees(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    parameters: Mapping[str, object] = REVIEWED_PARAMETERS,
+) -> DataFrame:
+    """The trees of a pooled model with limits on leaf weight and gain, node by node, with its holdout ROC area."""
+    experiment, boosting = Experiment(spark, data_dir, settings, output_dir), Boosting.from_mapping(parameters)
+    model, holdout = experiment.with_holdout(lambda: experiment.pooled_model(REVIEWED_MODEL, boosting))
+    scored = with_columns(scored_if_trained(model, holdout), model_name=literal(REVIEWED_MODEL))
+    quality = roc_area(scored, ["model_name"]).first()
+    nodes = inspection.tree_nodes(model, experiment.sample)
+    return with_columns(nodes, holdout_auc=f"double({literal(quality and quality.auc)})")
+
+
 def hindsight_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Holdout quality with the usual inputs and with only those certain to be known at the call.
+    """Holdout quality with the usual inputs and with only those that the daily job can see at the call.
 
-    The gap bounds how much better the backtest looks than the service can do.
+    Only slots that still stood at their call are judged, as nobody would be phoned about the others. The gap
+    bounds how much better the backtest looks than the service can do.
     """
     input_sets = {"usual": settings.inputs, "known_at_call": INPUTS_WITHOUT_HINDSIGHT}
-    experiment = Experiment(spark, data_dir, replace(settings, inputs=settings.inputs + INPUTS_WITHOUT_HINDSIGHT))
+    stored = (*settings.inputs, *INPUTS_WITHOUT_HINDSIGHT, "is_live")
+    experiment = Experiment(spark, data_dir, replace(settings, inputs=stored))
     sample, holdout = experiment.with_holdout(lambda: experiment.sample)
-    return studies.compare_inputs(sample, holdout.where(LABELLED), input_sets, settings)
+    return studies.compare_inputs(sample, holdout.where(f"{LABELLED} AND is_live"), input_sets, settings)

@@ -1,9 +1,10 @@
 """The queries restated as plain DuckDB SQL, an independent definition that the tests compare them with.
 
 Each ``.sql`` file holds one SELECT over the source tables and over the other files, by name. A line
-``-- with A as B`` makes a statement read file A wherever it would read file B. The SQL is deliberately
-naive, with self-joins where Spark uses windows. It has the default settings written in and expects no
-empty patient numbers, which the library treats as one further patient.
+``-- with A as B`` makes a statement read file A wherever it would read file B, and ``{A}`` reads file A
+apart from such lines in other files. The SQL is deliberately naive, with self-joins where Spark uses
+windows. It has the default settings written in and expects no empty patient numbers, which the library
+treats as one further patient.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _STAND_IN = re.compile(r"^-- with (\w+) as (\w+)$", re.MULTILINE)
+_APART = re.compile(r"\{([a-z_]+)\}")
 
 
 def _statement(name: str, files: dict[str, str]) -> str:
@@ -29,7 +31,8 @@ def _statement(name: str, files: dict[str, str]) -> str:
         steps[step] = f"{step} AS MATERIALIZED (\n{bodies[step]}\n)"
 
     add(name)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+    statement = "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+    return _APART.sub(lambda apart: f"({_statement(apart[1], files)})", statement)
 
 
 def load_statements(*folders: Path) -> dict[str, str]:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import calls, reports
+from turnout.operators import audit, calls, refills, reports
+from turnout.operators.agenda import agenda_at_call_moment
 from turnout.operators.clinics import assign_clinic
 from turnout.operators.history import with_call_moment
 from turnout.operators.population import eligibility_verdicts
 from turnout.operators.selection import decide
 from turnout.operators.slots import build_slots, slot_candidates
+from turnout.operators.suppression import opted_out_patients
 from turnout.plans import stages
 from turnout.queries import DEFAULTS
+from turnout.runtime import materialize
 from turnout.settings import Settings
 from turnout.sources.readers import Sources
 
@@ -19,28 +22,29 @@ from turnout.sources.readers import Sources
 def eligibility_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many slots each population rule removes from the service, per clinic."""
     sources = Sources.in_folder(spark, data_dir)
-    slots = assign_clinic(stages.all_slots(sources, settings), sources["clinic_settings"])
-    return reports.eligibility_funnel(eligibility_verdicts(slots, sources["clinic_settings"]))
+    slots = assign_clinic(stages.all_slots(sources, settings), sources.clinics)
+    return reports.eligibility_funnel(eligibility_verdicts(slots, sources.clinics))
 
 
 def absence_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Absences and lost consultation time per clinic and month, with totals."""
     sources = Sources.in_folder(spark, data_dir)
-    mutations = stages.completed(stages.attributed_log(sources), sources)
+    mutations = stages.completed_log(sources)
     return reports.absence_rates(build_slots(mutations, sources.profile.appointments, settings.run_date))
 
 
 def rebooking_chains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each missed appointment followed through its rebookings: the slots and days it took to see the patient."""
     sources = Sources.in_folder(spark, data_dir)
-    slots = assign_clinic(stages.flagged_slots(sources, settings), sources["clinic_settings"])
+    columns = ("slot_date", "moved", "outcome", "agenda", "subagenda")
+    slots = assign_clinic(stages.flagged_slots(sources, settings, columns), sources.clinics)
     return sources.profile.patients.apply(slots, reports.rebooking_chains)
 
 
 def caller_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each call list grouped by patient, with all the appointments that the caller must mention."""
     sources = Sources.in_folder(spark, data_dir)
-    slots = assign_clinic(with_call_moment(stages.all_slots(sources, settings)), sources["clinic_settings"])
+    slots = assign_clinic(with_call_moment(stages.all_slots(sources, settings)), sources.clinics)
     return calls.caller_worklist(sources["call_entries"], sources["call_patients"], slots)
 
 
@@ -63,17 +67,40 @@ def call_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.reach_report(sources["call_entries"], sources["call_patients"])
 
 
+def addressed_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request to move or cancel that a caller noted, as a row of its own, with the clinic that must act."""
+    sources = Sources.in_folder(spark, data_dir)
+    requests = calls.change_requests(sources["call_entries"])
+    addressed = calls.address_requests(requests, sources.extract(requests).mutations, sources.clinics)
+    return addressed.select("call_date", "clinic", "appointment_id", "patient_id", "remark", "note")
+
+
 def clinic_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's end-of-day digest of patients who told a caller that they want to move or cancel."""
+    return calls.clinic_digests(addressed_change_requests(spark, data_dir))
+
+
+def audit_call_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past calls to patients who had opted out, were in hospital, had just been reached or had nothing due."""
     sources = Sources.in_folder(spark, data_dir)
-    requests = calls.change_requests(sources["call_entries"])
-    return calls.clinic_digests(calls.address_requests(requests, sources.mutations, sources["clinic_settings"]))
+    entries = calls.dated_entries(sources["call_entries"].where("reached_status IS NOT NULL"), sources["call_patients"])
+    columns = ("call_id", "patient_id", "appointment_id", "call_date", "reached_status")
+    made = materialize(entries.where("patient_id IS NOT NULL").select(*columns))
+    mutations, profile = sources.extract(made)
+    agenda = profile.appointments.apply(mutations, agenda_at_call_moment)
+    return audit.audit_calls(made, sources["admissions"], opted_out_patients(sources["opt_out_documents"]), agenda)
+
+
+def freed_slot_refills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each move or cancellation, its notice and how much of the freed time was booked again."""
+    sources = Sources.in_folder(spark, data_dir)
+    return refills.freed_slot_refills(sources.mutations, sources.profile.appointments)
 
 
 def call_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The attendance of patients who were reached, were not reached or were never called, per clinic."""
     sources = Sources.in_folder(spark, data_dir)
-    eligible = stages.rate_scored_slots(sources, settings)
+    eligible = stages.rate_scored_slots(sources, settings, "call_ts", "kind")
     return calls.call_effect(eligible, sources["call_entries"], sources["call_patients"])
 
 

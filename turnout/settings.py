@@ -44,6 +44,10 @@ class DateRange:
         """Test a date expression."""
         return f"{day} BETWEEN {literal(self.first)} AND {literal(self.last)}"
 
+    def covers_text(self, day: str) -> str:
+        """Test text as a scan can. Every day of the range passes if written ``yyyy-MM-dd``, and so does some junk."""
+        return f"{day} BETWEEN '{self.first.isoformat()}' AND '{self.last.isoformat()}'"
+
     def with_history(self, days: int) -> DateRange:
         """Start the range this many days earlier."""
         return DateRange(self.first - timedelta(days), self.last)
@@ -92,6 +96,8 @@ class Settings:
         history_days: How far history features look back.
         call_period_days: Appointment days that a run covers; above 1 it catches up on earlier ones.
         inputs: The feature columns that are stored and given to the models.
+        any_clinic: Whether datasets also cover the slots outside the active clinics.
+        include_current_move: Whether an appointment's count of moves includes the slot's own move.
         rows_per_patient: Training rows drawn per patient.
         balance_labels: Whether the rare no-shows weigh as much in training as the shows.
         seed: Seed of the training sample and the models.
@@ -103,6 +109,8 @@ class Settings:
     history_days: int = HISTORY_DAYS
     call_period_days: int = 1
     inputs: tuple[str, ...] = NUMERIC_INPUTS + CATEGORICAL_INPUTS
+    any_clinic: bool = False
+    include_current_move: bool = True
     rows_per_patient: int = 10
     balance_labels: bool = False
     seed: int = SEED
