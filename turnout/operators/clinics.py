@@ -57,6 +57,9 @@ def possible_cohort_appointments(log: DataFrame, period: DateRange, history_days
     """Find in the raw log all of :func:`cohort_appointments` and some more, by tests that a scan can apply."""
     in_person = log.where(IN_PERSON)
     plans = in_person.where(period.with_history(history_days).covers_text("planned_date"))
+    if (period.last - period.first).days >= history_days:
+        # Nearly every patient with such history is in the cohort of so long a period.
+        return plans.select("appointment_id")
     members = in_person.where(period.covers_text("planned_date")).select("patient_id").distinct()
     [patients] = profile_keys(plans, ["patient_id"])
     return patients.join(plans, members, "left_semi", spread_by="appointment_id").select("appointment_id")

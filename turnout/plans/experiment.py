@@ -66,9 +66,8 @@ class Experiment:
         """Train and store the models of all clinics and clusters."""
         return jobs.fit_and_store(self.sample, self.sources, self.outputs, self.settings)
 
-    @cached_property
-    def clinic_models(self) -> list[ModelSpec]:
-        """The models of the clinics and clusters, which are trained only if none of them is stored."""
+    def ensure_clinic_models(self) -> list[ModelSpec]:
+        """List the models of the clinics and clusters, training them only if none of them is stored."""
         specs = model_specs(self.sources["clinic_settings"], self.sources["model_settings"])
         if not any(self.outputs.models.has(spec.name) for spec in specs):
             self.fit_clinic_models()
@@ -90,7 +89,8 @@ class Experiment:
     def predictions(self, *run_dates: date) -> DataFrame:
         """Give the stored call lists of some run dates, making those that are missing in turn."""
         for run_date in run_dates:
-            if not self.outputs.predictions.has(run_date) and self.clinic_models:
+            if not self.outputs.predictions.has(run_date):
+                self.ensure_clinic_models()
                 jobs.predict(self.sources, self.outputs, replace(self.settings, run_date=run_date))
         return self.outputs.predictions.read().where(is_one_of("run_date", run_dates))
 

@@ -57,7 +57,7 @@ def score_by_clinic(
 ) -> DataFrame:
     """The holdout rows, each scored by the stored model that its clinic is routed to."""
     experiment = Experiment(spark, data_dir, settings, output_dir)
-    specs, holdout = experiment.with_holdout(lambda: experiment.clinic_models)
+    specs, holdout = experiment.with_holdout(experiment.ensure_clinic_models)
     scored = portfolio.score_by_clinic(holdout, specs, experiment.outputs.models)
     return scored.selectExpr(*SLOT_KEY, "clinic", "label", "model_name", "score", "prediction")
 
@@ -111,7 +111,7 @@ def clinic_versus_cluster_models(
 ) -> DataFrame:
     """For each clinic, whether its own model or a cluster's predicts its holdout appointments better."""
     experiment = Experiment(spark, data_dir, settings, output_dir)
-    specs, holdout = experiment.with_holdout(lambda: experiment.clinic_models)
+    specs, holdout = experiment.with_holdout(experiment.ensure_clinic_models)
     labelled = holdout.where(LABELLED)
     return studies.compare_models(labelled, specs, experiment.outputs.models, settings.listing.list_share)
 
