@@ -37,6 +37,8 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.R
     for batch in batches:
         for part in chunk_slices(batch["text"], chunk_bytes):
             yield batch[part]
+    # Workers are reused, and Arrow's allocator would keep this task's peak beside the next one's.
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

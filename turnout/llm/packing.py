@@ -8,7 +8,6 @@ independent lanes of bounded length, which are packed side by side.
 
 from __future__ import annotations
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -19,45 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from turnout.functions.expressions import aggregate
 from turnout.llm.common.arrays import bounds_of, owners, ranges
 from turnout.llm.common.parcels import per_address
-from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, from_bytes, split_words
+from turnout.llm.common.texts import SAFE_TEXT, chunks, from_bytes
+from turnout.llm.tokenizing import Encoder
 from turnout.runtime import store
 
 ID_BYTES = 4
-# Large chunks repeat more of their words.
-_CHUNK_BYTES = 32 << 20
-_ENCODER_BYTES = 1 << 20
+_CHUNK_BYTES = 6 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACE = ("sequence_id", "offset")
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    parts = [pa.array([], pa.list_(pa.uint32()))]
-    for part in chunk_slices(texts, _ENCODER_BYTES):
-        strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-    return pa.concat_arrays(parts)
-
-
-def _works_word_by_word(definition: str) -> bool:
-    """Tell whether a tokenizer marks word ends and drops white space, so that a word's ids never vary."""
-    marks_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-    return marks_ends and not Tokenizer.from_str(definition).encode(" \t\n\v\f\r", add_special_tokens=False).ids
-
-
-def _token_ids(tokenizer: Tokenizer, texts: pa.Array, word_by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Give the ids of all texts and the bounds of each text among them, encoding repeated units once."""
-    units, bounds = split_words(texts) if word_by_word else (texts, np.arange(len(texts) + 1))
-    coded = units.dictionary_encode()
-    ids = _encode(tokenizer, coded.dictionary).take(coded.indices)
-    return ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
-
-
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut after every ``capacity`` ids.
 
@@ -65,14 +39,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     A null or empty text is the end id alone. Null ids and repeated rows are treated like any other row.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    word_by_word = _works_word_by_word(definition)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = Encoder(definition)
         for chunk in chunks(batches, _CHUNK_BYTES):
-            ids, bounds = _token_ids(tokenizer, chunk["text"], word_by_word)
+            ids, bounds = encoder.encode(chunk["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             pieces = -(-doc_tokens // capacity)
             doc, start = owners(bounds_of(pieces)), capacity * ranges(np.zeros_like(pieces), pieces)
