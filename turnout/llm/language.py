@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.draws import uniform
-from turnout.functions.expressions import with_columns
+from turnout.functions.expressions import aggregate, with_columns
 from turnout.llm.common.arrays import distinct, is_run_start, owners
 from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, raw_bytes
 from turnout.runtime import broadcast_if_small, materialize
@@ -149,12 +149,19 @@ class LanguageIdentifier:
         return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
 
 
+def _quota(sizes: DataFrame, sample_rows: int) -> float:
+    """Find how many texts per language fill the sample, given that small languages have fewer."""
+    quotas = with_columns(sizes, quota=f"explode(transform(sequence(0, 100), n -> {sample_rows} * pow(0.9D, n)))")
+    enough = aggregate(quotas.groupBy("quota"), texts="sum(least(count, quota))").where(f"texts >= {sample_rows}")
+    return enough.selectExpr(f"coalesce(min(quota), {sample_rows})").first()[0]
+
+
 def _training_sample(labelled: DataFrame, training: Training) -> DataFrame:
     """Draw distinct texts by their hash. ``turn`` estimates a text's place in the queue of its language."""
     labelled = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", f"{SAFE_TEXT} AS text")
     sizes = broadcast_if_small(labelled.groupBy("lang").count())
     queued = with_columns(labelled.join(sizes, "lang"), turn=f"{uniform(0, 'sample', 'text')} * count")
-    drawn = queued.where(f"turn < {training.sample_rows / max(sizes.count(), 1)}").where(F.col("text").rlike(r"\p{L}"))
+    drawn = queued.where(f"turn < {_quota(sizes, training.sample_rows)}").where(F.col("text").rlike(r"\p{L}"))
     sample = materialize(drawn.distinct().repartition(_TRAINING_TASKS, "turn"))
     last_turn = sample.select("turn").orderBy("turn").limit(training.sample_rows).agg(F.max("turn")).first()[0]
     # Passage lengths are spread evenly on a log scale, so that short texts are learned as well as long ones.
