@@ -102,4 +102,5 @@ def fit_license_scanner(
     learned_from, checked_on = (ngrams.presence(pa.array(texts[part])) for part in (~held_out, held_out))
     weights, bias = _regress(learned_from, labels[~held_out], len(ngrams), len(wordings))
     scale, shift = _calibrate(checked_on.times(weights) + bias, labels[held_out])
-    return LicenseScanner((UNKNOWN, *families), ngrams, scale * weights, scale * bias + shift, templates, min_similarity)
+    names = (UNKNOWN, *families)
+    return LicenseScanner(names, ngrams, scale * weights, scale * bias + shift, templates, min_similarity)

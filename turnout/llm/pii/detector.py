@@ -54,7 +54,8 @@ class Detector:
         log_odds = f"{literal(self.slope)} * {self.trees.margin_sql(FEATURE_VECTOR)} + {literal(self.intercept)}"
         threshold = f"array({', '.join(map(literal, self.thresholds))})[span.kind]"
         judged = scored(proposals(DOUBTFUL), f"1 / (1 + exp(-({log_odds})))")
-        selected = f"concat({scored(proposals(CERTAIN), '1D')}, filter({judged}, span -> 1 - span.doubt >= {threshold}))"
+        accepted = f"filter({judged}, span -> 1 - span.doubt >= {threshold})"
+        selected = f"concat({scored(proposals(CERTAIN), '1D')}, {accepted})"
         certain = f"span.kind < {len(CERTAIN)}"
         needed = f"filter(selected, (span, n) -> {certain} OR span.end > coalesce(get(reach, n - 1), 0))"
         named = f"{KIND_NAMES}[span.kind] AS kind, span.start, span.end, 1 - span.doubt AS score, {certain} AS certain"
@@ -77,7 +78,8 @@ class Detector:
         """
         done = "coalesce(get(reach, n - 1), 0)"
         gap = f"array_join(transform(sequence({done}, span.start), i -> IF(i < span.start, chars[i], '')), '')"
-        marked = f"transform(spans, (span, n) -> IF(span.start < {done}, '', concat({gap}, '[', upper(span.kind), ']')))"
+        gap_and_mark = f"concat({gap}, '[', upper(span.kind), ']')"
+        marked = f"transform(spans, (span, n) -> IF(span.start < {done}, '', {gap_and_mark}))"
         joined = f"concat(array_join({marked}, ''), substring(text, element_at(reach, -1) + 1))"
         rebuilt = let("chars", "split(text, '')", let("reach", _reach("spans"), joined))
         return with_columns(docs, text=let("spans", self._spans(), f"IF(size(spans) > 0, {rebuilt}, text)"))

@@ -55,8 +55,8 @@ _PERSONAL = {
 _HARMLESS = (
     "1#:##:##", "19##-20##", "19## 19## 20##", "!## !## !## !##", "!# !# !# !#", "!######", "!#######", "!####.####",
     "#.############", "#.################", "978-#-###-#####-#", "978##########", "#.##.####", "!##.###.###",
-    "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~/~~~~~/20##/~~~~~-~~~~", "~~~~~~_~~~~~~_v#_~~~~", "~~~~-~~~~~~-~~~-20##",
-    "!####-####", "!##.##.###.##",
+    "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~/~~~~~/20##/~~~~~-~~~~", "~~~~~~_~~~~~~_v#_~~~~",
+    "~~~~-~~~~~~-~~~-20##", "!####-####", "!##.##.###.##",
 )
 _LINKS = (" ", " ", ": ", " is ", " no. ", " = ", "=", ' = "', ': "')
 

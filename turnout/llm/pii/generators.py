@@ -120,7 +120,8 @@ FEATURE_VECTOR = f"array({', '.join(f'int({feature})' for feature in FEATURES.va
 
 def running(values: str, combine: Callable[[str, str], str]) -> str:
     """Scan an array of non-negative integers by doubling, as appending element by element would be quadratic."""
-    step = f"transform(scanned, (own, spot) -> {combine('own', 'coalesce(get(scanned, spot - shiftleft(1, pass)), 0)')})"
+    behind = "coalesce(get(scanned, spot - shiftleft(1, pass)), 0)"
+    step = f"transform(scanned, (own, spot) -> {combine('own', behind)})"
     passes = "sequence(0, length(bin(size(unscanned))) - 1)"
     return let("unscanned", values, f"aggregate({passes}, unscanned, (scanned, pass) -> {step})")
 

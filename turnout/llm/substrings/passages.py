@@ -109,7 +109,8 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     excerpts = requests.mapInArrow(partial(_cut_excerpts, repeats=repeats), requests.schema)
     familiar = with_columns(proposals.where("source_id IS NULL"), text="''")
     longest_first = "sort_array(collect_list(struct(start - stop, source_id, start, stop, source_start, text)))"
-    gathered = aggregate(excerpts.unionByName(familiar).repartition("doc_id").groupBy("doc_id"), proposals=longest_first)
+    by_document = excerpts.unionByName(familiar).repartition("doc_id").groupBy("doc_id")
+    gathered = aggregate(by_document, proposals=longest_first)
     cases = gathered.join(texts_of(docs, proposals.select("doc_id")), "doc_id")
     findings = store(cases.mapInArrow(partial(_verify, repeats=repeats), from_arrow_schema(_FINDINGS)))
     patchworks = _repeated_patchworks(findings.where("digest IS NOT NULL"))

@@ -89,6 +89,6 @@ def text_windows(doc_ids: np.ndarray, texts: pa.Array, repeats: Repeats) -> np.n
     for factor in scramble(np.arange(repeats.hashes, dtype=np.uint64), seed=1) | np.uint64(1):
         values = shingles * factor | is_shingle
         left, centre, right = compact_windows(values, repeats.width)
-        text = text_of[centre]
-        parts.append([values[centre].view(np.int64), doc_ids[text], centre - bounds[text], centre - left, right - centre])
+        text, min_hash = text_of[centre], values[centre].view(np.int64)
+        parts.append([min_hash, doc_ids[text], centre - bounds[text], centre - left, right - centre])
     return np.concatenate(parts, axis=1)
