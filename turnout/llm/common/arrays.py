@@ -54,3 +54,8 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)
     return mixed ^ (mixed >> np.uint64(31))
+
+
+def spread(values: np.ndarray, bins: int | np.ndarray) -> np.ndarray:
+    """Hash signed 64-bit numbers evenly onto bins."""
+    return scramble(values.view(np.uint64)).view(np.int64) % bins

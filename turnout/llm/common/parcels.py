@@ -16,9 +16,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.llm.common.arrays import run_bounds
-from turnout.runtime import shuffle_partitions
+from turnout.runtime import materialize, shuffle_partitions
 
 PARCELS = "address int, parcel binary"
+_TASKS_PER_PARTITION = 4
 
 
 def send(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
@@ -53,6 +54,14 @@ def address_count(spark: SparkSession, load: int, load_per_address: int) -> int:
 
 
 def per_address(rows: DataFrame, addresses: int, step: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Run a step over the rows of each ``address``, in a task of its own."""
-    grouped = rows.repartitionById(addresses, "address").groupBy("address")
+    """Run a step over the rows of each ``address``. Addresses are dealt out evenly, and a task holds one at a time."""
+    tasks = min(addresses, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    grouped = rows.repartitionById(tasks, "address").groupBy("address")
     return grouped.applyInArrow(lambda table: pa.Table.from_batches([step(table)]), schema)
+
+
+def finish(rows: DataFrame) -> DataFrame:
+    """Materialise a result and free the shuffle files behind it, which would stay until a garbage collection."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from turnout.llm.common.arrays import scramble
+from turnout.llm.common.arrays import spread
 from turnout.llm.common.texts import hash_words, split_words
 from turnout.llm.ngrams.trie import ID_BITS, START
 
@@ -77,5 +77,4 @@ class Lexicon:
         """
         first, middle = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & (IDS - 1)
         parts = np.concatenate([[1], self.counts // self.context_tokens + 1, [1]]).take(middle, mode="clip")
-        part = scramble(first.view(np.uint64)).view(np.int64) % parts
-        return scramble((part << ID_BITS | middle).view(np.uint64)).view(np.int64) % self.shards
+        return spread(spread(first, parts) << ID_BITS | middle, self.shards)

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from turnout.functions.expressions import aggregate
-from turnout.llm.common.arrays import is_run_start, owners, run_bounds, scramble
+from turnout.llm.common.arrays import is_run_start, owners, run_bounds, spread
 from turnout.llm.common.joins import look_up
-from turnout.llm.common.parcels import PARCELS, per_address, receive, send
+from turnout.llm.common.parcels import PARCELS, address_count, finish, per_address, receive, send
 from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, identified_texts
 from turnout.llm.ngrams.lexicon import IDS, Lexicon, Tokens
 from turnout.llm.ngrams.trie import Trie, build_trie, map_arrays, write_arrays
@@ -27,12 +27,14 @@ from turnout.runtime import new_folder, store
 
 _CHUNK_BYTES = 8 << 20
 _PARCEL_BYTES = 3 << 20
+_TOKENS_PER_COLLECTOR = 4_000_000
 _LONGEST_COMMON_WORD = 64
 _CONTEXTS_PER_SHARD = 4
 _PSEUDO_COUNT = 0.5
 # Logarithms are added as integers in these units, so that sums do not depend on the order of tasks.
 _UNITS = 2**36
 _COUNTS = "word string, count long"
+_SPLIT_TEXTS = "doc_id long, tokens long, known long, weight long, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -62,14 +64,17 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iter
     """Count per chunk and deal by the whole trigram, so that a very common context is merged by all tasks."""
     for chunk in chunks(batches, _CHUNK_BYTES):
         trigrams, counts = np.unique(lexicon.trigrams(Tokens.of(chunk["text"])), return_counts=True)
-        yield send(scramble(trigrams.view(np.uint64)).view(np.int64) % lexicon.shards, [trigrams, counts])
+        yield send(spread(trigrams, lexicon.shards), [trigrams, counts])
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(is_run_start(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(values[order], firsts)
 
 
 def _merged(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    trigrams, counts = receive(parcels["parcel"].drop_null(), 2)
-    order = np.argsort(trigrams)
-    firsts = np.flatnonzero(is_run_start(trigrams[order]))
-    return trigrams[order[firsts]], np.add.reduceat(counts[order], firsts)
+    return _sums(*receive(parcels["parcel"].drop_null(), 2))
 
 
 def _build_shards(texts: DataFrame, lexicon: Lexicon, folder: str, discount: float) -> None:
@@ -85,7 +90,7 @@ def _build_shards(texts: DataFrame, lexicon: Lexicon, folder: str, discount: flo
     counted = texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), PARCELS)
     every_shard = texts.sparkSession.range(lexicon.shards).selectExpr("int(id) AS address", "binary(NULL) AS parcel")
     by_context = per_address(counted, lexicon.shards, forward, PARCELS).union(every_shard)
-    per_address(by_context, lexicon.shards, build, "shard long").write.format("noop").mode("overwrite").save()
+    finish(per_address(by_context, lexicon.shards, build, "shard long"))
 
 
 def _split_unigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
@@ -115,7 +120,8 @@ def _ask(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.Rec
         yield send(lexicon.shards_of(trigrams[order]), [trigrams[order], askers[order]])
 
 
-def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], folder: str, collectors: int) -> Iterator[pa.RecordBatch]:
+    """Look up trigrams shard by shard, and send each document's lift to the address that collects it."""
     [unigrams] = map_arrays(f"{folder}/unigrams.arrow")
     for batch in batches:
         for first, beyond in pairwise(run_bounds(batch["address"].to_numpy()).tolist()):
@@ -125,8 +131,12 @@ def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
                 asked, askers = receive(parcels[part], 2)
                 trigrams, trigram = np.unique(asked, return_inverse=True)
                 lifts = np.rint(_UNITS * trie.lifts(trigrams, unigrams)).astype(np.int64)[trigram]
-                totals = pa.table({"doc_id": askers, "lift": lifts}).group_by("doc_id", use_threads=False)
-                yield from totals.aggregate([("lift", "sum")]).rename_columns(["doc_id", "lift"]).to_batches()
+                doc_ids, totals = _sums(askers, lifts)
+                yield send(spread(doc_ids, collectors), [doc_ids, totals])
+
+
+def _collect_lifts(parcels: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch(list(_merged(parcels)), names=["doc_id", "lift"])
 
 
 @dataclass(frozen=True)
@@ -151,20 +161,20 @@ class NgramModel:
         """All counts, with a half added for every known token and one for the unknown."""
         return self.tokens + _PSEUDO_COUNT * (self.distinct_tokens + 1)
 
-    def _unigram_terms(self, texts: DataFrame) -> DataFrame:
+    def _unigram_terms(self, split: DataFrame) -> DataFrame:
         """Give parts of each text's tokens, known tokens and ``weight``: what they score above unknown ones."""
-        schema = "doc_id long, tokens long, known long, weight long, rare array<string>"
-        split = store(texts.mapInArrow(partial(_split_unigrams, lexicon=self.lexicon), schema))
-        vocabulary = texts.sparkSession.read.schema(_COUNTS).parquet(f"{self.folder}/vocabulary")
+        vocabulary = split.sparkSession.read.schema(_COUNTS).parquet(f"{self.folder}/vocabulary")
         rare = look_up(split.selectExpr("doc_id", "explode(rare) AS word"), vocabulary, "word", spread_by="doc_id")
         weight = f"bigint(rint({_UNITS} * log10(count / {_PSEUDO_COUNT}D + 1))) AS weight"
         return split.drop("rare").union(rare.selectExpr("doc_id", "0L AS tokens", "1L AS known", weight))
 
-    def _context_terms(self, texts: DataFrame) -> DataFrame:
-        """Give parts of each text's ``lift``. Any task can open a shard, so a popular one is served by many."""
+    def _context_terms(self, texts: DataFrame, tokens: int) -> DataFrame:
+        """Give each text's ``lift``. Any task can open a shard, so a popular one is served by many."""
         questions = texts.mapInArrow(partial(_ask, lexicon=self.lexicon), PARCELS)
         by_shard = questions.hint("rebalance", "address").sortWithinPartitions("address")
-        return by_shard.mapInArrow(partial(_answer, folder=self.folder), "doc_id long, lift long")
+        collectors = address_count(texts.sparkSession, tokens, _TOKENS_PER_COLLECTOR)
+        answers = by_shard.mapInArrow(partial(_answer, folder=self.folder, collectors=collectors), PARCELS)
+        return per_address(answers, collectors, _collect_lifts, "doc_id long, lift long")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Give per ``doc_id`` its ``n_tokens``, ``n_known``, unigram ``base_score`` and trigram ``score``.
@@ -174,7 +184,9 @@ class NgramModel:
         Rows without an id are left out, and an empty table gives no rows.
         """
         texts = identified_texts(docs)
-        terms = self._unigram_terms(texts).unionByName(self._context_terms(texts), allowMissingColumns=True)
+        split = store(texts.mapInArrow(partial(_split_unigrams, lexicon=self.lexicon), _SPLIT_TEXTS))
+        tokens = split.selectExpr("coalesce(sum(tokens), 0)").first()[0]
+        terms = self._unigram_terms(split).unionByName(self._context_terms(texts, tokens), allowMissingColumns=True)
         base = f"sum(weight) / {_UNITS}D + sum(tokens) * {math.log10(_PSEUDO_COUNT / self.mass)!r}D"
         return aggregate(
             terms.groupBy("doc_id"),
