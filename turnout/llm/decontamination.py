@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.expressions import aggregate, constant_table, let, literal, with_columns
 from turnout.llm.common.joins import look_up
-from turnout.runtime import broadcast_if_small, materialize
+from turnout.runtime import broadcast_if_small, materialize, shuffle_partitions
 
 _MATCHES = "doc_id long, text_hash long, item_id long, start_word int, end_word int, similarity double, distance int"
 _SEPARATOR = literal(r"[^A-Z\p{L}\p{M}\p{N}]+")
@@ -109,8 +109,9 @@ def within_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFram
 def _tiles(docs: DataFrame, codes: DataFrame, width: int, spans: list[int], similarity: float) -> DataFrame:
     """Gather each text's known shingles in overlapping tiles, so that every window lies whole in one tile."""
     words = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", f"{_WORDS} AS words")
-    placed = with_columns(words, position=f"explode(IF(size(words) >= {width}, sequence(0, size(words) - {width}), NULL))")
-    known = placed.selectExpr("doc_id", "text_hash", "position", f"{_shingle_at(width)} AS shingle").join(codes, "shingle")
+    positions = f"explode(IF(size(words) >= {width}, sequence(0, size(words) - {width}), NULL))"
+    shingles = with_columns(with_columns(words, position=positions), shingle=_shingle_at(width)).drop("words")
+    known = shingles.join(codes, "shingle")
     tile = f"position DIV {max(_LEAST_TILE, *spans)}"
     tiled = with_columns(known, tile=f"explode(sequence(greatest({tile} - 1, 0), {tile}))")
     gathered = aggregate(
@@ -163,7 +164,8 @@ def _matches_at_width(docs: DataFrame, items: DataFrame, width: int, spans: list
     )
     weight = f"greatest({_FULL_WEIGHT + 1} - length(bin(count(DISTINCT item_key))), 1)"
     codes = broadcast_if_small(aggregate(shingles.groupBy("shingle"), code=f"shingle | {weight}"), _BROADCAST_SHINGLES)
-    coded = aggregate(shingles.join(codes, "shingle").groupBy("item_key", "item_id", "span"), codes="collect_list(code)")
+    by_item = shingles.join(codes, "shingle").groupBy("item_key", "item_id", "span")
+    coded = aggregate(by_item, codes="collect_list(code)")
     voted = with_columns(coded, state=f"aggregate(codes, {_NO_VOTES}, (state, code) -> {_with_votes('state', 'code')})")
     printed = with_columns(voted, fingerprint=_fingerprint(_NO_VOTES, "state"), bag=_numbered("codes"))
     printed = materialize(printed.drop("codes", "state"))
@@ -172,21 +174,22 @@ def _matches_at_width(docs: DataFrame, items: DataFrame, width: int, spans: list
     # A passage that many documents share is searched once.
     contents = materialize(tiles.select("content", "places", "codes").distinct())
     index = broadcast_if_small(multi_index(printed, overlap.radius))
-    candidates = within_radius(_windows(contents, spans, overlap.similarity), index, overlap.radius)
+    # Tiles are small but give many windows, so Spark would leave them to too few tasks.
+    spread = contents.repartition(shuffle_partitions(docs.sparkSession), "content")
+    candidates = within_radius(_windows(spread, spans, overlap.similarity), index, overlap.radius)
     found = look_up(tiles, _verified(candidates, contents, printed, overlap.similarity), "content", spread_by="doc_id")
-    best = f"max(struct(similarity, earliness - origin AS earliness, origin + last_place + {width} AS beyond, distance))"
+    placed = with_columns(found, earliness="earliness - origin", beyond=f"origin + last_place + {width}")
     keys = ("doc_id", "text_hash", "item_id")
-    return aggregate(found.groupBy(*keys), best=best).selectExpr(
+    return aggregate(placed.groupBy(*keys), best="max(struct(similarity, earliness, beyond, distance))").selectExpr(
         *keys, "-best.earliness AS start_word", "best.beyond AS end_word", "best.similarity", "best.distance"
     )
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    worded = benchmark.selectExpr("bigint(item_id) AS item_id", f"{_WORDS} AS words").where("size(words) > 0").distinct()
+    worded = benchmark.selectExpr("bigint(item_id) AS item_id", f"{_WORDS} AS words").where("size(words) > 0")
     width = f"least(size(words), {overlap.shingle_words})"
-    items = materialize(
-        with_columns(worded, item_key="xxhash64(item_id, words)", width=width, span=f"size(words) - {width} + 1")
-    )
+    keyed = with_columns(worded.distinct(), item_key="xxhash64(item_id, words)", width=width)
+    items = materialize(with_columns(keyed, span="size(words) - width + 1"))
     sizes = aggregate(items.groupBy("width"), spans="sort_array(collect_set(span))").take(overlap.shingle_words)
     parts = [_matches_at_width(docs, items.where(f"width = {width}"), width, spans, overlap) for width, spans in sizes]
     return reduce(DataFrame.union, parts) if parts else constant_table(docs.sparkSession, [], _MATCHES)
