@@ -62,7 +62,7 @@ def test_no_rows_are_shuffled_by_a_key_with_few_values(spark, plan_of, query):
 @pytest.mark.parametrize(
     ("query", "first_filter"),
     [
-        (change_log.extract_cohort, "planned_date,2020-01-01"),
+        (change_log.extract_cohort, "planned_date,2019-01-01"),
         (call_lists.due_for_call, "slot_date,2022-06-18"),
         (call_lists.suppress_patients, "planned_date,2022-06-18"),
         (datasets.create_holdout_set, "planned_date,2022-01-01"),

@@ -181,12 +181,15 @@ class Encoding:
 
     def mark_rare(self, rows: DataFrame) -> DataFrame:
         """Look up which values were rare in training; the elements' SQL applies to the result."""
-        for name, _, size in (element for element in self.elements if element.rare_bytes):
-            known = self.rare_levels.where(f"input_name = {literal(name)}").selectExpr(f"category AS _rare_{name}")
-            if size <= _BROADCAST_BYTES:
-                rows = rows.join(F.broadcast(known), F.expr(f"string({name}) = _rare_{name}"), "left")
+        is_small = sum(element.rare_bytes for element in self.elements) <= _BROADCAST_BYTES
+        for name in (element.input_name for element in self.elements if element.rare_bytes):
+            # With the input's name in the key, all inputs share one broadcast.
+            value = f"concat('{name}=', string({name}))"
+            known = self.rare_levels.selectExpr(f"concat(input_name, '=', category) AS _rare_{name}")
+            if is_small:
+                rows = rows.join(F.broadcast(known), F.expr(f"{value} = _rare_{name}"), "left")
             else:
-                keyed = with_columns(rows, _value=f"string({name})")
+                keyed = with_columns(rows, _value=value)
                 [values] = profile_keys(keyed, ["_value"])
                 rows = values.join(keyed, with_columns(known, _value=f"_rare_{name}"), "left", "*").drop("_value")
         return rows

@@ -41,7 +41,7 @@ BASELINE_SCHEMA = """
     run_date date, patient_id string, slot_ts timestamp_ntz, appointment_id bigint, slot_date date, clinic string,
     score double"""
 ALL_CLINICS_COLUMNS = (*SLOT_KEY, "appointment_id", "slot_date", "clinic", "agenda", "label")
-_LOGGED_IDS = 20
+_LOGGED_IDS = 1_000
 
 
 @dataclass(frozen=True)
