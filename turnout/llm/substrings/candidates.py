@@ -12,10 +12,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from turnout.llm.common.arrays import is_run_start
+from turnout.llm.common.arrays import is_run_start, spread
 from turnout.llm.common.parcels import PARCELS, address_count, per_address, receive, send
 from turnout.llm.common.texts import chunks
 from turnout.llm.substrings.windows import Repeats, text_windows
@@ -45,10 +44,10 @@ def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _post_windows(batches: Iterator[pa.RecordBatch], repeats: Repeats, tasks: int) -> Iterator[pa.RecordBatch]:
-    for number, chunk in enumerate(chunks(batches, _CHUNK_BYTES), TaskContext.get().partitionId()):
-        home = number % tasks
-        windows = text_windows(chunk["doc_id"].to_numpy(), chunk["text"], repeats)
-        windows = np.vstack([windows, np.full(windows.shape[1], home)])
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        doc_ids = chunk["doc_id"].to_numpy()
+        windows = text_windows(doc_ids, chunk["text"], repeats)
+        windows = np.vstack([windows, spread(doc_ids[:1], tasks).repeat(windows.shape[1])])
         shared = _shared(windows)
         leaders = np.delete(windows, shared[~is_run_start(windows[_HASH, shared])], axis=1)
         yield _tagged(send(leaders[_HASH] % tasks, leaders), at_home=False)
