@@ -90,6 +90,13 @@ def test_patchworks_and_a_passage_in_most_documents_whatever_the_partitions(spar
     assert_same_rows(one, many)
 
 
+def test_very_long_copy_with_edits_throughout(spark):
+    draw, phrase = random.Random(4), prose(0, 6)
+    original = [word for seed in range(1, 1000) for word in prose(seed, 94) + phrase]
+    texts = {0: original, 1: [word for word in original if draw.random() > 0.025]}
+    assert_sound_and_complete(records(find_repeated_passages(documents(spark, texts.values()))), texts)
+
+
 def test_only_long_repeats_across_documents_are_removed(spark):
     passage = prose(1, 50)
     texts = [passage, ["Keep\n", *map(str.upper, passage), " this."], [*passage[1:], "short"], prose(2, 60) * 3, None]

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from turnout.llm.common.arrays import distinct, run_bounds, window_sums
+from turnout.llm.common.arrays import distinct, ranges, run_bounds, window_sums
 from turnout.llm.substrings.windows import Repeats
 
 
@@ -25,6 +25,20 @@ def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
+def _extent(marks: np.ndarray) -> tuple[int, int]:
+    return int(marks.argmax()), len(marks) - int(marks[::-1].argmax())
+
+
+def _crowded_extent(passage: np.ndarray, ordered: np.ndarray, places: np.ndarray, width: int) -> tuple[int, int]:
+    """Bound the part of a sorted source in which a passage's shingles stand close together, ignoring stray ones."""
+    wanted = distinct(passage)
+    first = np.searchsorted(ordered, wanted)
+    found = np.sort(places[ranges(first, np.searchsorted(ordered, wanted, "right") - first)])
+    later = found[width // 2 :]
+    crowded = np.flatnonzero(later - found[: len(later)] < width)
+    return (int(found[crowded[0]]), int(later[crowded[-1]]) + 1) if crowded.size else (0, 0)
+
+
 def closest_window(passage: np.ndarray, source: np.ndarray) -> tuple[int, int, float]:
     """Find the most similar stretch of the source that is as long as the passage, or else the whole source."""
     length, place, order = min(len(passage), len(source)), np.arange(len(source)), np.argsort(source, kind="stable")
@@ -48,21 +62,23 @@ def closest_window(passage: np.ndarray, source: np.ndarray) -> tuple[int, int, f
 def matching_passages(own: np.ndarray, source: np.ndarray, hits: np.ndarray, repeats: Repeats) -> Iterator[Match]:
     """Verify the stretches in which most shingles are ``hits``, halving those that fail as a whole.
 
-    A passage starts and ends on a shared shingle.
+    Both sides are first trimmed to start and end on a shared shingle.
     """
     width = repeats.width
-    dense = window_sums(hits, width) >= repeats.similarity * width
+    # Two sets of equal size reach the similarity only if they have this share in common.
+    dense = window_sums(hits, width) >= width * 2 * repeats.similarity / (1 + repeats.similarity) - 1e-9
     bounds = run_bounds(dense).tolist()
     pending = [(first, beyond) for first, beyond in zip(bounds, bounds[1:]) if dense[first]]
+    ordered, places = np.sort(source), np.argsort(source)
     while pending:
         first, beyond = pending.pop()
-        shared = first + np.flatnonzero(hits[first : beyond + width - 1])
-        start, stop = int(shared[0]), int(shared[-1]) + 1
-        if stop - start < width:
+        start, stop = (first + place for place in _extent(hits[first : beyond + width - 1]))
+        low, high = _crowded_extent(own[start:stop], ordered, places, width)
+        if min(stop - start, high - low) < width:
             continue
-        match = Match(start, stop, *closest_window(own[start:stop], source))
-        if match.similarity >= repeats.similarity:
-            yield match
+        source_start, source_stop, similarity = closest_window(own[start:stop], source[low:high])
+        if similarity >= repeats.similarity:
+            yield Match(start, stop, low + source_start, low + source_stop, similarity)
         elif beyond - first > 1:
             pending += [((first + beyond) // 2, beyond), (first, (first + beyond) // 2)]
 
@@ -96,8 +112,11 @@ class Verifier:
 
     def patchworks(self) -> Iterator[tuple[int, int, bool]]:
         """Give start, digest and whether it is covered, for each familiar passage that no single excerpt holds."""
-        starts = np.flatnonzero(self.familiar & ~self.traced)
-        if starts.size:
-            digests = window_sums(self.shingles.view(np.int64), self.repeats.width)[starts]
+        untraced = self.familiar & ~self.traced
+        if untraced.any():
+            digests = window_sums(self.shingles.view(np.int64), self.repeats.width)
+            # A passage that this document repeats is whatever it was at its first occurrence.
+            _, first, same = np.unique(digests, return_index=True, return_inverse=True)
+            starts = np.flatnonzero(untraced & untraced[first[same]])
             covered = window_sums(self.covered, self.repeats.width)[starts] == self.repeats.width
-            yield from zip(starts.tolist(), digests.tolist(), covered.tolist())
+            yield from zip(starts.tolist(), digests[starts].tolist(), covered.tolist())
