@@ -3,16 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from turnout.functions.expressions import constant_table, with_columns
 from turnout.llm.common.texts import identified_texts
-from turnout.operators.skew import profile_keys
-from turnout.runtime import broadcast_if_small
+from turnout.runtime import broadcast_if_small, shuffle_partitions
+
+_SAMPLED_PER_TASK = 100
+_LEAST_TASK_ROWS = 200
+
+
+def _salts(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Give the hash of each key with more than one task's share of the rows, and the tasks that it needs.
+
+    By that definition there are fewer such keys than tasks.
+    """
+    share = max(rows.count() / shuffle_partitions(rows.sparkSession), _LEAST_TASK_ROWS)
+    sample = rows.selectExpr(f"xxhash64({key}) AS key_hash").sample(_SAMPLED_PER_TASK / share, seed=0)
+    heavy = sample.groupBy("key_hash").count().where(f"count > {_SAMPLED_PER_TASK}")
+    found = heavy.take(shuffle_partitions(rows.sparkSession))
+    return [(key_hash, sampled // _SAMPLED_PER_TASK + 1) for key_hash, sampled in found]
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join stored rows to a table with few rows per key, salting the keys that a sample shows to be heavy."""
-    [profile] = profile_keys(rows.select(key), [key])
-    return profile.join(rows, table, how, spread_by)
+    """Join stored rows to a table with few rows per key, salting each heavy key in proportion to its rows."""
+    heavy = _salts(rows, key)
+    if not heavy:
+        return rows.join(table, key, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        salts = F.broadcast(constant_table(rows.sparkSession, heavy, "key_hash long, salts int"))
+        marked = side.join(salts, F.expr(f"xxhash64({key}) = key_hash"), "left").fillna({"salts": 1})
+        return with_columns(marked, salt=salt).drop("key_hash", "salts")
+
+    spread = salted(rows, f"int(pmod(xxhash64({spread_by}), salts))")
+    return spread.join(salted(table, "explode(sequence(0, salts - 1))"), [key, "salt"], how).drop("salt")
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
