@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from turnout.functions.expressions import let
+from turnout.functions.draws import uniform
+from turnout.functions.expressions import let, with_columns
 from turnout.llm.common.arrays import owners
 from turnout.llm.common.texts import SAFE_TEXT
 from turnout.llm.licenses.features import Ngrams, Presence
@@ -27,11 +28,13 @@ _STRANGER = "xxxx"
 
 
 def _sample_prose(docs: DataFrame, rows: int) -> list[str]:
-    """Draw one line each from the distinct texts with the lowest hashes."""
+    """Draw one line each from at most ``rows`` distinct texts, chosen by their hash."""
     line = let("lines", "split(text, '\\n')", f"left(lines[int(pmod(lot, size(lines)))], {_LINE_CHARS})")
-    lots = docs.selectExpr(f"{SAFE_TEXT} AS text").selectExpr("xxhash64(text) AS lot", "text")
-    drawn = lots.selectExpr("lot", f"{line} AS line").orderBy("lot").take(rows)
-    return list(dict.fromkeys(row.line for row in drawn))
+    texts = docs.selectExpr(f"{SAFE_TEXT} AS text")
+    # Thinning out first keeps every task from sending that many lines of its own.
+    thinned = texts.where(f"{uniform(0, 'prose', 'text')} * {docs.count()} < {rows}")
+    drawn = with_columns(thinned, lot="xxhash64(text)").selectExpr("lot", f"{line} AS line").distinct()
+    return list(dict.fromkeys(row.line for row in drawn.orderBy("lot").take(rows)))
 
 
 def _wordings(family: Family) -> list[str]:
