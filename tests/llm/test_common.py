@@ -1,6 +1,7 @@
 """The building blocks that several operators share."""
 
 import random
+import re
 import subprocess
 import sys
 
@@ -12,10 +13,11 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from tests.llm.corpora import plain_words
-from tests.support import frame, records
+from tests.support import frame, plan_text, records, watch_stored_tables
+from turnout.llm import queries
 from turnout.llm.common.components import LINKS, smallest_reachable
 from turnout.llm.common.parcels import receive, send
-from turnout.llm.common.texts import split_words
+from turnout.llm.common.texts import safe_texts, split_words
 from turnout.llm.language import LanguageIdentifier
 from turnout.llm.licenses import LicenseScanner
 from turnout.llm.ngrams.lexicon import Lexicon
@@ -51,3 +53,16 @@ def test_components_of_a_long_chain_and_a_hub(spark, split_heavy_keys):
 def test_models_reach_executors_that_lack_the_package(shipped):
     unpickle = "import pickle, sys; sys.modules['turnout'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(shipped), check=True)
+
+
+@pytest.mark.parametrize("query", [queries.shard_manifest, queries.personal_data, queries.benchmark_leaks])
+def test_sql_operators_run_no_python_on_executors(spark, small_dir, monkeypatch, query):
+    stored = watch_stored_tables(spark, monkeypatch)
+    result = query(spark, small_dir)
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(map(plan_text, [*stored, result])))
+
+
+def test_tasks_get_a_few_megabytes_at_a_time(spark):
+    docs = spark.range(40, numPartitions=1).selectExpr("id AS doc_id", "repeat('x', 1000000) AS text")
+    sizes = safe_texts(docs).mapInArrow(lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n long")
+    assert max(row["n"] for row in records(sizes)) < 10

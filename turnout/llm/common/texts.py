@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from turnout.llm.common.arrays import bounds_of, run_bounds
 
@@ -19,11 +19,26 @@ HASH_SEED = 42
 SAFE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 # Every text counts as at least this long, which also bounds the rows in a chunk.
 _LEAST_TEXT_BYTES = 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make Spark hand over a few megabytes of text at a time, unless the session has set its own limit.
+
+    Each batch is copied several times outside the executor's heap, and by default it may be eight times as large.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "8m"))
+
+
+def safe_texts(docs: DataFrame) -> DataFrame:
+    """Select ``doc_id`` and a text that is never null, to be handed to tasks."""
+    limit_batches(docs.sparkSession)
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{SAFE_TEXT} AS text")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """Select ``doc_id`` and a text that is never null, for the rows that have an id."""
-    return docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", f"{SAFE_TEXT} AS text")
+    """Give the safe texts of the rows that have an id."""
+    return safe_texts(docs.where("doc_id IS NOT NULL"))
 
 
 def chunk_slices(texts: pa.Array, chunk_bytes: int) -> list[slice]:

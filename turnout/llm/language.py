@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from turnout.functions.draws import uniform
 from turnout.functions.expressions import aggregate, with_columns
 from turnout.llm.common.arrays import distinct, is_run_start, owners
-from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, raw_bytes
+from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, limit_batches, raw_bytes
 from turnout.runtime import broadcast_if_small, materialize
 
 UNDETERMINED = "und"
@@ -131,7 +131,8 @@ class LanguageIdentifier:
         language = pc.if_else(has_letter, pa.array(self.languages).take(outputs.argmax(axis=1)), UNDETERMINED)
         return pa.StructArray.from_arrays([language, pc.if_else(has_letter, score, 0.0)], ["lang_pred", "score"])
 
-    def _verdict(self) -> Column:
+    def _verdict(self, docs: DataFrame) -> Column:
+        limit_batches(docs.sparkSession)
         return F.arrow_udf(lambda texts: self._judge(texts), "lang_pred string, score double")(F.expr(SAFE_TEXT))
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -141,11 +142,11 @@ class LanguageIdentifier:
         unfamiliar texts. A tie goes to the first language by name. A text that is null or has no letter is
         ``und`` with score 0. Null ids and repeated rows pass through, and an empty table gives no rows.
         """
-        return docs.select("doc_id", self._verdict().alias("verdict")).select("doc_id", "verdict.*")
+        return docs.select("doc_id", self._verdict(docs).alias("verdict")).select("doc_id", "verdict.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
         """Keep the rows, with all their columns, whose language is determined with at least ``min_score``."""
-        verdict = self._verdict()
+        verdict = self._verdict(docs)
         return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
 
 
@@ -186,12 +187,13 @@ def fit_language_identifier(labelled: DataFrame, training: Training = Training()
 
     def kernel_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
-            yield chunk.drop_columns("text").append_column("kernel", pa.array(list(landmarks.kernel(chunk["text"]))))
+            values = landmarks.kernel(chunk["text"]).astype(np.float32)
+            yield chunk.drop_columns("text").append_column("kernel", pa.array(list(values)))
 
     examples = sample.selectExpr("turn", "lang", "posexplode(array(text, passage)) AS (form, text)")
-    rows = examples.mapInArrow(kernel_rows, "turn double, lang string, form int, kernel array<double>").toArrow()
+    rows = examples.mapInArrow(kernel_rows, "turn double, lang string, form int, kernel array<float>").toArrow()
     rows = rows.sort_by([(name, "ascending") for name in ("turn", "lang", "form")])
-    kernel = np.vstack(rows["kernel"].to_numpy())
+    kernel = np.vstack(rows["kernel"].to_numpy(), dtype=np.float64)
     languages, label = np.unique(rows["lang"].to_numpy(), return_inverse=True)
     normal = kernel.T @ kernel + training.ridge * landmarks.kernel(passages)
     coefficients, *_ = np.linalg.lstsq(normal, kernel.T @ np.eye(len(languages))[label], rcond=1e-12)

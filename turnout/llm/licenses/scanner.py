@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from turnout.llm.common.texts import SAFE_TEXT, chunks
+from turnout.llm.common.texts import chunks, safe_texts
 from turnout.llm.licenses.features import Ngrams, Paragraphs
 from turnout.llm.licenses.templates import UNKNOWN
 
@@ -98,7 +98,7 @@ class LicenseScanner:
         ``unknown``, with the lowest probability of that class among the paragraphs. Null ids and repeated rows pass
         through, and an empty table gives no rows.
         """
-        texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{SAFE_TEXT} AS text")
+        texts = safe_texts(docs)
         best = "get(notices, int(array_position(notices.probability, array_max(notices.probability))) - 1)"
         return texts.mapInArrow(self._scan, from_arrow_schema(_SCANNED)).selectExpr(
             "doc_id",

@@ -20,12 +20,12 @@ from turnout.functions.expressions import aggregate
 from turnout.llm.common.arrays import is_run_start, owners, run_bounds, spread
 from turnout.llm.common.joins import look_up
 from turnout.llm.common.parcels import PARCELS, address_count, finish, per_address, receive, send
-from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, identified_texts
+from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, identified_texts, limit_batches
 from turnout.llm.ngrams.lexicon import IDS, Lexicon, Tokens
 from turnout.llm.ngrams.trie import Trie, build_trie, map_arrays, write_arrays
 from turnout.runtime import new_folder, store
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 9 << 20
 _PARCEL_BYTES = 3 << 20
 _TOKENS_PER_COLLECTOR = 4_000_000
 _LONGEST_COMMON_WORD = 64
@@ -55,7 +55,7 @@ class Smoothing:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 2 * _CHUNK_BYTES):
+    for chunk in chunks(batches, _CHUNK_BYTES):
         tokens = Tokens.of(chunk["text"])
         yield pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.codes)})
 
@@ -213,6 +213,7 @@ def fit_ngram_model(docs: DataFrame, folder: str | None = None, smoothing: Smoot
     folder. A null text counts as empty, and repeated rows count again. A model of no rows gives every text score 0.
     """
     spark, texts = docs.sparkSession, docs.selectExpr(f"{SAFE_TEXT} AS text")
+    limit_batches(spark)
     folder = folder or new_folder(spark, "ngrams")
     counted = aggregate(texts.mapInArrow(_count_words, _COUNTS).groupBy("word"), count="sum(count)")
     counted.write.parquet(f"{folder}/vocabulary", compression="zstd")

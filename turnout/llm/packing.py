@@ -22,12 +22,12 @@ from pyspark.sql.types import StructType
 from turnout.functions.expressions import aggregate
 from turnout.llm.common.arrays import bounds_of, owners, ranges
 from turnout.llm.common.parcels import per_address
-from turnout.llm.common.texts import SAFE_TEXT, chunks, from_bytes
+from turnout.llm.common.texts import chunks, from_bytes, safe_texts
 from turnout.llm.tokenizing import Encoder
 from turnout.runtime import store
 
 ID_BYTES = 4
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 5 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACE = ("sequence_id", "offset")
 
@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                 }
             )
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{SAFE_TEXT} AS text").mapInArrow(step, _PIECES)
+    return safe_texts(docs).mapInArrow(step, _PIECES)
 
 
 def sum_of_squares(lengths: list[int], capacity: int) -> Iterator[tuple[int, int]]:
