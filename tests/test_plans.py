@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tests.support import configured, plan_text, watch_stored_tables
+from tests.support import assert_same_rows, configured, plan_text, records, sql_records, watch_stored_tables
 from turnout.operators import skew
-from turnout.queries import call_lists, change_log, datasets, features, lookups, reports, slots
+from turnout.plans import stages
+from turnout.queries import DEFAULTS, call_lists, change_log, datasets, features, lookups, reports, slots
+from turnout.queries.plain_sql import SQL_FOLDER, load_statements
 from turnout.sources import scopes
+from turnout.sources.readers import Sources
 
 
 @pytest.fixture
@@ -75,6 +78,14 @@ def test_every_scan_of_the_log_is_bounded(plan_of, query, first_filter):
     assert any(f"GreaterThanOrEqual({first_filter}" in filters for filters in pushed)
 
 
+def test_baseline_scores_come_from_a_small_part_of_the_log(spark, medium_dir, stored):
+    sources = Sources.in_folder(spark, medium_dir)
+    expected = sql_records(medium_dir, load_statements(SQL_FOLDER)["baseline_predictions"])
+    assert_same_rows(records(stages.rate_scored_calls(sources, DEFAULTS).select(*expected[0])), expected)
+    [cleaned] = (table for table in stored if "mutation_type" in table.columns)
+    assert cleaned.count() < sources.log.count() / 4
+
+
 def test_heavy_keys_are_split_on_few_columns_after_one_sample(spark, medium_dir, stored, monkeypatch):
     samples, profile_keys = [], skew.profile_keys
     monkeypatch.setattr(skew, "profile_keys", lambda *args, **more: samples.append(1) or profile_keys(*args, **more))

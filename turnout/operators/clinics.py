@@ -53,6 +53,13 @@ def _of_cohort_patients(plans: DataFrame, patients: Groups) -> DataFrame:
     return patients.fold(plans, in_cohort=max_of("qualifies")).where("in_cohort")
 
 
+def appointments_of(members: DataFrame, log: DataFrame) -> DataFrame:
+    """Give the ``appointment_id`` of each row of the log whose ``patient_id`` is among those of ``members``."""
+    [patients] = profile_keys(log, ["patient_id"])
+    own = patients.join(log, members.select("patient_id").distinct(), "left_semi", spread_by="appointment_id")
+    return own.select("appointment_id")
+
+
 def possible_cohort_appointments(log: DataFrame, period: DateRange, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Find in the raw log all of :func:`cohort_appointments` and some more, by tests that a scan can apply."""
     in_person = log.where(IN_PERSON)
@@ -60,9 +67,7 @@ def possible_cohort_appointments(log: DataFrame, period: DateRange, history_days
     if (period.last - period.first).days >= history_days:
         # Nearly every patient with such history is in the cohort of so long a period.
         return plans.select("appointment_id")
-    members = in_person.where(period.covers_text("planned_date")).select("patient_id").distinct()
-    [patients] = profile_keys(plans, ["patient_id"])
-    return patients.join(plans, members, "left_semi", spread_by="appointment_id").select("appointment_id")
+    return appointments_of(in_person.where(period.covers_text("planned_date")), plans)
 
 
 def cohort_appointments(

@@ -209,7 +209,6 @@ def predict_baseline(sources: Sources, outputs: Outputs, settings: Settings) ->
     """Append the run date's callable slots with the patient's past absence rate, which needs no model."""
 
     def scored(window: DateRange) -> DataFrame:
-        due = stages.callable_slots(stages.rate_scored_slots(sources, settings), sources, settings)
-        return due.selectExpr(*column_types(BASELINE_SCHEMA))
+        return stages.rate_scored_calls(sources, settings).selectExpr(*column_types(BASELINE_SCHEMA))
 
     return _once_per_day(outputs.baseline_predictions, settings, scored)

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from turnout.functions.call_calendar import call_window
 from turnout.functions.expressions import with_columns
 from turnout.operators import context, history, suppression
-from turnout.operators.clinics import assign_clinic, cohort_appointments, complete_reasons, possible_cohort_appointments
+from turnout.operators.clinics import (
+    appointments_of,
+    assign_clinic,
+    cohort_appointments,
+    complete_reasons,
+    possible_cohort_appointments,
+)
 from turnout.operators.population import JUDGED_COLUMNS, due_for_call, eligible_slots
 from turnout.operators.selection import patient_day_risk
 from turnout.operators.skew import LogProfile, Step
@@ -20,6 +26,7 @@ from turnout.sources.readers import Extract, Sources
 from turnout.sources.schemas import MUTATIONS
 
 DATASET_COLUMNS = (*SLOT_KEY, "appointment_id", "slot_date", "clinic", "label")
+_RATED_COLUMNS = ("appointment_id", "slot_date", "agenda", *JUDGED_COLUMNS)
 
 
 def attributed_log(sources: Sources) -> DataFrame:
@@ -65,10 +72,14 @@ def flagged_slots(sources: Sources, settings: Settings, columns: Collection[str]
     return _flagged(all_slots(sources, settings), sources.profile, columns, *steps)
 
 
+def _counted(slots: DataFrame, profile: LogProfile, settings: Settings, columns: Collection[str]) -> DataFrame:
+    flagged = _flagged(slots, profile, {*history.COUNTED_COLUMNS, *columns})
+    return profile.patients.apply(flagged, partial(history.rolling_counts, history_days=settings.history_days))
+
+
 def counted_slots(sources: Sources, settings: Settings, *columns: str) -> DataFrame:
     """Give all slots with their patient's rolling counts and some further columns."""
-    flagged = flagged_slots(sources, settings, {*history.COUNTED_COLUMNS, *columns})
-    return sources.profile.patients.apply(flagged, partial(history.rolling_counts, history_days=settings.history_days))
+    return _counted(all_slots(sources, settings), sources.profile, settings, columns)
 
 
 def covered(slots: DataFrame, sources: Sources) -> DataFrame:
@@ -76,21 +87,37 @@ def covered(slots: DataFrame, sources: Sources) -> DataFrame:
     return eligible_slots(assign_clinic(slots, sources.clinics), sources.clinics)
 
 
-def due_slots(sources: Sources, settings: Settings) -> DataFrame:
-    """Give the covered slots that are due on the run date, from the appointments ever planned on those days."""
+def _plans_for_due_days(sources: Sources, settings: Settings) -> DataFrame:
     window = call_window(settings.run_date, settings.call_period_days)
     in_window = f"{window.covers('slot_date')} OR {window.covers_text('planned_date')}" if window else "false"
-    mutations, profile = sources.extract(sources.scan(MUTATIONS).where(in_window))
+    return sources.scan(MUTATIONS).where(in_window)
+
+
+def due_slots(sources: Sources, settings: Settings) -> DataFrame:
+    """Give the covered slots that are due on the run date, from the appointments ever planned on those days."""
+    mutations, profile = sources.extract(_plans_for_due_days(sources, settings))
     slots = build_slots(mutations, profile.appointments, settings.run_date)
     return due_for_call(covered(slots, sources), settings.run_date, settings.call_period_days)
 
 
 def rate_scored_slots(sources: Sources, settings: Settings, *columns: str) -> DataFrame:
     """Give the covered slots with the patient's past absence rate as ``score``: a baseline without a model."""
-    counted = counted_slots(sources, settings, "appointment_id", "slot_date", "agenda", *JUDGED_COLUMNS, *columns)
+    counted = counted_slots(sources, settings, *_RATED_COLUMNS, *columns)
     return with_columns(covered(counted, sources), score="absence_rate")
 
 
+def rate_scored_calls(sources: Sources, settings: Settings) -> DataFrame:
+    """Give those of :func:`rate_scored_slots` that may be called about on the run date.
+
+    Only the appointments of patients with a plan for the due days are cleaned and counted.
+    """
+    wanted = appointments_of(_plans_for_due_days(sources, settings), sources.scan(MUTATIONS))
+    mutations, profile = sources.extract(wanted)
+    slots = build_slots(mutations, profile.appointments, settings.run_date)
+    eligible = covered(_counted(slots, profile, settings, _RATED_COLUMNS), sources)
+    return with_columns(callable_slots(eligible, sources, settings), score="absence_rate")
+
+
 def rate_scored_days(sources: Sources, settings: Settings) -> DataFrame:
     """Give each patient's riskiest covered slot per day, by past absence rate."""
     return patient_day_risk(rate_scored_slots(sources, settings))
