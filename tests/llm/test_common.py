@@ -17,7 +17,7 @@ from tests.support import frame, plan_text, records, watch_stored_tables
 from turnout.llm import queries
 from turnout.llm.common.components import LINKS, smallest_reachable
 from turnout.llm.common.parcels import receive, send
-from turnout.llm.common.texts import safe_texts, split_words
+from turnout.llm.common.texts import hash_words, safe_texts, split_words
 from turnout.llm.language import LanguageIdentifier
 from turnout.llm.licenses import LicenseScanner
 from turnout.llm.ngrams.lexicon import Lexicon
@@ -33,6 +33,15 @@ def test_words_end_only_at_ascii_white_space(texts):
     assert [words[a:b].to_pylist() for a, b in zip(bounds, bounds[1:])] == list(map(plain_words, texts))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("a\0é", max_size=20)))
+def test_word_hashes_tell_words_apart_and_ignore_their_neighbours(words):
+    words += ["a" * length + end for length in range(19) for end in ("", "b", "\0")]
+    hashes = hash_words(pa.array(["sliced off", *words])[1:]).tolist()
+    assert hashes == [hash_words(pa.array([word]))[0] for word in words]
+    assert len(set(hashes)) == len(set(words))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from([0, 3, 70_000]), LONGS, LONGS)))
 def test_parcels_deliver_every_record_in_order(rows):

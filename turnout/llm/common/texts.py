@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.llm.common.arrays import bounds_of, run_bounds
+from turnout.llm.common.arrays import bounds_of, run_bounds, scramble
 
 # The seed of Spark's own xxhash64, so that SQL and tasks agree.
 HASH_SEED = 42
@@ -20,6 +20,11 @@ SAFE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 # Every text counts as at least this long, which also bounds the rows in a chunk.
 _LEAST_TEXT_BYTES = 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHORT_WORD_BYTES = 16
+# So many hashes fit in a processor's cache.
+_WORDS_AT_ONCE = 16_384
+# For each length of a short word, masks for its bytes in the first and in the second of two 64-bit numbers.
+_TAIL_MASKS, _HEAD_MASKS = np.array([divmod(256**n - 1, 2**64) for n in range(_SHORT_WORD_BYTES + 1)], np.uint64).T
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -86,6 +91,16 @@ def hash_bytes(values: Iterable[bytes]) -> np.ndarray:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """Give the unsigned XXH64 of each word, hashing each distinct word once."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    return hash_bytes(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices.to_numpy()]
+    """Give each word an unsigned 64-bit hash. Short words are read as two numbers, which saves a call for each."""
+    data, bounds = raw_bytes(words)
+    padded = np.append(data, np.zeros(_SHORT_WORD_BYTES, np.uint8))
+    number_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    starts, lengths, hashes = bounds[:-1], np.diff(bounds), np.empty(len(words), np.uint64)
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        part = slice(first, first + _WORDS_AT_ONCE)
+        length = lengths[part].clip(max=_SHORT_WORD_BYTES)
+        head, tail = number_at[starts[part]] & _HEAD_MASKS[length], number_at[starts[part] + 8] & _TAIL_MASKS[length]
+        hashes[part] = scramble(scramble(head) + tail) + length.view(np.uint64)
+    long = np.flatnonzero(lengths > _SHORT_WORD_BYTES)
+    hashes[long] = hash_bytes(words.take(long).cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return hashes

@@ -6,33 +6,30 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from turnout.llm.common.arrays import spread
-from turnout.llm.common.texts import hash_words, split_words
+from turnout.llm.common.texts import from_bytes, hash_words, raw_bytes, split_words
 from turnout.llm.ngrams.trie import ID_BITS, START
 
 IDS = 2**ID_BITS
-# No word is empty, so this can stand for the end of a text.
-END = ""
 
 
 class Tokens(NamedTuple):
-    """The distinct tokens of some texts, the index of each token among those, and the bounds of each text."""
+    """The tokens of some texts, and the bounds of each text among them."""
 
     words: pa.Array
-    codes: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        """Lower-case ASCII, split at ASCII white space, and end each text with the end token."""
+        """Lower-case ASCII and split at ASCII white space. No word is empty, so an empty token ends each text."""
         words, bounds = split_words(pc.ascii_lower(texts))
-        coded = words.dictionary_encode()
-        codes = np.insert(coded.indices.to_numpy(), bounds[1:], len(coded.dictionary))
-        with_end = pa.concat_arrays([coded.dictionary, pa.array([END], words.type)])
-        return cls(with_end, codes, bounds + np.arange(len(bounds)))
+        data, offsets = raw_bytes(words)
+        with_ends = np.insert(offsets, bounds[1:], offsets[bounds[1:]])
+        return cls(from_bytes(data, with_ends, pa.binary()).view(pa.string()), bounds + np.arange(len(bounds)))
 
 
 @dataclass(frozen=True)
@@ -48,21 +45,33 @@ class Lexicon:
     shards: int
     context_tokens: int
 
-    @property
-    def rare_id_sql(self) -> str:
-        """The id of a ``word`` that is not common, as SQL."""
-        return f"{len(self.common) + 1} + pmod(xxhash64(word), {IDS - len(self.common) - 1})"
+    def _ranks_by_hash(self, hashes: np.ndarray) -> np.ndarray:
+        known = pd.Index(hash_words(self.common))
+        firsts = np.flatnonzero(~known.duplicated())
+        return np.append(firsts + 1, 0)[known[firsts].get_indexer(hashes)]
 
     def ranks(self, words: pa.Array) -> np.ndarray:
-        """Give each word its place among the common ones, from 1, or 0."""
-        return pc.index_in(words, self.common).fill_null(-1).to_numpy().astype(np.int64) + 1
+        """Give each word its place among the common ones, from 1, or 0. Equal hashes are confirmed by spelling."""
+        ranks = self._ranks_by_hash(hash_words(words))
+        alike = pc.equal(self.common.take(pa.array(ranks - 1, mask=ranks == 0)), words)
+        return ranks * alike.fill_null(False).to_numpy(zero_copy_only=False)
+
+    def rare_ids(self, hashes: np.ndarray) -> np.ndarray:
+        """Give the ids of words that are not common, from their hashes."""
+        first_rare = len(self.common) + 1
+        return first_rare + hashes.view(np.int64) % (IDS - first_rare)
+
+    def ids(self, words: pa.Array) -> np.ndarray:
+        """Give each word its id in the tries."""
+        hashes = hash_words(words)
+        ids = self._ranks_by_hash(hashes)
+        rare = np.flatnonzero(ids == 0)
+        ids[rare] = self.rare_ids(hashes[rare])
+        return ids
 
     def trigrams(self, tokens: Tokens) -> np.ndarray:
         """Give each token with the two before it; a text is preceded by start marks."""
-        ids, first_rare = self.ranks(tokens.words), len(self.common) + 1
-        rare = ids == 0
-        ids[rare] = first_rare + hash_words(tokens.words.filter(rare)).view(np.int64) % (IDS - first_rare)
-        trigrams = earlier = ids[tokens.codes]
+        trigrams = earlier = self.ids(tokens.words)
         for distance in (1, 2):
             earlier = np.roll(earlier, 1)
             earlier[tokens.bounds[:-1]] = START
@@ -77,4 +86,6 @@ class Lexicon:
         """
         first, middle = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & (IDS - 1)
         parts = np.concatenate([[1], self.counts // self.context_tokens + 1, [1]]).take(middle, mode="clip")
-        return spread(spread(first, parts) << ID_BITS | middle, self.shards)
+        divided = np.flatnonzero(parts > 1)
+        middle[divided] |= spread(first[divided], parts[divided]) << ID_BITS
+        return spread(middle, self.shards)

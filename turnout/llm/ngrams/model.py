@@ -20,7 +20,7 @@ from turnout.functions.expressions import aggregate
 from turnout.llm.common.arrays import is_run_start, owners, run_bounds, spread
 from turnout.llm.common.joins import look_up
 from turnout.llm.common.parcels import PARCELS, address_count, finish, per_address, receive, send
-from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, identified_texts, limit_batches
+from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, hash_words, identified_texts, limit_batches
 from turnout.llm.ngrams.lexicon import IDS, Lexicon, Tokens
 from turnout.llm.ngrams.trie import Trie, build_trie, map_arrays, write_arrays
 from turnout.runtime import new_folder, store
@@ -56,8 +56,7 @@ class Smoothing:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        tokens = Tokens.of(chunk["text"])
-        yield pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.codes)})
+        yield pa.record_batch(Tokens.of(chunk["text"]).words.value_counts().flatten(), names=["word", "count"])
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
@@ -98,7 +97,7 @@ def _split_unigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iter
     weights = np.append(0, np.rint(_UNITS * np.log10(lexicon.counts / _PSEUDO_COUNT + 1)).astype(np.int64))
     for chunk in chunks(batches, _CHUNK_BYTES):
         tokens = Tokens.of(chunk["text"])
-        ranks = lexicon.ranks(tokens.words)[tokens.codes]
+        ranks = lexicon.ranks(tokens.words)
         rare = np.flatnonzero(ranks == 0)
         rare_bounds = np.searchsorted(rare, tokens.bounds)
         yield pa.record_batch(
@@ -107,7 +106,7 @@ def _split_unigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iter
                 "tokens": np.diff(tokens.bounds),
                 "known": np.diff(tokens.bounds - rare_bounds),
                 "weight": np.add.reduceat(weights[ranks], tokens.bounds[:-1]),
-                "rare": pa.ListArray.from_arrays(rare_bounds, tokens.words.take(tokens.codes[rare])),
+                "rare": pa.ListArray.from_arrays(rare_bounds, tokens.words.take(rare)),
             }
         )
 
@@ -197,9 +196,17 @@ class NgramModel:
         )
 
 
+def _mass_per_id(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+    masses = np.zeros(IDS)
+    for batch in batches:
+        np.add.at(masses, lexicon.rare_ids(hash_words(batch["word"])), batch["count"].to_numpy() + _PSEUDO_COUNT)
+    ids = np.flatnonzero(masses)
+    yield pa.record_batch({"id": ids, "mass": masses[ids]})
+
+
 def _write_unigrams(model: NgramModel, rare: DataFrame) -> None:
     """Store the probability of each id. Unknown words share their half count among all ids."""
-    by_id = rare.selectExpr(f"{model.lexicon.rare_id_sql} AS id", f"count + {_PSEUDO_COUNT}D AS mass").groupBy("id")
+    by_id = rare.mapInArrow(partial(_mass_per_id, lexicon=model.lexicon), "id long, mass double").groupBy("id")
     ids, masses = (column.to_numpy() for column in by_id.sum("mass").toArrow().columns)
     unigrams = np.bincount(ids, masses, IDS) + _PSEUDO_COUNT / IDS
     unigrams[1 : len(model.lexicon.counts) + 1] += model.lexicon.counts + _PSEUDO_COUNT
