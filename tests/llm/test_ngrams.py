@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,9 +16,9 @@ from hypothesis import strategies as st
 from tests.llm.corpora import LONG_ID, REPEATED_ID, documents, plain_words, prose
 from tests.support import assert_same_rows, column, keyed, records
 from turnout.llm import queries
-from turnout.llm.ngrams import NgramModel, Smoothing, fit_ngram_model
+from turnout.llm.ngrams import NgramModel, Smoothing, fit_ngram_model, lexicon
 from turnout.llm.ngrams.elias_fano import EliasFano
-from turnout.llm.ngrams.trie import ID_BITS, Trie, build_trie, map_arrays, write_arrays
+from turnout.llm.ngrams.trie import ID_BITS, Trie, arrow_uri, build_trie, map_arrays, write_arrays
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**45))
 
@@ -75,6 +76,17 @@ def test_mapped_trie_is_compact_and_normalised(tmp_path):
         assert (10**lifts).mean() == pytest.approx(1, abs=0.03)
 
 
+def test_words_with_equal_hashes_keep_their_own_counts(monkeypatch):
+    monkeypatch.setattr(lexicon, "hash_words", lambda words: np.array(list(map(len, words.to_pylist())), np.uint64))
+    known = lexicon.Lexicon(pa.array(["ab", "cd", "e"]), np.array([9, 8, 7]), shards=1, context_tokens=100)
+    assert known.ranks(pa.array(["e", "ab", "xy", "cd", "long"])).tolist() == [3, 1, 0, 0, 0]
+
+
+def test_folders_are_named_as_arrow_expects():
+    folders = ["s3a://bucket/s3a:", "hdfs://host/models", "/models"]
+    assert list(map(arrow_uri, folders)) == ["s3://bucket/s3a:", *folders[1:]]
+
+
 @pytest.mark.parametrize("smoothing", [Smoothing(discount=0.75), Smoothing(common_words=4)])
 def test_scores_equal_plain_smoothing_up_to_quantisation(spark, smoothing):
     training, texts = chatter(1, 300), [*chatter(2, 50), ["never", "seen"]]

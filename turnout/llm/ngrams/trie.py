@@ -8,6 +8,7 @@ to base 10 and quantised to one byte.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -133,9 +134,14 @@ class Trie:
         return self.trigram_p.get(trigram, self.pair_backoff.get(context, 0.0) + after_one[suffix]) - alone[suffix]
 
 
+def arrow_uri(uri: str) -> str:
+    """Rename a file for PyArrow, which does not know the schemes by which Spark reaches S3."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def write_arrays(uri: str, arrays: list[np.ndarray | pa.Array]) -> None:
     """Write arrays as an Arrow file that appears whole. A repeated task writes the same file again."""
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = fs.FileSystem.from_uri(arrow_uri(uri))
     row = pa.table({str(n): pa.LargeListArray.from_arrays([0, len(array)], array) for n, array in enumerate(arrays)})
     filesystem.create_dir(path.rpartition("/")[0])
     draft = f"{path}.{uuid.uuid4().hex}"
@@ -146,7 +152,7 @@ def write_arrays(uri: str, arrays: list[np.ndarray | pa.Array]) -> None:
 
 def map_arrays(uri: str) -> list[np.ndarray]:
     """Map a file of ``write_arrays`` into memory. From a store that is not mounted, it is read instead."""
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = fs.FileSystem.from_uri(arrow_uri(uri))
     source = pa.memory_map(path) if isinstance(filesystem, fs.LocalFileSystem) else filesystem.open_input_file(path)
     with source:
         columns = pa.ipc.open_file(source).get_batch(0).columns
