@@ -95,6 +95,16 @@ def test_plan_ignores_partitioning(spark):
     assert_same_rows(*(records(queries.packing_plan(documents(spark, TEXTS, parts))) for parts in (1, 4)))
 
 
+def test_copies_of_one_piece_do_not_crowd_a_lane(spark, split_heavy_keys):
+    pieces = spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "0L AS start", "1 + id % 3 AS length", "'kept' AS _metadata"
+    )
+    placed = records(packing.place_pieces(pieces, 64, lane_pieces=300))
+    assert len(placed) == 3000 and {row["_metadata"] for row in placed} == {"kept"}
+    assert max(Counter(row["sequence_id"] % 10 for row in placed).values()) < 400
+    assert_gapless(placed, 64)
+
+
 def test_odd_rows(odd):
     pieces = records(queries.packing_plan(odd))
     by_doc = grouped(pieces, "doc_id")

@@ -16,7 +16,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.functions.expressions import aggregate
@@ -24,11 +25,13 @@ from turnout.llm.common.arrays import bounds_of, owners, ranges
 from turnout.llm.common.parcels import per_address
 from turnout.llm.common.texts import chunks, from_bytes, safe_texts
 from turnout.llm.tokenizing import Encoder
+from turnout.operators.skew import profile_keys
 from turnout.runtime import store
 
 ID_BYTES = 4
 _CHUNK_BYTES = 5 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_ARRIVAL = ("doc_id", "start", "length")
 _PLACE = ("sequence_id", "offset")
 
 
@@ -84,22 +87,30 @@ def sum_of_squares(lengths: list[int], capacity: int) -> Iterator[tuple[int, int
 
 def _pack_lane(rows: pa.Table, lanes: int, capacity: int) -> pa.RecordBatch:
     pieces = pa.RecordBatch.from_struct_array(rows["piece"].combine_chunks())
-    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
+    pieces = pieces.sort_by([(name, "ascending") for name in _ARRIVAL])
     sequence, offset = np.array(list(sum_of_squares(pieces["length"].to_pylist(), capacity))).T
     sequence_id = sequence * lanes + rows["address"][0].as_py()
     return pa.record_batch([*pieces.columns, sequence_id, offset], names=[*pieces.schema.names, *_PLACE])
 
 
+def _lane(stored: DataFrame, lanes: int) -> Column:
+    """Deal stored pieces to lanes by their hash, and the copies of a very common one by their place in storage."""
+    [pieces] = profile_keys(stored, [f"struct({', '.join(_ARRIVAL)})"])
+    origin = stored.metadataColumn("_metadata")
+    copy = F.when(F.expr(pieces.is_heavy), F.struct(origin["file_name"], origin["row_index"]))
+    return F.pmod(F.xxhash64(*_ARRIVAL, copy), lanes).cast("int")
+
+
 def place_pieces(pieces: DataFrame, capacity: int, lane_pieces: int = 16_384) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset`` for pieces with a ``length`` from 1 to ``capacity``.
 
     A lane takes about ``lane_pieces`` pieces in order of ``doc_id`` and ``start``; longer lanes leave less padding.
-    The result does not depend on how the input is partitioned. Sequence ids are unique but may have gaps.
-    An empty table stays empty.
+    The result does not depend on how the input is partitioned, unless one piece is repeated so often that its copies
+    are spread over the lanes. Sequence ids are unique but may have gaps. An empty table stays empty.
     """
     stored = store(pieces.drop(*_PLACE))
     lanes = max(1, math.ceil(stored.count() / lane_pieces))
-    dealt = stored.selectExpr("struct(*) AS piece", f"int(pmod(xxhash64(doc_id, start, length), {lanes})) AS address")
+    dealt = stored.select(F.struct("*").alias("piece"), _lane(stored, lanes).alias("address"))
     schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
     return per_address(dealt, lanes, partial(_pack_lane, lanes=lanes, capacity=capacity), schema.toDDL())
 
