@@ -82,6 +82,20 @@ def test_recall_of_passages_near_the_threshold(spark):
     assert len(grouped(found, "doc_id")) >= 195
 
 
+def test_adjacent_words_replaced_inserted_or_dropped(spark):
+    edits = [(60, 2, 2), (80, 2, 2), (80, 4, 4), (100, 2, 2), (100, 5, 5), (60, 0, 3), (80, 0, 5), (80, 5, 0)] * 25
+    originals, copies = [prose(seed, length) for seed, (length, _, _) in enumerate(edits)], []
+    for n, (words, (length, dropped, added)) in enumerate(zip(originals, edits)):
+        copy = words[: length // 2 - 1] + prose(3000 + n, added) + words[length // 2 - 1 + dropped :]
+        assert jaccard(grams(words, 5), grams(copy, 5)) >= 0.8
+        copies.append(prose(1000 + n, 30) + copy + prose(2000 + n, 30))
+    texts = dict(enumerate(originals + copies))
+    found = records(find_repeated_passages(documents(spark, texts.values())))
+    assert_sound_and_complete(found, texts)
+    whole = sum((row["start_word"], row["end_word"]) == (30, len(texts[row["doc_id"]]) - 30) for row in found)
+    assert whole >= 195
+
+
 def test_patchworks_and_a_passage_in_most_documents_whatever_the_partitions(spark, many_tasks):
     draw, lines, banner = random.Random(8), [prose(seed, 26) for seed in range(8)], prose(99, 50)
     texts = [prose(100 + n, 20) + sum(draw.sample(lines, 2), []) + prose(500 + n, 20) + banner for n in range(150)]

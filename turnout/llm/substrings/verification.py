@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from turnout.llm.common.arrays import distinct, ranges, run_bounds, window_sums
+from turnout.llm.common.arrays import bounds_of, distinct, ranges, run_bounds, window_sums
 from turnout.llm.substrings.windows import Repeats
 
 
@@ -59,22 +59,75 @@ def closest_window(passage: np.ndarray, source: np.ndarray) -> tuple[int, int, f
     return best, best + length, float(similarities[best])
 
 
+def _aligned_runs(own: np.ndarray, ordered: np.ndarray, places: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Give the rows start, stop and source start of the runs of hits that also follow one another in the source.
+
+    A shingle that the source repeats is placed as near as it can be to the shift of a neighbour that it does not.
+    """
+    at = np.flatnonzero(hits)
+    first, beyond = np.searchsorted(ordered, own[at]), np.searchsorted(ordered, own[at], "right")
+    found, choices = places[first], beyond - first
+    if choices.max() > 1:
+        sure = np.flatnonzero(choices == choices.min())
+        nearest = sure[np.searchsorted((at[sure[1:]] + at[sure[:-1]]) / 2, at)]
+        expected = at + (found - at)[nearest]
+        line = np.searchsorted(ordered, ordered) * len(ordered) + places
+        after = np.searchsorted(line, first * len(ordered) + expected)
+        left, right = (places[index.clip(first, beyond - 1)] for index in (after - 1, after))
+        found = np.where(expected - left < right - expected, left, right)
+    bounds = run_bounds(at - np.arange(len(at)), found - at)
+    return np.stack([at[bounds[:-1]], at[bounds[1:] - 1] + 1, found[bounds[:-1]]])
+
+
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    one, other = distinct(one), distinct(other)
+    shared = int(_is_among(one, other).sum())
+    return shared / (len(one) + len(other) - shared)
+
+
+def _chained_passages(own: np.ndarray, source: np.ndarray, runs: np.ndarray, repeats: Repeats) -> Iterator[Match]:
+    """Extend each run over as many later ones as leave the whole stretch similar, however wide the gaps are."""
+    starts, stops, lows = runs
+    highs, hits_before, reached = lows + stops - starts, bounds_of(stops - starts), 0
+    for run, start in enumerate(starts.tolist()):
+        if reached == stops[-1] or stops[-1] - start < repeats.width:
+            return
+        low, high = np.minimum.accumulate(lows[run:]), np.maximum.accumulate(highs[run:])
+        length, shared = stops[run:] - start, hits_before[run + 1 :] - hits_before[run]
+        likely = shared >= repeats.similarity * (length + np.maximum(high - low - shared, 0)) - 1e-9
+        likely &= (np.minimum(length, high - low) >= repeats.width) & (stops[run:] > reached)
+        for last in np.flatnonzero(likely)[::-1]:
+            stop = int(stops[run + last])
+            similarity = _jaccard(own[start:stop], source[low[last] : high[last]])
+            if similarity >= repeats.similarity:
+                reached = stop
+                yield Match(start, stop, int(low[last]), int(high[last]), similarity)
+                break
+
+
 def matching_passages(own: np.ndarray, source: np.ndarray, hits: np.ndarray, repeats: Repeats) -> Iterator[Match]:
-    """Verify the stretches in which most shingles are ``hits``, halving those that fail as a whole.
+    """Verify chains of ``hits``, then the other stretches in which most shingles are hits, halving those that fail.
 
     Both sides are first trimmed to start and end on a shared shingle.
     """
-    width = repeats.width
-    # Two sets of equal size reach the similarity only if they have this share in common.
-    dense = window_sums(hits, width) >= width * 2 * repeats.similarity / (1 + repeats.similarity) - 1e-9
+    width, least = repeats.width, repeats.width * repeats.similarity - 1e-9
+    if hits.sum() < max(least, 1) or np.diff(_extent(hits))[0] < width:
+        return
+    places = np.argsort(source, kind="stable")
+    ordered, unexplained = source[places], np.ones(len(own), bool)
+    for match in _chained_passages(own, source, _aligned_runs(own, ordered, places, hits), repeats):
+        unexplained[match.start : match.stop] = False
+        yield match
+    dense = window_sums(hits, width) >= least
     bounds = run_bounds(dense).tolist()
     pending = [(first, beyond) for first, beyond in zip(bounds, bounds[1:]) if dense[first]]
-    ordered, places = np.sort(source), np.argsort(source)
     while pending:
         first, beyond = pending.pop()
         start, stop = (first + place for place in _extent(hits[first : beyond + width - 1]))
+        if stop - start < width or not unexplained[start:stop].any():
+            continue
         low, high = _crowded_extent(own[start:stop], ordered, places, width)
-        if min(stop - start, high - low) < width:
+        if high - low < width:
             continue
         source_start, source_stop, similarity = closest_window(own[start:stop], source[low:high])
         if similarity >= repeats.similarity:
