@@ -105,6 +105,15 @@ def test_sharded_model_is_as_good_and_can_be_reloaded(spark, tmp_path, many_task
     assert_same_rows(records(NgramModel.load(folder).score(documents(spark, texts, 1))), rows)
 
 
+@pytest.mark.parametrize("shard_tokens", [300, 2000])
+def test_each_score_is_the_same_however_words_are_divided(spark, shard_tokens):
+    training, texts = chatter(1, 600), [*chatter(2, 50), [prose(0, 1)[0], "unseen"]]
+    model = fit_ngram_model(documents(spark, training), smoothing=Smoothing(shard_tokens=shard_tokens))
+    scores = column(model.score(documents(spark, texts)), "score", "doc_id")
+    for score, plain, words in zip(scores, plain_scores(training, texts, 1.5), texts, strict=True):
+        assert score == pytest.approx(plain, abs=0.01 * (len(words) + 1))
+
+
 def test_sample_documents(spark, medium_dir, sample):
     tokens = {doc_id: [*plain_words(row["text"]), None] for doc_id, row in sample.items()}
     held_out = {doc_id for doc_id in sample if zlib.crc32(b"%d" % doc_id) % 5 == 1}

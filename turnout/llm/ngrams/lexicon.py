@@ -1,4 +1,4 @@
-"""Turn texts into word ids and trigrams, and say which shard of the model answers for a trigram."""
+"""Turn texts into word keys and trigrams, and say which shard of the model answers for a trigram."""
 
 from __future__ import annotations
 
@@ -15,6 +15,15 @@ from turnout.llm.common.texts import from_bytes, hash_words, raw_bytes, split_wo
 from turnout.llm.ngrams.trie import ID_BITS, START
 
 IDS = 2**ID_BITS
+# In place of a first word, these mark a bigram on its own and the totals of a divided word.
+NO_WORD, TOTALS = IDS - 1, IDS - 2
+_FIRST_RARE = IDS // 2 + 1
+
+
+def is_rare(keys: np.ndarray) -> np.ndarray:
+    """Mark the keys of words that are not common. Their low ``ID_BITS`` bits are enough to tell."""
+    low = keys & (IDS - 1)
+    return (low >= _FIRST_RARE) & (low < TOTALS)
 
 
 class Tokens(NamedTuple):
@@ -36,8 +45,8 @@ class Tokens(NamedTuple):
 class Lexicon:
     """The commonest training words, with their counts, and the layout of the model's shards.
 
-    A common word's id is its rank from 1. Every other word is hashed onto the remaining ids, so tasks can
-    encode any text without a vocabulary that grows with the corpus.
+    A common word's key is its rank from 1. Every other word's key holds 20 bits of its hash, so tasks can
+    tell words apart without a vocabulary that grows with the corpus.
     """
 
     common: pa.Array
@@ -56,36 +65,43 @@ class Lexicon:
         alike = pc.equal(self.common.take(pa.array(ranks - 1, mask=ranks == 0)), words)
         return ranks * alike.fill_null(False).to_numpy(zero_copy_only=False)
 
-    def rare_ids(self, hashes: np.ndarray) -> np.ndarray:
-        """Give the ids of words that are not common, from their hashes."""
-        first_rare = len(self.common) + 1
-        return first_rare + hashes.view(np.int64) % (IDS - first_rare)
-
-    def ids(self, words: pa.Array) -> np.ndarray:
-        """Give each word its id in the tries."""
+    def keys(self, words: pa.Array) -> np.ndarray:
+        """Give each word its key."""
         hashes = hash_words(words)
-        ids = self._ranks_by_hash(hashes)
-        rare = np.flatnonzero(ids == 0)
-        ids[rare] = self.rare_ids(hashes[rare])
-        return ids
+        keys = self._ranks_by_hash(hashes)
+        rare = np.flatnonzero(keys == 0)
+        bits = (hashes[rare] >> np.uint64(1)).view(np.int64)
+        keys[rare] = _FIRST_RARE + bits % (TOTALS - _FIRST_RARE)
+        return keys
 
     def trigrams(self, tokens: Tokens) -> np.ndarray:
-        """Give each token with the two before it; a text is preceded by start marks."""
-        trigrams = earlier = self.ids(tokens.words)
-        for distance in (1, 2):
-            earlier = np.roll(earlier, 1)
-            earlier[tokens.bounds[:-1]] = START
-            trigrams = trigrams | earlier << distance * ID_BITS
-        return trigrams
+        """Give the rows first, middle and last key of each token's trigram; a text is preceded by start marks."""
+        rows = [self.keys(tokens.words)]
+        for _ in range(2):
+            rows.insert(0, np.roll(rows[0], 1))
+            rows[0][tokens.bounds[:-1]] = START
+        return np.stack(rows)
+
+    def common_counts(self, keys: np.ndarray) -> np.ndarray:
+        """Give the count of each common word, and 0 for other keys."""
+        return np.concatenate([[0], self.counts, [0]]).take(keys, mode="clip")
+
+    def parts(self, keys: np.ndarray) -> np.ndarray:
+        """Give the number of parts into which each word's contexts are divided."""
+        return self.common_counts(keys) // self.context_tokens + 1
+
+    def shards_of_parts(self, keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """Place the given part of each word."""
+        return spread(keys | parts << ID_BITS, self.shards)
 
     def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
         """Place trigrams by their middle word, which puts both of their contexts in one shard.
 
-        A word with more than ``context_tokens`` occurrences is divided among several shards by the word before it.
-        Each part is large enough to be a bigram context of its own.
+        A word with ``context_tokens`` occurrences or more is divided among several shards: its trigrams by the word
+        before it, and its bigrams by the word after it.
         """
-        first, middle = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & (IDS - 1)
-        parts = np.concatenate([[1], self.counts // self.context_tokens + 1, [1]]).take(middle, mode="clip")
+        first, middle, last = trigrams
+        parts, part = self.parts(middle), np.zeros_like(middle)
         divided = np.flatnonzero(parts > 1)
-        middle[divided] |= spread(first[divided], parts[divided]) << ID_BITS
-        return spread(middle, self.shards)
+        part[divided] = spread(np.where(first == NO_WORD, last, first)[divided], parts[divided])
+        return self.shards_of_parts(middle, part)

@@ -1,7 +1,7 @@
 """Fit and apply the trigram model. Its shards stay in a shared folder, and questions travel to them.
 
 A token's probability is its unigram probability, from the exact count of the word, times the lift that its context
-gives to its id. Rare words that share an id thus share their contexts but keep their own counts.
+gives to it. The layout of the shards changes that lift only by quantisation.
 """
 
 from __future__ import annotations
@@ -20,9 +20,18 @@ from turnout.functions.expressions import aggregate
 from turnout.llm.common.arrays import is_run_start, owners, run_bounds, spread
 from turnout.llm.common.joins import look_up
 from turnout.llm.common.parcels import PARCELS, address_count, finish, per_address, receive, send
-from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, hash_words, identified_texts, limit_batches
-from turnout.llm.ngrams.lexicon import IDS, Lexicon, Tokens
-from turnout.llm.ngrams.trie import Trie, build_trie, map_arrays, write_arrays
+from turnout.llm.common.texts import SAFE_TEXT, chunk_slices, chunks, identified_texts, limit_batches
+from turnout.llm.ngrams.lexicon import IDS, NO_WORD, Lexicon, Tokens
+from turnout.llm.ngrams.shards import (
+    TRIGRAM_PARCELS,
+    Shard,
+    build_shard,
+    count_by_ending,
+    forward_to_shards,
+    receive_trigrams,
+    send_trigrams,
+)
+from turnout.llm.ngrams.trie import map_arrays, write_arrays
 from turnout.runtime import new_folder, store
 
 _CHUNK_BYTES = 9 << 20
@@ -41,7 +50,7 @@ _SPLIT_TEXTS = "doc_id long, tokens long, known long, weight long, rare array<st
 class Smoothing:
     """The absolute ``discount`` of each n-gram's count, and the model's layout.
 
-    The ``common_words`` commonest words get an id of their own and are sent to every task. A shard is built from about
+    The ``common_words`` commonest words get a short key and are sent to every task. A shard is built from about
     ``shard_tokens`` training tokens, at some 200 bytes of memory each; raise it with the executors' memory.
     """
 
@@ -60,10 +69,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    """Count per chunk and deal by the whole trigram, so that a very common context is merged by all tasks."""
     for chunk in chunks(batches, _CHUNK_BYTES):
-        trigrams, counts = np.unique(lexicon.trigrams(Tokens.of(chunk["text"])), return_counts=True)
-        yield send(spread(trigrams, lexicon.shards), [trigrams, counts])
+        yield count_by_ending(lexicon.trigrams(Tokens.of(chunk["text"])), lexicon)
 
 
 def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,23 +79,18 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[order[firsts]], np.add.reduceat(values[order], firsts)
 
 
-def _merged(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return _sums(*receive(parcels["parcel"].drop_null(), 2))
-
-
-def _build_shards(texts: DataFrame, lexicon: Lexicon, folder: str, discount: float) -> None:
-    def forward(parcels: pa.Table) -> pa.RecordBatch:
-        trigrams, counts = _merged(parcels)
-        return send(lexicon.shards_of(trigrams), [trigrams, counts])
+def _build_shards(texts: DataFrame, model: NgramModel, discount: float) -> None:
+    folder, lexicon, mass = model.folder, model.lexicon, model.mass
 
     def build(parcels: pa.Table) -> pa.RecordBatch:
-        shard, [unigrams] = parcels["address"][0].as_py(), map_arrays(f"{folder}/unigrams.arrow")
-        write_arrays(f"{folder}/tries/{shard}.arrow", build_trie(*_merged(parcels), unigrams, discount))
+        shard = parcels["address"][0].as_py()
+        write_arrays(f"{folder}/shards/{shard}.arrow", build_shard(parcels, discount, _PSEUDO_COUNT, mass))
         return pa.record_batch({"shard": [shard]})
 
-    counted = texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), PARCELS)
-    every_shard = texts.sparkSession.range(lexicon.shards).selectExpr("int(id) AS address", "binary(NULL) AS parcel")
-    by_context = per_address(counted, lexicon.shards, forward, PARCELS).union(every_shard)
+    counted = texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), TRIGRAM_PARCELS)
+    every_shard = texts.sparkSession.range(lexicon.shards).selectExpr("int(id)", "binary(NULL)", "binary(NULL)")
+    forward = partial(forward_to_shards, lexicon=lexicon, discount=discount)
+    by_context = per_address(counted, lexicon.shards, forward, TRIGRAM_PARCELS).union(every_shard)
     finish(per_address(by_context, lexicon.shards, build, "shard long"))
 
 
@@ -115,27 +117,28 @@ def _ask(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.Rec
     for chunk in chunks(batches, _CHUNK_BYTES):
         tokens = Tokens.of(chunk["text"])
         trigrams, askers = lexicon.trigrams(tokens), chunk["doc_id"].to_numpy()[owners(tokens.bounds)]
-        order = np.argsort(trigrams)
-        yield send(lexicon.shards_of(trigrams[order]), [trigrams[order], askers[order]])
+        divided = np.flatnonzero(lexicon.parts(trigrams[1]) > 1)
+        asked = np.hstack([trigrams, trigrams[:, divided]])
+        asked[0, len(askers) :] = NO_WORD
+        yield send_trigrams(lexicon.shards_of(asked), asked, np.append(askers, askers[divided]))
 
 
-def _answer(batches: Iterator[pa.RecordBatch], folder: str, collectors: int) -> Iterator[pa.RecordBatch]:
+def _answer(
+    batches: Iterator[pa.RecordBatch], folder: str, lexicon: Lexicon, collectors: int
+) -> Iterator[pa.RecordBatch]:
     """Look up trigrams shard by shard, and send each document's lift to the address that collects it."""
-    [unigrams] = map_arrays(f"{folder}/unigrams.arrow")
     for batch in batches:
         for first, beyond in pairwise(run_bounds(batch["address"].to_numpy()).tolist()):
-            trie = Trie(map_arrays(f"{folder}/tries/{batch['address'][first]}.arrow"))
-            parcels = batch["parcel"][first:beyond]
-            for part in chunk_slices(parcels, _PARCEL_BYTES):
-                asked, askers = receive(parcels[part], 2)
-                trigrams, trigram = np.unique(asked, return_inverse=True)
-                lifts = np.rint(_UNITS * trie.lifts(trigrams, unigrams)).astype(np.int64)[trigram]
-                doc_ids, totals = _sums(askers, lifts)
+            shard = Shard(map_arrays(f"{folder}/shards/{batch['address'][first]}.arrow"), lexicon)
+            parcels = batch[first:beyond]
+            for part in chunk_slices(parcels["parcel"], _PARCEL_BYTES):
+                asked, askers = receive_trigrams(parcels[part], 1)
+                doc_ids, totals = _sums(askers, np.rint(_UNITS * shard.lifts(asked)).astype(np.int64))
                 yield send(spread(doc_ids, collectors), [doc_ids, totals])
 
 
 def _collect_lifts(parcels: pa.Table) -> pa.RecordBatch:
-    return pa.record_batch(list(_merged(parcels)), names=["doc_id", "lift"])
+    return pa.record_batch(list(_sums(*receive(parcels["parcel"], 2))), names=["doc_id", "lift"])
 
 
 @dataclass(frozen=True)
@@ -169,10 +172,11 @@ class NgramModel:
 
     def _context_terms(self, texts: DataFrame, tokens: int) -> DataFrame:
         """Give each text's ``lift``. Any task can open a shard, so a popular one is served by many."""
-        questions = texts.mapInArrow(partial(_ask, lexicon=self.lexicon), PARCELS)
+        questions = texts.mapInArrow(partial(_ask, lexicon=self.lexicon), TRIGRAM_PARCELS)
         by_shard = questions.hint("rebalance", "address").sortWithinPartitions("address")
         collectors = address_count(texts.sparkSession, tokens, _TOKENS_PER_COLLECTOR)
-        answers = by_shard.mapInArrow(partial(_answer, folder=self.folder, collectors=collectors), PARCELS)
+        answer = partial(_answer, folder=self.folder, lexicon=self.lexicon, collectors=collectors)
+        answers = by_shard.mapInArrow(answer, PARCELS)
         return per_address(answers, collectors, _collect_lifts, "doc_id long, lift long")
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -196,23 +200,6 @@ class NgramModel:
         )
 
 
-def _mass_per_id(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    masses = np.zeros(IDS)
-    for batch in batches:
-        np.add.at(masses, lexicon.rare_ids(hash_words(batch["word"])), batch["count"].to_numpy() + _PSEUDO_COUNT)
-    ids = np.flatnonzero(masses)
-    yield pa.record_batch({"id": ids, "mass": masses[ids]})
-
-
-def _write_unigrams(model: NgramModel, rare: DataFrame) -> None:
-    """Store the probability of each id. Unknown words share their half count among all ids."""
-    by_id = rare.mapInArrow(partial(_mass_per_id, lexicon=model.lexicon), "id long, mass double").groupBy("id")
-    ids, masses = (column.to_numpy() for column in by_id.sum("mass").toArrow().columns)
-    unigrams = np.bincount(ids, masses, IDS) + _PSEUDO_COUNT / IDS
-    unigrams[1 : len(model.lexicon.counts) + 1] += model.lexicon.counts + _PSEUDO_COUNT
-    write_arrays(f"{model.folder}/unigrams.arrow", [unigrams / model.mass])
-
-
 def fit_ngram_model(docs: DataFrame, folder: str | None = None, smoothing: Smoothing = Smoothing()) -> NgramModel:
     """Count every word and trigram of every row's ``text``, and write the model to a new folder.
 
@@ -242,8 +229,7 @@ def fit_ngram_model(docs: DataFrame, folder: str | None = None, smoothing: Smoot
     )
 
     model = NgramModel(folder, lexicon, tokens, distinct_tokens)
-    _write_unigrams(model, vocabulary.where(f"NOT ({is_common})"))
-    _build_shards(texts, lexicon, folder, smoothing.discount)
+    _build_shards(texts, model, smoothing.discount)
     sizes = np.array([lexicon.shards, lexicon.context_tokens, tokens, distinct_tokens])
     write_arrays(f"{folder}/lexicon.arrow", [lexicon.common, lexicon.counts, sizes])
     return model

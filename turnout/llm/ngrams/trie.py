@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -74,40 +75,62 @@ class _Values:
         return np.where(codes == _NO_VALUE, otherwise, codes * self.step)
 
 
-def _interpolate(
-    ngrams: np.ndarray, counts: np.ndarray, shorter: np.ndarray, discount: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give each sorted n-gram its probability, its context's back-off weight, and whether it needs a node."""
-    context = np.cumsum(is_run_start(ngrams >> ID_BITS)) - 1
-    given_up = np.minimum(counts, discount)
-    totals = np.bincount(context, counts)[context]
-    backoff = np.bincount(context, given_up)[context] / totals
-    return (counts - given_up) / totals + backoff * shorter, backoff, counts > discount
+class Continuations(NamedTuple):
+    """Sorted bigrams with their continuation counts. Per first word's id: the sum of all, and what discounting keeps.
 
+    Bigrams that need no node may be left out, but count in the sums.
+    """
+
+    bigrams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    kept: np.ndarray
+
+    @classmethod
+    def of(cls, trigrams: np.ndarray, counts: np.ndarray, discount: float) -> Continuations:
+        """Count them from all distinct trigrams of a corpus."""
+        bigrams, suffix = np.unique(trigrams & _PAIR, return_inverse=True)
+        seen = np.bincount(suffix, np.where(trigrams >> ID_BITS & _WORD == START, counts, 1))
+        words = bigrams >> ID_BITS
+        return cls(bigrams, seen, np.bincount(words, seen), np.bincount(words, (seen - discount).clip(0)))
 
-def build_trie(trigrams: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discount: float) -> list[np.ndarray]:
-    """Smooth the counts of distinct sorted trigrams by interpolated Kneser-Ney, and lay them out as a trie.
+    def backoff(self, words: np.ndarray) -> np.ndarray:
+        """Give the weight that each word leaves to the unigrams."""
+        return 1 - self.kept[words] / self.totals[words]
 
+    def probabilities(self, bigrams: np.ndarray, unigrams: np.ndarray, discount: float) -> np.ndarray:
+        """Interpolate some of the bigrams with the unigrams."""
+        words, own = bigrams >> ID_BITS, (self.counts[np.searchsorted(self.bigrams, bigrams)] - discount).clip(0)
+        return own / self.totals[words] + self.backoff(words) * unigrams[bigrams & _WORD]
+
+
+def build_trie(
+    trigrams: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discount: float, whole: Continuations | None = None
+) -> list[np.ndarray]:
+    """Smooth the counts of sorted trigrams by interpolated Kneser-Ney, and lay them out as a trie.
+
+    If these are only some of a corpus's contexts, the continuations of the ``whole`` corpus must be given.
     An n-gram whose whole count goes to the back-off needs no node: backing off gives exactly its probability.
     """
-    bigrams, suffix = np.unique(trigrams & _PAIR, return_inverse=True)
-    opens_text = trigrams >> ID_BITS & _WORD == START
-    continuations = np.bincount(suffix, np.where(opens_text, counts, 1))
-    bigram_p, word_backoff, has_bigram = _interpolate(bigrams, continuations, unigrams[bigrams & _WORD], discount)
-    trigram_p, pair_backoff, has_trigram = _interpolate(trigrams, counts, bigram_p[suffix], discount)
-    has_bigram[suffix[has_trigram]] = True
-    bigrams, trigrams = bigrams[has_bigram], trigrams[has_trigram]
+    whole = whole or Continuations.of(trigrams, counts, discount)
+    context, has_node = np.cumsum(is_run_start(trigrams >> ID_BITS)) - 1, counts > discount
+    totals = np.bincount(context, counts)[context[has_node]]
+    pair_backoff = np.bincount(context, np.minimum(counts, discount))[context[has_node]] / totals
+    trigrams, counts = trigrams[has_node], counts[has_node]
+    bigrams = distinct(np.concatenate([whole.bigrams[whole.counts > discount], trigrams & _PAIR]))
+    bigram_p = whole.probabilities(bigrams, unigrams, discount)
+    trigram_p = (counts - discount) / totals + pair_backoff * bigram_p[np.searchsorted(bigrams, trigrams & _PAIR)]
     pairs = distinct(np.concatenate([bigrams, trigrams >> ID_BITS]))
-    words = distinct(pairs >> ID_BITS)
+    words = distinct(np.concatenate([pairs >> ID_BITS, leading := np.flatnonzero(whole.kept)]))
     ranks = np.searchsorted(pairs, trigrams & _PAIR) - np.searchsorted(pairs, trigrams & _PAIR & ~_WORD)
     return [
         *_Level.encode(np.zeros_like(words), words, 1),
         *_Level.encode(np.searchsorted(words, pairs >> ID_BITS), pairs & _WORD, len(words)),
         *_Level.encode(np.searchsorted(pairs, trigrams >> ID_BITS), ranks, len(pairs)),
-        *_Values.encode(words, bigrams >> ID_BITS, word_backoff[has_bigram]),
-        *_Values.encode(pairs, trigrams >> ID_BITS, pair_backoff[has_trigram]),
-        *_Values.encode(pairs, bigrams, bigram_p[has_bigram]),
-        *_Values.encode(trigrams, trigrams, trigram_p[has_trigram]),
+        *_Values.encode(words, leading, whole.backoff(leading)),
+        *_Values.encode(pairs, trigrams >> ID_BITS, pair_backoff),
+        *_Values.encode(pairs, bigrams, bigram_p),
+        *_Values.encode(trigrams, trigrams, trigram_p),
     ]
 
 
@@ -125,13 +148,18 @@ class Trie:
 
     def lifts(self, trigrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
         """Give the logarithm of how much likelier each last word is after the two before it than on its own."""
+        return np.add(*self.lift_steps(trigrams, unigrams))
+
+    def lift_steps(self, trigrams: np.ndarray, unigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Divide each lift into what the middle word gives, and what the first word adds to that."""
         bigrams, suffix = np.unique(trigrams & _PAIR, return_inverse=True)
         alone = np.log10(unigrams[bigrams & _WORD])
         word, bigram, rank = self._descend(bigrams)
         after_one = self.bigram_p.get(bigram, self.word_backoff.get(word, 0.0) + alone)
         _, context, _ = self._descend(trigrams >> ID_BITS)
         trigram, _ = self.triples.find(context, rank[suffix])
-        return self.trigram_p.get(trigram, self.pair_backoff.get(context, 0.0) + after_one[suffix]) - alone[suffix]
+        after_two = self.trigram_p.get(trigram, self.pair_backoff.get(context, 0.0) + after_one[suffix])
+        return (after_one - alone)[suffix], after_two - after_one[suffix]
 
 
 def arrow_uri(uri: str) -> str:
