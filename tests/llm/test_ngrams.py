@@ -114,6 +114,15 @@ def test_each_score_is_the_same_however_words_are_divided(spark, shard_tokens):
         assert score == pytest.approx(plain, abs=0.01 * (len(words) + 1))
 
 
+def test_rare_words_keep_their_own_contexts(spark):
+    training = [[f"left{n}", f"right{n}"] for n in range(30_000)] * 2
+    texts = training[:500] + [[f"unseen{n}", "right0"] for n in range(500)]
+    model = fit_ngram_model(documents(spark, training), smoothing=Smoothing(common_words=4))
+    scores = column(model.score(documents(spark, texts)), "score", "doc_id")
+    seen, unseen = plain_scores(training, [texts[0], texts[-1]], 1.5)
+    assert scores == pytest.approx([seen] * 500 + [unseen] * 500, abs=0.03)
+
+
 def test_sample_documents(spark, medium_dir, sample):
     tokens = {doc_id: [*plain_words(row["text"]), None] for doc_id, row in sample.items()}
     held_out = {doc_id for doc_id in sample if zlib.crc32(b"%d" % doc_id) % 5 == 1}

@@ -45,7 +45,7 @@ class Tokens(NamedTuple):
 class Lexicon:
     """The commonest training words, with their counts, and the layout of the model's shards.
 
-    A common word's key is its rank from 1. Every other word's key holds 20 bits of its hash, so tasks can
+    A common word's key is its rank from 1. Every other word's key holds 62 bits of its hash, so tasks can
     tell words apart without a vocabulary that grows with the corpus.
     """
 
@@ -71,7 +71,7 @@ class Lexicon:
         keys = self._ranks_by_hash(hashes)
         rare = np.flatnonzero(keys == 0)
         bits = (hashes[rare] >> np.uint64(1)).view(np.int64)
-        keys[rare] = _FIRST_RARE + bits % (TOTALS - _FIRST_RARE)
+        keys[rare] = bits & -IDS | _FIRST_RARE + bits % (TOTALS - _FIRST_RARE)
         return keys
 
     def trigrams(self, tokens: Tokens) -> np.ndarray:
