@@ -96,6 +96,20 @@ def test_adjacent_words_replaced_inserted_or_dropped(spark):
     assert whole >= 195
 
 
+def test_recall_when_earlier_documents_hold_parts_of_the_source(spark):
+    sources = [prose(seed, 56) for seed in range(200)]
+    lines = [line for words in sources[:100] for line in (words[:28], words[28:])]
+    earlier = [prose(1000 + n, 20) + line + prose(2000 + n, 20) for n, line in enumerate(lines)]
+    earlier += [edited(words, 12) for words in sources[100:]]
+    texts = dict(enumerate(earlier + sources + [edited(words, 28) for words in sources]))
+    sets = [set(grams(words, 5)) for words in texts.values()]
+    expected = {(copy, n) for copy in range(500, 700) for n in range(copy) if jaccard(sets[copy], sets[n]) >= 0.8}
+    found = records(find_repeated_passages(documents(spark, texts.values())))
+    assert_sound_and_complete(found, texts)
+    recalled = len(expected & {(row["doc_id"], row["source_doc_id"]) for row in found})
+    assert len(expected) == 200 and recalled >= 195
+
+
 def test_patchworks_and_a_passage_in_most_documents_whatever_the_partitions(spark, many_tasks):
     draw, lines, banner = random.Random(8), [prose(seed, 26) for seed in range(8)], prose(99, 50)
     texts = [prose(100 + n, 20) + sum(draw.sample(lines, 2), []) + prose(500 + n, 20) + banner for n in range(150)]

@@ -1,6 +1,6 @@
 """Join compact windows on their min-hash, then on their intervals, to propose passages for verification.
 
-A window is paired only with the first window of its min-hash, its anchor, so pairs never multiply. Each chunk of
+Here a window is paired with the first window of its min-hash, its anchor, so pairs never multiply. Each chunk of
 texts sends one window per min-hash to be matched with other chunks. Its other windows wait at the chunk's home
 address for the anchor that comes back, so a passage in a third of all documents crowds no task.
 """
@@ -59,14 +59,15 @@ def _tagged(parcels: pa.RecordBatch, at_home: bool) -> pa.RecordBatch:
 
 
 def _return_anchors(parcels: pa.Table) -> pa.RecordBatch:
-    """Send each chunk's window home together with its anchor, if that lies in another chunk."""
+    """Send each chunk's window home together with its anchor, if that lies in another chunk; anchors go home too."""
     at_home = parcels["at_home"].to_numpy()
     leaders = receive(parcels["parcel"].filter(~at_home), len(_FIELDS))
     leaders = leaders[:, _shared(leaders)]
     later, anchor = _anchors(leaders[_HASH])
     replies = send(np.repeat(leaders[_HOME, later], 2), leaders[:, np.column_stack([later, anchor]).ravel()])
+    followed = leaders[:, is_run_start(leaders[_HASH])]
     waiting = parcels.filter(at_home).select(replies.schema.names).cast(replies.schema)
-    return pa.concat_batches([replies, *waiting.to_batches()])
+    return pa.concat_batches([replies, send(followed[_HOME], followed), *waiting.to_batches()])
 
 
 def deep_stretches(starts: np.ndarray, stops: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,18 +118,34 @@ def _alignments(own: np.ndarray, anchor: np.ndarray, familiar: np.ndarray, repea
     return np.stack(chains)[:, np.logical_or.reduceat(promising[by_start], firsts)]
 
 
+def _shared_stretches(windows: np.ndarray, repeats: Repeats) -> list[np.ndarray]:
+    """Find where enough min-hashes for a vote also occur elsewhere, and go on for as long as half as many do."""
+    windows = windows[:, is_run_start(*windows[[_HASH, _DOC, _CENTRE]])]
+    docs, doc = np.unique(windows[_DOC], return_inverse=True)
+    starts, stops = _passage_starts(windows, repeats.width) + (doc << _GROUP_SHIFT)
+    wide = np.stack(deep_stretches(starts, stops, (repeats.votes + 1) // 2))
+    begins, ends = wide[:, _meets(*wide, deep_stretches(starts, stops, repeats.votes))]
+    return [docs[begins >> _GROUP_SHIFT], begins & _POSITION, ends & _POSITION]
+
+
+def _proposals(columns: list[np.ndarray], is_shared: bool = False) -> pa.RecordBatch:
+    no_source = [pa.nulls(len(columns[0]), pa.int64())] * (len(_COLUMNS) - len(columns))
+    rows = pa.record_batch([*columns, *no_source], names=_COLUMNS)
+    return rows.append_column("is_shared", pa.repeat(is_shared, len(rows)))
+
+
 def _join_intervals(parcels: pa.Table, repeats: Repeats) -> pa.RecordBatch:
     windows = receive(parcels["parcel"], len(_FIELDS))
     windows = windows[:, np.lexsort(windows[[_CENTRE, _DOC, _HASH]])]
+    shared = _shared_stretches(windows[:, windows[_HOME] == parcels["address"][0].as_py()], repeats)
     windows = windows[:, is_run_start(*windows[[_HASH, _DOC, _CENTRE]])]
     own, anchor = (windows[:, index] for index in _anchors(windows[_HASH]))
     docs, doc = np.unique(own[_DOC], return_inverse=True)
     starts, stops = _passage_starts(own, repeats.width) + (doc << _GROUP_SHIFT)
     begins, ends = deep_stretches(starts, stops, repeats.hashes)
     aligned = _alignments(own, anchor, _meets(starts, stops, (begins, ends)), repeats)
-    no_source = [pa.nulls(len(begins), pa.int64())] * 3
-    familiar = [docs[begins >> _GROUP_SHIFT], begins & _POSITION, ends & _POSITION, *no_source]
-    return pa.concat_batches([pa.record_batch(list(columns), names=_COLUMNS) for columns in (aligned, familiar)])
+    familiar = [docs[begins >> _GROUP_SHIFT], begins & _POSITION, ends & _POSITION]
+    return pa.concat_batches([_proposals(list(aligned)), _proposals(familiar), _proposals(shared, is_shared=True)])
 
 
 def propose_passages(texts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -136,10 +153,11 @@ def propose_passages(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
     Both ranges, ``start`` to ``stop`` and ``source_start`` to ``source_stop``, are half-open and in words.
     Rows without a source mark familiar passages: those of which every min-hash was seen before, wherever.
+    With ``is_shared`` they instead mark the stretches that may repeat any other, or be repeated by it.
     """
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     tasks = address_count(texts.sparkSession, size, _TEXT_BYTES_PER_TASK)
     posted = texts.mapInArrow(partial(_post_windows, repeats=repeats, tasks=tasks), f"{PARCELS}, at_home boolean")
     anchored = per_address(posted, tasks, _return_anchors, PARCELS)
-    schema = ", ".join(f"{name} long" for name in _COLUMNS)
+    schema = ", ".join(f"{name} long" for name in _COLUMNS) + ", is_shared boolean"
     return per_address(anchored, tasks, partial(_join_intervals, repeats=repeats), schema)

@@ -16,11 +16,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from turnout.functions.expressions import aggregate, with_columns
 from turnout.llm.common.arrays import bounds_of, is_run_start, ranges
 from turnout.llm.common.joins import look_up, texts_of
+from turnout.llm.common.parcels import finish
 from turnout.llm.common.texts import chunks, identified_texts, split_words
 from turnout.llm.substrings.candidates import propose_passages
+from turnout.llm.substrings.holders import held_shingles, open_probes, propose_holders
 from turnout.llm.substrings.verification import Verifier
 from turnout.llm.substrings.windows import Repeats, shingle_hashes
-from turnout.runtime import materialize, store
+from turnout.runtime import store
 
 _CHUNK_BYTES = 1 << 20
 _PASSAGE = ("doc_id", "start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word", "similarity")
@@ -44,7 +46,7 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterat
         yield chunk.drop_columns("text").append_column("text", pc.binary_join(excerpts, " "))
 
 
-def _findings(chunk: pa.RecordBatch, repeats: Repeats) -> Iterator[tuple]:
+def _findings(chunk: pa.RecordBatch, repeats: Repeats, resumed: bool) -> Iterator[tuple]:
     shingles, bounds = shingle_hashes(chunk["text"], repeats.shingle_words)
     *fields, excerpts = chunk["proposals"].flatten().flatten()
     source_shingles, source_bounds = shingle_hashes(excerpts, repeats.shingle_words)
@@ -54,7 +56,7 @@ def _findings(chunk: pa.RecordBatch, repeats: Repeats) -> Iterator[tuple]:
         verifier = Verifier(shingles[bounds[row] : bounds[row + 1]], repeats)
         for _, source_id, start, stop, offset, source in proposals[owned[row] : owned[row + 1]]:
             if source_id is None:
-                verifier.familiar[start:stop] = True
+                (verifier.covered if resumed else verifier.familiar)[start:stop] = True
                 continue
             for match in verifier.check(start, stop, source):
                 in_source = (source_id, offset + match.source_start, offset + match.source_stop + overhang)
@@ -63,12 +65,25 @@ def _findings(chunk: pa.RecordBatch, repeats: Repeats) -> Iterator[tuple]:
             yield doc_id, start, start + repeats.min_words, None, None, None, None, digest, covered
 
 
-def _verify(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], repeats: Repeats, resumed: bool) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        if rows := list(_findings(chunk, repeats)):
+        if rows := list(_findings(chunk, repeats, resumed)):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_FINDINGS)
 
 
+def _verified(docs: DataFrame, proposals: DataFrame, repeats: Repeats, resumed: bool = False) -> DataFrame:
+    """Check stored proposals. Those without a source mark familiar passages or, if ``resumed``, explained shingles."""
+    sourced = proposals.where("source_id IS NOT NULL")
+    requests = look_up(sourced, texts_of(docs, sourced.select("source_id")), "source_id", spread_by="doc_id")
+    excerpts = requests.mapInArrow(partial(_cut_excerpts, repeats=repeats), requests.schema)
+    marks = with_columns(proposals.where("source_id IS NULL"), text="''")
+    longest_first = "sort_array(collect_list(struct(start - stop, source_id, start, stop, source_start, text)))"
+    by_document = excerpts.unionByName(marks).repartition("doc_id").groupBy("doc_id")
+    gathered = aggregate(by_document, proposals=longest_first)
+    cases = gathered.join(texts_of(docs, proposals.select("doc_id")), "doc_id")
+    return store(cases.mapInArrow(partial(_verify, repeats=repeats, resumed=resumed), from_arrow_schema(_FINDINGS)))
+
+
 def _repeated_patchworks(patchworks: DataFrame) -> DataFrame:
     """Match passages whose parts were each first seen in another place, and merge those that follow one another.
 
@@ -103,18 +118,23 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     without an id are left out. If an id has several texts, only its greatest is reported on. An empty table gives
     no rows.
     """
-    proposals = materialize(propose_passages(identified_texts(docs), repeats))
-    sourced = proposals.where("source_id IS NOT NULL")
-    requests = look_up(sourced, texts_of(docs, sourced.select("source_id")), "source_id", spread_by="doc_id")
-    excerpts = requests.mapInArrow(partial(_cut_excerpts, repeats=repeats), requests.schema)
-    familiar = with_columns(proposals.where("source_id IS NULL"), text="''")
-    longest_first = "sort_array(collect_list(struct(start - stop, source_id, start, stop, source_start, text)))"
-    by_document = excerpts.unionByName(familiar).repartition("doc_id").groupBy("doc_id")
-    gathered = aggregate(by_document, proposals=longest_first)
-    cases = gathered.join(texts_of(docs, proposals.select("doc_id")), "doc_id")
-    findings = store(cases.mapInArrow(partial(_verify, repeats=repeats), from_arrow_schema(_FINDINGS)))
+    proposals = finish(propose_passages(identified_texts(docs), repeats))
+    findings = _verified(docs, proposals.where("NOT is_shared").drop("is_shared"), repeats)
     patchworks = _repeated_patchworks(findings.where("digest IS NOT NULL"))
-    return findings.where("digest IS NULL").select(*_PASSAGE).union(patchworks.select(*_PASSAGE))
+    passages = findings.where("digest IS NULL").select(*_PASSAGE).union(store(patchworks.select(*_PASSAGE)))
+
+    held, overhang = held_shingles(docs, proposals.where("is_shared"), repeats), repeats.shingle_words - 1
+    # What the first holder of a shingle explains need not meet all the others.
+    for holders in (held.where("doc_id = first_doc"), held):
+        explained = passages.selectExpr("doc_id", "start_word AS start", f"end_word - {overhang} AS stop")
+        probes = open_probes(held, explained, repeats)
+        if probes.isEmpty():
+            break
+        further = finish(propose_holders(probes, holders, repeats))
+        marks = explained.join(further.select("doc_id").distinct(), "doc_id", "left_semi")
+        found = _verified(docs, store(further.unionByName(marks, allowMissingColumns=True)), repeats, resumed=True)
+        passages = passages.union(found.select(*_PASSAGE))
+    return passages
 
 
 def _without(text: str | None, spans: list[list[int]] | None) -> str | None:

@@ -24,8 +24,8 @@ _POSITION = np.uint64(2**32 - 1)
 class Repeats:
     """What counts as a repeat: ``min_words`` or more words whose shingle sets have this Jaccard ``similarity``.
 
-    Passages are compared if ``votes`` of their ``hashes`` min-hashes agree. With the defaults, that holds for 99 in
-    100 of the shortest passages at the least similarity, and for more of the others.
+    A passage is looked into if ``votes`` of its ``hashes`` min-hashes occur elsewhere. That is a matter of chance, so
+    a few of the shortest passages near the least similarity are missed.
     """
 
     min_words: int = 50
