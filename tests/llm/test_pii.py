@@ -13,6 +13,7 @@ from tests.support import column, frame, records
 from turnout.llm import queries
 from turnout.llm.pii import fit_detector, made_up_examples
 from turnout.llm.pii.boosting import BoostedTrees, platt_scaling, sigmoid
+from turnout.llm.pii.generators import DOUBTFUL, proposals
 
 
 def digits(value):
@@ -42,6 +43,20 @@ def detector(spark):
     return fit_detector(made_up_examples(spark))
 
 
+def test_the_mailbox_clue_hides_no_proposal(spark):
+    ats, dots = (" at ", " AT ", "[at]", " (at) "), (".", " dot ", "[dot]", " (DOT) ")
+    texts = [f"john{at}{host}{dot}com" for at in ats for host in ("example", "my-host_2") for dot in dots]
+    [mailbox] = (generator for generator in DOUBTFUL if generator.kind == "mailbox")
+    both = f"{proposals([mailbox])} AS gated", f"{proposals([mailbox._replace(clue='^')])} AS free"
+    rows = records(documents(spark, texts).selectExpr(*both))
+    assert sum(len(row["free"]) == 1 and row["gated"] == row["free"] for row in rows) == len(texts)
+
+
+def test_an_announced_mailbox_with_a_plain_dot_is_found(spark, detector):
+    [spans] = column(detector.find(documents(spark, ["email: john at example.com"])), "spans", "doc_id")
+    assert [(span["kind"], span["start"], span["end"]) for span in spans] == [("mailbox", 7, 26)]
+
+
 def test_certain_spans_on_random_text(spark, detector):
     draw = random.Random(9)
     pieces = [*"..@+ -(0😀\n", "a@b.c", "25", "256", "1.2.3", "0" * 12, "4111 1111 1111 1111", "+31 6 1234", "x"]

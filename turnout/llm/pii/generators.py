@@ -59,7 +59,7 @@ DOUBTFUL = (
     Generator(
         "mailbox",
         r"(?i)(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[a-z][\w-]*+)++",
-        clue=r"(?i)[\[(]at[\])]|dot[\]) ]",
+        clue=r"(?i)[\[(]at[\])]|dot[\]) ]| at [\w-]++\.[a-z]",
     ),
     Generator("host", r"(?<![\w:])\p{XDigit}{1,4}(?::\p{XDigit}{0,4}){1,6}:\p{XDigit}{1,4}(?!\w)"),
     Generator("account", r"(?<!\d)(?:\d{12,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)"),
