@@ -3,17 +3,19 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import LONG_ID, REPEATED_ID, documents, edited, plain_words, prose
-from tests.support import assert_same_rows, column, frame, grouped, records
+from tests.support import assert_same_rows, column, frame, grouped, records, watch_stored_tables
 from turnout.llm import queries
 from turnout.llm.substrings import find_repeated_passages, remove_passages
 from turnout.llm.substrings.candidates import deep_stretches
-from turnout.llm.substrings.verification import closest_window
-from turnout.llm.substrings.windows import compact_windows
+from turnout.llm.substrings.prospects import previous_places, within_reach
+from turnout.llm.substrings.verification import Verifier, closest_window
+from turnout.llm.substrings.windows import Repeats, compact_windows, shingle_hashes
 
 relaxed = settings(deadline=None, database=None)
 
@@ -26,6 +28,14 @@ def grams(words, length):
     return list(zip(*(words[step:] for step in range(length))))
 
 
+def prospect_and_verdict(copy, original):
+    """Mark the shingles of a copy that seem within reach of the original, and those that verification covers."""
+    own, source = (shingle_hashes(pa.array([" ".join(words)]), 5)[0][:-4] for words in (copy, original))
+    verifier, hits = Verifier(own, Repeats()), np.isin(own, source)
+    list(verifier.check(0, len(own), source))
+    return within_reach(hits, hits, np.array(copy), previous_places(own) >= 0, Repeats()), verifier.covered
+
+
 def assert_sound_and_complete(passages, texts):
     """Every passage has its stated similarity, and every verbatim repeat of 50 words is covered."""
     for row in passages:
@@ -118,6 +128,34 @@ def test_patchworks_and_a_passage_in_most_documents_whatever_the_partitions(spar
     assert_same_rows(one, many)
 
 
+def test_texts_that_repeat_one_word_are_not_all_paired(spark, monkeypatch):
+    stutters = [prose(100 + n, 10) + ["la"] * (44 + n % 4) + prose(400 + n, 1) + ["la"] * 12 for n in range(100)]
+    texts = dict(enumerate([*stutters, stutters[90]]))
+    stored = watch_stored_tables(spark, monkeypatch)
+    found = records(find_repeated_passages(documents(spark, texts.values())))
+    assert_sound_and_complete(found, texts)
+    assert (100, 90) in {(row["doc_id"], row["source_doc_id"]) for row in found}
+    *_, last = (table for table in stored if "source_id" in table.columns)
+    assert last.where("source_id IS NOT NULL").count() < 5 * len(texts)
+
+
+@relaxed
+@given(st.lists(st.tuples(st.integers(0, 119), st.integers(0, 3), st.integers(0, 3)), max_size=6))
+def test_every_verified_passage_has_a_prospect(edits):
+    original = prose(0, 120)
+    copy = list(original)
+    for n, (place, dropped, added) in enumerate(edits):
+        copy[place : place + dropped] = [f"new{n}.{step}" for step in range(added)]
+    hopeful, covered = prospect_and_verdict(copy, original)
+    assert hopeful[covered].all()
+
+
+def test_too_many_edits_leave_no_prospect():
+    original = prose(0, 70)
+    hopeful, covered = prospect_and_verdict(edited(edited(original, 23), 46), original)
+    assert not hopeful.any() and not covered.any()
+
+
 def test_very_long_copy_with_edits_throughout(spark):
     draw, phrase = random.Random(4), prose(0, 6)
     original = [word for seed in range(1, 1000) for word in prose(seed, 94) + phrase]

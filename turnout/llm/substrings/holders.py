@@ -1,28 +1,33 @@
 """Propose further sources for passages whose min-hashes were first seen in documents that hold only a part of them.
 
 A source that has most of a passage's shingles has one of its few rarest. Only those are joined with their holders,
-so a frequent line in ever new surroundings makes no pairs.
+so a frequent line in ever new surroundings makes no pairs. Nor does a much edited copy of a frequent text where its
+own edits leave no source a prospect.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from turnout.functions.expressions import aggregate
+from turnout.functions.expressions import aggregate, with_columns
 from turnout.llm.common.arrays import bounds_of, owners, ranges, window_sums
 from turnout.llm.common.joins import look_up, texts_of
-from turnout.llm.common.texts import chunks
+from turnout.llm.common.texts import chunks, hash_words, split_words
+from turnout.llm.substrings.prospects import previous_places, within_reach
 from turnout.llm.substrings.windows import Repeats, shingle_hashes
 from turnout.runtime import broadcast_if_small, store
 
 _CHUNK_BYTES = 1 << 20
 _WINDOWS_AT_ONCE = 16_384
+# A shingle is rare beside one that has this many times its holders.
+_RARE_FACTOR = 4
+_PROBES = "doc_id long, stretch long, place long, shingle long, holders long"
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.RecordBatch]:
@@ -50,52 +55,99 @@ def held_shingles(docs: DataFrame, stretches: DataFrame, repeats: Repeats) -> Da
     return store(look_up(places, shared, "shingle", spread_by="doc_id"))
 
 
-def _telling_places(holders: np.ndarray, is_open: np.ndarray, repeats: Repeats) -> np.ndarray:
-    """Choose shingles of which a source must hold one to explain an open shingle: the rarest, or the open ones."""
+def _telling_places(holders: np.ndarray, is_open: np.ndarray, previous: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """Choose shingles of which a source must hold one to explain an open shingle: the rarest, or the open ones.
+
+    Similarity is that of sets, so a shingle whose ``previous`` place lies in the same window does not count again.
+    """
     width, seen, chosen = repeats.width, holders > 0, np.zeros(len(holders), bool)
-    spare = width - max(math.ceil(width * repeats.similarity - 1e-9), 1)
-    possible = (window_sums(~seen, width) <= spare) & (window_sums(is_open, width) > 0)
+    sizes = np.arange(width + 1)
+    spare = sizes - np.ceil(sizes * repeats.similarity - 1e-9).astype(int).clip(1)
+    possible = (window_sums(~seen, width) <= spare[width]) & (window_sums(is_open, width) > 0)
     starts = np.flatnonzero(possible & seen[: len(possible)] & seen[width - 1 :])
     rarity = holders * len(holders) + np.arange(len(holders))
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):
         windows = starts[first : first + _WINDOWS_AT_ONCE, None] + np.arange(width)
-        rarest = np.partition(rarity[windows], spare)[:, : spare + 1] % len(holders)
-        by_rarest = holders[rarest].sum(1) <= (holders[windows] * is_open[windows]).sum(1)
-        chosen[rarest[by_rarest]] = True
+        counts = previous[windows] < windows[:, :1]
+        rarest = np.sort(np.where(counts, rarity[windows], rarity.max()))[:, : spare[width] + 1] % len(holders)
+        needed = sizes[: spare[width] + 1] <= spare[counts.sum(1), None]
+        by_rarest = (holders[rarest] * needed).sum(1) <= (holders[windows] * is_open[windows]).sum(1)
+        chosen[rarest[needed & by_rarest[:, None]]] = True
         chosen[windows[is_open[windows] & ~by_rarest[:, None]]] = True
     return np.flatnonzero(chosen & seen)
 
 
-def _choose_probes(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [np.empty((4, 0), np.int64)]
-        for doc_id, seen, spans in zip(batch["doc_id"].to_pylist(), batch["seen"], batch["spans"].to_pylist()):
-            places, *fields = (field.to_numpy() for field in seen.values.flatten())
-            shingles, holders = np.zeros((2, max(places.max() + 1, repeats.width)), np.int64)
-            shingles[places], holders[places] = fields
-            is_open = holders > 0
-            for start, stop in spans or ():
-                is_open[start:stop] = False
-            probes = _telling_places(holders, is_open, repeats)
-            stretch = np.cumsum(np.diff(probes, prepend=0) > repeats.width)
-            found.append(np.stack([np.full(len(probes), doc_id), stretch, probes, shingles[probes]]))
-        yield pa.record_batch(list(np.hstack(found)), names=["doc_id", "stretch", "place", "shingle"])
-
-
-def open_probes(held: DataFrame, explained: DataFrame, repeats: Repeats) -> DataFrame:
-    """Give the shingles by which to seek sources for what lies outside the ``explained`` ranges of shingles."""
+def _promising_places(
+    holders: np.ndarray, is_open: np.ndarray, shingles: np.ndarray, words: np.ndarray, repeats: Repeats
+) -> np.ndarray:
+    """Keep the telling places that have a prospect. Where that rests on rare shingles, take those instead."""
+    previous = previous_places(np.append(shingles, np.zeros(len(holders), shingles.dtype))[: len(holders)])
+    reach = partial(within_reach, is_open=is_open, words=words, is_repeat=previous >= 0, repeats=repeats)
+    places, hopeful = _telling_places(holders, is_open, previous, repeats), reach(holders > 0)
+    places = places[hopeful[places]]
+    if not places.size:
+        return places
+    frequent = holders * _RARE_FACTOR > holders[places].max()
+    plain = places[(frequent & reach(frequent, is_open=is_open & frequent))[places]]
+    others = np.union1d(plain, np.flatnonzero(hopeful & ~frequent & (holders > 0)))
+    return min(places, others, key=lambda chosen: holders[chosen].sum())
+
+
+def _open_documents(batch: pa.RecordBatch, repeats: Repeats) -> Iterator[tuple]:
+    """Give the row of each document that has an open place, and per place its shingle, holders and openness."""
+    fields = [field.to_numpy() for field in batch["seen"].flatten().flatten()]
+    bounds = bounds_of(batch["seen"].value_lengths().to_numpy())
+    for row, spans in enumerate(batch["spans"].to_pylist()):
+        places, *values = (field[bounds[row] : bounds[row + 1]] for field in fields)
+        shingles, holders = np.zeros((2, max(places.max() + 1, repeats.width)), np.int64)
+        shingles[places], holders[places] = values
+        is_open = holders > 0
+        for start, stop in spans or ():
+            is_open[start:stop] = False
+        if is_open.any():
+            yield row, shingles, holders, is_open
+
+
+def _probes(batch: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
+    found, doc_ids, has_text = [np.empty((5, 0), np.int64)], batch["doc_id"].to_numpy(), "text" in batch.schema.names
+    if has_text:
+        all_shingles, bounds = shingle_hashes(batch["text"], repeats.shingle_words)
+        words = hash_words(split_words(pc.ascii_lower(batch["text"]))[0])
+    for row, shingles, holders, is_open in _open_documents(batch, repeats):
+        if has_text:
+            own = slice(bounds[row], bounds[row + 1])
+            places = _promising_places(holders, is_open, all_shingles[own], words[own], repeats)
+        else:
+            places = _telling_places(holders, is_open, np.full(len(holders), -1), repeats)
+        stretch = np.cumsum(np.diff(places, prepend=0) > repeats.width)
+        found.append(np.array([np.full(len(places), doc_ids[row]), stretch, places, shingles[places], holders[places]]))
+    return pa.record_batch(list(np.hstack(found)), names=["doc_id", "stretch", "place", "shingle", "holders"])
+
+
+def open_probes(held: DataFrame, explained: DataFrame, repeats: Repeats, texts: DataFrame | None = None) -> DataFrame:
+    """Give the shingles by which to seek sources for what lies outside the ``explained`` ranges of shingles.
+
+    Given the documents' ``texts``, it leaves out the places where no source has a prospect.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_probes(batch, repeats) for batch in (chunks(batches, _CHUNK_BYTES) if has_text else batches))
+
     later = held.where("doc_id > first_doc").repartition("doc_id").groupBy("doc_id")
     seen = aggregate(later, seen="collect_list(struct(place, shingle, holders))")
     spans = aggregate(explained.groupBy("doc_id"), spans="collect_list(array(start, stop))")
-    schema = "doc_id long, stretch long, place long, shingle long"
-    return store(seen.join(spans, "doc_id", "left").mapInArrow(partial(_choose_probes, repeats=repeats), schema))
+    cases, has_text = seen.join(spans, "doc_id", "left"), texts is not None
+    return store((cases.join(texts, "doc_id") if has_text else cases).mapInArrow(choose, _PROBES))
 
 
-def propose_holders(probes: DataFrame, held: DataFrame, repeats: Repeats) -> DataFrame:
-    """Propose every earlier document that holds a probe as a source for the passages around that probe."""
+def propose_holders(probes: DataFrame, held: DataFrame, repeats: Repeats, first: int | None = None) -> DataFrame:
+    """Propose every earlier document that holds a probe, or the ``first`` few, as a source for passages around it."""
     wanted = held.join(broadcast_if_small(probes.select("shingle").distinct()), "shingle", "left_semi")
     by_source = wanted.withColumnRenamed("doc_id", "source_id").groupBy("shingle", "source_id")
     sources = aggregate(by_source, source_low="min(place)", source_high="max(place)")
+    if first is not None:
+        ranked = with_columns(sources, rank="row_number() OVER (PARTITION BY shingle ORDER BY source_id)")
+        sources = ranked.where(f"rank <= {first}").drop("rank")
     asked = store(aggregate(probes.groupBy("doc_id", "stretch", "shingle"), low="min(place)", high="max(place)"))
     pairs = look_up(asked, sources, "shingle", spread_by="doc_id").where("source_id < doc_id")
     return aggregate(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from turnout.llm.common.arrays import bounds_of, distinct, ranges, run_bounds, window_sums
+from turnout.llm.common.arrays import bounds_of, distinct, is_run_start, ranges, run_bounds, window_sums
 from turnout.llm.substrings.windows import Repeats
 
 
@@ -105,26 +106,53 @@ def _chained_passages(own: np.ndarray, source: np.ndarray, runs: np.ndarray, rep
                 break
 
 
-def matching_passages(own: np.ndarray, source: np.ndarray, hits: np.ndarray, repeats: Repeats) -> Iterator[Match]:
+def _may_match(at: np.ndarray, found: np.ndarray, last_open: np.ndarray, repeats: Repeats) -> bool:
+    """Tell whether enough hits around an open place lie close together, ``at`` their own places and in the source."""
+    similarity, number = repeats.similarity, np.arange(len(at))
+    fewest = max(math.ceil(2 * repeats.width * similarity / (1 + similarity) - 1e-9), 1)
+    if len(at) < fewest:
+        return False
+    surplus = (1 + similarity) * number - similarity * (at + found)
+    latest_start = np.minimum(number - fewest + 1, at.searchsorted(last_open[at], "right") - 1)
+    gains = surplus - np.minimum.accumulate(surplus)[latest_start]
+    return (gains[latest_start >= 0] >= similarity - 1 - 1e-6).any()
+
+
+def matching_passages(
+    own: np.ndarray, source: np.ndarray, hits: np.ndarray, covered: np.ndarray, repeats: Repeats
+) -> Iterator[Match]:
     """Verify chains of ``hits``, then the other stretches in which most shingles are hits, halving those that fail.
 
-    Both sides are first trimmed to start and end on a shared shingle.
+    Both sides are first trimmed to start and end on a shared shingle. Where no shingle is repeated or out of order,
+    counting the hits rules out most stretches that would fail or are ``covered`` already.
     """
     width, least = repeats.width, repeats.width * repeats.similarity - 1e-9
-    if hits.sum() < max(least, 1) or np.diff(_extent(hits))[0] < width:
+    first_hit, beyond_hits = _extent(hits)
+    if np.count_nonzero(hits) < max(least, 1) or beyond_hits - first_hit < width:
         return
     places = np.argsort(source, kind="stable")
     ordered, unexplained = source[places], np.ones(len(own), bool)
+    at = hits.nonzero()[0]
+    found = places[ordered.searchsorted(own[at])]
+    is_plain = (found[1:] > found[:-1]).all() and is_run_start(ordered).all() and is_run_start(np.sort(own)).all()
+    last_open = np.maximum.accumulate(np.where(covered, -1, np.arange(len(own))))
+    if is_plain and not _may_match(at, found, last_open, repeats):
+        return
     for match in _chained_passages(own, source, _aligned_runs(own, ordered, places, hits), repeats):
         unexplained[match.start : match.stop] = False
         yield match
+    if not unexplained[first_hit:beyond_hits].any():
+        return
     dense = window_sums(hits, width) >= least
     bounds = run_bounds(dense).tolist()
     pending = [(first, beyond) for first, beyond in zip(bounds, bounds[1:]) if dense[first]]
     while pending:
         first, beyond = pending.pop()
         start, stop = (first + place for place in _extent(hits[first : beyond + width - 1]))
-        if stop - start < width or not unexplained[start:stop].any():
+        if stop - start < width or not unexplained[start:stop].any() or covered[start:stop].all():
+            continue
+        inside = slice(*at.searchsorted((start, stop)))
+        if is_plain and not _may_match(at[inside], found[inside], last_open, repeats):
             continue
         low, high = _crowded_extent(own[start:stop], ordered, places, width)
         if high - low < width:
@@ -155,7 +183,10 @@ class Verifier:
             hits, matches = np.ones(len(own), bool), [Match(0, len(own), 0, len(own), 1.0)]
         else:
             hits = _is_among(own, np.sort(source))
-            matches = matching_passages(own, source, hits, self.repeats)
+            first, beyond = _extent(hits)
+            if beyond - first < width or not hits[first]:
+                return
+            matches = matching_passages(own, source, hits, self.covered[start : start + len(own)], self.repeats)
         self.traced[start:stop] |= window_sums(hits, width) == width
         for match in matches:
             span = slice(start + match.start, start + match.stop)
