@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import LONG_ID, REPEATED_ID, documents, plain_words, prose
 from tests.support import assert_same_rows, column, keyed, records
 from turnout.llm import queries
-from turnout.llm.ngrams import NgramModel, Smoothing, fit_ngram_model, lexicon
+from turnout.llm.ngrams import NgramModel, Smoothing, fit_ngram_model, lexicon, shards
 from turnout.llm.ngrams.elias_fano import EliasFano
 from turnout.llm.ngrams.trie import ID_BITS, Trie, arrow_uri, build_trie, map_arrays, write_arrays
 
@@ -82,6 +82,23 @@ def test_words_with_equal_hashes_keep_their_own_counts(monkeypatch):
     assert known.ranks(pa.array(["e", "ab", "xy", "cd", "long"])).tolist() == [3, 1, 0, 0, 0]
 
 
+def test_common_words_are_hashed_once_for_all_chunks(monkeypatch):
+    hashed, hash_words = [], lexicon.hash_words
+    monkeypatch.setattr(lexicon, "hash_words", lambda words: hashed.append(len(words)) or hash_words(words))
+    known = lexicon.Lexicon(pa.array(["ab", "cd", "e"]), np.array([9, 8, 7]), shards=1, context_tokens=100)
+    assert [known.keys(pa.array([word])).item() for word in ("e", "ab")] == [3, 1]
+    assert sorted(hashed) == [1, 1, 3]
+
+
+@pytest.mark.parametrize("mixer", [1, 0x2545F4914F6CDD1D])
+def test_trigrams_with_equal_hashes_keep_their_own_counts(monkeypatch, mixer):
+    monkeypatch.setattr(shards, "_MIXER", mixer)
+    trigrams = np.random.default_rng(0).integers(1, 30, (3, 60_000))
+    known = lexicon.Lexicon(pa.array([], pa.string()), np.array([], int), shards=300, context_tokens=100)
+    keys, counts = shards.receive_trigrams(shards.count_by_ending(trigrams, known), 1)
+    assert dict(zip(zip(*keys.tolist()), counts.tolist())) == Counter(zip(*trigrams.tolist()))
+
+
 def test_folders_are_named_as_arrow_expects():
     folders = ["s3a://bucket/s3a:", "hdfs://host/models", "/models"]
     assert list(map(arrow_uri, folders)) == ["s3://bucket/s3a:", *folders[1:]]

@@ -12,14 +12,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.llm.common.arrays import run_bounds
+from turnout.llm.common.arrays import bounds_of, run_bounds
 from turnout.runtime import materialize, shuffle_partitions
 
 PARCELS = "address int, parcel binary"
 _TASKS_PER_PARTITION = 4
+# Small parcels are handled together, as many as fit in a processor's cache.
+_RECORDS_AT_ONCE = 16_384
+_PACKED_BYTES_AT_ONCE = 1 << 17
 
 
 def send(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
@@ -27,11 +31,14 @@ def send(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     addresses = addresses[order]
     bounds, compressor, parcels = run_bounds(addresses), zstandard.ZstdCompressor(level=1), []
-    for start, end in pairwise(bounds):
-        records = np.array([column[order[start:end]] for column in columns], "<i8")
+    for first, beyond in pairwise(run_bounds(bounds[:-1] // _RECORDS_AT_ONCE).tolist()):
+        chosen, cuts = order[bounds[first] : bounds[beyond]], bounds[first : beyond + 1] - bounds[first]
+        records = np.array([column[chosen] for column in columns], "<i8")
+        leads = records[0, cuts[:-1]]
         records[0, 1:] = np.diff(records[0])
-        byte_planes = records.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-        parcels.append(compressor.compress(np.ascontiguousarray(byte_planes).reshape(-1)))
+        records[0, cuts[:-1]] = leads
+        planes = np.ascontiguousarray(records.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1))
+        parcels += (compressor.compress(planes[:, :, start:end].ravel()) for start, end in pairwise(cuts.tolist()))
     return pa.record_batch(
         {"address": pa.array(addresses[bounds[:-1]], pa.int32()), "parcel": pa.array(parcels, pa.binary())}
     )
@@ -39,10 +46,15 @@ def send(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch
 
 def receive(parcels: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Unwrap parcels into a matrix that has one row for each of their ``width`` columns."""
-    parts = [np.empty((width, 0), np.int64)]
-    for parcel in parcels:
-        byte_planes = np.frombuffer(zstandard.decompress(parcel.as_py()), np.uint8).reshape(width, 8, -1)
-        records = np.stack(list(byte_planes.transpose(1, 0, 2)), axis=2).view("<i8")[:, :, 0]
+    parts, decompressor = [np.empty((width, 0), np.int64)], zstandard.ZstdDecompressor()
+    offsets = bounds_of(pc.binary_length(parcels).to_numpy())[:-1]
+    for first, beyond in pairwise(run_bounds(offsets // _PACKED_BYTES_AT_ONCE).tolist()):
+        unpacked = map(decompressor.decompress, parcels[first:beyond].to_pylist())
+        planes = [np.frombuffer(content, np.uint8).reshape(width, 8, -1) for content in unpacked]
+        records = np.stack(list(np.concatenate(planes, axis=2).transpose(1, 0, 2)), axis=2).view("<i8")[:, :, 0]
+        # Taking back each parcel's sum lets one running sum start anew with the next parcel.
+        starts = bounds_of([part.shape[2] for part in planes])[:-1]
+        records[0, starts[1:]] -= np.add.reduceat(records[0], starts)[:-1]
         records[0] = np.cumsum(records[0])
         parts.append(records)
     return np.concatenate(parts, axis=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -54,10 +55,15 @@ class Lexicon:
     shards: int
     context_tokens: int
 
-    def _ranks_by_hash(self, hashes: np.ndarray) -> np.ndarray:
+    @cached_property
+    def _rank_table(self) -> tuple[pd.Index, np.ndarray]:
         known = pd.Index(hash_words(self.common))
         firsts = np.flatnonzero(~known.duplicated())
-        return np.append(firsts + 1, 0)[known[firsts].get_indexer(hashes)]
+        return known[firsts], np.append(firsts + 1, 0)
+
+    def _ranks_by_hash(self, hashes: np.ndarray) -> np.ndarray:
+        known, ranks = self._rank_table
+        return ranks[known.get_indexer(hashes)]
 
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Give each word its place among the common ones, from 1, or 0. Equal hashes are confirmed by spelling."""

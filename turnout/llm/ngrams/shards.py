@@ -6,6 +6,8 @@ their context. A shard numbers the words of its own nodes and stores their keys
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,45 +19,69 @@ from turnout.llm.ngrams.trie import ID_BITS, START, Continuations, Trie, build_t
 
 TRIGRAM_PARCELS = f"{PARCELS}, tails binary"
 _NO_TAIL = 1 << 2 * ID_BITS
+# Being odd, it lets a row's hash and its other columns decide the first column.
+_MIXER = 0x2545F4914F6CDD1D
 
 
 def _packed(ids: np.ndarray) -> np.ndarray:
     return sum(row << place * ID_BITS for place, row in enumerate(ids[::-1]))
 
 
+def _unpacked(heads: np.ndarray) -> np.ndarray:
+    ids = heads >> np.array([[2 * ID_BITS], [ID_BITS], [0]])
+    ids &= IDS - 1
+    return ids
+
+
+def _rare_words(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the place within its trigram and the trigram of each rare word. Only ids in the upper half can be rare."""
+    marked = np.flatnonzero(heads & _packed(np.full(3, IDS // 2)))
+    trigram, place = np.nonzero(is_rare(_unpacked(heads[marked])).T)
+    return place, marked[trigram]
+
+
 def send_trigrams(addresses: np.ndarray, trigrams: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """Wrap trigrams with their values. The keys' low bits share one number, and only rare words add a tail."""
     heads = _packed(trigrams & (IDS - 1))
     order = np.argsort(heads)
-    addresses, keys = addresses[order], trigrams.T[order].ravel()
-    rare, used = np.flatnonzero(is_rare(keys)), np.flatnonzero(np.bincount(addresses))
-    tails = np.append(keys[rare] >> ID_BITS, np.full(len(used), _NO_TAIL))
-    parcels = send(addresses, [column[order] for column in (heads, *values)])
-    return parcels.append_column("tails", send(np.append(addresses[rare // 3], used), [tails])["parcel"])
+    addresses, heads = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))[order], heads[order]
+    (place, rare), used = _rare_words(heads), np.flatnonzero(np.bincount(addresses))
+    tails = np.append(trigrams[place, order[rare]] >> ID_BITS, np.full(len(used), _NO_TAIL))
+    parcels = send(addresses, [heads, *(column[order] for column in values)])
+    return parcels.append_column("tails", send(np.append(addresses[rare], used), [tails])["parcel"])
 
 
 def receive_trigrams(parcels: pa.Table | pa.RecordBatch, values: int) -> tuple[np.ndarray, ...]:
     """Unwrap the parcels of ``send_trigrams``, which have so many columns of values."""
     heads, *columns = receive(parcels["parcel"].drop_null(), 1 + values)
     [tails] = receive(parcels["tails"].drop_null(), 1)
-    keys = heads[:, None] >> np.array([2 * ID_BITS, ID_BITS, 0]) & (IDS - 1)
-    keys[is_rare(keys)] |= tails[tails != _NO_TAIL] << ID_BITS
-    return np.ascontiguousarray(keys.T), *columns
+    keys = _unpacked(heads)
+    keys[_rare_words(heads)] |= tails[tails != _NO_TAIL] << ID_BITS
+    return keys, *columns
 
 
-def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the groups of equal rows, and index one row of each."""
-    group, found = pd.factorize(columns[0])
-    for column in columns[1:]:
-        group, found = pd.factorize(pd.factorize(column)[0] * len(found) + group)
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    group, found = pd.factorize(values)
     members = np.empty(len(found), np.int64)
     members[group] = np.arange(len(group))
     return group, members
 
 
+def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the groups of equal rows, and index one row of each. One hash per row does, unless two collide."""
+    group, members = _numbered(reduce(lambda mixed, column: mixed * _MIXER + column, columns))
+    others = np.flatnonzero(members[group] != np.arange(len(group)))
+    alike = members[group[others]]
+    if all(np.array_equal(column[others], column[alike]) for column in columns[1:]):
+        return group, members
+    for column in columns[1:]:
+        group, members = _numbered(pd.factorize(column)[0] * len(members) + group)
+    return group, members
+
+
 def _added(trigrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     group, members = _groups(*trigrams)
-    return trigrams[:, members], np.bincount(group, counts).astype(np.int64)
+    return trigrams.take(members, axis=1), np.bincount(group, counts).astype(np.int64)
 
 
 def count_by_ending(trigrams: np.ndarray, lexicon: Lexicon) -> pa.RecordBatch:
@@ -85,9 +111,10 @@ def forward_to_shards(parcels: pa.Table, lexicon: Lexicon, discount: float) -> p
     """Send on the trigrams, the bigrams that need a node with their last word's count, and divided words' totals."""
     trigrams, counts = _added(*receive_trigrams(parcels, 1))
     first, middle, last = trigrams
-    (bigram, members), (word, _) = _groups(middle, last), _groups(last)
+    (bigram, members), rare = _groups(middle, last), np.flatnonzero(is_rare(last))
     continuations = np.bincount(bigram, np.where(middle == START, counts, 1))
-    occurrences = np.where(is_rare(last), np.bincount(word, counts)[word], lexicon.common_counts(last))
+    occurrences, (word, _) = lexicon.common_counts(last), _groups(last[rare])
+    occurrences[rare] = np.bincount(word, counts[rare])[word]
     addresses, has_node = lexicon.shards_of(trigrams), counts > discount
 
     # A bigram is needed where it is asked for alone, and beside each trigram that is interpolated with it.
