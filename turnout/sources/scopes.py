@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count, pairwise
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from turnout.functions.expressions import aggregate, literal, matching
+from turnout.operators.cleaning import dedupe_mutations
+from turnout.operators.sieve import Sieve
 from turnout.runtime import BROADCAST_ROWS, materialize
 
 _ID = "bigint"
@@ -44,7 +47,7 @@ def _few_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class Scope:
-    """Keys to look for. They are broadcast if they are few.
+    """Keys to look for. They are broadcast if they are few; otherwise a sieve keeps other rows out of the shuffle.
 
     Ids rise over time, so a few ranges around them let scans skip most files, even if one id is very old.
     A null id matches nothing.
@@ -57,7 +60,9 @@ class Scope:
             name: _few_ranges(sorted((row.low, row.high) for row in blocks if row.name == name)) for name in columns
         }
         self._ids = [name for name, kind in columns.items() if kind == _ID]
-        self._keys = F.broadcast(keys) if sum(row.keys for row in blocks if not row.name) <= BROADCAST_ROWS else keys
+        self._count = sum(row.keys for row in blocks if not row.name)
+        self._are_few = self._count <= BROADCAST_ROWS
+        self._keys = F.broadcast(keys) if self._are_few else keys
 
     @classmethod
     def touched_by(cls, changes: DataFrame, *key: str) -> Scope:
@@ -66,10 +71,35 @@ class Scope:
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have one of the keys."""
+        near = self._in_ranges(rows) if self._are_few else self.pick_roughly(rows)
+        if self._ids != self._keys.columns:
+            return matching(near, self._keys)
+        # Unlike a join in which null matches null, this one shares its shuffle with later steps on the same ids.
+        return near.join(self._keys, self._ids, "left_semi").select(*(f"`{name}`" for name in rows.columns))
+
+    def pick_roughly(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have one of the keys and perhaps those of some other keys, without shuffling them."""
+        if self._are_few:
+            return self.pick(rows)
+        hash_alike = set(self._keys.dtypes) <= set(rows.dtypes)
+        return self._sieve.passing(self._in_ranges(rows)) if hash_alike else self._in_ranges(rows)
+
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve(self._keys, self._count, BROADCAST_ROWS)
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
         for name in self._ids:
             tests = (f"{name} >= {literal(low)} AND {name} <= {literal(high)}" for low, high in self.ranges[name])
             rows = rows.where(" OR ".join(["false", *tests]))
-        return matching(rows, self._keys)
+        return rows
+
+
+def dedupe_stored(log: DataFrame) -> DataFrame:
+    """Like ``dedupe_mutations`` for a log that does not change meanwhile: rows without a copy are not shuffled."""
+    repeated = materialize(log.groupBy("seq").count().where("count > 1").select("seq"))
+    sieve = Sieve(repeated, repeated.count(), BROADCAST_ROWS)
+    return sieve.failing(log).union(dedupe_mutations(sieve.passing(log)))
 
 
 @dataclass(frozen=True)
