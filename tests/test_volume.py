@@ -52,3 +52,11 @@ def test_extract_shuffles_little_more_than_its_own_rows(spark, sources, monkeypa
     found = records(sources.extract(sources.log.where("appointment_id % 10 = 0")).mutations)
     assert sorted(row["seq"] for row in found) == list(range(0, ROWS, 10))
     assert 0 < shuffled_rows(stored[-1], "mutation_ts") < 1.1 * len(found)
+
+
+def test_rough_extract_shuffles_little_more_than_the_copies(spark, sources, monkeypatch):
+    stored = watch_stored_tables(spark, monkeypatch)
+    mutations = sources.rough_extract(sources.log.where("appointment_id % 2 = 0")).mutations
+    owners = {row["seq"]: row["appointment_id"] for row in records(mutations)}
+    assert owners.keys() >= set(range(0, ROWS, 2)) and owners[0] == 1 and mutations.count() == len(owners)
+    assert 0 < sum(shuffled_rows(table, "mutation_ts") for table in [*stored, mutations]) < ROWS / 100

@@ -45,7 +45,7 @@ def cohort(sources: Sources, settings: Settings, period: DateRange) -> Extract:
     Filtered scans of the raw log find the possible appointments. Only those are cleaned and tested exactly.
     """
     days = settings.history_days
-    mutations, profile = sources.extract(possible_cohort_appointments(sources.scan(MUTATIONS), period, days))
+    mutations, profile = sources.rough_extract(possible_cohort_appointments(sources.scan(MUTATIONS), period, days))
     attributed = assign_clinic(mutations, sources.clinics)
     wanted = cohort_appointments(attributed, profile.patients, period, days, settings.any_clinic)
     kept = profile.appointments.join(attributed, wanted, "left_semi", spread_by="seq")

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from turnout.functions.expressions import column_types
-from turnout.operators.cleaning import clean_by_appointment, clean_mutations, copies_are_ordinary
+from turnout.operators.cleaning import clean_by_appointment, clean_mutations, copies_are_ordinary, type_mutations
 from turnout.operators.skew import LogProfile
 from turnout.runtime import collect_small, concurrently, materialize, store
 from turnout.sources.schemas import MUTATIONS, OPTIONAL_COLUMNS, SCHEMAS, SchemaError, as_declared, require_schema
-from turnout.sources.scopes import Scope
+from turnout.sources.scopes import Scope, dedupe_stored
 
 Reader = Callable[[], DataFrame]
 
@@ -126,11 +126,22 @@ class Sources:
         Copies of a mutation may name different appointments, so all copies are fetched before one is chosen.
         The extract can thus hold a stray mutation of another appointment.
         """
-        log = self.scan(MUTATIONS)
-        sought = materialize(Scope.touched_by(appointments, "appointment_id").pick(log).select("seq"))
-        mutations = store(clean_mutations(Scope(sought).pick(log)))
+        mutations = store(clean_mutations(self._all_copies(appointments, Scope.pick)))
         return Extract(mutations, LogProfile.of(mutations))
 
+    def rough_extract(self, appointments: DataFrame) -> Extract:
+        """Like :meth:`extract` but with more stray mutations, for a caller that goes on to test each exactly.
+
+        In return, only the mutations that have copies are shuffled.
+        """
+        fetched = store(self._all_copies(appointments, Scope.pick_roughly))
+        return Extract(type_mutations(dedupe_stored(fetched)), LogProfile.of(fetched))
+
+    def _all_copies(self, appointments: DataFrame, pick: Callable[[Scope, DataFrame], DataFrame]) -> DataFrame:
+        log = self.scan(MUTATIONS)
+        sought = materialize(pick(Scope.touched_by(appointments, "appointment_id"), log).select("seq"))
+        return pick(Scope(sought), log)
+
     @cached_property
     def _cleans_by_appointment(self) -> bool:
         profile, is_ordinary = concurrently(self.spark, [lambda: self.profile, partial(copies_are_ordinary, self.log)])
