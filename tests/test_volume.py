@@ -6,6 +6,7 @@ from tests.support import configured, frame, moment, records, watch_stored_table
 from turnout.operators.sieve import Sieve
 from turnout.sources import scopes
 from turnout.sources.readers import Sources
+from turnout.streaming.appointments import AppointmentState
 
 ROWS, APPOINTMENTS = 6_000, 2_000
 
@@ -60,3 +61,10 @@ def test_rough_extract_shuffles_little_more_than_the_copies(spark, sources, monk
     owners = {row["seq"]: row["appointment_id"] for row in records(mutations)}
     assert owners.keys() >= set(range(0, ROWS, 2)) and owners[0] == 1 and mutations.count() == len(owners)
     assert 0 < sum(shuffled_rows(table, "mutation_ts") for table in [*stored, mutations]) < ROWS / 100
+
+
+def test_a_batch_shuffles_the_known_mutations_once(spark, sources, monkeypatch, tmp_path):
+    stored, table = watch_stored_tables(spark, monkeypatch), AppointmentState(spark, str(tmp_path / "state"))
+    table.apply(sources.log, 0)
+    assert 0 < sum(shuffled_rows(rows, "mutation_ts") for rows in stored) < 1.1 * ROWS
+    assert sum(row["mutations"] for row in records(table.read())) == ROWS

@@ -162,7 +162,11 @@ class MergedTable:
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """Read the current rows with ``changed_in_batch``: all, or those in a scope on some of the key columns."""
-        return self._newest(self.read_versions(scope)).drop("is_deleted")
+        return self.current(self.read_versions(scope))
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """Reduce rows of :meth:`read_versions` to the current ones."""
+        return self._newest(versions).drop("is_deleted")
 
     def changes(self, batch: int) -> DataFrame:
         """Read what a batch changed. An update is its old row, with ``is_deleted``, and its new one."""

@@ -11,7 +11,7 @@ from turnout.functions.codes import IS_CANCELLATION, IS_MOVE
 from turnout.functions.expressions import aggregate
 from turnout.operators.agenda import STATE_COLUMNS, appointment_state
 from turnout.operators.clinics import CLINIC_OR_NONE, assign_clinic
-from turnout.operators.skew import per_key, profile_keys
+from turnout.operators.skew import KeyProfile
 from turnout.operators.slots import (
     SLOT_KEY,
     collapse_combined,
@@ -55,13 +55,13 @@ class _PerAppointment(LiveTable):
         self.table = MergedTable(spark, f"{folder}/rows", self.schema, self.key, self.layout)
 
     @abstractmethod
-    def derive(self, mutations: DataFrame) -> DataFrame:
+    def derive(self, mutations: DataFrame, appointments: KeyProfile) -> DataFrame:
         """Compute the rows of some appointments from all their mutations."""
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self.table.has(batch):
             appointments = Scope.touched_by(self._mutations.receive(rows, batch), "appointment_id")
-            self.table.merge(batch, appointments, self.derive(self._mutations.of_appointments(appointments)))
+            self.table.merge(batch, appointments, self.derive(*self._mutations.of_appointments(appointments)))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("changed_in_batch")
@@ -74,7 +74,7 @@ class AppointmentState(_PerAppointment):
     schema = f"appointment_id bigint, last_seq bigint, {clean_schema(STATE_COLUMNS)}, mutations bigint, moves bigint"
     key = ("appointment_id",)
 
-    def derive(self, mutations: DataFrame) -> DataFrame:
+    def derive(self, mutations: DataFrame, appointments: KeyProfile) -> DataFrame:
         return appointment_state(mutations)
 
 
@@ -87,8 +87,8 @@ class LateChangeAlerts(_PerAppointment):
         reason string, vacated_ts timestamp_ntz, notice_hours double"""
     key = ("appointment_id", "seq")
 
-    def derive(self, mutations: DataFrame) -> DataFrame:
-        return per_key(mutations, "appointment_id", late_changes)
+    def derive(self, mutations: DataFrame, appointments: KeyProfile) -> DataFrame:
+        return appointments.apply(mutations, late_changes)
 
 
 _MOMENT_SCHEMA = "patient_id string, slot_ts timestamp_ntz"
@@ -119,12 +119,10 @@ class _SlotCandidates(_PerAppointment):
         if before not in (None, self._run_date):
             stale = stale.union(self._mutations.appointments_where(depends_on_run_date(before, self._run_date)))
         appointments = Scope.touched_by(stale, "appointment_id")
-        candidates = self.derive(self._mutations.of_appointments(appointments))
+        candidates = self.derive(*self._mutations.of_appointments(appointments))
         self.table.merge(batch, appointments, candidates, note=self._run_date.isoformat())
 
-    def derive(self, mutations: DataFrame) -> DataFrame:
-        mutations = materialize(mutations)
-        [appointments] = profile_keys(mutations, ["appointment_id"])
+    def derive(self, mutations: DataFrame, appointments: KeyProfile) -> DataFrame:
         return valid_slots(slot_candidates(mutations, appointments, self._run_date))
 
 

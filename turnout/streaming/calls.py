@@ -67,8 +67,8 @@ class RequestFollowups(LiveTable):
         new_requests = rows.where("call_id IS NOT NULL").selectExpr(*_REQUEST_COLUMNS)
         appointments = Scope.touched_by(changes.unionByName(new_requests, allowMissingColumns=True), "appointment_id")
         requests = self._table.read(appointments).selectExpr(*_REQUEST_COLUMNS).union(new_requests).distinct()
-        answered = request_followups(requests, self._mutations.of_appointments(appointments))
-        self._table.merge(batch, appointments, answered)
+        mutations, _ = self._mutations.of_appointments(appointments)
+        self._table.merge(batch, appointments, request_followups(requests, mutations))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("changed_in_batch")

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.functions.expressions import matching, with_columns
-from turnout.operators.cleaning import ADDRESS_RANK, dedupe_mutations, type_mutations
+from turnout.operators.cleaning import ADDRESS_RANK, type_mutations
 from turnout.operators.groups import first_per_key
+from turnout.operators.sieve import Sieve
+from turnout.operators.skew import KeyProfile, profile_keys
 from turnout.runtime import materialize
 from turnout.sources.schemas import CLEAN_TYPES, MUTATION_KEY, clean_schema
-from turnout.sources.scopes import Layout, Scope
+from turnout.sources.scopes import Layout, Scope, dedupe_stored
 from turnout.sources.tables import MergedTable
 from turnout.streaming.runner import LiveTable
 
@@ -51,9 +53,12 @@ class KnownMutations:
             self._table.commit(batch, self._changes(raw))
         return self._table.changes(batch)
 
-    def of_appointments(self, appointments: Scope) -> DataFrame:
-        """Read all mutations of some appointments."""
-        return self._table.read(appointments).drop("address_rank", "changed_in_batch")
+    def of_appointments(self, appointments: Scope) -> tuple[DataFrame, KeyProfile]:
+        """Read all mutations of some appointments, in a shuffle that later steps share, and find the heavy ones."""
+        versions = self._table.read_versions(appointments)
+        [profile] = profile_keys(versions.select("appointment_id"), ["appointment_id"])
+        dealt = versions.repartition("appointment_id", "seq") if profile.heavy else profile.gather(versions)
+        return self._table.current(dealt).drop("address_rank", "changed_in_batch"), profile
 
     def appointments_where(self, condition: str) -> DataFrame:
         """Find, by a filtered scan, the appointments of which some mutation meets or once met a condition."""
@@ -61,15 +66,16 @@ class KnownMutations:
 
     def _changes(self, raw: DataFrame) -> DataFrame:
         columns = self._table.columns
-        ranked = with_columns(dedupe_mutations(raw), address_rank=ADDRESS_RANK)
+        ranked = with_columns(dedupe_stored(raw), address_rank=ADDRESS_RANK)
         arrived = type_mutations(ranked).selectExpr(*columns, "false AS is_deleted")
         if self._table.is_new():
             return arrived
-        arrived = materialize(arrived)
-        rivals = self._table.read(Scope(arrived.select("seq")))
+        rivals = materialize(self._table.read(Scope(raw.select("seq"))))
+        known = Sieve(rivals.select("seq"), rivals.count())
+        arrived = with_columns(arrived, seq="bigint(seq)")
         contest = with_columns(
-            rivals.selectExpr(*columns, "true AS is_deleted").union(arrived),
+            rivals.selectExpr(*columns, "true AS is_deleted").union(known.passing(arrived)),
             wins="row_number() OVER (PARTITION BY seq ORDER BY address_rank, is_deleted DESC) = 1",
         )
-        # What changes are arrivals that win and stored rows that lose.
-        return contest.where("wins <> is_deleted")
+        # What changes are arrivals that win or have no rival, and stored rows that lose.
+        return contest.where("wins <> is_deleted").drop("wins").union(known.failing(arrived))
