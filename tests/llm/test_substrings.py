@@ -156,6 +156,14 @@ def test_too_many_edits_leave_no_prospect():
     assert not hopeful.any() and not covered.any()
 
 
+def test_further_searches_list_no_passage_again(spark):
+    first, second = prose(1, 60), prose(2, 30)
+    texts = [first, first[-4:] + second + prose(3, 40), *[second + prose(3, 40)] * 2, first + second]
+    texts += [prose(4, 56), prose(5, 60), prose(4, 56)[-4:] + prose(5, 60), prose(4, 56) + prose(5, 60)[:40]]
+    found = [tuple(row.values()) for row in records(find_repeated_passages(documents(spark, texts)))]
+    assert (4, 0, 60, 0, 0, 60, 1.0) in found and len(set(found)) == len(found)
+
+
 def test_very_long_copy_with_edits_throughout(spark):
     draw, phrase = random.Random(4), prose(0, 6)
     original = [word for seed in range(1, 1000) for word in prose(seed, 94) + phrase]

@@ -56,7 +56,8 @@ def _findings(chunk: pa.RecordBatch, repeats: Repeats, resumed: bool) -> Iterato
     owned, overhang = bounds_of(pc.list_value_length(chunk["proposals"]).to_numpy()), repeats.shingle_words - 1
     for row, doc_id in enumerate(chunk["doc_id"].to_pylist()):
         verifier = Verifier(shingles[bounds[row] : bounds[row + 1]], repeats)
-        for _, source_id, start, stop, offset, source in proposals[owned[row] : owned[row + 1]]:
+        marks_first = sorted(proposals[owned[row] : owned[row + 1]], key=lambda proposal: proposal[1] is not None)
+        for _, source_id, start, stop, offset, source in marks_first:
             if source_id is None:
                 (verifier.covered if resumed else verifier.familiar)[start:stop] = True
                 continue
