@@ -15,7 +15,7 @@ from turnout.functions.clock import at_time, days_between, hours_between
 from turnout.functions.codes import ABSENCE, IN_PERSON, IS_CANCELLATION, IS_MOVE, SHOW, unused_slot_outcome
 from turnout.functions.expressions import aggregate, literal, with_columns
 from turnout.operators.groups import Groups, first_per_key, max_of, min_of, previous
-from turnout.operators.skew import KeyProfile
+from turnout.operators.skew import KeyProfile, Step
 from turnout.settings import DateRange
 
 SLOT_KEY = ("patient_id", "slot_ts")
@@ -111,14 +111,14 @@ def _slots_of_steps(steps: DataFrame, appointments: Groups, run_date: date) -> D
     )
 
 
-def slot_candidates(mutations: DataFrame, appointments: KeyProfile, run_date: date) -> DataFrame:
+def slot_candidates(mutations: DataFrame, appointments: KeyProfile, run_date: date, *steps: Step) -> DataFrame:
     """Derive the slots of every ``kind`` from cleaned mutations; one mutation can give several.
 
     ``action_ts`` is when the slot's fate was settled. A vacated slot has the date, duration and code
     from before the move, but the appointment's present time of day. Moves and cancellations give a
     slot only once the appointment's present date has come.
     """
-    return appointments.apply(mutations, mutation_steps, partial(_slots_of_steps, run_date=run_date))
+    return appointments.apply(mutations, mutation_steps, partial(_slots_of_steps, run_date=run_date), *steps)
 
 
 def depends_on_run_date(one: date, other: date) -> str:
@@ -141,9 +141,20 @@ def collapse_combined(candidates: DataFrame) -> DataFrame:
     return first_per_key(candidates, SLOT_KEY, _PREFERENCE)
 
 
+def uncombined_slots(mutations: DataFrame, appointments: KeyProfile, run_date: date, *steps: Step) -> DataFrame:
+    """Give the valid slots of each appointment, after any further steps. Several may still share a moment."""
+    return valid_slots(slot_candidates(mutations, appointments, run_date, *steps)).drop(*_MUTATION_ONLY)
+
+
 def build_slots(mutations: DataFrame, appointments: KeyProfile, run_date: date) -> DataFrame:
     """Turn cleaned mutations into one labelled row per patient and reserved moment."""
-    return collapse_combined(valid_slots(slot_candidates(mutations, appointments, run_date)).drop(*_MUTATION_ONLY))
+    return collapse_combined(uncombined_slots(mutations, appointments, run_date))
+
+
+def mark_shared(slots: DataFrame, appointments: Groups) -> DataFrame:
+    """Add ``is_shared``: whether the appointment's slots name several patients, of which null is one."""
+    marked = appointments.fold(slots, _least=min_of("struct(patient_id)"), _most=max_of("struct(patient_id)"))
+    return with_columns(marked, is_shared="NOT _least.patient_id <=> _most.patient_id").drop("_least", "_most")
 
 
 def combined_appointments(candidates: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from turnout.functions.call_calendar import call_window
+from turnout.functions.codes import IS_MOVE
 from turnout.functions.expressions import with_columns
 from turnout.operators import context, history, suppression
 from turnout.operators.clinics import (
@@ -17,16 +18,20 @@ from turnout.operators.clinics import (
     complete_reasons,
     possible_cohort_appointments,
 )
+from turnout.operators.groups import Groups
 from turnout.operators.population import JUDGED_COLUMNS, due_for_call, eligible_slots
 from turnout.operators.selection import patient_day_risk
-from turnout.operators.skew import LogProfile, Step
-from turnout.operators.slots import SLOT_KEY, build_slots
+from turnout.operators.sieve import Sieve
+from turnout.operators.skew import KeyProfile, LogProfile, Step
+from turnout.operators.slots import SLOT_KEY, build_slots, collapse_combined, mark_shared, uncombined_slots
+from turnout.runtime import store
 from turnout.settings import DateRange, Settings
 from turnout.sources.readers import Extract, Sources
 from turnout.sources.schemas import MUTATIONS
 
 DATASET_COLUMNS = (*SLOT_KEY, "appointment_id", "slot_date", "clinic", "label")
 _RATED_COLUMNS = ("appointment_id", "slot_date", "agenda", *JUDGED_COLUMNS)
+_OWN_DETAILS = ("postcode", "age", "consult_type", "agenda", "subagenda")
 
 
 def attributed_log(sources: Sources) -> DataFrame:
@@ -39,16 +44,19 @@ def completed_log(sources: Sources) -> DataFrame:
     return complete_reasons(attributed_log(sources), sources["radiology_reasons"], sources.profile.appointments)
 
 
-def cohort(sources: Sources, settings: Settings, period: DateRange) -> Extract:
+def cohort(
+    sources: Sources, settings: Settings, period: DateRange, trim: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Extract:
     """Give the completed mutations that the features of a period need.
 
     Filtered scans of the raw log find the possible appointments. Only those are cleaned and tested exactly.
+    ``trim`` can make the mutations smaller once they have their clinic, before they are shuffled.
     """
     days = settings.history_days
     mutations, profile = sources.rough_extract(possible_cohort_appointments(sources.scan(MUTATIONS), period, days))
     attributed = assign_clinic(mutations, sources.clinics)
     wanted = cohort_appointments(attributed, profile.patients, period, days, settings.any_clinic)
-    kept = profile.appointments.join(attributed, wanted, "left_semi", spread_by="seq")
+    kept = profile.appointments.join(trim(attributed), wanted, "left_semi", spread_by="seq")
     return Extract(complete_reasons(kept, sources["radiology_reasons"], profile.appointments), profile)
 
 
@@ -123,13 +131,8 @@ def rate_scored_days(sources: Sources, settings: Settings) -> DataFrame:
     return patient_day_risk(rate_scored_slots(sources, settings))
 
 
-def with_features(
-    slots: DataFrame, profile: LogProfile, postcodes: DataFrame, settings: Settings, columns: Collection[str]
-) -> DataFrame:
-    """Add history, distance and calendar features, in one shuffle by appointment and one by patient.
-
-    ``postcodes`` is the postcode dimension, and ``columns`` names what the caller will read of the result.
-    """
+def _history_plan(settings: Settings, columns: Collection[str]) -> tuple[set[str], Step, list[Step]]:
+    """Give the columns to carry along, the step per appointment and the steps per patient."""
     days = settings.history_days
     carried = {*columns, *history.COUNTED_COLUMNS, *history.RECENCY_COLUMNS, *history.VISIT_COLUMNS, "postcode"}
     per_patient = [partial(history.rolling_counts, history_days=days), history.latest_before_call]
@@ -138,10 +141,61 @@ def with_features(
             carried.add("kind")
             per_patient.append(partial(step, history_days=days))
     per_patient.append(lambda rows, _: history.appointments_per_day(history.punctuality(rows, days)))
+    return carried, partial(history.running_changes, include_current=settings.include_current_move), per_patient
+
+
+def _with_history(slots: DataFrame, profile: LogProfile, settings: Settings, columns: Collection[str]) -> DataFrame:
+    carried, changes, per_patient = _history_plan(settings, columns)
+    return profile.patients.apply(_flagged(slots, profile, carried, changes), *per_patient)
+
+
+def _with_context(slots: DataFrame, profile: LogProfile, postcodes: DataFrame, settings: Settings) -> DataFrame:
+    return context.calendar_parts(context.distance_to_site(slots, postcodes, profile.postcodes, settings.site))
+
 
-    changes = partial(history.running_changes, include_current=settings.include_current_move)
-    described = profile.patients.apply(_flagged(slots, profile, carried, changes), *per_patient)
-    return context.calendar_parts(context.distance_to_site(described, postcodes, profile.postcodes, settings.site))
+def with_features(
+    slots: DataFrame, profile: LogProfile, postcodes: DataFrame, settings: Settings, columns: Collection[str]
+) -> DataFrame:
+    """Add history, distance and calendar features, in one shuffle by appointment and one by patient.
+
+    ``postcodes`` is the postcode dimension, and ``columns`` names what the caller will read of the result.
+    """
+    return _with_context(_with_history(slots, profile, settings, columns), profile, postcodes, settings)
+
+
+def slots_with_history(extract: Extract, settings: Settings, columns: Collection[str]) -> DataFrame:
+    """Build the slots of an extract with their history features; ``columns`` names what the caller will read.
+
+    One shuffle by patient serves the steps per moment, per appointment and per patient. Only patients who are heavy
+    or share an appointment with another patient need a shuffle for each.
+    """
+    mutations, profile = extract
+    if profile.appointments.heavy:
+        slots = build_slots(mutations, profile.appointments, settings.run_date)
+        return _with_history(slots, profile, settings, columns)
+    carried, changes, per_patient = _history_plan(settings, columns)
+
+    def flag_own(slots: DataFrame, patients: Groups) -> DataFrame:
+        appointments = patients.within("appointment_id")
+        return _only(changes(history.outcome_flags(collapse_combined(slots), appointments), appointments), carried)
+
+    slots = uncombined_slots(mutations, profile.appointments, settings.run_date, mark_shared)
+    slots = store(_only(slots, {*carried, *history.FLAGGED_COLUMNS, "kind", "seq", "is_shared"}))
+    apart, own = slots.where(profile.patients.is_heavy), slots.where(f"NOT {profile.patients.is_heavy}")
+    sharing = own.where("is_shared").select("patient_id")
+    if shared := sharing.count():
+        sieve = Sieve(sharing, shared)
+        apart, own = apart.union(sieve.passing(own)), sieve.failing(own)
+    described = KeyProfile("patient_id").apply(own, flag_own, *per_patient)
+    if shared or profile.patients.heavy:
+        return described.unionByName(_with_history(collapse_combined(apart), profile, settings, columns))
+    return described
+
+
+def _without_unread_details(mutations: DataFrame, settings: Settings, period: DateRange) -> DataFrame:
+    """Blank what describes only a mutation's own slots, where those can be nothing but history to the period."""
+    may_be_covered = f"(clinic IS NOT NULL OR {settings.any_clinic}) AND ({period.covers('slot_date')} OR {IS_MOVE})"
+    return with_columns(mutations, **{name: f"IF({may_be_covered}, {name}, NULL)" for name in _OWN_DETAILS})
 
 
 def dataset(
@@ -156,15 +210,15 @@ def dataset(
     ``postcodes`` is a stored postcode dimension; without it one is derived from the address points.
     """
     columns = list(dict.fromkeys(described_by + settings.inputs))
-    mutations, profile = cohort(sources, settings, period)
+    extract = cohort(sources, settings, period, partial(_without_unread_details, settings=settings, period=period))
     if postcodes is None:
         postcodes = context.postcode_dimension(sources["postcodes"])
-    slots = build_slots(mutations, profile.appointments, settings.run_date)
-    features = with_features(slots, profile, postcodes, settings, {*columns, *JUDGED_COLUMNS})
+    in_period = slots_with_history(extract, settings, {*columns, *JUDGED_COLUMNS}).where(period.covers("slot_date"))
+    eligible = eligible_slots(in_period, sources.clinics, settings.any_clinic)
+    features = _with_context(eligible, extract.profile, postcodes, settings)
     if "is_holiday" in columns:
         features = context.holiday_flag(features, sources["school_holidays"])
-    in_period = features.where(period.covers("slot_date"))
-    return eligible_slots(in_period, sources.clinics, settings.any_clinic).selectExpr(*columns)
+    return features.selectExpr(*columns)
 
 
 def without_suppressed(rows: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
