@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.functions.codes import IS_CANCELLATION, IS_MOVE
+from turnout.functions.codes import ABSENCE, IS_CANCELLATION, IS_MOVE, unused_slot_outcome
 from turnout.functions.expressions import aggregate
 from turnout.operators.agenda import STATE_COLUMNS, appointment_state
 from turnout.operators.clinics import CLINIC_OR_NONE, assign_clinic
@@ -58,9 +58,13 @@ class _PerAppointment(LiveTable):
     def derive(self, mutations: DataFrame, appointments: KeyProfile) -> DataFrame:
         """Compute the rows of some appointments from all their mutations."""
 
+    def affected_by(self, changes: DataFrame) -> Scope:
+        """Give the appointments whose rows may differ now that some mutations have changed."""
+        return Scope.touched_by(changes, "appointment_id")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self.table.has(batch):
-            appointments = Scope.touched_by(self._mutations.receive(rows, batch), "appointment_id")
+            appointments = self.affected_by(self._mutations.receive(rows, batch))
             self.table.merge(batch, appointments, self.derive(*self._mutations.of_appointments(appointments)))
 
     def read(self) -> DataFrame:
@@ -87,6 +91,11 @@ class LateChangeAlerts(_PerAppointment):
         reason string, vacated_ts timestamp_ntz, notice_hours double"""
     key = ("appointment_id", "seq")
 
+    def affected_by(self, changes: DataFrame) -> Scope:
+        # Displaced copies count too, so that an alert which one of them raised is withdrawn.
+        may_alert = f"({IS_CANCELLATION} OR {IS_MOVE}) AND {unused_slot_outcome('0')} = '{ABSENCE}'"
+        return super().affected_by(self._mutations.appointments_where(may_alert, super().affected_by(changes)))
+
     def derive(self, mutations: DataFrame, appointments: KeyProfile) -> DataFrame:
         return appointments.apply(mutations, late_changes)
 

@@ -60,9 +60,9 @@ class KnownMutations:
         dealt = versions.repartition("appointment_id", "seq") if profile.heavy else profile.gather(versions)
         return self._table.current(dealt).drop("address_rank", "changed_in_batch"), profile
 
-    def appointments_where(self, condition: str) -> DataFrame:
+    def appointments_where(self, condition: str, among: Scope | None = None) -> DataFrame:
         """Find, by a filtered scan, the appointments of which some mutation meets or once met a condition."""
-        return self._table.read_versions().where(condition).select("appointment_id")
+        return self._table.read_versions(among).where(condition).select("appointment_id")
 
     def _changes(self, raw: DataFrame) -> DataFrame:
         columns = self._table.columns
