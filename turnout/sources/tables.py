@@ -154,6 +154,10 @@ class MergedTable:
         """Tell whether no batch has been stored yet, so that there is nothing to compare the first one with."""
         return self.last_batch() is None
 
+    def holds_only(self, batch: int) -> bool:
+        """Tell whether a batch is the only one so far, so that its changes are the whole content."""
+        return self._snapshot(_NO_SNAPSHOT).numbers("batch") == [batch] and self.last_batch() == batch
+
     def read_versions(self, scope: Scope | None = None) -> DataFrame:
         """Read the stored rows, superseded ones among them. For a table of inserts alone, that is its content."""
         if scope is None:
@@ -241,7 +245,7 @@ class MergedTable:
         return with_columns(rows, part=self._layout.part_of_row(self._types))
 
     def _write(self, rows: DataFrame, note: object, path: str) -> None:
-        rows.write.partitionBy("part").parquet(path)
+        rows.write.partitionBy("part").parquet(path, compression="zstd")
         Folder(self._folder.spark, path).write_note(note)
 
     def _read(self, paths: Sequence[str]) -> DataFrame:

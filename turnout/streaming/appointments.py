@@ -149,9 +149,14 @@ class SlotTable(LiveTable):
         self._slots = MergedTable(spark, f"{folder}/rows", _SLOT_SCHEMA, SLOT_KEY, Layout(["slot_ts"]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if not self._slots.has(batch):
-            self._candidates.apply(rows, batch)
-            moments = Scope.touched_by(self._candidates.table.changes(batch), *SLOT_KEY)
+        if self._slots.has(batch):
+            return
+        self._candidates.apply(rows, batch)
+        changes = self._candidates.table.changes(batch)
+        if self._candidates.table.holds_only(batch):
+            self._slots.upsert(batch, collapse_combined(changes))
+        else:
+            moments = Scope.touched_by(changes, *SLOT_KEY)
             self._slots.merge(batch, moments, collapse_combined(self._candidates.table.read(moments)))
 
     def read(self) -> DataFrame:
