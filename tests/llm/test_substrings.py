@@ -9,10 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import LONG_ID, REPEATED_ID, documents, edited, plain_words, prose
-from tests.support import assert_same_rows, column, frame, grouped, records, watch_stored_tables
+from tests.support import assert_same_rows, column, frame, grouped, keyed, records, watch_stored_tables
 from turnout.llm import queries
+from turnout.llm.common.arrays import sort_order
+from turnout.llm.common.texts import hash_words, hash_words_of, split_words
 from turnout.llm.substrings import find_repeated_passages, remove_passages
 from turnout.llm.substrings.candidates import deep_stretches
+from turnout.llm.substrings.holders import propose_holders
 from turnout.llm.substrings.prospects import previous_places, within_reach
 from turnout.llm.substrings.verification import Verifier, closest_window
 from turnout.llm.substrings.windows import Repeats, compact_windows, shingle_hashes
@@ -139,6 +142,37 @@ def test_texts_that_repeat_one_word_are_not_all_paired(spark, monkeypatch):
     assert last.where("source_id IS NOT NULL").count() < 5 * len(texts)
 
 
+def test_edited_copies_are_proposed_only_to_those_that_share_an_edit(spark):
+    draw, copies = random.Random(5), [list(range(1, 121)) for _ in range(201)]
+    for n, copy in enumerate(copies[1:], start=1):
+        at = draw.randrange(20, 100)
+        copy[at : at + 5] = range(1000 * n, 1000 * n + 5)
+    copies[150][110:115] = copies[200][110:115] = range(500, 505)
+    places = [{"shingle": s, "doc_id": n, "place": n + at} for n, own in enumerate(copies) for at, s in enumerate(own)]
+    shared = [rows for rows in grouped(places, "shingle").values() if len(rows) > 1]
+    counted = [row | {"holders": len(rows), "first_doc": rows[0]["doc_id"]} for rows in shared for row in rows]
+    held = frame(spark, counted, "shingle long, doc_id long, place long, holders long, first_doc long")
+    probes = held.where("shingle IN (3, 9)").selectExpr("*", "0L AS stretch")
+    found = keyed(records(propose_holders(probes, held, Repeats())), "doc_id", "source_id")
+    assert set(found) == {(n, 0) for n in range(1, 201)} | {(200, 150)}
+    assert list(found[200, 150].values())[2:] == [157, 209, 107, 159]
+
+
+@relaxed
+@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1) | st.integers(-1, 1)] * 3)))
+def test_sort_order(rows):
+    order = sort_order(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
+@relaxed
+@given(st.lists(st.text("aé\0\x08\t\n\x0b\x0c\r\x0e\x1c\xa0 ") | st.text(min_size=17)))
+def test_words_hash_alike_with_and_without_splitting(texts):
+    array = pa.array(["skipped", *texts], pa.string())[1:]
+    (words, bounds), (hashes, found) = split_words(array), hash_words_of(array)
+    assert hashes.tolist() == hash_words(words).tolist() and found.tolist() == bounds.tolist()
+
+
 @relaxed
 @given(st.lists(st.tuples(st.integers(0, 119), st.integers(0, 3), st.integers(0, 3)), max_size=6))
 def test_every_verified_passage_has_a_prospect(edits):

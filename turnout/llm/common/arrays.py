@@ -25,6 +25,22 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[is_run_start(ordered)]
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """Give the stable order of rows of signed 64-bit numbers, the first column counting most.
+
+    Digits are sorted together with their row number, as NumPy sorts values several times faster than indices.
+    """
+    order = rows = np.arange(len(columns[0]))
+    row_bits = len(rows).bit_length()
+    for column in reversed(columns) if row_bits else ():
+        offsets = (column - column.min()).view(np.uint64)
+        for shift in range(0, int(offsets.max()).bit_length(), 64 - row_bits):
+            packed = offsets.take(order) >> np.uint64(shift) << np.uint64(row_bits) | rows.view(np.uint64)
+            packed.sort()
+            order = order.take(packed.view(np.int64) & (1 << row_bits) - 1)
+    return order
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Give where each of several consecutive parts starts, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

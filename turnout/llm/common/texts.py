@@ -91,16 +91,33 @@ def hash_bytes(values: Iterable[bytes]) -> np.ndarray:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """Give each word an unsigned 64-bit hash. Short words are read as two numbers, which saves a call for each."""
+    """Give each word an unsigned 64-bit hash."""
     data, bounds = raw_bytes(words)
+    return _hash_spans(data, bounds[:-1], np.diff(bounds))
+
+
+def hash_words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``split_words`` followed by ``hash_words``, but without copying the words."""
+    data, bounds = raw_bytes(texts)
+    in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[bounds] = False
+    starts, lasts = np.flatnonzero(in_word > goes_on[:-1]), np.flatnonzero(in_word > goes_on[1:])
+    return _hash_spans(data, starts, lasts + 1 - starts), np.searchsorted(starts, bounds)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash runs of bytes. Short ones are read as two numbers, which saves a call for each."""
     padded = np.append(data, np.zeros(_SHORT_WORD_BYTES, np.uint8))
     number_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-    starts, lengths, hashes = bounds[:-1], np.diff(bounds), np.empty(len(words), np.uint64)
-    for first in range(0, len(words), _WORDS_AT_ONCE):
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
         part = slice(first, first + _WORDS_AT_ONCE)
         length = lengths[part].clip(max=_SHORT_WORD_BYTES)
         head, tail = number_at[starts[part]] & _HEAD_MASKS[length], number_at[starts[part] + 8] & _TAIL_MASKS[length]
         hashes[part] = scramble(scramble(head) + tail) + length.view(np.uint64)
     long = np.flatnonzero(lengths > _SHORT_WORD_BYTES)
-    hashes[long] = hash_bytes(words.take(long).cast(pa.binary()).to_numpy(zero_copy_only=False))
+    spans = map(slice, starts[long].tolist(), (starts[long] + lengths[long]).tolist())
+    hashes[long] = hash_bytes(map(data.tobytes().__getitem__, spans))
     return hashes

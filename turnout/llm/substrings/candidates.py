@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from turnout.llm.common.arrays import is_run_start, spread
+from turnout.llm.common.arrays import is_run_start, sort_order, spread
 from turnout.llm.common.parcels import PARCELS, address_count, per_address, receive, send
 from turnout.llm.common.texts import chunks
 from turnout.llm.substrings.windows import Repeats, text_windows
@@ -23,6 +23,7 @@ _CHUNK_BYTES = 2 << 20
 _TEXT_BYTES_PER_TASK = 16 << 20
 # The rows of a matrix of windows.
 _FIELDS = _HASH, _DOC, _CENTRE, _LEFT, _RIGHT, _HOME = range(6)
+_IDENTITY = slice(_HASH, _CENTRE + 1)
 # Intervals of different groups are laid on one line, this many bits apart.
 _GROUP_SHIFT = 32
 _POSITION = 2**_GROUP_SHIFT - 1
@@ -32,9 +33,9 @@ _COLUMNS = ("doc_id", "start", "stop", "source_id", "source_start", "source_stop
 def _shared(windows: np.ndarray) -> np.ndarray:
     """Index the windows whose min-hash is not unique, in order of min-hash, document and centre."""
     order = np.argsort(windows[_HASH])
-    first = is_run_start(windows[_HASH, order])
+    first = is_run_start(windows[_HASH].take(order))
     shared = order[~(first & np.roll(first, -1))]
-    return shared[np.lexsort(windows[:, shared][[_CENTRE, _DOC, _HASH]])]
+    return shared[sort_order(*windows[_IDENTITY].take(shared, axis=1))]
 
 
 def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +50,10 @@ def _post_windows(batches: Iterator[pa.RecordBatch], repeats: Repeats, tasks: in
         windows = text_windows(doc_ids, chunk["text"], repeats)
         windows = np.vstack([windows, spread(doc_ids[:1], tasks).repeat(windows.shape[1])])
         shared = _shared(windows)
-        leaders = np.delete(windows, shared[~is_run_start(windows[_HASH, shared])], axis=1)
+        followers = shared[~is_run_start(windows[_HASH, shared])]
+        leaders = windows.take(np.delete(np.arange(windows.shape[1]), followers), axis=1)
         yield _tagged(send(leaders[_HASH] % tasks, leaders), at_home=False)
-        yield _tagged(send(windows[_HOME, shared], windows[:, shared]), at_home=True)
+        yield _tagged(send(windows[_HOME, shared], windows.take(shared, axis=1)), at_home=True)
 
 
 def _tagged(parcels: pa.RecordBatch, at_home: bool) -> pa.RecordBatch:
@@ -62,7 +64,7 @@ def _return_anchors(parcels: pa.Table) -> pa.RecordBatch:
     """Send each chunk's window home together with its anchor, if that lies in another chunk; anchors go home too."""
     at_home = parcels["at_home"].to_numpy()
     leaders = receive(parcels["parcel"].filter(~at_home), len(_FIELDS))
-    leaders = leaders[:, _shared(leaders)]
+    leaders = leaders.take(_shared(leaders), axis=1)
     later, anchor = _anchors(leaders[_HASH])
     replies = send(np.repeat(leaders[_HOME, later], 2), leaders[:, np.column_stack([later, anchor]).ravel()])
     followed = leaders[:, is_run_start(leaders[_HASH])]
@@ -97,16 +99,16 @@ def _alignments(own: np.ndarray, anchor: np.ndarray, familiar: np.ndarray, repea
     A chain is kept if enough hash functions agree somewhere in it, or if one of its pairs is ``familiar``.
     """
     shift = anchor[_CENTRE] - own[_CENTRE]
-    order = np.lexsort((shift, anchor[_DOC], own[_DOC]))
+    order = sort_order(own[_DOC], anchor[_DOC], shift)
     order = order[(own[_DOC] != anchor[_DOC])[order]]
-    own, anchor, shift = own[:, order], anchor[:, order], shift[order]
+    own, anchor, shift = own.take(order, axis=1), anchor.take(order, axis=1), shift[order]
     diagonal = np.cumsum(is_run_start(own[_DOC], anchor[_DOC]) | (np.diff(shift, prepend=0) > repeats.width))
     starts, stops = _passage_starts(own, repeats.width) + (diagonal << _GROUP_SHIFT)
     promising = familiar[order] | _meets(starts, stops, deep_stretches(starts, stops, repeats.votes))
     begins, ends = deep_stretches(starts, stops, 1)
     by_start = np.argsort(starts)
     firsts = np.searchsorted(starts[by_start], begins)
-    source_starts, source_stops = _passage_starts(anchor[:, by_start], repeats.width)
+    source_starts, source_stops = _passage_starts(anchor.take(by_start, axis=1), repeats.width)
     chains = [
         own[_DOC, by_start[firsts]],
         begins & _POSITION,
@@ -118,10 +120,16 @@ def _alignments(own: np.ndarray, anchor: np.ndarray, familiar: np.ndarray, repea
     return np.stack(chains)[:, np.logical_or.reduceat(promising[by_start], firsts)]
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the distinct values and each value's index among them, without sorting."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
 def _shared_stretches(windows: np.ndarray, repeats: Repeats) -> list[np.ndarray]:
     """Find where enough min-hashes for a vote also occur elsewhere, and go on for as long as half as many do."""
-    windows = windows[:, is_run_start(*windows[[_HASH, _DOC, _CENTRE]])]
-    docs, doc = np.unique(windows[_DOC], return_inverse=True)
+    windows = windows.compress(is_run_start(*windows[_IDENTITY]), axis=1)
+    docs, doc = _numbered(windows[_DOC])
     starts, stops = _passage_starts(windows, repeats.width) + (doc << _GROUP_SHIFT)
     wide = np.stack(deep_stretches(starts, stops, (repeats.votes + 1) // 2))
     begins, ends = wide[:, _meets(*wide, deep_stretches(starts, stops, repeats.votes))]
@@ -136,11 +144,12 @@ def _proposals(columns: list[np.ndarray], is_shared: bool = False) -> pa.RecordB
 
 def _join_intervals(parcels: pa.Table, repeats: Repeats) -> pa.RecordBatch:
     windows = receive(parcels["parcel"], len(_FIELDS))
-    windows = windows[:, np.lexsort(windows[[_CENTRE, _DOC, _HASH]])]
-    shared = _shared_stretches(windows[:, windows[_HOME] == parcels["address"][0].as_py()], repeats)
-    windows = windows[:, is_run_start(*windows[[_HASH, _DOC, _CENTRE]])]
-    own, anchor = (windows[:, index] for index in _anchors(windows[_HASH]))
-    docs, doc = np.unique(own[_DOC], return_inverse=True)
+    order = sort_order(*windows[_IDENTITY])
+    at_home, windows = (windows[_HOME] == parcels["address"][0].as_py())[order], windows[:_HOME].take(order, axis=1)
+    shared = _shared_stretches(windows.compress(at_home, axis=1), repeats)
+    once = np.flatnonzero(is_run_start(*windows[_IDENTITY]))
+    own, anchor = (windows.take(once[index], axis=1) for index in _anchors(windows[_HASH, once]))
+    docs, doc = _numbered(own[_DOC])
     starts, stops = _passage_starts(own, repeats.width) + (doc << _GROUP_SHIFT)
     begins, ends = deep_stretches(starts, stops, repeats.hashes)
     aligned = _alignments(own, anchor, _meets(starts, stops, (begins, ends)), repeats)

@@ -2,7 +2,8 @@
 
 A source that has most of a passage's shingles has one of its few rarest. Only those are joined with their holders,
 so a frequent line in ever new surroundings makes no pairs. Nor does a much edited copy of a frequent text where its
-own edits leave no source a prospect.
+own edits leave no source a prospect. As a source, an edited copy of an earlier text meets only the documents that
+share one of its edits.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame
 from turnout.functions.expressions import aggregate, with_columns
 from turnout.llm.common.arrays import bounds_of, owners, ranges, window_sums
 from turnout.llm.common.joins import look_up, texts_of
-from turnout.llm.common.texts import chunks, hash_words, split_words
+from turnout.llm.common.texts import chunks, hash_words_of
 from turnout.llm.substrings.prospects import previous_places, within_reach
 from turnout.llm.substrings.windows import Repeats, shingle_hashes
+from turnout.operators.groups import first_per_key
 from turnout.runtime import broadcast_if_small, store
 
 _CHUNK_BYTES = 1 << 20
@@ -112,7 +114,7 @@ def _probes(batch: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
     found, doc_ids, has_text = [np.empty((5, 0), np.int64)], batch["doc_id"].to_numpy(), "text" in batch.schema.names
     if has_text:
         all_shingles, bounds = shingle_hashes(batch["text"], repeats.shingle_words)
-        words = hash_words(split_words(pc.ascii_lower(batch["text"]))[0])
+        words, _ = hash_words_of(pc.ascii_lower(batch["text"]))
     for row, shingles, holders, is_open in _open_documents(batch, repeats):
         if has_text:
             own = slice(bounds[row], bounds[row + 1])
@@ -140,18 +142,63 @@ def open_probes(held: DataFrame, explained: DataFrame, repeats: Repeats, texts:
     return store((cases.join(texts, "doc_id") if has_text else cases).mapInArrow(choose, _PROBES))
 
 
+def _variants(sources: DataFrame, held: DataFrame) -> DataFrame:
+    """List the sources that differ from an earlier one only in rare shingles, with those shingles as ``edits``.
+
+    Each is compared with the most typical holder of its commonest probe, aligned at that probe.
+    """
+    places = held.selectExpr("doc_id AS source_id", "place", "shingle", "holders")
+
+    def places_of(ids: DataFrame) -> DataFrame:
+        return places.join(broadcast_if_small(ids.toDF("source_id").distinct()), "source_id", "left_semi")
+
+    weights = aggregate(places_of(sources.select("source_id")).groupBy("source_id"), weight="sum(holders)")
+    typical = first_per_key(sources.join(weights, "source_id"), ["shingle"], ["weight DESC", "source_id"])
+    typical = typical.selectExpr("shingle", "source_id AS model_id", "source_low AS model_low")
+    paired = first_per_key(sources, ["source_id"], ["holders DESC", "shingle"]).join(typical, "shingle")
+    later = with_columns(paired.where("model_id < source_id"), shift="source_low - model_low", most="holders")
+    aligned = store(later.select("source_id", "model_id", "shift", "most"))
+
+    models = places_of(aligned.select("model_id")).selectExpr("source_id AS model_id", "place", "shingle")
+    shifted = with_columns(places.join(broadcast_if_small(aligned), "source_id"), place="place - shift")
+    differing = shifted.join(broadcast_if_small(models), models.columns, "left_anti")
+    edits = aggregate(differing.groupBy("source_id"), edits="collect_set(shingle)", holders="max(holders)")
+    rare = aligned.join(edits, "source_id", "left").where(f"coalesce(holders, 0) * {_RARE_FACTOR} <= most")
+    return store(rare.select("source_id", "edits"))
+
+
+def _meet_all(asked: DataFrame, sources: DataFrame, held: DataFrame) -> DataFrame:
+    """Join probes with their holders, but with a variant only where the document shares one of its edits.
+
+    To any other document, the variant's earlier model offers the same shingles at the same distances.
+    """
+    variants = _variants(sources, held)
+    direct = look_up(asked, sources.join(variants, "source_id", "left_anti"), "shingle", spread_by="doc_id")
+    if variants.isEmpty():
+        return direct
+    edits = variants.selectExpr("source_id", "explode(edits) AS shingle")
+    own = held.join(broadcast_if_small(asked.select("doc_id").distinct()), "doc_id", "left_semi")
+    own = store(own.select("doc_id", "shingle").join(edits, "shingle", "left_semi").distinct())
+    met = look_up(own, edits, "shingle", spread_by="doc_id").where("source_id < doc_id").drop("shingle").distinct()
+    return direct.unionByName(met.join(asked, "doc_id").join(sources, ["shingle", "source_id"]))
+
+
 def propose_holders(probes: DataFrame, held: DataFrame, repeats: Repeats, first: int | None = None) -> DataFrame:
-    """Propose every earlier document that holds a probe, or the ``first`` few, as a source for passages around it."""
+    """Propose every earlier document that holds a probe, or the ``first`` few, as a source for passages around it.
+
+    Without ``first``, only holders that offer nothing beyond a still earlier one are left out.
+    """
     wanted = held.join(broadcast_if_small(probes.select("shingle").distinct()), "shingle", "left_semi")
     by_source = wanted.withColumnRenamed("doc_id", "source_id").groupBy("shingle", "source_id")
-    sources = aggregate(by_source, source_low="min(place)", source_high="max(place)")
-    if first is not None:
-        ranked = with_columns(sources, rank="row_number() OVER (PARTITION BY shingle ORDER BY source_id)")
-        sources = ranked.where(f"rank <= {first}").drop("rank")
+    sources = aggregate(by_source, source_low="min(place)", source_high="max(place)", holders="max(holders)")
     asked = store(aggregate(probes.groupBy("doc_id", "stretch", "shingle"), low="min(place)", high="max(place)"))
-    pairs = look_up(asked, sources, "shingle", spread_by="doc_id").where("source_id < doc_id")
+    if first is None:
+        pairs = _meet_all(asked, store(sources), held)
+    else:
+        ranked = with_columns(sources, rank="row_number() OVER (PARTITION BY shingle ORDER BY source_id)")
+        pairs = look_up(asked, ranked.where(f"rank <= {first}"), "shingle", spread_by="doc_id")
     return aggregate(
-        pairs.groupBy("doc_id", "stretch", "source_id"),
+        pairs.where("source_id < doc_id").groupBy("doc_id", "stretch", "source_id"),
         start=f"greatest(min(low) - {repeats.width - 1}, 0)",
         stop="max(high) + 1",
         source_start=f"greatest(min(source_low) - {repeats.width - 1}, 0)",

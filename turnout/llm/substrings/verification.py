@@ -11,6 +11,8 @@ import numpy as np
 from turnout.llm.common.arrays import bounds_of, distinct, is_run_start, ranges, run_bounds, window_sums
 from turnout.llm.substrings.windows import Repeats
 
+_CHAINS_AT_ONCE = 2_048
+
 
 class Match(NamedTuple):
     """Half-open ranges of shingles in a document and in its source."""
@@ -89,21 +91,32 @@ def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
 def _chained_passages(own: np.ndarray, source: np.ndarray, runs: np.ndarray, repeats: Repeats) -> Iterator[Match]:
     """Extend each run over as many later ones as leave the whole stretch similar, however wide the gaps are."""
     starts, stops, lows = runs
-    highs, hits_before, reached = lows + stops - starts, bounds_of(stops - starts), 0
-    for run, start in enumerate(starts.tolist()):
-        if reached == stops[-1] or stops[-1] - start < repeats.width:
-            return
-        low, high = np.minimum.accumulate(lows[run:]), np.maximum.accumulate(highs[run:])
-        length, shared = stops[run:] - start, hits_before[run + 1 :] - hits_before[run]
+    highs, hits_before = lows + stops - starts, bounds_of(stops - starts)
+    # A chain is similar only if its surplus of hits is no lower at its end than at its start.
+    at_start = (1 + repeats.similarity) * hits_before[:-1] - repeats.similarity * (starts + lows)
+    at_stop = (1 + repeats.similarity) * hits_before[1:] - repeats.similarity * (stops + highs)
+    best_from = np.maximum.accumulate(np.append(at_stop + 1e-6, -np.inf)[::-1])[::-1]
+    pending = (best_from[stops.searchsorted(starts + repeats.width)] >= at_start).nonzero()[0]
+    runs_reached, at_once = 0, max(_CHAINS_AT_ONCE // len(starts), 1)
+    while pending.size:
+        firsts, pending = pending[:at_once, None], pending[at_once:]
+        inside = np.arange(len(starts)) >= firsts
+        low = np.minimum.accumulate(np.where(inside, lows, len(source)), axis=1)
+        high = np.maximum.accumulate(highs * inside, axis=1)
+        length, shared = stops - starts[firsts], hits_before[1:] - hits_before[firsts]
         likely = shared >= repeats.similarity * (length + np.maximum(high - low - shared, 0)) - 1e-9
-        likely &= (np.minimum(length, high - low) >= repeats.width) & (stops[run:] > reached)
-        for last in np.flatnonzero(likely)[::-1]:
-            stop = int(stops[run + last])
-            similarity = _jaccard(own[start:stop], source[low[last] : high[last]])
-            if similarity >= repeats.similarity:
-                reached = stop
-                yield Match(start, stop, int(low[last]), int(high[last]), similarity)
-                break
+        likely &= np.minimum(length, high - low) >= repeats.width
+        for row in likely[:, runs_reached:].any(1).nonzero()[0].tolist():
+            for last in runs_reached + likely[row, runs_reached:].nonzero()[0][::-1]:
+                bounds = list(map(int, (starts[firsts[row, 0]], stops[last], low[row, last], high[row, last])))
+                similarity = _jaccard(own[slice(*bounds[:2])], source[slice(*bounds[2:])])
+                if similarity >= repeats.similarity:
+                    runs_reached = last + 1
+                    yield Match(*bounds, similarity)
+                    break
+            if runs_reached == len(starts):
+                return
+        pending = pending[at_start[pending] <= best_from[runs_reached]]
 
 
 def _may_match(at: np.ndarray, found: np.ndarray, last_open: np.ndarray, repeats: Repeats) -> bool:

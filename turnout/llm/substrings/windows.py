@@ -14,10 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from turnout.llm.common.arrays import is_run_start, owners, scramble
-from turnout.llm.common.texts import hash_words, split_words
+from turnout.llm.common.arrays import is_run_start, owners, ranges, scramble
+from turnout.llm.common.texts import hash_words_of
 
 _POSITION = np.uint64(2**32 - 1)
+# So many hashes fit in a processor's cache.
+_VALUES_AT_ONCE = 16_000
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,14 @@ class Repeats:
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash the shingle at each word, and give each text's bounds. Words too near a text's end get 0."""
-    words, bounds = split_words(pc.ascii_lower(texts))
-    hashes = np.append(hash_words(words), np.zeros(shingle_words, np.uint64))
+    words, bounds = hash_words_of(pc.ascii_lower(texts))
+    hashes, shingles = np.append(words, np.zeros(shingle_words, np.uint64)), np.empty_like(words)
     factors = scramble(np.arange(shingle_words, dtype=np.uint64)) | np.uint64(1)
-    shingles = scramble(sum(hashes[step : step + len(words)] * factor for step, factor in enumerate(factors)))
-    shingles[np.arange(len(words)) + shingle_words > bounds[1:][owners(bounds)]] = 0
+    for first in range(0, len(words), _VALUES_AT_ONCE):
+        part = shingles[first : first + _VALUES_AT_ONCE]
+        part[:] = scramble(sum(hashes[at : at + len(part)] * factor for at, factor in enumerate(factors, first)))
+    tails = np.diff(bounds).clip(max=shingle_words - 1)
+    shingles[ranges(bounds[1:] - tails, tails)] = 0
     return shingles, bounds
 
 
@@ -65,17 +70,27 @@ def _next_smaller(values: np.ndarray) -> np.ndarray:
     return found
 
 
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """List once each value that is the least of ``width`` consecutive ones, with its position as the lower 32 bits."""
+    parts = [values[:0]]
+    for first in range(0, len(values), _VALUES_AT_ONCE):
+        part = values[first : first + _VALUES_AT_ONCE + width - 1]
+        minima, covered = part & ~_POSITION | np.arange(first, first + len(part), dtype=np.uint64), 1
+        while covered < width:
+            step = min(covered, width - covered)
+            minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
+        parts.append(minima.compress(is_run_start(minima)))
+    found = np.concatenate(parts)
+    return found[is_run_start(found)]
+
+
 def compact_windows(values: np.ndarray, width: int) -> np.ndarray:
     """Give the rows left, centre and right of the Cartesian tree's nodes that span at least ``width`` values.
 
     Values are ordered by their upper 32 bits, ties by position. Zeros separate texts and are in no window.
     """
-    minima, covered = values & ~_POSITION | np.arange(len(values), dtype=np.uint64), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
     # A node is wide if it is the minimum of some `width` values. The ancestors that bound its subtree are wide too.
-    nodes = minima[is_run_start(minima)]
+    nodes = _sliding_minima(values, width)
     centres = (nodes & _POSITION).astype(np.int64)
     rights = np.append(centres, len(values))[_next_smaller(nodes)] - 1
     lefts = np.append(centres[::-1], -1)[_next_smaller(nodes[::-1])][::-1] + 1
