@@ -50,6 +50,15 @@ def test_slots_are_shuffled_once(spark, tmp_path, monkeypatch, log):
         assert sum(shuffled_rows(table, "action_ts") for table in [*stored, rows]) == 2 * APPOINTMENTS
 
 
+def test_mutations_and_slots_are_shuffled_as_small_rows(spark, tmp_path, monkeypatch, log):
+    stored = watch_stored_tables(spark, monkeypatch)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = stages.dataset(hospital(spark, tmp_path, log), DEFAULTS, DEFAULTS.train_range)
+        [slots] = (table for table in stored if "action_ts" in table.columns)
+        assert 0 < shuffled_rows(slots, "mutation_ts", "dataSize") < 150 * len(log)
+        assert 0 < shuffled_rows(rows, "action_ts", "dataSize") < 150 * 2 * APPOINTMENTS
+
+
 def test_appointments_that_change_patient_keep_their_features(spark, tmp_path, log):
     for number, patients in enumerate([("1", "2"), ("3", ""), ("", "4")], start=APPOINTMENTS):
         log += moved_appointment(number, *patients)

@@ -11,8 +11,8 @@ from turnout.streaming.appointments import AppointmentState
 ROWS, APPOINTMENTS = 6_000, 2_000
 
 
-def shuffled_rows(df, column):
-    """Run a plan and add up the rows of the shuffles that carry a column."""
+def shuffled_rows(df, column, metric="shuffleRecordsWritten"):
+    """Run a plan and add up the rows, or another metric, of the shuffles that carry a column."""
 
     def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -20,7 +20,7 @@ def shuffled_rows(df, column):
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
         carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        own = node.metrics().apply(metric).value() if carries else 0
         return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
 
     fresh = df.select("*")

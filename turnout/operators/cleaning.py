@@ -13,6 +13,7 @@ from turnout.operators.skew import LogProfile
 
 # Sorts the copies of a mutation: real postcodes in order, then the empty one, then the missing one.
 ADDRESS_RANK = "CASE WHEN postcode <> '' THEN concat('0', postcode) WHEN postcode = '' THEN '1' ELSE '2' END"
+SLOT_MOMENT = at_time("slot_date", "slot_time")
 
 _ORDINARY_COPIES = 1_000
 _PROBLEMS = {
@@ -56,7 +57,7 @@ def type_mutations(log: DataFrame) -> DataFrame:
         slot_date="coalesce(slot_date, planned_date)",
         **{name: strict_time(name) for name in ("planned_time", "slot_time", "arrival_time")},
     )
-    return with_columns(filled, slot_ts=at_time("slot_date", "slot_time"))
+    return with_columns(filled, slot_ts=SLOT_MOMENT)
 
 
 def clean_mutations(log: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from turnout.functions.call_calendar import call_window
-from turnout.functions.codes import IS_MOVE
+from turnout.functions.codes import IS_CANCELLATION, IS_MOVE
 from turnout.functions.expressions import with_columns
 from turnout.operators import context, history, suppression
+from turnout.operators.cleaning import SLOT_MOMENT
 from turnout.operators.clinics import (
     appointments_of,
     assign_clinic,
@@ -19,6 +20,7 @@ from turnout.operators.clinics import (
     possible_cohort_appointments,
 )
 from turnout.operators.groups import Groups
+from turnout.operators.packed import Packed
 from turnout.operators.population import JUDGED_COLUMNS, due_for_call, eligible_slots
 from turnout.operators.selection import patient_day_risk
 from turnout.operators.sieve import Sieve
@@ -32,6 +34,7 @@ from turnout.sources.schemas import MUTATIONS
 DATASET_COLUMNS = (*SLOT_KEY, "appointment_id", "slot_date", "clinic", "label")
 _RATED_COLUMNS = ("appointment_id", "slot_date", "agenda", *JUDGED_COLUMNS)
 _OWN_DETAILS = ("postcode", "age", "consult_type", "agenda", "subagenda")
+_UNREAD_TEXTS = ("planned_time", "agenda", "matched_on")
 
 
 def attributed_log(sources: Sources) -> DataFrame:
@@ -56,7 +59,8 @@ def cohort(
     mutations, profile = sources.rough_extract(possible_cohort_appointments(sources.scan(MUTATIONS), period, days))
     attributed = assign_clinic(mutations, sources.clinics)
     wanted = cohort_appointments(attributed, profile.patients, period, days, settings.any_clinic)
-    kept = profile.appointments.join(trim(attributed), wanted, "left_semi", spread_by="seq")
+    packed = Packed(trim(attributed), "appointment_id", slot_ts=SLOT_MOMENT)
+    kept = packed.unpack(profile.appointments.join(packed.rows, wanted, "left_semi", spread_by="seq"))
     return Extract(complete_reasons(kept, sources["radiology_reasons"], profile.appointments), profile)
 
 
@@ -186,16 +190,26 @@ def slots_with_history(extract: Extract, settings: Settings, columns: Collection
     if shared := sharing.count():
         sieve = Sieve(sharing, shared)
         apart, own = apart.union(sieve.passing(own)), sieve.failing(own)
-    described = KeyProfile("patient_id").apply(own, flag_own, *per_patient)
+    packed = Packed(own, "patient_id", slot_ts=SLOT_MOMENT)
+    described = KeyProfile("patient_id").apply(packed.rows, lambda rows, _: packed.unpack(rows), flag_own, *per_patient)
     if shared or profile.patients.heavy:
         return described.unionByName(_with_history(collapse_combined(apart), profile, settings, columns))
     return described
 
 
-def _without_unread_details(mutations: DataFrame, settings: Settings, period: DateRange) -> DataFrame:
-    """Blank what describes only a mutation's own slots, where those can be nothing but history to the period."""
+def _without_unread_details(
+    mutations: DataFrame, settings: Settings, period: DateRange, columns: Collection[str]
+) -> DataFrame:
+    """Blank what describes only a mutation's own slots, where those can be nothing but history to the period.
+
+    Texts that shape no slot go altogether, unless they are among the wanted ``columns``.
+    """
     may_be_covered = f"(clinic IS NOT NULL OR {settings.any_clinic}) AND ({period.covers('slot_date')} OR {IS_MOVE})"
-    return with_columns(mutations, **{name: f"IF({may_be_covered}, {name}, NULL)" for name in _OWN_DETAILS})
+    return with_columns(
+        mutations,
+        mutation_type=f"IF({IS_MOVE} OR {IS_CANCELLATION}, mutation_type, NULL)",
+        **{name: f"IF({may_be_covered}, {name}, NULL)" for name in _OWN_DETAILS},
+    ).drop(*(name for name in _UNREAD_TEXTS if name not in columns))
 
 
 def dataset(
@@ -210,7 +224,8 @@ def dataset(
     ``postcodes`` is a stored postcode dimension; without it one is derived from the address points.
     """
     columns = list(dict.fromkeys(described_by + settings.inputs))
-    extract = cohort(sources, settings, period, partial(_without_unread_details, settings=settings, period=period))
+    trim = partial(_without_unread_details, settings=settings, period=period, columns=columns)
+    extract = cohort(sources, settings, period, trim)
     if postcodes is None:
         postcodes = context.postcode_dimension(sources["postcodes"])
     in_period = slots_with_history(extract, settings, {*columns, *JUDGED_COLUMNS}).where(period.covers("slot_date"))
