@@ -1,6 +1,7 @@
 """Repeated passages, against a recursive Cartesian tree and plain set arithmetic."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +159,23 @@ def test_edited_copies_are_proposed_only_to_those_that_share_an_edit(spark):
     assert list(found[200, 150].values())[2:] == [157, 209, 107, 159]
 
 
+def test_edits_are_listed_only_for_documents_that_seek_a_source(spark, monkeypatch):
+    """Every two of 40 copies share an edit of their own, but only the last copy is still unexplained."""
+    copies = [list(range(1, 121)) for _ in range(41)]
+    for one, other in combinations(range(1, 41), 2):
+        copies[one][20 + other] = copies[other][20 + one] = -(100 * one + other)
+    places = [{"shingle": s, "doc_id": n, "place": at} for n, own in enumerate(copies) for at, s in enumerate(own)]
+    shared = grouped(places, "shingle").values()
+    counted = [row | {"holders": len(rows), "first_doc": rows[0]["doc_id"]} for rows in shared for row in rows]
+    held = frame(spark, counted, "shingle long, doc_id long, place long, holders long, first_doc long")
+    probes = held.where("shingle = 3 AND doc_id = 40").selectExpr("*", "0L AS stretch")
+    stored = watch_stored_tables(spark, monkeypatch)
+    assert column(propose_holders(probes, held, Repeats()), "source_id", "source_id") == list(range(40))
+    rows = [row for table in stored if "source_id" in table.columns for row in records(table)]
+    values = np.hstack([value or 0 for row in rows for value in row.values()])
+    assert sorted(values[values < 0]) == sorted(shingle for shingle in copies[40] if shingle < 0)
+
+
 @relaxed
 @given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1) | st.integers(-1, 1)] * 3)))
 def test_sort_order(rows):

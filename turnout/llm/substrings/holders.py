@@ -142,10 +142,11 @@ def open_probes(held: DataFrame, explained: DataFrame, repeats: Repeats, texts:
     return store((cases.join(texts, "doc_id") if has_text else cases).mapInArrow(choose, _PROBES))
 
 
-def _variants(sources: DataFrame, held: DataFrame) -> DataFrame:
-    """List the sources that differ from an earlier one only in rare shingles, with those shingles as ``edits``.
+def _variants(sources: DataFrame, held: DataFrame, own: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """List the sources that differ from an earlier one only in rare shingles, and those shingles: their edits.
 
-    Each is compared with the most typical holder of its commonest probe, aligned at that probe.
+    Each is compared with the most typical holder of its commonest probe, aligned at that probe. A difference counts
+    only if it is among the ``own`` shingles of a later document that still seeks a source.
     """
     places = held.selectExpr("doc_id AS source_id", "place", "shingle", "holders")
 
@@ -162,9 +163,11 @@ def _variants(sources: DataFrame, held: DataFrame) -> DataFrame:
     models = places_of(aligned.select("model_id")).selectExpr("source_id AS model_id", "place", "shingle")
     shifted = with_columns(places.join(broadcast_if_small(aligned), "source_id"), place="place - shift")
     differing = shifted.join(broadcast_if_small(models), models.columns, "left_anti")
-    edits = aggregate(differing.groupBy("source_id"), edits="collect_set(shingle)", holders="max(holders)")
-    rare = aligned.join(edits, "source_id", "left").where(f"coalesce(holders, 0) * {_RARE_FACTOR} <= most")
-    return store(rare.select("source_id", "edits"))
+    rated = differing.selectExpr("source_id", "shingle", f"holders * {_RARE_FACTOR} <= most AS is_rare").distinct()
+    sought = aggregate(own.groupBy("shingle"), last_asker="max(doc_id)")
+    edits = store(rated.join(sought, "shingle").where("source_id < last_asker").drop("last_asker"))
+    variants = store(aligned.select("source_id").join(edits.where("NOT is_rare"), "source_id", "left_anti"))
+    return variants, edits.drop("is_rare").join(variants, "source_id", "left_semi")
 
 
 def _meet_all(asked: DataFrame, sources: DataFrame, held: DataFrame) -> DataFrame:
@@ -172,13 +175,12 @@ def _meet_all(asked: DataFrame, sources: DataFrame, held: DataFrame) -> DataFram
 
     To any other document, the variant's earlier model offers the same shingles at the same distances.
     """
-    variants = _variants(sources, held)
+    own = held.join(broadcast_if_small(asked.select("doc_id").distinct()), "doc_id", "left_semi")
+    own = store(own.select("doc_id", "shingle").distinct())
+    variants, edits = _variants(sources, held, own)
     direct = look_up(asked, sources.join(variants, "source_id", "left_anti"), "shingle", spread_by="doc_id")
     if variants.isEmpty():
         return direct
-    edits = variants.selectExpr("source_id", "explode(edits) AS shingle")
-    own = held.join(broadcast_if_small(asked.select("doc_id").distinct()), "doc_id", "left_semi")
-    own = store(own.select("doc_id", "shingle").join(edits, "shingle", "left_semi").distinct())
     met = look_up(own, edits, "shingle", spread_by="doc_id").where("source_id < doc_id").drop("shingle").distinct()
     return direct.unionByName(met.join(asked, "doc_id").join(sources, ["shingle", "source_id"]))
 
