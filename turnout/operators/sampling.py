@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from turnout.functions.draws import lot
 from turnout.functions.expressions import with_columns
 from turnout.operators.groups import Groups, count_of, so_far
-from turnout.operators.skew import profile_keys
+from turnout.operators.skew import profile_keys, sort_tasks
 from turnout.operators.slots import SLOT_KEY
 
 _ROWS_PER_RING = 50_000
@@ -27,7 +28,7 @@ def cap_rows_per_patient(rows: DataFrame, draws: int, seed: int) -> DataFrame:
         return numbered.where(f"_place - 1 IN ({places})").drop("_place")
 
     [profile] = profile_keys(rows, ["patient_id"])
-    return profile.apply(rows, keep_drawn)
+    return replace(profile, tasks=sort_tasks(rows)).apply(rows, keep_drawn)
 
 
 def with_donor(rows: DataFrame, columns: Sequence[str], row_count: int, seed: int) -> DataFrame:

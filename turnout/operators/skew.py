@@ -6,8 +6,9 @@ same result whether or not it is treated as heavy.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,9 @@ from turnout.operators.groups import Groups, SplitGroups
 from turnout.runtime import materialize, shuffle_partitions, store
 
 HEAVY_KEY_ROWS_SETTING = "spark.turnout.heavyKeyRows"
+ROWS_PER_TASK_SETTING = "spark.turnout.rowsPerTask"
 _DEFAULT_HEAVY_KEY_ROWS = 100_000
+_DEFAULT_ROWS_PER_TASK = 600_000
 _SAMPLED_ROWS_PER_HEAVY_KEY = 50
 # Any key outside the heaviest 10,000 holds less than 0.01% of the rows.
 _HEAVIEST_KEYS = 10_000
@@ -26,12 +29,25 @@ _HEAVIEST_KEYS = 10_000
 Step = Callable[[DataFrame, Groups], DataFrame]
 
 
+def sort_tasks(stored: DataFrame) -> int | None:
+    """Give a number of tasks that can sort a stored table in memory, or None if it is small enough for Spark's own.
+
+    Spark never goes beyond the session's shuffle partitions, and merges those by their compressed size. A task
+    that gets too many rows spills all of them anew for each order that its windows need.
+    """
+    spark = stored.sparkSession
+    needed = math.ceil(stored.count() / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK))))
+    usual = shuffle_partitions(spark)
+    return max(needed, usual) if needed > min(usual, spark.sparkContext.defaultParallelism) else None
+
+
 @dataclass(frozen=True)
 class KeyProfile:
-    """A key column, with the hashes of its heavy values."""
+    """A key column, with the hashes of its heavy values and, for a large table, the ``tasks`` of its shuffles."""
 
     key: str
     heavy: tuple[int, ...] = ()
+    tasks: int | None = None
 
     @property
     def is_heavy(self) -> str:
@@ -49,23 +65,31 @@ class KeyProfile:
     def apply_to_stored(self, stored: DataFrame, *steps: Step) -> DataFrame:
         """Pass ordinary keys through all steps in one shuffle, and split the heavy ones."""
         if not self.heavy:
-            return _in_one_shuffle(stored, self.key, steps)
-        ordinary = _in_one_shuffle(stored.where(f"NOT {self.is_heavy}"), self.key, steps)
+            return self.apply_to_ordinary(stored, *steps)
+        ordinary = self.apply_to_ordinary(stored.where(f"NOT {self.is_heavy}"), *steps)
         return ordinary.unionByName(_run(stored.where(self.is_heavy), SplitGroups((self.key,)), steps))
 
+    def apply_to_ordinary(self, df: DataFrame, *steps: Step) -> DataFrame:
+        """Pass rows without a heavy key through all steps in one shuffle."""
+        return _run(self._by_key(df), Groups((self.key,)), steps)
+
     def gather(self, df: DataFrame) -> DataFrame:
         """Let windows over bounded parts of a key share one shuffle, unless some key is too heavy for that."""
-        return df if self.heavy else df.repartition(self.key)
+        return df if self.heavy else self._by_key(df)
 
     def join(self, df: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Join a table with one row per key, salting heavy keys by an expression that varies within them."""
         if not self.heavy:
-            return df.join(lookup, self.key, how)
+            # The rows follow the lookup's partitions, and stay where they are if it is broadcast.
+            return df.join(self._by_key(lookup) if self.tasks else lookup, self.key, how)
         salts = f"IF({self.is_heavy}, {shuffle_partitions(df.sparkSession)}, 1)"
         salted = with_columns(df, _salt=f"int(pmod(xxhash64({spread_by}), {salts}))")
         repeated = with_columns(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
         return salted.join(repeated, [self.key, "_salt"], how).drop("_salt")
 
+    def _by_key(self, df: DataFrame) -> DataFrame:
+        return df.repartition(self.tasks, self.key) if self.tasks else df.repartition(self.key)
+
 
 def profile_keys(df: DataFrame, keys: Sequence[str], copies_once: bool = False) -> list[KeyProfile]:
     """Find the heavy values of each key column, in one pass over those columns.
@@ -98,10 +122,6 @@ def _run(df: DataFrame, groups: Groups, steps: Sequence[Step]) -> DataFrame:
     return df
 
 
-def _in_one_shuffle(df: DataFrame, key: str, steps: Sequence[Step]) -> DataFrame:
-    return _run(df.repartition(key), Groups((key,)), steps)
-
-
 def per_key(df: DataFrame, key: str, *steps: Step) -> DataFrame:
     """Run steps per key on a table whose heavy keys are not known yet."""
     stored = materialize(df)
@@ -123,3 +143,9 @@ class LogProfile(NamedTuple):
             "seq", "appointment_id", "nullif(patient_id, '') AS patient_id", "nullif(postcode, '') AS postcode"
         )
         return cls(*profile_keys(keys, ["appointment_id", "patient_id", "postcode"], copies_once=True))
+
+    def spread_over(self, tasks: int | None) -> LogProfile:
+        """Fix the number of tasks of the shuffles by appointment and by patient."""
+        return self._replace(
+            appointments=replace(self.appointments, tasks=tasks), patients=replace(self.patients, tasks=tasks)
+        )

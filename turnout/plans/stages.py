@@ -24,7 +24,7 @@ from turnout.operators.packed import Packed
 from turnout.operators.population import JUDGED_COLUMNS, due_for_call, eligible_slots
 from turnout.operators.selection import patient_day_risk
 from turnout.operators.sieve import Sieve
-from turnout.operators.skew import KeyProfile, LogProfile, Step
+from turnout.operators.skew import LogProfile, Step
 from turnout.operators.slots import SLOT_KEY, build_slots, collapse_combined, mark_shared, uncombined_slots
 from turnout.runtime import store
 from turnout.settings import DateRange, Settings
@@ -191,7 +191,8 @@ def slots_with_history(extract: Extract, settings: Settings, columns: Collection
         sieve = Sieve(sharing, shared)
         apart, own = apart.union(sieve.passing(own)), sieve.failing(own)
     packed = Packed(own, "patient_id", slot_ts=SLOT_MOMENT)
-    described = KeyProfile("patient_id").apply(packed.rows, lambda rows, _: packed.unpack(rows), flag_own, *per_patient)
+    steps = (lambda rows, _: packed.unpack(rows), flag_own, *per_patient)
+    described = profile.patients.apply_to_ordinary(packed.rows, *steps)
     if shared or profile.patients.heavy:
         return described.unionByName(_with_history(collapse_combined(apart), profile, settings, columns))
     return described

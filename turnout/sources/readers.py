@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from turnout.functions.expressions import column_types
 from turnout.operators.cleaning import clean_by_appointment, clean_mutations, copies_are_ordinary, type_mutations
-from turnout.operators.skew import LogProfile
+from turnout.operators.skew import LogProfile, sort_tasks
 from turnout.runtime import collect_small, concurrently, materialize, store
 from turnout.sources.schemas import MUTATIONS, OPTIONAL_COLUMNS, SCHEMAS, SchemaError, as_declared, require_schema
 from turnout.sources.scopes import Scope, dedupe_stored
@@ -135,7 +135,8 @@ class Sources:
         In return, only the mutations that have copies are shuffled.
         """
         fetched = store(self._all_copies(appointments, Scope.pick_roughly))
-        return Extract(type_mutations(dedupe_stored(fetched)), LogProfile.of(fetched))
+        profile = LogProfile.of(fetched).spread_over(sort_tasks(fetched))
+        return Extract(type_mutations(dedupe_stored(fetched)), profile)
 
     def _all_copies(self, appointments: DataFrame, pick: Callable[[Scope, DataFrame], DataFrame]) -> DataFrame:
         log = self.scan(MUTATIONS)
